@@ -1,6 +1,6 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -8,12 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymark.functions.text import quoted
+
+_WORTH_PACKING = 12
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_rest_packed(rows: DataFrame, used: Iterable[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply work that reads only some columns. The others ride along as one struct, which a sort copies in one go."""
+    used = set(used)
+    rest = [quoted(name) for name in rows.columns if name not in used]
+    if len(rest) < _WORTH_PACKING:
+        return work(rows)
+    kept = [quoted(name) for name in rows.columns if name in used]
+    packed = rows.selectExpr(*kept, f"struct({', '.join(rest)}) AS _rest")
+    return work(packed).selectExpr("* EXCEPT (_rest)", "_rest.*")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows. Going through Arrow gives Spark its exact size and starts no Python worker."""
     fields = StructType.fromDDL(schema)

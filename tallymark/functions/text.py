@@ -1,5 +1,6 @@
 """Payment references and free text. Arguments are column names or other SQL expressions."""
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,22 +25,29 @@ def real_reference(reference: str) -> Column:
     return F.expr(f"CASE WHEN {reference} NOT IN ('', '{PLACEHOLDER}') THEN {reference} END")
 
 
+def _ascii_upper(text: str) -> str:
+    """Spark's ``upper`` would also turn letters such as ß into ASCII ones."""
+    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
+def _runs(text: str) -> str:
+    return f"regexp_extract_all({_ascii_upper(text)}, '[A-Z0-9]+', 0)"
+
+
 def normalized_reference(reference: str) -> Column:
     """The reference's ASCII letters and digits in upper case; null where that leaves nothing or the placeholder."""
-    return real_reference(f"upper(regexp_replace({reference}, '[^A-Za-z0-9]+', ''))")
+    # Removing from an array of one evaluates the text once, where a conditional would do so per comparison.
+    return F.expr(f"get(array_except(array(array_join({_runs(reference)}, '')), array('', '{PLACEHOLDER}')), 0)")
 
 
 def reference_word(reference: str) -> Column:
-    """A real reference as ``words`` would find it in free text; null if it is not one whole word."""
-    is_word = rf"{reference} RLIKE r'\A[A-Za-z0-9]++\z'"
-    return F.expr(f"CASE WHEN {is_word} AND {reference} <> '{PLACEHOLDER}' THEN upper({reference}) END")
+    """A real reference as ``words`` would spell it if a text quoted it."""
+    return F.expr(f"CASE WHEN {reference} NOT IN ('', '{PLACEHOLDER}') THEN {_ascii_upper(reference)} END")
 
 
 def words(text: str) -> Column:
     """The distinct runs of ASCII letters and digits in a text, in upper case. A null text has none."""
-    # Other letters are blanked first, because some of them (such as ß) have ASCII upper-case forms.
-    spaced = f"upper(regexp_replace(coalesce({text}, ''), '[^A-Za-z0-9 ]+', ' '))"
-    return F.expr(f"array_distinct(array_remove(split({spaced}, ' '), ''))")
+    return F.expr(f"coalesce(array_distinct({_runs(text)}), array())")
 
 
 def fingerprint(*columns: str) -> Column:

@@ -79,7 +79,9 @@ def _daily_pattern(volumes: Mapping[dt.date, int], cutoff: dt.date) -> Callable[
     return lambda day: usual[day.weekday()] * (peak if _is_month_end(day) else 1.0)
 
 
-def forecast_volumes(swift: DataFrame, mapping: DataFrame, cutoff: dt.date, last_day: dt.date, weeks: int = 13) -> DataFrame:
+def forecast_volumes(
+    swift: DataFrame, mapping: DataFrame, cutoff: dt.date, last_day: dt.date, weeks: int = 13
+) -> DataFrame:
     """Forecast each currency's lines per business day from the cutoff on, beside the true numbers where known.
 
     The weekly and month-end pattern comes from all currencies together, which steadies the small ones, and each
@@ -103,5 +105,8 @@ def forecast_volumes(swift: DataFrame, mapping: DataFrame, cutoff: dt.date, last
         .select("currency", "recent_lines", F.explode(per_line).alias("business_day", "per_line"))
     )
     return forecasts.join(counts, ["currency", "business_day"], "left").selectExpr(
-        "currency", "business_day", "coalesce(actual_count, 0) AS actual_count", "recent_lines * per_line AS forecast_count"
+        "currency",
+        "business_day",
+        "coalesce(actual_count, 0) AS actual_count",
+        "recent_lines * per_line AS forecast_count",
     )

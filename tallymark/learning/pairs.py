@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import normalized_reference, words
 from tallymark.learning.training import area_under_roc, chance, fit_chance, is_before, report_quality, save_model
-from tallymark.model import IS_GL, IS_OPEN, IS_SWIFT
+from tallymark.model import GL, IS_GL, IS_OPEN, IS_SWIFT, SWIFT
 from tallymark.operators.decisions import PAIR, verdicts, with_members
 from tallymark.operators.items import ITEM_KEY, REFERENCES, with_references
 from tallymark.operators.proposals import FEE_TOLERANCE
 from tallymark.scale.groups import Groups, per_group
+from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.storage import concurrently, materialize, replace_table
 
 _GAP = "double(abs(posting.amount - line.amount))"
@@ -42,6 +43,13 @@ PAIR_FEATURES = {
 }
 
 
+def _reviewed(items: DataFrame, reviews: DataFrame, also: str = "false") -> DataFrame:
+    """The few items that were ever reviewed, and those that meet a condition. Only their texts need cutting up."""
+    members = reviews.selectExpr(f"stack(2, '{GL}', gl_id, '{SWIFT}', swift_id) AS (side, row_id)").distinct()
+    marked = lookup(items, members.withColumn("is_reviewed", F.lit(True)), ITEM_KEY)
+    return marked.where(f"is_reviewed OR {also}").drop("is_reviewed")
+
+
 def _described(items: DataFrame, *kept: str) -> DataFrame:
     described = with_references(items, normalized_reference).withColumn("words", words("narrative"))
     return described.select(*ITEM_KEY, "account", "amount", "value_date", *REFERENCES, "words", *kept)
@@ -65,7 +73,7 @@ def _train(examples: DataFrame, output: str) -> LogisticRegressionModel:
 
 def score_later_pairs(items: DataFrame, reviews: DataFrame, cutoff: dt.date, output: str) -> DataFrame:
     """Train on the verdicts before the cutoff and score the later ones. ``items`` need their ``narrative``."""
-    decided = materialize(_with_features(verdicts(reviews), _described(items)))
+    decided = materialize(_with_features(verdicts(reviews), _described(_reviewed(items, reviews))))
     is_history = is_before("reviewed_at", cutoff)
     model = _train(decided.where(is_history), output)
     scored = chance(model, _vectors(decided.where(f"NOT {is_history}")), "score").select(*PAIR, "accepted", "score")
@@ -95,11 +103,14 @@ def neighbouring_lines(described: DataFrame) -> DataFrame:
     return pairs.where("swift_id IS NOT NULL").distinct()
 
 
-def suggest_matches(labelled: DataFrame, reviews: DataFrame, cutoff: dt.date, output: str, places: int = 3) -> DataFrame:
+def suggest_matches(
+    labelled: DataFrame, reviews: DataFrame, cutoff: dt.date, output: str, places: int = 3
+) -> DataFrame:
     """Store and return a ``work_list`` of the likeliest open lines for each open posting, best first."""
-    described = materialize(_described(labelled, "matching_rule"))
+    reviews = reviews.where(is_before("reviewed_at", cutoff))
+    described = materialize(_described(_reviewed(materialize_if_large(labelled), reviews, IS_OPEN), "matching_rule"))
     still_open = described.where(IS_OPEN)
-    history = verdicts(reviews.where(is_before("reviewed_at", cutoff)))
+    history = verdicts(reviews)
     model, candidates = concurrently(
         labelled.sparkSession,
         lambda: _train(materialize(_with_features(history, described)), output),

@@ -46,7 +46,8 @@ def break_risk(labelled: DataFrame, cutoff: dt.date, output: str) -> DataFrame:
     # Postings with equal traits become one weighted example, so training grows far slower than the feed.
     history = postings.where("is_history").groupBy(*POSTING_TRAITS, F.col("is_open").alias("label"))
     model = fit_chance(hasher.transform(history.agg(tally().alias("weight"))), _HASH_WIDTH, penalty=0.001)
-    scored = chance(model, hasher.transform(postings.where("NOT is_history")), "risk").select("gl_id", "is_open", "risk")
+    later = hasher.transform(postings.where("NOT is_history"))
+    scored = chance(model, later, "risk").select("gl_id", "is_open", "risk")
     concurrently(
         spark,
         partial(save_model, PipelineModel([hasher, model]), spark, output),

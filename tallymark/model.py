@@ -110,6 +110,8 @@ LEDGER_HEADERS = {
     "ageing": "AGEING",
 }
 DELIVERY_HEADERS = {"gl": GL_HEADERS, "swift": SWIFT_HEADERS, "mapping": MAPPING_HEADERS}
+# Exports of open items draw their headers from all of the above, and name an entity as the mapping does.
+EXPORT_HEADERS = SWIFT_HEADERS | GL_HEADERS | MAPPING_HEADERS | LEDGER_HEADERS
 
 # The mapping columns that enrichment adds to a feed row.
 ACCOUNT_DETAILS = ("account_name", "account_currency", "account_number", "swift_code", "country")

@@ -94,7 +94,9 @@ def top_open_items(ledger: DataFrame, places: int = 10, ages: AgeBucket = LONG_O
     return lookup_with_nulls(top, totals, keys)
 
 
-def month_end_trend(items: DataFrame, dates: Sequence[dt.date], buckets: Sequence[AgeBucket] = AGE_BUCKETS) -> DataFrame:
+def month_end_trend(
+    items: DataFrame, dates: Sequence[dt.date], buckets: Sequence[AgeBucket] = AGE_BUCKETS
+) -> DataFrame:
     """The age profile at each date, from a fresh cascade over just the items loaded by then.
 
     The items are shuffled once and copied per date afterwards, with the date as one more column of every rule.

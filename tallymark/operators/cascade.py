@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.frames import with_rest_packed
 from tallymark.functions.text import quoted
 from tallymark.model import IS_GL, IS_OPEN, PAIRINGS, UNMATCHED
-from tallymark.operators.items import BOTH_SIDES, SIDE_BIT, feed_items, pairing_reference
+from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, SIDE_BIT, feed_items, pairing_reference
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import materialize_if_large
+from tallymark.scale.skew import key_hash, materialize_if_large
 from tallymark.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,10 @@ def usable_rules(rules: Sequence[MatchRule], items: DataFrame, gl: DataFrame, sw
     return usable
 
 
+def _compared_columns(rules: Sequence[MatchRule]) -> set[str]:
+    return {name for rule in rules for name in (*rule.gl_columns, *rule.swift_columns)}
+
+
 def _block(rules: Sequence[MatchRule]) -> list[str]:
     return [name for name in rules[0].gl_columns if all((name, name) in rule.comparisons for rule in rules)]
 
@@ -127,7 +132,7 @@ def _label_rule_by_rule(items: DataFrame, rules: Sequence[MatchRule]) -> DataFra
     items = items.withColumn("matching_rule", F.lit(UNMATCHED))
     for rule in rules:
         keyed, key = _with_key(materialize_if_large(items), rule)
-        bucket = f"if({_is_eligible('matching_rule', key)}, xxhash64({', '.join(map(quoted, key))}), row_id)"
+        bucket = f"if({_is_eligible('matching_rule', key)}, {key_hash(key)}, row_id)"
         bucketed = MatchRule(rule.name, ["_bucket", *rule.gl_columns], ["_bucket", *rule.swift_columns])
         items = per_group(
             keyed.withColumn("_bucket", F.expr(bucket)),
@@ -139,9 +144,13 @@ def _label_rule_by_rule(items: DataFrame, rules: Sequence[MatchRule]) -> DataFra
 
 def cascade(items: DataFrame, rules: Sequence[MatchRule] = DEFAULT_RULES) -> DataFrame:
     """Add ``matching_rule`` to stacked items: the name of the first rule that matches, or ``Unmatched``."""
-    if rules and (block := _block(rules)):
-        return per_group(items, block, lambda part, groups: label_blocks(part, groups, rules))
-    return _label_rule_by_rule(items, rules)
+
+    def label(rows: DataFrame) -> DataFrame:
+        if rules and (block := _block(rules)):
+            return per_group(rows, block, lambda part, groups: label_blocks(part, groups, rules))
+        return _label_rule_by_rule(rows, rules)
+
+    return with_rest_packed(items, [*ITEM_KEY, *_compared_columns(rules)], label)
 
 
 def core_items(gl: DataFrame, swift: DataFrame, mapping: DataFrame, *extra: str) -> DataFrame:
@@ -158,7 +167,7 @@ def reconcile_by_rules(gl: DataFrame, swift: DataFrame, mapping: DataFrame, rule
     """One item per feed row, labelled by the caller's rules. A rule that names a missing column is skipped."""
     items = feed_items(gl, swift, mapping)
     rules = usable_rules(rules, items, gl, swift)
-    needed = {*CORE_COLUMNS, *(name for rule in rules for name in (*rule.gl_columns, *rule.swift_columns))}
+    needed = {*CORE_COLUMNS, *_compared_columns(rules)}
     return cascade(items.selectExpr(*(quoted(name) for name in items.columns if name in needed)), rules)
 
 

@@ -13,8 +13,8 @@ from tallymark.frames import stack
 from tallymark.functions.money import tally
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.items import per_side
-from tallymark.scale.groups import Groups, SplitGroups, per_group
-from tallymark.scale.skew import lookup
+from tallymark.scale.groups import Groups, SplitGroups, per_group, with_places
+from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.storage import materialize
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
@@ -132,6 +132,20 @@ def best_first_pairs(open_items: DataFrame, max_days: int = 3, items_per_task: i
     return stack(found.select("gl_id", "swift_id", *GROUP, "days_apart") for found in pairs)
 
 
+# Walk a group's days in order. A day's run skips the lines that are used or too early, takes what is left in its
+# reach, and numbers its pairs after those of the earlier days.
+_SKIP = "greatest(done.used, d.too_early)"
+_TAKE = f"least(d.postings, d.in_time - {_SKIP})"
+_RUN = "struct<day: int, skip: bigint, take: bigint, after: bigint>"
+_ALLOT_RUNS = f"""aggregate(
+    sort_array(collect_list(struct(day, postings, too_early, in_time))),
+    CAST(struct(0, 0, array()) AS struct<used: bigint, pairs: bigint, runs: array<{_RUN}>>),
+    (done, d) -> struct(
+        {_SKIP} + {_TAKE} AS used,
+        done.pairs + {_TAKE} AS pairs,
+        array_append(done.runs, CAST(struct(d.day, {_SKIP}, {_TAKE}, done.pairs) AS {_RUN})) AS runs))"""
+
+
 def maximum_pairs(open_items: DataFrame, max_days: int = 3) -> DataFrame:
     """A largest set of pairs at most ``max_days`` apart.
 
@@ -151,27 +165,16 @@ def maximum_pairs(open_items: DataFrame, max_days: int = 3) -> DataFrame:
         )
         .where("postings > 0 AND in_time > too_early")
     )
-    skipped = "greatest(done.used, d.too_early)"
-    taken = f"least(d.postings, d.in_time - {skipped})"
-    allot = f"""aggregate(
-        sort_array(collect_list(struct(day, postings, too_early, in_time))),
-        CAST(struct(0, 0, array()) AS
-            struct<used: bigint, pairs: bigint, runs: array<struct<day: int, skip: bigint, take: bigint, after: bigint>>>),
-        (done, d) -> struct(
-            {skipped} + {taken} AS used,
-            done.pairs + {taken} AS pairs,
-            array_append(done.runs, struct(d.day AS day, {skipped} AS skip, {taken} AS take, done.pairs AS after)) AS runs))"""
-    runs = days.groupBy(*GROUP).agg(F.expr(allot).alias("plan"))
+    runs = days.groupBy(*GROUP).agg(F.expr(_ALLOT_RUNS).alias("plan"))
     runs = runs.selectExpr(*GROUP, "plan.pairs AS pair_count", "inline(plan.runs)")
 
-    postings = per_group(items.where(IS_GL), CELL, lambda rows, groups: groups.numbered(rows, CELL, ["row_id"], "place"))
     claims = (
-        lookup(postings, runs, CELL, "inner")
+        lookup(items.where(IS_GL), runs, CELL, "inner")
+        .transform(materialize_if_large)
+        .transform(with_places, CELL, ["row_id"], "place")
         .where("place <= take")
         .selectExpr(*GROUP, "skip + place AS line_no", "after + place AS pair_no", "pair_count", "row_id AS gl_id")
     )
-    lines = per_group(
-        items.where(IS_SWIFT), GROUP, lambda rows, groups: groups.numbered(rows, GROUP, ["day", "row_id"], "line_no")
-    )
+    lines = with_places(items.where(IS_SWIFT), GROUP, ["day", "row_id"], "line_no")
     pairs = claims.join(lines.selectExpr(*GROUP, "line_no", "row_id AS swift_id"), [*GROUP, "line_no"])
     return pairs.select(*GROUP, "pair_no", "pair_count", "gl_id", "swift_id")

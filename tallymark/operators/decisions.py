@@ -39,7 +39,7 @@ def manual_resolutions(open_items: DataFrame, reviews: DataFrame) -> DataFrame:
     claimed = materialize(
         accepted.selectExpr(members, "review_id")
         .groupBy(*ITEM_KEY)
-        .agg(tally().alias("claims"), F.expr("min(counterpart_id) AS counterpart_id"), F.expr("min(review_id) AS review_id"))
+        .agg(tally().alias("claims"), *(F.min(name).alias(name) for name in ("counterpart_id", "review_id")))
     )
     # A review has two members at most, so these groups are never hot.
     is_applied = "claims = 1 AND count_if(claims = 1) OVER (PARTITION BY review_id) = 2 AS is_applied"

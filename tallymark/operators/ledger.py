@@ -11,7 +11,7 @@ from tallymark.operators.cascade import reconcile
 from tallymark.operators.items import ITEM_KEY
 from tallymark.operators.pairing import reversal_pairs
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import lookup_with_nulls
+from tallymark.scale.skew import lookup_with_nulls, materialize_if_large
 from tallymark.storage import materialize
 
 
@@ -69,6 +69,7 @@ def monetary_unit_sample(ledger: DataFrame, points: int = 50) -> DataFrame:
     population = ledger.where(f"{HAS_STATUS['matched']} AND dc_amount <> 0")
     population = population.select("item_id", "gl_number", "currency", "dc_amount")
     lengths = population.groupBy("currency").agg(total("abs(dc_amount)").alias("population_amount"))
+    measured = lookup_with_nulls(population, materialize_if_large(lengths), ["currency"])
 
     def lay_out(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.preceding(rows, ["currency"], ["item_id"], start=("sum", "abs(dc_amount)"))
@@ -78,5 +79,5 @@ def monetary_unit_sample(ledger: DataFrame, points: int = 50) -> DataFrame:
 
     start = "coalesce(start, 0)"
     hits = f"int({points_up_to(f'{start} + abs(dc_amount)')} - {points_up_to(start)}) AS hit_count"
-    placed = per_group(lookup_with_nulls(population, lengths, ["currency"]), ["currency"], lay_out)
+    placed = per_group(measured, ["currency"], lay_out)
     return placed.selectExpr(*population.columns, hits, "population_amount").where("hit_count > 0")

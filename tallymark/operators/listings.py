@@ -7,8 +7,8 @@ from tallymark.frames import stack
 from tallymark.functions.money import debit_and_credit, direction
 from tallymark.functions.parsing import to_number
 from tallymark.model import CREDIT, DEBIT, GL, SWIFT
-from tallymark.scale.groups import Groups, first_per_key, per_group
-from tallymark.scale.skew import lookup
+from tallymark.scale.groups import first_per_key, with_places
+from tallymark.scale.skew import lookup, materialize_if_large
 
 NO_NAME = "N/A"
 
@@ -113,13 +113,9 @@ def account_banners(items: DataFrame, name_key: str = "account") -> DataFrame:
 
 def account_sections(items: DataFrame, name_key: str = "account") -> DataFrame:
     """Number each account's items and give them the account's name and totals; line 1 also carries the banner."""
-    headers = with_account_names(account_totals(items), items, name_key)
+    headers = materialize_if_large(with_account_names(account_totals(items), items, name_key))
     listed = lookup(items.where("account IS NOT NULL").select(*ITEM_COLUMNS), headers, ["account"])
-
-    def number(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.numbered(rows, ["account"], _LISTING_ORDER, "line_no")
-
-    sections = with_debit_and_credit(per_group(listed, ["account"], number))
+    sections = with_debit_and_credit(with_places(listed, ["account"], _LISTING_ORDER, "line_no"))
     return sections.withColumn("banner", F.when(F.expr("line_no = 1"), banner())).select(*LISTING_COLUMNS)
 
 

@@ -67,7 +67,8 @@ def _settled_sets(postings: DataFrame, lines: DataFrame, shared: Sequence[str],
         .where("posting_count > 1")
     )
     stand_ins = sets.selectExpr(f"'{GL}' AS side", "set_id AS row_id", "account", "net_amount AS amount", "value_date")
-    pairs = best_first_pairs(stack([stand_ins, lines]), max_days).selectExpr("gl_id AS set_id", "swift_id", "days_apart")
+    pairs = best_first_pairs(stack([stand_ins, lines]), max_days)
+    pairs = pairs.selectExpr("gl_id AS set_id", "swift_id", "days_apart")
     return lookup(postings, sets.join(pairs, "set_id"), key, "inner").selectExpr(
         "row_id AS gl_id", "swift_id", "account", "value_date", "amount", "net_amount", "posting_count", "days_apart"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.frames import stack
 from tallymark.functions.money import tally, total
 from tallymark.model import ACCOUNT_DETAILS, IS_GL, LINES, POSTINGS
+from tallymark.operators.enrich import with_missing_columns
 from tallymark.operators.items import mapping_by_side, stack_feeds, with_values
 from tallymark.scale.groups import Groups, first_per_key, last_per_key, per_group
 from tallymark.scale.skew import fits_broadcast, lookup, materialize_if_large
@@ -70,8 +71,8 @@ def unmapped_accounts(gl: DataFrame, swift: DataFrame, mapping: DataFrame) -> Da
 def initial_versions(mapping: DataFrame) -> DataFrame:
     """Each entity's first mapping row, as a version older than any change: its change columns are null."""
     first = first_per_key(mapping.where("entity_id IS NOT NULL"), ["entity_id"], ["mapping_id"], ACCOUNT_DETAILS)
-    unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", "string(NULL) AS change_type"]
-    return first.selectExpr("*", *unchanged).select(*VERSION_COLUMNS)
+    unchanged = {"changed_at": "timestamp_ntz", "change_id": "bigint", "change_type": "string"}
+    return with_missing_columns(first, unchanged).select(*VERSION_COLUMNS)
 
 
 def changed_versions(changes: DataFrame) -> DataFrame:

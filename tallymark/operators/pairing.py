@@ -34,7 +34,8 @@ def with_partners(items: DataFrame, *carried: str) -> DataFrame:
             rows = rows.withColumn("_ref", F.expr(f"if({is_free}, {pairing_reference(pairing)}, NULL)"))
             rows = groups.numbered(rows, [*BLOCK, "_ref", "side"], _oldest_first(), "_place")
             rows = groups.totals(rows, [*BLOCK, "_ref", "_place"], **members)
-            found = {f"partner_{name}": other_side(f"_{name}") for name in carried} | {"matching_rule": f"'{rule.name}'"}
+            found = {f"partner_{name}": other_side(f"_{name}") for name in carried}
+            found["matching_rule"] = f"'{rule.name}'"
             rows = rows.withColumns({name: F.expr(f"if({is_paired}, {new}, {name})") for name, new in found.items()})
             rows = rows.drop("_ref", "_place", *members)
         return rows

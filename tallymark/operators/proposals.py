@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.money import tally
+from tallymark.functions.money import tally, total
 from tallymark.functions.text import normalized_reference, real_reference, reference_word, words
 from tallymark.model import IS_GL, IS_SWIFT, MONEY, PAIRINGS
 from tallymark.operators.any_rule import OVERLAPS, with_counterparts, without_repeated_pairing
@@ -31,7 +31,8 @@ def by_tolerance(open_items: DataFrame, tolerance: Decimal = FEE_TOLERANCE) -> D
     tolerance = f"CAST('{Decimal(tolerance)}' AS {MONEY})"
     cited = without_repeated_pairing(with_references(open_items, real_reference))
     terms = ", ".join(
-        f"{term}, {sign}, ref_{pairings[0]}, ref_{pairings[-1]}" for term, (pairings, sign) in enumerate(OVERLAPS.items())
+        f"{term}, {sign}, ref_{pairings[0]}, ref_{pairings[-1]}"
+        for term, (pairings, sign) in enumerate(OVERLAPS.items())
     )
     key = ["first_ref", "last_ref", "account", "term"]
     keyed = cited.selectExpr(
@@ -69,12 +70,15 @@ def by_tolerance(open_items: DataFrame, tolerance: Decimal = FEE_TOLERANCE) -> D
         per_group(keyed, key, sweep)
         .groupBy("row_id")
         .agg(
-            F.expr(f"sum(sign * lines_before * CASE mark WHEN {high} THEN 1 WHEN {low} THEN -1 END) AS candidate_count"),
+            total(f"sign * lines_before * CASE mark WHEN {high} THEN 1 WHEN {low} THEN -1 END").alias("candidates"),
             F.expr(f"min(if(mark = {centre}, least({offers}), NULL)) AS best"),
         )
-        .where("candidate_count > 0")
+        .where("candidates > 0")
         .selectExpr(
-            "row_id AS gl_id", "best.row_id AS swift_id", f"CAST(best.by AS {MONEY}) AS difference", "candidate_count"
+            "row_id AS gl_id",
+            "best.row_id AS swift_id",
+            f"CAST(best.by AS {MONEY}) AS difference",
+            "candidates AS candidate_count",
         )
     )
 

@@ -68,7 +68,7 @@ def _settle(links: DataFrame) -> DataFrame:
 
 
 def replay_daily_runs(items: DataFrame) -> DataFrame:
-    """Each item's rule, clearing day and days open if every day's run had matched its arrivals and the carried items."""
+    """Each item's rule, clearing day and days open under daily runs over the new and the still open items."""
     dated = with_references(items).selectExpr(*ITEM_KEY, *BLOCK, *REFERENCES, "unix_date(date(loaded_at)) AS day")
     last_day = dated.agg(F.max("day")).first()[0] or 0
     links = materialize(per_group(dated.dropna(subset=list(BLOCK)), BLOCK, _two_sided_keys))

@@ -69,9 +69,9 @@ def frequent_amounts(items: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(key, {counters}) FILTER (WHERE key IS NOT NULL) AS sketch"),
         F.count("key").alias("items"),
     )
-    whole = lanes.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("items").alias("item_total")
-    ).where("item_total > 0")
+    # Grouping by a constant gives no row at all for an empty input, which the combining function cannot take.
+    whole = lanes.where("items > 0").groupBy(F.lit(True))
+    whole = whole.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("items").alias("item_total"))
     return (
         whole.selectExpr("item_total", f"inline(approx_top_k_estimate(sketch, {reported})) AS (key, count_estimate)")
         .where(f"key IS NOT NULL AND count_estimate >= item_total * {0.75 * share}")
@@ -110,8 +110,9 @@ def _bloom_cells(items: DataFrame, word_count: int) -> DataFrame:
         for ref in REFERENCES
     )
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(hash), {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    hashed = with_references(items).selectExpr("row_id", "account", "currency", "amount", f"explode(array({hashes})) AS hash")
-    return hashed.selectExpr("* EXCEPT (hash)", f"pmod(hash, {word_count}L) AS word", f"{bits} AS bits")
+    kept = ["row_id", "account", "currency", "amount"]
+    hashed = with_references(items).selectExpr(*kept, f"explode(array({hashes})) AS hash")
+    return hashed.selectExpr(*kept, f"pmod(hash, {word_count}L) AS word", f"{bits} AS bits")
 
 
 def line_filter(items: DataFrame) -> DataFrame:

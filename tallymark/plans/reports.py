@@ -72,14 +72,16 @@ def write_sections(
     stored = materialize(sections)
     blank = F.lit(_BLANK_ROW)
     opening = F.array(blank, blank, banner_row("banner", layout), blank, F.lit(layout.heading))
-    block = F.array_append(F.when(F.expr("line_no = 1"), opening).otherwise(F.array()), data_row(stored, list(headings)))
+    before_item = F.when(F.expr("line_no = 1"), opening).otherwise(F.array())
+    block = F.array_append(before_item, data_row(stored, list(headings)))
     write_volumes(stored, block, ["account", "line_no"], path, layout, rows_per_volume)
     return stored
 
 
 def write_currency_listing(gl: DataFrame, swift: DataFrame, currency: str, path: str) -> DataFrame:
     """Write the two extracts' open items in one currency to the workbook at ``path`` and return them."""
-    return write_sections(currency_listing(gl, swift, currency), path, currency).withColumnRenamed("account", "account_number")
+    listing = write_sections(currency_listing(gl, swift, currency), path, currency)
+    return listing.withColumnRenamed("account", "account_number")
 
 
 def write_detail_listing(gl: DataFrame, swift: DataFrame, path: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.frames import stack
+from tallymark.functions.text import sql_strings
 from tallymark.model import IS_OPEN, MONEY
-from tallymark.operators.cascade import BLOCK, CORE_COLUMNS, REFERENCE_COLUMNS, cascade, reconcile
+from tallymark.operators.cascade import BLOCK, CORE_COLUMNS, REFERENCE_COLUMNS, cascade, core_items, reconcile
 from tallymark.operators.decisions import manual_resolutions
-from tallymark.operators.items import ITEM_KEY, stack_feeds, to_items, with_accounts
+from tallymark.operators.items import ITEM_KEY, with_accounts
 from tallymark.operators.mapping import (
     IS_VALID_CHANGE,
     VERSION_COLUMNS,
@@ -22,7 +23,7 @@ from tallymark.scale.groups import Groups, per_group
 from tallymark.scale.skew import materialize_if_large
 from tallymark.sources.merge_table import MergeTable, touching
 from tallymark.sources.tables import SCHEMAS, text_columns
-from tallymark.storage import replace_table, working_tables
+from tallymark.storage import materialize, replace_table, working_tables
 
 _ITEM_TYPES = {
     "side": "string",
@@ -32,9 +33,13 @@ _ITEM_TYPES = {
 }
 
 
+def _month(moment: str) -> str:
+    return f"string(trunc(date({moment}), 'month'))"
+
+
 def monthly_batches(rows: DataFrame, moment: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows of each calendar month, oldest first, named by its first day. Undated rows come before them."""
-    months = rows.selectExpr(f"string(trunc(date({moment}), 'month')) AS month").distinct()
+    months = rows.selectExpr(f"{_month(moment)} AS month").distinct()
     for month in sorted(row.month or "" for row in months.collect()):
         start = f"TIMESTAMP_NTZ '{month}'"
         within = f"{moment} >= {start} AND {moment} < {start} + INTERVAL 1 MONTH" if month else f"{moment} IS NULL"
@@ -84,7 +89,8 @@ class RerunLedger:
         with working_tables():
             stored = materialize_if_large(self.table.read(touching(items, self._DAY)))
             days = stack([stored, items.join(stored, "item_id", "left_anti")])
-            changed = per_group(days, self._DAY, self._settle).where("state IS DISTINCT FROM struct(is_current, replaced_count)")
+            settled = per_group(days, self._DAY, self._settle)
+            changed = settled.where("state IS DISTINCT FROM struct(is_current, replaced_count)")
             self.table.merge(batch, changed.drop(*self._STATE).selectExpr("*", "state.*"))
 
     def current(self) -> DataFrame:
@@ -113,7 +119,7 @@ class IncrementalStatus:
         if day in self.table.batches():
             return
         with working_tables():
-            new = materialize_if_large(items.selectExpr(*CORE_COLUMNS))
+            new = items.selectExpr(*CORE_COLUMNS)
             stored = self.table.read(touching(new.dropna(subset=list(BLOCK)), BLOCK))
             blocks = materialize_if_large(stack([stored.withColumnRenamed("matching_rule", "old_rule"), new]))
             history = {
@@ -125,8 +131,10 @@ class IncrementalStatus:
 
     def catch_up(self, gl: DataFrame, swift: DataFrame, mapping: DataFrame) -> DataFrame:
         """Apply each month of loading that is not finished yet, and return the table. Pass only whole months."""
-        for month, rows in monthly_batches(stack_feeds(gl, swift), "loaded_at"):
-            self.merge(month, to_items(rows, mapping))
+        is_finished = f"array_contains({sql_strings(['', *self.table.batches()])}, {_month('loaded_at')})"
+        pending = materialize(core_items(gl, swift, mapping, "loaded_at").where(f"NOT {is_finished}"))
+        for month, items in monthly_batches(pending, "loaded_at"):
+            self.merge(month, items)
         return self.table.read()
 
 
@@ -152,7 +160,8 @@ class RematchableStatus:
         """
         if batch not in self.table.batches():
             with working_tables():
-                old = self.table.read().withColumnsRenamed({name: f"old_{short}" for name, short in self._OUTCOME.items()})
+                old_names = {name: f"old_{short}" for name, short in self._OUTCOME.items()}
+                old = self.table.read().withColumnsRenamed(old_names)
                 items = with_accounts(old, corrected, order="entity_id")
                 moved = "NOT (account <=> old_account AND currency <=> old_currency)"
                 affected = materialize_if_large(touching(items.where(moved), ["dc_amount"])(items))
@@ -169,12 +178,14 @@ class ResolutionStatus:
     _OUTCOME = {"resolution": "string", "counterpart_id": "bigint", "review_id": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, f"{folder}/status", {"side": "string", "row_id": "bigint"} | self._OUTCOME, ITEM_KEY)
+        columns = {"side": "string", "row_id": "bigint"} | self._OUTCOME
+        self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY)
 
     def seed(self, labelled: DataFrame) -> None:
         """Store the automatic result."""
         resolution = f"if({IS_OPEN}, 'open', 'automatic') AS resolution"
-        self.table.merge("seed", labelled.selectExpr(*ITEM_KEY, resolution, "NULL AS counterpart_id", "NULL AS review_id"))
+        automatic = labelled.selectExpr(*ITEM_KEY, resolution, "NULL AS counterpart_id", "NULL AS review_id")
+        self.table.merge("seed", automatic)
 
     def merge(self, batch: str, reviews: DataFrame) -> None:
         """Bring the table in line with all reviews to date. A withdrawn acceptance reopens its items."""

@@ -33,7 +33,8 @@ def approx_frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each pair of reference columns shares, to judge a rule without running it."""
     rows = stack_feeds(*read_sides(spark, data_dir))
-    return reference_overlap(rows, ["trans_num", "external_tx_num"], ["transaction_ref", "institution_ref", "customer_ref"])
+    swift_columns = ["transaction_ref", "institution_ref", "customer_ref"]
+    return reference_overlap(rows, ["trans_num", "external_tx_num"], swift_columns)
 
 
 def approx_match_prescreen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +61,8 @@ def learned_match_suggestions(spark: SparkSession, data_dir: str, output: str |
 
 def learned_break_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each of the period's postings fails to match."""
-    return break_risk(reconcile(*read_feeds(spark, data_dir), *RISK_COLUMNS), PERIOD.start, output_folder(spark, output))
+    labelled = reconcile(*read_feeds(spark, data_dir), *RISK_COLUMNS)
+    return break_risk(labelled, PERIOD.start, output_folder(spark, output))
 
 
 def learned_transaction_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

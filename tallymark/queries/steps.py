@@ -196,7 +196,8 @@ def ageing_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ageing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ageing report's totals, without its buckets."""
-    return age_profile(read_ledger(spark, data_dir)).select("gl_number", "currency", "side", "total_count", "total_value")
+    profile = age_profile(read_ledger(spark, data_dir))
+    return profile.select("gl_number", "currency", "side", "total_count", "total_value")
 
 
 def aligned_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

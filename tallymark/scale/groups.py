@@ -8,11 +8,11 @@ groups get one shuffle and plain windows, while hot groups are split over the cl
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import quoted
-from tallymark.scale.skew import hot_groups, lookup_with_nulls
+from tallymark.scale.skew import hot_groups, key_hash, lookup_with_nulls, materialize_if_large, partition_count
 from tallymark.storage import materialize
 
 Keys = Sequence[str]
@@ -35,24 +35,34 @@ class Groups(Protocol):
         """Add the row's place in its group, from 1."""
 
 
-def _earlier_rows(keys: Keys, order: Order):
+def _earlier_rows(keys: Keys, order: Order) -> WindowSpec:
     return Window.partitionBy(*map(quoted, keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _running(measures: dict[str, tuple[str, str]], earlier: WindowSpec) -> dict[str, Column]:
+    return {name: F.expr(f"{kind}({of})").over(earlier) for name, (kind, of) in measures.items()}
+
+
 class WholeGroups:
-    """For groups that fit a task: windows, which need no further shuffle once the rows are partitioned."""
+    """For groups that fit a task: windows, which need no further shuffle once the rows are partitioned.
+
+    Each window leads with a hash of its keys, so that its sort seldom has to compare more than one integer.
+    """
 
     def totals(self, rows, keys, **measures):
-        group = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
-        return rows.withColumns({name: F.expr(f"{measure} {group}") for name, measure in measures.items()})
+        group = f"OVER (PARTITION BY _hash, {', '.join(map(quoted, keys))})"
+        return self._add(rows, keys, {name: F.expr(f"{measure} {group}") for name, measure in measures.items()})
 
     def preceding(self, rows, keys, order, **measures):
-        earlier = _earlier_rows(keys, order)
-        return rows.withColumns({name: F.expr(f"{kind}({of})").over(earlier) for name, (kind, of) in measures.items()})
+        return self._add(rows, keys, _running(measures, _earlier_rows(["_hash", *keys], order)))
 
     def numbered(self, rows, keys, order, name):
-        group = Window.partitionBy(*map(quoted, keys)).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(group).cast("bigint"))
+        group = Window.partitionBy("_hash", *map(quoted, keys)).orderBy(*order)
+        return self._add(rows, keys, {name: F.row_number().over(group).cast("bigint")})
+
+    @staticmethod
+    def _add(rows: DataFrame, keys: Keys, figures: dict[str, Column]) -> DataFrame:
+        return rows.withColumn("_hash", F.expr(key_hash(keys))).withColumns(figures).drop("_hash")
 
 
 class SplitGroups:
@@ -66,30 +76,27 @@ class SplitGroups:
 
     def preceding(self, rows, keys, order, **measures):
         """Cut the ordered rows into even slices, run within each, and add what the earlier slices carry over."""
-        ranged = rows.repartitionByRange(*map(quoted, keys), *order)
+        slices = partition_count(rows)
+        ranged = materialize_if_large(rows).repartitionByRange(slices, *map(quoted, keys), *order)
         # The cuts come from a sample, so they are fixed in storage before two plans rely on them.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         piece = [*keys, "_slice"]
         piece_id = F.struct(*map(quoted, piece)).alias("_piece")
 
-        earlier_slices = _earlier_rows(keys, ["_slice"])
+        own = [F.expr(f"{kind}({of}) AS {name}") for name, (kind, of) in measures.items()]
+        handed_on = {f"_carried_{name}": (kind, name) for name, (kind, _) in measures.items()}
         carried = (
             sliced.groupBy(*map(quoted, piece))
-            .agg(*(F.expr(f"{kind}({of})").alias(name) for name, (kind, of) in measures.items()))
-            .select(
-                piece_id,
-                F.count("*").over(earlier_slices).alias("_earlier"),
-                F.struct(
-                    *(F.expr(f"{kind}({name})").over(earlier_slices).alias(name) for name, (kind, _) in measures.items())
-                ).alias("_carried"),
-            )
+            .agg(*own)
+            .withColumns(_running(handed_on | {"_earlier": ("sum", "1")}, _earlier_rows(keys, ["_slice"])))
             .where("_earlier > 0")
+            .select(piece_id, *handed_on)
         )
-        # Only a slice's first group can continue from an earlier slice: at most one row per partition is broadcast.
-        local = WholeGroups().preceding(sliced, piece, order, **measures).select("*", piece_id)
-        combined = {name: F.expr(_COMBINE[kind].format(name, f"_carried.{name}")) for name, (kind, _) in measures.items()}
-        joined = local.join(F.broadcast(carried), "_piece", "left")
-        return joined.withColumns(combined).drop("_piece", "_slice", "_earlier", "_carried")
+        local = sliced.repartitionById(slices, "_slice").withColumns(_running(measures, _earlier_rows(piece, order)))
+        # Only a slice's first group can continue from an earlier slice, so at most one row per slice is broadcast.
+        joined = local.select("*", piece_id).join(F.broadcast(carried), "_piece", "left")
+        combined = {name: F.expr(_COMBINE[kind].format(name, earlier)) for earlier, (kind, name) in handed_on.items()}
+        return joined.withColumns(combined).drop("_piece", "_slice", *handed_on)
 
     def numbered(self, rows, keys, order, name):
         counted = self.preceding(rows, keys, order, **{name: ("sum", "1")})
@@ -109,6 +116,11 @@ def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
     return per_group(rows, keys, lambda part, groups: groups.totals(part, keys, **measures))
 
 
+def with_places(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
+    """Add each row's place in its group, from 1, however large the group is."""
+    return per_group(rows, keys, lambda part, groups: groups.numbered(part, keys, order, name))
+
+
 def _pick_per_key(pick: str, rows: DataFrame, keys: Keys, order: Keys, columns: Keys | None) -> DataFrame:
     kept = [name for name in (columns or rows.columns) if name not in keys]
     row = F.expr(f"{pick}(struct({', '.join(kept)}), struct({', '.join(order)})) AS _row")

@@ -13,19 +13,25 @@ from tallymark.storage import materialize
 
 SMALL_INPUT_BYTES = "spark.tallymark.smallInputBytes"
 HOT_GROUP_ROWS = "spark.tallymark.hotGroupRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, HOT_GROUP_ROWS: 100_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, HOT_GROUP_ROWS: 100_000}
 
 # The smallest hot group shows up about this often in the sample, which fixes its size to within a fifth.
 _SAMPLED_PER_HOT_GROUP = 100
-_FEWEST_SHARES = 8
+_FEWEST_PARTITIONS = 8
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _shares(rows: DataFrame) -> int:
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SHARES)
+def partition_count(rows: DataFrame) -> int:
+    """How many pieces a hot group is cut into: the session's shuffle partitions, and at least a few."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_PARTITIONS)
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the key columns, which is never null."""
+    return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -59,13 +65,12 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     fewest_rows = _setting(rows, HOT_GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / fewest_rows)
-    shares = _shares(rows)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash} AS key").rollup("key").count()
+    shares = partition_count(rows)
+    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
     largest = dict(sizes.orderBy(F.desc("count")).limit(shares + 1).collect())
     threshold = max(largest.pop(None, 0) / shares, fewest_rows * fraction)
     hot = [f"{key}L" for key, size in largest.items() if size >= threshold]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    return F.expr(f"{key_hash(keys)} IN ({', '.join(hot)})") if hot else None
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,7 +82,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     hot = hot_groups(rows, keys)
     if hot is None:
         return rows.join(other, list(keys), how)
-    salts = _shares(rows)
+    salts = partition_count(rows)
     own_salt = F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
     spread = rows.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

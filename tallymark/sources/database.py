@@ -17,7 +17,7 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = 4
     identifier_quote: str = '"'
 
     def _settings(self) -> dict[str, str]:
@@ -42,12 +42,12 @@ class Database:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database that the session names or, in a local session, a new one inside this process's memory."""
+    """The database that the session names or, for a local session, one of its own in this process's memory."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
     if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach a database embedded in another process.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    name = uuid.uuid5(uuid.NAMESPACE_OID, spark.sparkContext.applicationId).hex
-    return Database(f"jdbc:derby:memory:tallymark_{name};create=true", connections=2)
+    spark.conf.set(URL_SETTING, f"jdbc:derby:memory:tallymark_{uuid.uuid4().hex};create=true")
+    return Database(spark.conf.get(URL_SETTING))

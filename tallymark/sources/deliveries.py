@@ -35,7 +35,8 @@ class Deliveries:
     """Parsed files.
 
     ``files`` has ``file_id``, ``feed``, ``file_name``, ``received_at``, ``header``, ``record_count`` and ``fault``,
-    which is ``empty``, ``open_quote``, ``field_count`` or null. ``records`` has ``file_id``, ``record_no`` and ``fields``.
+    which is ``empty``, ``open_quote``, ``field_count`` or null. ``records`` has ``file_id``, ``record_no`` and
+    ``fields``.
     """
 
     files: DataFrame

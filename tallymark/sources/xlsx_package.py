@@ -74,7 +74,10 @@ def _describing_parts(sheet_count: int, sheet_name: str) -> dict[str, str]:
     parts = [*(("worksheet", f"worksheets/sheet{n}.xml") for n in numbers), ("styles", "styles.xml")]
 
     def links(targets: list[tuple[str, str]]) -> str:
-        each = (f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets, 1))
+        each = (
+            f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for n, (kind, target) in enumerate(targets, start=1)
+        )
         return f'<Relationships xmlns="{_PACKAGE}/relationships">{"".join(each)}</Relationships>'
 
     kinds = "".join(

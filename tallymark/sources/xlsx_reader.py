@@ -34,6 +34,7 @@ _ROWS = pa.schema(
 )
 _ROWS_DDL = "workbook_id bigint, sheet_name string, row_no bigint, cells array<string>, is_number array<boolean>"
 _ROWS_PER_BATCH = 10_000
+_SHEET_COLUMNS = 16_384
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 _ESCAPED_CHARACTER = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -41,21 +42,20 @@ _ESCAPED_CHARACTER = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _SHEET_FOUND, _UNREADABLE = 0, -1
 
 
-def _elements(book: zipfile.ZipFile, part: str, parent: str, name: str) -> Iterator[ElementTree.Element]:
-    """The elements of one name in an XML part, without keeping those already seen."""
+def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """The elements of one name in an XML part, each with its namespace and emptied once it has been seen."""
     with book.open(part) as xml:
-        holder = None
-        for event, element in ElementTree.iterparse(xml, ("start", "end")):
-            if holder is None and element.tag.rpartition("}")[2] == parent:
-                holder, wanted = element, element.tag.removesuffix(parent) + name
-            elif event == "end" and holder is not None and element.tag == wanted:
-                yield element
-                holder.clear()
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.endswith("}" + name):
+                yield element, element.tag.removesuffix(name)
+                element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: ElementTree.Element, namespace: str) -> str:
     """A plain or rich string, without its phonetic hints."""
-    text = "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
@@ -63,43 +63,45 @@ def _column(reference: str) -> int:
     number = 0
     for letter in reference.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= 16_384:
+    if not 1 <= number <= _SHEET_COLUMNS:
         raise ValueError(f"No such cell: {reference}")
     return number - 1
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> tuple[list, list]:
+def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> tuple[list, list]:
     """A row's values as stored, by position, and which of them are numbers."""
-    found, column = {}, -1
-    value_tag = row.tag.removesuffix("row") + "v"
+    values, numbers, column = {}, set(), -1
+    value_tag, inline_tag = namespace + "v", namespace + "is"
     for cell in row:
-        column = _column(cell.get("r")) if cell.get("r") else column + 1
+        column = _column(reference) if (reference := cell.get("r")) else column + 1
         kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-        if kind == "inlineStr":
-            found.update((column, (_text(item), False)) for item in cell.iterfind("{*}is"))
+        if kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+            values[column] = _text(item, namespace)
         elif value or (kind == "str" and value is not None):
-            found[column] = (shared[int(value)] if kind == "s" else value, kind == "n")
-    dense = [found.get(place, (None, False)) for place in range(max(found, default=-1) + 1)]
-    return [value for value, _ in dense], [is_number for _, is_number in dense]
+            values[column] = shared[int(value)] if kind == "s" else value
+            if kind == "n":
+                numbers.add(column)
+    places = range(max(values, default=-1) + 1)
+    return list(map(values.get, places)), [place in numbers for place in places]
 
 
 def _sheet_rows(content: bytes, sheet_names: Sequence[str] | None) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         parts, shared = {}, []
-        for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationships", "Relationship"):
+        for link, _ in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
             if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_text(item) for item in _elements(book, part, "sst", "si")]
-        for sheet in _elements(book, "xl/workbook.xml", "sheets", "sheet"):
+                shared = [_text(*item) for item in _elements(book, part, "si")]
+        for sheet, _ in _elements(book, "xl/workbook.xml", "sheet"):
             name = sheet.attrib["name"]
             if sheet_names is not None and name not in sheet_names:
                 continue
             yield name, _SHEET_FOUND, None, None
             link = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}["id"]
             row_no = 0
-            for row in _elements(book, parts[link], "sheetData", "row"):
+            for row, namespace in _elements(book, parts[link], "row"):
                 row_no = int(row.get("r", row_no + 1))
-                cells, is_number = _cells(row, shared)
+                cells, is_number = _cells(row, namespace, shared)
                 if cells:
                     yield name, row_no, cells, is_number
 
@@ -174,5 +176,7 @@ def read_sheets(workbooks: DataFrame, sheet_names: Sequence[str]) -> Sheets:
         )
     )
     known = workbooks.select("workbook_id").join(books, "workbook_id", "left")
-    filled = known.selectExpr("workbook_id", "is_readable IS NOT FALSE AS is_readable", "coalesce(sheets, array()) AS sheets")
+    filled = known.selectExpr(
+        "workbook_id", "is_readable IS NOT FALSE AS is_readable", "coalesce(sheets, array()) AS sheets"
+    )
     return Sheets(materialize(filled), cells, sheet_names)

@@ -29,7 +29,7 @@ from tallymark.storage import qualified, read_text, write_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAY_ZERO = "DATE '1899-12-30'"
-ROWS_PER_VOLUME = 500_000
+ROWS_PER_VOLUME = 100_000
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\\r": "&#13;"}
 _ROW_START = f'<row r="{ROW_NUMBER}>'
@@ -102,7 +102,12 @@ def save_blocks(blocks: DataFrame, folder: str, layout: Layout) -> DataFrame:
 
 
 def write_volumes(
-    rows: DataFrame, block: Column, order: Sequence[str], path: str, layout: Layout, rows_per_volume: int = ROWS_PER_VOLUME
+    rows: DataFrame,
+    block: Column,
+    order: Sequence[str],
+    path: str,
+    layout: Layout,
+    rows_per_volume: int = ROWS_PER_VOLUME,
 ) -> list[str]:
     """Write stored rows, in order, as the workbook at ``path``, and return the paths of its volumes.
 
@@ -116,8 +121,9 @@ def write_volumes(
         ordered = rows.repartitionByRange(volumes, *order).sortWithinPartitions(*order).select(block.alias("block"))
     else:
         ordered = spark.range(1, numPartitions=1).select(F.array(F.lit(layout.heading)).alias("block"))
-    later_name = F.concat(F.lit(first_name.removesuffix(".xlsx")), F.expr("concat('-', spark_partition_id() + 1, '.xlsx')"))
-    named = ordered.withColumn("file_name", F.when(F.expr("spark_partition_id() = 0"), first_name).otherwise(later_name))
+    volume_no = F.spark_partition_id() + 1
+    later_name = F.format_string("%s-%d.xlsx", F.lit(first_name.removesuffix(".xlsx")), volume_no)
+    named = ordered.withColumn("file_name", F.when(volume_no == 1, first_name).otherwise(later_name))
     names = sorted((row.file_name for row in save_blocks(named, folder, layout).collect()), key=lambda n: (len(n), n))
     write_text(spark, f"{path}.volumes", "".join(f"{name}\n" for name in names))
     return [f"{folder}/{name}" for name in names]
@@ -135,4 +141,5 @@ def read_volumes(spark: SparkSession, path: str) -> DataFrame:
     """The volumes that the latest ``write_volumes`` to a path wrote, as ``workbook_id`` and ``file_bytes``."""
     folder = qualified(spark, path).rpartition("/")[0]
     paths = [f"{folder}/{name}" for name in read_text(spark, f"{path}.volumes").splitlines()]
-    return spark.read.format("binaryFile").load(paths).selectExpr("xxhash64(path) AS workbook_id", "content AS file_bytes")
+    files = spark.read.format("binaryFile").load(paths)
+    return files.selectExpr("xxhash64(path) AS workbook_id", "content AS file_bytes")

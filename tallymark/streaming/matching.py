@@ -59,16 +59,18 @@ def _within_reach(span: tuple[str, str] | None, hours: int) -> str:
     return f"loaded_at BETWEEN {span[0]} - INTERVAL {hours} HOURS AND {span[1]} + INTERVAL {hours} HOURS"
 
 
-def confirmed_pairs(postings: DataFrame, lines: DataFrame, hours: int = CONFIRMATION_HOURS) -> DataFrame:
-    """Each posting with each line that confirms it. A time slot in the join key keeps distant items from meeting."""
+def _slot(hours: int, offset: int = 0) -> str:
+    """SQL for the time slot of ``offset`` hours after loading. A posting's reach ends one slot and starts the next."""
+    return f"floor((unix_date(date(loaded_at)) * 24 + hour(loaded_at) + {offset}) / {2 * hours})"
 
-    def slot(offset: int) -> str:
-        return f"floor((unix_date(date(loaded_at)) * 24 + hour(loaded_at) + {offset}) / {2 * hours})"
 
-    seeking = by_pairing(postings).selectExpr(
-        *_KEY, "row_id AS gl_id", "loaded_at", f"explode(array({slot(-hours)}, {slot(hours)})) AS slot"
+def confirmed_pairs(postings: DataFrame, lines: DataFrame, hours: int = CONFIRMATION_HOURS) -> DataFrame:
+    """Each posting with each line that confirms it. The slot in the join key keeps distant items from meeting."""
+    reach = f"explode(array({_slot(hours, -hours)}, {_slot(hours, hours)})) AS slot"
+    seeking = by_pairing(postings).selectExpr(*_KEY, "row_id AS gl_id", "loaded_at", reach)
+    offered = by_pairing(lines).selectExpr(
+        *_KEY, "row_id AS swift_id", "loaded_at AS line_at", f"{_slot(hours)} AS slot"
     )
-    offered = by_pairing(lines).selectExpr(*_KEY, "row_id AS swift_id", "loaded_at AS line_at", f"{slot(0)} AS slot")
     return (
         salted_join(seeking, offered, ["ref", "pairing", "slot", *BLOCK])
         .where(_within_reach(("line_at", "line_at"), hours))
@@ -104,21 +106,23 @@ def match_pairs(
 
 
 def with_confirmation(postings: DataFrame, lines: DataFrame, hours: int = CONFIRMATION_HOURS) -> DataFrame:
-    """Add ``is_confirmed``. Only the nearest line before and after a posting matters, so no pairs are formed."""
-    line_time = f"if({IS_SWIFT}, loaded_at, NULL)"
+    """Add ``is_confirmed``. Only the last line of one slot and the first of the next matter, so no pairs are formed."""
     reach = f"INTERVAL {hours} HOURS"
+    bounds = {
+        "last_line": f"max(if({IS_SWIFT} AND slots_back = 0, loaded_at, NULL))",
+        "next_line": "min(if(slots_back = 1, loaded_at, NULL))",
+    }
+    is_near = f"(last_line >= loaded_at - {reach} OR next_line <= loaded_at + {reach})"
 
     def check(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = rows.withColumn("slots_back", F.expr(f"explode(if({IS_GL}, array(0), array(0, 1)))"))
+        rows = rows.withColumn("slot", F.expr(f"if({IS_GL}, {_slot(hours, -hours)}, {_slot(hours)} - slots_back)"))
         for reference in REFERENCES:
-            key = [*BLOCK, reference]
-            order = ["loaded_at", *ITEM_KEY]
-            rows = groups.preceding(rows, key, order, line_before=("max", line_time))
-            rows = groups.preceding(rows, key, list(map(F.desc, order)), line_after=("min", line_time))
-            is_near = f"(line_before >= loaded_at - {reach} OR line_after <= loaded_at + {reach})"
+            key = [*BLOCK, reference, "slot"]
             confirms = " AND ".join([is_near, *(f"{name} IS NOT NULL" for name in key)])
-            rows = rows.withColumn("is_confirmed", F.expr(f"is_confirmed OR ({confirms}) IS TRUE"))
-            rows = rows.drop("line_before", "line_after")
-        return rows.where(IS_GL)
+            rows = groups.totals(rows, key, **bounds)
+            rows = rows.withColumn("is_confirmed", F.expr(f"is_confirmed OR ({confirms}) IS TRUE")).drop(*bounds)
+        return rows.where(IS_GL).drop("slot", "slots_back")
 
     return per_group(stack([postings, lines]).withColumn("is_confirmed", F.lit(False)), BLOCK, check)
 
@@ -148,7 +152,8 @@ def overdue_postings(
         new = with_accounts(arrivals, mapping).selectExpr("*", f"loaded_at + INTERVAL {hours} HOURS AS due_at")
         new_postings = new.where(IS_GL).selectExpr(*unconfirmed.columns, "true AS is_new")
         new_lines = new.where(IS_SWIFT).select(*lines.columns).dropna(subset=list(BLOCK))
-        held = unconfirmed.read(lambda rows: rows.where(f"NOT {was_due} OR {_within_reach(spans.get(SWIFT), hours)}"), batch)
+        may_change = f"NOT {was_due} OR {_within_reach(spans.get(SWIFT), hours)}"
+        held = unconfirmed.read(lambda rows: rows.where(may_change), before=batch)
         old_lines = lines.read(before=batch).where(_within_reach(spans.get(GL), hours))
         postings = new_postings.unionByName(held.selectExpr("*", "false AS is_new"))
         checked = materialize(with_confirmation(postings, new_lines.unionByName(old_lines), hours))

@@ -69,7 +69,8 @@ def statement_assembly(swift: DataFrame, folder: str) -> StreamJob:
     def apply(lines: DataFrame, batch: str) -> None:
         known = pages.read(touching(lines, list(statement)), before=batch).unionByName(lines).groupBy(*PAGE)
         known = materialize(known.agg(F.min("arrived_at").alias("arrived_at"), F.max("is_closing").alias("is_closing")))
-        concurrently(spark, partial(pages.merge, batch, known), partial(statements.merge, batch, _statement_states(known)))
+        states = _statement_states(known)
+        concurrently(spark, partial(pages.merge, batch, known), partial(statements.merge, batch, states))
 
     source = (
         numbered_lines(swift)
