@@ -30,13 +30,13 @@ def fit_chance(examples: DataFrame, feature_count: int, penalty: float) -> Logis
     blank = array_to_vector(F.array_repeat(F.lit(0.0), feature_count))
     prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.expr("double(id)"), F.lit(1.0))
     training = examples.selectExpr("features", "double(label) AS label", "double(weight) AS weight").union(prior)
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=2e-3)
     return learner.fit(training)
 
 
 def chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's probability of a true label."""
-    scored = model.transform(rows).withColumn(name, F.get(vector_to_array("probability"), 1))
+    """Add the model's probability of a true label, without the last digits, which vary with the order of tasks."""
+    scored = model.transform(rows).withColumn(name, F.round(F.get(vector_to_array("probability"), 1), 8))
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 

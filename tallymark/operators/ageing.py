@@ -52,11 +52,15 @@ def ageing_headings(buckets: Sequence[AgeBucket] = AGE_BUCKETS) -> dict[str, str
 def bucket_measures(ledger: DataFrame, buckets: Sequence[AgeBucket] = AGE_BUCKETS) -> DataFrame:
     """The number and value of unmatched items in each bucket, per account, currency and side."""
     require_columns(ledger, AGEING_COLUMNS, "The consolidated ledger")
-    measures = {}
-    for bucket in buckets:
-        items = f"{HAS_STATUS['unmatched']} AND {bucket.holds()}"
-        measures |= {f"{bucket.name}_count": tally(items), f"{bucket.name}_value": total("dc_amount", items)}
-    return on_both_sides(ledger.where("gl_number IS NOT NULL"), ["gl_number", "currency"], measures)
+    keys = ["gl_number", "currency"]
+    flags = [F.expr(f"{HAS_STATUS['unmatched']} AND {bucket.holds()} AS {bucket.name}") for bucket in buckets]
+    totals = (
+        ledger.where("gl_number IS NOT NULL")
+        .groupBy(*keys, "side", *flags)
+        .agg(tally().alias("count"), F.sum("dc_amount").alias("value"))
+    )
+    measures = {f"{bucket.name}_{part}": (part, bucket.name) for bucket in buckets for part in ("count", "value")}
+    return on_both_sides(totals, keys, measures)
 
 
 def age_profile(ledger: DataFrame, buckets: Sequence[AgeBucket] = AGE_BUCKETS) -> DataFrame:

@@ -19,7 +19,7 @@ from tallymark.functions.text import words
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.items import ITEM_KEY
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup, salted_join
+from tallymark.scale.skew import lookup, materialize_if_large, salted_join
 from tallymark.storage import materialize
 
 _MOST_WORDS_DROPPED = 2
@@ -75,8 +75,9 @@ def _rarest_words(texts: DataFrame, threshold: Fraction) -> DataFrame:
 def _best_verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     postings = texts.where(IS_GL).selectExpr("row_id AS gl_id", "account", "words", "size")
     lines = texts.where(IS_SWIFT).selectExpr("row_id AS swift_id", "struct(account, words, size) AS line")
+    with_postings = materialize_if_large(candidates.distinct().join(postings, "gl_id"))
     return (
-        lookup(lookup(candidates.distinct(), lines, ["swift_id"], "inner"), postings, ["gl_id"], "inner")
+        lookup(with_postings, lines, ["swift_id"], "inner")
         .withColumn("shared", F.expr("size(array_intersect(words, line.words))"))
         .where(f"account = line.account AND {_reaches('shared', 'size', 'line.size', threshold)}")
         .groupBy("gl_id")

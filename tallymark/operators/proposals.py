@@ -16,7 +16,7 @@ from tallymark.operators.any_rule import OVERLAPS, with_counterparts, without_re
 from tallymark.operators.date_pairing import CELL, GROUP, dated_items
 from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, REFERENCES, SIDE_BIT, with_references
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import lookup, salted_join
+from tallymark.scale.skew import lookup, materialize_if_large, salted_join
 from tallymark.storage import materialize
 
 FEE_TOLERANCE = Decimal("50.00")
@@ -126,8 +126,9 @@ def by_narrative_reference(open_items: DataFrame) -> DataFrame:
 
     by_word = quotes.groupBy(*key).agg(tally().alias("lines"), F.min("swift_id").alias("first_id"))
     by_amount = quotes.groupBy(*key, "amount").agg(F.min("swift_id").alias("first_equal_id"))
+    quoted_words = materialize_if_large(lookup(wanted, by_word, key, "inner"))
     hits = materialize(
-        lookup(lookup(wanted, by_word, key, "inner"), by_amount, [*key, "amount"])
+        lookup(quoted_words, by_amount, [*key, "amount"])
         .groupBy("row_id", "account")
         .agg(
             F.sum("lines").alias("quotes"),

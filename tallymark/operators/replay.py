@@ -9,12 +9,13 @@ depends only on earlier steps, hence there is one fixed point: the result of run
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.frames import stack
 from tallymark.model import PAIRINGS, UNMATCHED
 from tallymark.operators.cascade import BLOCK, DEFAULT_RULES
 from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, REFERENCES, SIDE_BIT, by_pairing, per_side, with_references
 from tallymark.scale.groups import Groups, per_group
 from tallymark.scale.skew import lookup
-from tallymark.storage import materialize
+from tallymark.storage import concurrently, materialize
 
 _KEY = (*BLOCK, "pairing", "ref")
 _STEPS_PER_DAY = len(PAIRINGS) + 1
@@ -63,7 +64,7 @@ def _settle(links: DataFrame) -> DataFrame:
         cleared = _with_clearing_step(links)
         cleared = materialize(cleared.withColumn("moved_to", F.expr(f"coalesce(array_min({other_steps}), {_NEVER})")))
         if cleared.where("moved_to <> deadline").isEmpty():
-            return cleared.drop("moved_to")
+            return cleared
         links = cleared.drop("deadline", "step").withColumnRenamed("moved_to", "deadline")
 
 
@@ -72,8 +73,12 @@ def replay_daily_runs(items: DataFrame) -> DataFrame:
     dated = with_references(items).selectExpr(*ITEM_KEY, *BLOCK, *REFERENCES, "unix_date(date(loaded_at)) AS day")
     last_day = dated.agg(F.max("day")).first()[0] or 0
     links = materialize(per_group(dated.dropna(subset=list(BLOCK)), BLOCK, _two_sided_keys))
-    steps = _with_clearing_step(links.where("NOT is_contested")).unionByName(_settle(links.where("is_contested")))
-    cleared = steps.where(f"step < {_NEVER}").groupBy(*ITEM_KEY).agg(F.min("step").alias("step"))
+    steps = concurrently(
+        items.sparkSession,
+        lambda: materialize(_with_clearing_step(links.where("NOT is_contested")).select(*ITEM_KEY, "step")),
+        lambda: _settle(links.where("is_contested")).select(*ITEM_KEY, "step"),
+    )
+    cleared = stack(steps).where(f"step < {_NEVER}").groupBy(*ITEM_KEY).agg(F.min("step").alias("step"))
 
     rule = " ".join(f"WHEN {pairing} THEN '{rule.name}'" for pairing, rule in zip(PAIRINGS, DEFAULT_RULES))
     cleared_day = f"int(floor(step / {_STEPS_PER_DAY}))"

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import tallies_and_totals, tally, total
+from tallymark.functions.text import sql_strings
 from tallymark.model import GL, HAS_STATUS, LEDGER_HEADERS, SIDES, SWIFT
 from tallymark.operators.enrich import with_first_mapping
 from tallymark.scale.skew import materialize_if_large
@@ -15,18 +16,16 @@ from tallymark.sources.tables import require_columns
 
 @dataclass(frozen=True)
 class Measure:
-    """An amount and a count over some items. Debits and credits add up in full, but count only above zero."""
+    """The sum of an amount column, and a count, over the items that meet a condition."""
 
     name: str
     heading: str
     items: str
     amount: str = "dc_amount"
 
-    @property
-    def aggregates(self) -> dict[str, Column]:
-        counted = self.items if self.amount == "dc_amount" else f"{self.items} AND {self.amount} > 0"
-        return {f"{self.name}_amount": total(self.amount, self.items), f"{self.name}_count": tally(counted)}
 
+# Which items count under each amount column. Debits and credits add up in full, but count only above zero.
+_COUNTED = {"dc_amount": "true", "total_debit": "total_debit > 0", "total_credit": "total_credit > 0"}
 
 _MATCHED, _UNMATCHED = (f"{HAS_STATUS[status]} AND carry_forward = 'N'" for status in ("matched", "unmatched"))
 _OLD_MATCHED, _OLD_UNMATCHED = (f"{HAS_STATUS[status]} AND carry_forward = 'Y'" for status in ("matched", "unmatched"))
@@ -50,18 +49,19 @@ SUMMARY_HEADINGS = {
     **LEDGER_HEADERS,
     **{f"{m.name}_{part.lower()}": m.heading + part for m in MEASURES for part in ("Amount", "Count")},
 }
-SUMMARY_COLUMNS = ("gl_number", "side", "matching_status", "carry_forward", "dc_amount", "total_debit", "total_credit")
+SUMMARY_COLUMNS = ("gl_number", "side", "matching_status", "carry_forward", *_COUNTED)
 
 
-def on_both_sides(ledger: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Two rows per key, one for each side, with zeros where a side has no items or the key holds a null.
+def on_both_sides(totals: DataFrame, keys: Sequence[str], measures: dict[str, tuple[str, str]]) -> DataFrame:
+    """Two rows per key, one for each side, with zeros where a side has no rows or the key holds a null.
 
-    Each aggregated row is offered to both sides and counts for its own, so the ledger is read only once.
+    A measure is the sum of a column of ``totals`` under a condition. Every row is offered to both sides and counts
+    only for its own, which fills the gaps without a second scan or a join.
     """
-    found = ledger.groupBy(*keys, F.col("side").alias("own_side")).agg(*(m.alias(n) for n, m in measures.items()))
     counts = " AND ".join(["own_side = side", *(f"{key} IS NOT NULL" for key in keys)])
-    offered = found.withColumn("side", F.explode(F.lit(list(SIDES))))
-    return offered.groupBy(*keys, "side").agg(*(total(name, counts).alias(name) for name in measures))
+    offered = totals.withColumnRenamed("side", "own_side").selectExpr("*", f"explode({sql_strings(SIDES)}) AS side")
+    sums = (total(column, f"{counts} AND {where}").alias(name) for name, (column, where) in measures.items())
+    return offered.groupBy(*keys, "side").agg(*sums)
 
 
 def account_summary(
@@ -73,8 +73,16 @@ def account_summary(
     """
     require_columns(ledger, [*keys, *SUMMARY_COLUMNS], "The consolidated ledger")
     opposite = f"CASE side WHEN '{GL}' THEN '{SWIFT}' WHEN '{SWIFT}' THEN '{GL}' END"
-    reported = ledger.withColumn("side", F.expr(f"if({_REVERSAL}, {opposite}, side)"))
-    return on_both_sides(reported, keys, {name: of for measure in measures for name, of in measure.aggregates.items()})
+    side = F.expr(f"if({_REVERSAL}, {opposite}, side) AS side")
+    totals = ledger.groupBy(*keys, side, "matching_status", "carry_forward").agg(
+        *(F.sum(amount).alias(amount) for amount in _COUNTED),
+        *(tally(counted).alias(f"{amount}_count") for amount, counted in _COUNTED.items()),
+    )
+    columns = {}
+    for measure in measures:
+        columns[f"{measure.name}_amount"] = (measure.amount, measure.items)
+        columns[f"{measure.name}_count"] = (f"{measure.amount}_count", measure.items)
+    return on_both_sides(totals, keys, columns)
 
 
 def status_rollup(ledger: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import tally, total
@@ -10,17 +10,20 @@ from tallymark.model import HAS_STATUS, LEDGER_HEADERS
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket, age_profile, ageing_headings
 from tallymark.operators.listings import currency_listing, detail_listing
 from tallymark.operators.summary import SUMMARY_HEADINGS, account_summary
+from tallymark.scale.groups import SplitGroups
+from tallymark.scale.skew import lookup
 from tallymark.sources.xlsx_package import SHEET_ROWS
 from tallymark.sources.xlsx_writer import (
     ROWS_PER_VOLUME,
     banner_row,
     data_row,
     headed_layout,
-    save_blocks,
+    pack_sheets,
+    save_sheets,
     write_table,
     write_volumes,
 )
-from tallymark.storage import materialize, replace_table
+from tallymark.storage import drafts_folder, materialize, replace_table, working_tables
 
 _BLANK_ROW = ""
 
@@ -90,20 +93,39 @@ def write_detail_listing(gl: DataFrame, swift: DataFrame, path: str) -> DataFram
     return listing.withColumnsRenamed({"account": "gl_number", "amount": "dc_amount"})
 
 
+def _account_file_name() -> Column:
+    """The hash keeps apart accounts that differ only in case or in characters unfit for a file name."""
+    readable = "array_join(regexp_extract_all(left(gl_number, 60), '[A-Za-z0-9]+', 0), '-')"
+    return F.expr(f"concat('unmatched_', {readable}, '_', left(sha2(gl_number, 256), 24), '.xlsx') AS file_name")
+
+
 def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
     """Write each account's unmatched items to a workbook of its own, and return the stored ``manifest`` of them.
 
-    Rows are rendered before the shuffle and streamed into their file, so a large account costs no memory.
+    No task sees more of an account than fits one sheet. The sheets of a longer account are built in parallel, and
+    only their compressed bytes are brought together.
     """
-    # The hash keeps apart accounts that differ only in case or in characters unfit for a file name.
-    readable = "left(regexp_replace(gl_number, '[^A-Za-z0-9-]', '_'), 60)"
-    file_name = F.expr(f"concat('unmatched_', {readable}, '_', left(sha2(gl_number, 256), 24), '.xlsx') AS file_name")
     items = ledger.where(f"{HAS_STATUS['unmatched']} AND gl_number IS NOT NULL")
     layout = headed_layout("Unmatched", [LEDGER_HEADERS.get(name, name) for name in items.columns], sheet_rows)
-    blocks = items.select(file_name, "item_id", F.array(data_row(items, items.columns)).alias("block"))
-    saved = save_blocks(blocks.repartition("file_name").sortWithinPartitions("file_name", "item_id"), folder, layout)
-    contents = items.groupBy("gl_number").agg(tally().alias("item_count"), total("dc_amount").alias("dc_amount_total"))
-    # As the small side of a broadcast, the writing would be cut off by the broadcast's time limit.
-    manifest = contents.select("*", file_name).join(saved.hint("merge"), "file_name")
-    columns = ["gl_number", "file_name", "sheet_count", "item_count", "dc_amount_total"]
-    return replace_table(manifest.select(*columns), folder, "manifest")
+    items_per_sheet = sheet_rows - 1
+
+    def sheets_of(parts: DataFrame) -> DataFrame:
+        ordered = parts.repartition("gl_number", "part").sortWithinPartitions("gl_number", "part", "item_id")
+        block = F.array(data_row(items, items.columns)).alias("block")
+        return pack_sheets(ordered.select(_account_file_name(), "part", block), layout)
+
+    with working_tables(), drafts_folder(ledger.sparkSession, folder) as drafts:
+        contents = materialize(
+            items.groupBy("gl_number").agg(tally().alias("item_count"), total("dc_amount").alias("dc_amount_total"))
+        )
+        long = contents.where(F.col("item_count") > items_per_sheet).select("gl_number")
+        sheets = sheets_of(lookup(items, long, ["gl_number"], "left_anti").withColumn("part", F.lit(0)))
+        if not long.isEmpty():
+            long_items = lookup(items, long, ["gl_number"], "left_semi")
+            placed = SplitGroups().numbered(long_items, ["gl_number"], ["item_id"], "place")
+            parts = sheets_of(placed.withColumn("part", F.expr(f"(place - 1) div {items_per_sheet}")))
+            sheets = sheets.unionByName(parts.repartition("file_name").sortWithinPartitions("file_name", "part"))
+        saved = materialize(save_sheets(sheets, drafts, layout))
+        manifest = contents.select("*", _account_file_name()).join(saved, "file_name")
+        columns = ["gl_number", "file_name", "sheet_count", "item_count", "dc_amount_total"]
+        return replace_table(manifest.select(*columns), folder, "manifest")

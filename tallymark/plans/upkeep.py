@@ -87,8 +87,7 @@ class RerunLedger:
     def merge(self, batch: str, items: DataFrame) -> None:
         """Merge in runs, or parts of runs, in any order. Other account days are left as they are."""
         with working_tables():
-            stored = materialize_if_large(self.table.read(touching(items, self._DAY)))
-            days = stack([stored, items.join(stored, "item_id", "left_anti")])
+            days = stack([materialize_if_large(self.table.read(touching(items, self._DAY))), items])
             settled = per_group(days, self._DAY, self._settle)
             changed = settled.where("state IS DISTINCT FROM struct(is_current, replaced_count)")
             self.table.merge(batch, changed.drop(*self._STATE).selectExpr("*", "state.*"))
@@ -99,6 +98,8 @@ class RerunLedger:
 
     def _settle(self, rows: DataFrame, groups: Groups) -> DataFrame:
         is_latest = "executed_at <=> latest_run"
+        rows = groups.totals(rows, [*self._DAY, "item_id"], stored_copies="count(is_current)")
+        rows = rows.where("is_current IS NOT NULL OR stored_copies = 0")
         rows = groups.totals(rows, self._DAY, latest_run="max(executed_at)")
         rows = groups.totals(rows, self._DAY, older_items=f"count_if(NOT {is_latest})")
         state = f"struct({is_latest} AS is_current, if({is_latest}, older_items, NULL) AS replaced_count) AS state"

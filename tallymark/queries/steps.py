@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.frames import stack
-from tallymark.functions.money import direction, direction_or_null, tally
+from tallymark.functions.money import direction, direction_or_null
 from tallymark.functions.parsing import is_bad_number, to_number_or_fail
 from tallymark.model import ACCOUNT_DETAILS, FEEDS, HAS_STATUS, LINES, POSTINGS, Feed
 from tallymark.operators import key_matching, listings
@@ -154,7 +154,8 @@ def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items_per_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's number of ledger items on both sides, also where a side has none."""
-    return on_both_sides(read_ledger(spark, data_dir), ["gl_number"], {"item_count": tally()})
+    counts = read_ledger(spark, data_dir).groupBy("gl_number", "side").count()
+    return on_both_sides(counts, ["gl_number"], {"item_count": ("count", "true")})
 
 
 def new_unmatched_items(spark: SparkSession, data_dir: str) -> DataFrame:

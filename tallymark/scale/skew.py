@@ -36,8 +36,9 @@ def key_hash(keys: Sequence[str]) -> str:
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of everything the frame reads. A source of unknown size counts as enormous."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {scan.semanticHash(): scan for scan in map(scans.apply, range(scans.size()))}
+    return sum(int(source.stats().sizeInBytes()) for source in sources.values())
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -56,6 +57,11 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def spread(rows: DataFrame, id_column: str) -> DataFrame:
+    """Deal rows out evenly before work that costs far more per byte than a shuffle, however few splits they came in."""
+    return rows.repartition(_FEWEST_PARTITIONS if is_small(rows) else partition_count(rows), id_column)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot groups, or None if there are none.
 

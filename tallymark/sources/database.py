@@ -4,12 +4,14 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallymark.storage import is_local
 
 URL_SETTING = "spark.tallymark.jdbc.url"
 
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -23,19 +25,28 @@ class Database:
     def _settings(self) -> dict[str, str]:
         return {"url": self.url, "batchsize": "5000", "fetchsize": "5000", **self.options}
 
+    def _first_row(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.format("jdbc").options(**self._settings(), query=query).load().collect()[0]
+
     def replace(self, rows: DataFrame, table: str, id_column: str) -> None:
-        """Drop and recreate a table, and fill it over several connections.
+        """Drop and recreate a table, and fill it over several connections. The rows should be cheap to read twice.
 
-        Each task commits once, at its end, so a task that fails leaves nothing behind for its retry to double.
+        A task commits once, at its end. Should its executor be lost just after that, the retry would double its
+        rows, so the table's count is checked and the table written again if it is off.
         """
-        spread = rows.repartition(self.connections, id_column)
-        spread.write.format("jdbc").options(**self._settings(), dbtable=table).mode("overwrite").save()
+        expected = rows.count()
+        writer = rows.repartition(self.connections, id_column).write.format("jdbc").mode("overwrite")
+        for _ in range(_ATTEMPTS):
+            writer.options(**self._settings(), dbtable=table).save()
+            (found,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS row_count FROM {table}")
+            if found == expected:
+                return
+        raise RuntimeError(f"{table} holds {found} rows instead of {expected}")
 
     def read(self, spark: SparkSession, table: str, id_column: str) -> DataFrame:
         """Read a table in parallel, by ranges of its id."""
         column = f"{self.identifier_quote}{id_column}{self.identifier_quote}"
-        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = spark.read.format("jdbc").options(**self._settings(), query=bounds).load().first()
+        low, high = self._first_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
         ranges = {"partitionColumn": id_column, "lowerBound": low or 0, "upperBound": high or 0}
         reader = spark.read.format("jdbc").options(**self._settings(), **ranges, numPartitions=self.connections)
         return reader.option("dbtable", table).load()

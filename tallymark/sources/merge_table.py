@@ -14,7 +14,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.scale.skew import lookup_with_nulls
+from tallymark.frames import small_frame
+from tallymark.scale.skew import is_small, lookup_with_nulls
 from tallymark.sources.tables import ddl
 from tallymark.storage import children, write_text
 
@@ -61,14 +62,16 @@ class MergeTable:
         commits = commits[: names.index(before)] if before in names else commits
         newest_full = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
         folders = [commit.folder for commit in commits[newest_full:]]
-
-        def stored(paths: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths) if paths else self._no_rows()
-            return scope(rows) if scope else rows
-
+        rows = self._stored(folders)
+        if scope:
+            rows = scope(rows)
         if len(folders) > 1 and self.keys:
-            return self._overlay(stored(folders[:1]), stored(folders[1:]), several=len(folders) > 2)
-        return stored(folders).where("NOT _deleted").selectExpr(*self.columns)
+            is_whole_and_large = not scope and not is_small(rows)
+            if is_whole_and_large:
+                rows = self._overlay(self._stored(folders[:1]), self._newest(self._stored(folders[1:])))
+            else:
+                rows = self._newest(rows)
+        return rows.where("NOT _deleted").selectExpr(*self.columns)
 
     def merge(self, batch: str, changes: DataFrame, deleted: str = "false") -> None:
         """Apply at most one change per key: rows that meet the SQL condition ``deleted`` go, the others are set."""
@@ -80,29 +83,25 @@ class MergeTable:
         rows = changes.selectExpr(*typed, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")
         is_full = bool(self.keys) and version > 0 and version % self.fold_every == 0
         if is_full:
-            current = self.read().selectExpr("*", "0 AS _version", "false AS _deleted")
-            rows = self._overlay(current, rows).selectExpr("*", f"{version} AS _version", "false AS _deleted")
+            current = self.read().selectExpr("*", f"{version} AS _version", "false AS _deleted")
+            rows = self._overlay(current, rows).where("NOT _deleted")
         folder = f"{version:010d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         write_text(self.spark, f"{self.path}/commits/{folder}-{quote(batch, safe='')}")
 
-    @property
-    def _stored_columns(self) -> dict[str, str]:
-        return {**self.columns, "_version": "int", "_deleted": "boolean"}
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._stored_columns.items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame, several: bool = False) -> DataFrame:
-        """Only the changes are shuffled to find each key's latest; the base is just filtered by their keys."""
-        keys = ", ".join(self.keys)
-        key = F.expr(f"struct({keys}) AS _key")
-        kept = base.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key")
-        if several:
-            newest = f"_version = max(_version) OVER (PARTITION BY {keys}) AS _is_newest"
-            changes = changes.selectExpr("*", newest).where("_is_newest").drop("_is_newest")
-        return kept.unionByName(changes).where("NOT _deleted").selectExpr(*self.columns)
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        schema = ddl({**self.columns, "_version": "int", "_deleted": "boolean"})
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """A key has one row per folder at most, so these groups are never hot."""
+        newest = f"_version = max(_version) OVER (PARTITION BY {', '.join(self.keys)}) AS _is_newest"
+        return rows.selectExpr("*", newest).where("_is_newest").drop("_is_newest")
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The base is only filtered by the changed keys, which takes no shuffle while those are few."""
+        key = F.expr(f"struct({', '.join(self.keys)}) AS _key")
+        return base.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(changes)
 
 
 def touching(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

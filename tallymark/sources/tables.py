@@ -1,10 +1,12 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.model import ACCOUNT_DETAILS, FEEDS, GL_HEADERS, LEDGER_HEADERS, MAPPING_HEADERS, MONEY, SWIFT_HEADERS
+from tallymark.storage import concurrently
 
 
 def text_columns(*names: str) -> dict[str, str]:
@@ -111,8 +113,9 @@ def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str, checked: bool = False) -> list[DataFrame]:
     """The three inputs of a reconciliation: postings, lines and the account mapping."""
-    read = read_checked if checked else read_table
-    return [read(spark, data_dir, table) for table in FEED_TABLES]
+    if checked:
+        return concurrently(spark, *(partial(read_checked, spark, data_dir, table) for table in FEED_TABLES))
+    return [read_table(spark, data_dir, table) for table in FEED_TABLES]
 
 
 def read_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -1,10 +1,11 @@
-"""Zip ready-made rows of sheet XML into a workbook. This is the only part of writing one that runs in Python."""
+"""Compress ready-made rows of XML into sheets, and zip sheets into a workbook: all that Python does to write one."""
 
 import itertools
 import re
 import sys
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -36,7 +37,8 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>
 <cellXfs count="5"><xf/><xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/>
 <xf fontId="1" applyFont="1"/><xf fontId="1" fillId="2" applyFont="1" applyFill="1"/></cellXfs></styleSheet>"""
-_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+_LIKE_AN_ESCAPE = re.compile("_x(?=[0-9a-fA-F]{4})")
 
 
 @dataclass(frozen=True)
@@ -95,37 +97,46 @@ def _describing_parts(sheet_count: int, sheet_name: str) -> dict[str, str]:
     }
 
 
-def _zip_sheets(stream, blocks: Iterable[list[str]], layout: Layout) -> int:
+def _sheet_xml(rows: Iterator[tuple[int, int, str]], layout: Layout) -> Iterator[str]:
     widths = f'<cols><col min="1" max="{layout.column_count}" width="22" customWidth="1"/></cols>'
-    sheet_count = 0
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
-        for sheet_count, rows in itertools.groupby(_placed_rows(blocks, layout), lambda placed: placed[0]):
-            with book.open(f"xl/worksheets/sheet{sheet_count}.xml", "w") as sheet:
-                sheet.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'.encode())
-                while xml := "".join(row.replace(ROW_NUMBER, f'{n}"') for _, n, row in itertools.islice(rows, 1000)):
-                    sheet.write(_NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode())
-                sheet.write(b"</sheetData></worksheet>")
-        for part, xml in _describing_parts(sheet_count, layout.sheet_name).items():
-            book.writestr(part, _PROLOGUE + xml)
-    return sheet_count
+    yield f'{_PROLOGUE}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'
+    while xml := "".join(row.replace(ROW_NUMBER, f'{number}"') for _, number, row in itertools.islice(rows, 1000)):
+        yield _NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", _LIKE_AN_ESCAPE.sub("_x005F_x", xml))
+    yield "</sheetData></worksheet>"
+
+
+def compress_sheets(blocks: Iterable[list[str]], layout: Layout) -> Iterator[dict]:
+    """Fill as many sheets as the blocks need, and give each as its ``deflated`` bytes, ``size`` and ``checksum``."""
+    for _, rows in itertools.groupby(_placed_rows(blocks, layout), lambda placed: placed[0]):
+        compressor = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
+        pieces, size, checksum = [], 0, 0
+        for xml in map(str.encode, _sheet_xml(rows, layout)):
+            pieces.append(compressor.compress(xml))
+            size, checksum = size + len(xml), zlib.crc32(xml, checksum)
+        yield {"deflated": b"".join([*pieces, compressor.flush()]), "size": size, "checksum": checksum}
 
 
-def save_workbook(uri: str, blocks: Iterable[list[str]], layout: Layout) -> int:
-    """Stream blocks of rows into the workbook at a URI, and return its number of sheets.
+def _add_compressed(book: zipfile.ZipFile, part: str, sheet: dict) -> None:
+    """``zipfile`` has no call for bytes that are already deflated, so the entry is appended by hand."""
+    entry = zipfile.ZipInfo(part)
+    entry.compress_type, entry.header_offset = zipfile.ZIP_DEFLATED, book.fp.tell()
+    entry.CRC, entry.file_size, entry.compress_size = sheet["checksum"], sheet["size"], len(sheet["deflated"])
+    book.fp.write(entry.FileHeader() + sheet["deflated"])
+    book.filelist.append(entry)
+    book.start_dir = book.fp.tell()
 
-    Each attempt writes under a hidden name of its own and renames it at the end, so a retried or speculative task
-    leaves neither a second nor a partial workbook.
+
+def save_workbook(drafts_uri: str, file_name: str, sheets: Iterable[dict], sheet_name: str) -> int:
+    """Zip compressed sheets in a drafts folder, move the workbook up beside that folder, and count its sheets.
+
+    Each attempt has a draft of its own, so a retried or speculative task leaves no second or partial workbook.
     """
-    storage, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
-    folder, _, name = path.rpartition("/")
-    storage.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    stream = storage.open_output_stream(draft)
-    try:
-        with stream:
-            sheet_count = _zip_sheets(stream, blocks, layout)
-    except BaseException:
-        storage.delete_file(draft)
-        raise
-    storage.move(draft, f"{folder}/{name}")
+    storage, drafts = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", drafts_uri), safe=":/@"))
+    draft, sheet_count = f"{drafts}/{uuid.uuid4().hex}", 0
+    with storage.open_output_stream(draft) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as book:
+        for sheet_count, sheet in enumerate(sheets, start=1):
+            _add_compressed(book, f"xl/worksheets/sheet{sheet_count}.xml", sheet)
+        for part, xml in _describing_parts(sheet_count, sheet_name).items():
+            book.writestr(part, _PROLOGUE + xml)
+    storage.move(draft, f"{drafts.rpartition('/')[0]}/{file_name}")
     return sheet_count

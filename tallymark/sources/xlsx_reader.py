@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import sql_strings
-from tallymark.scale.skew import lookup
+from tallymark.scale.skew import lookup, spread
 from tallymark.storage import materialize
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
@@ -164,7 +164,7 @@ class Sheets:
 
 def read_sheets(workbooks: DataFrame, sheet_names: Sequence[str]) -> Sheets:
     """Unpack each workbook once. One that turns out to be damaged halfway yields no items at all."""
-    cells = materialize(sheet_cells(workbooks, sheet_names))
+    cells = materialize(sheet_cells(spread(workbooks, "workbook_id"), sheet_names))
     books = (
         cells.where("row_no <= 1")
         .groupBy("workbook_id", "sheet_name")

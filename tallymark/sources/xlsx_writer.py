@@ -4,6 +4,7 @@ import itertools
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -21,9 +22,10 @@ from tallymark.sources.xlsx_package import (
     SHEET_ROWS,
     TIME_STYLE,
     Layout,
+    compress_sheets,
     save_workbook,
 )
-from tallymark.storage import qualified, read_text, write_text
+from tallymark.storage import drafts_folder, qualified, read_text, write_text
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,20 +87,37 @@ def headed_layout(sheet_name: str, headings: Sequence[str], sheet_rows: int = SH
     return Layout(sheet_name, f"{_ROW_START}{''.join(cells)}</row>", len(headings), sheet_rows)
 
 
-def save_blocks(blocks: DataFrame, folder: str, layout: Layout) -> DataFrame:
-    """Save each run of rows with one ``file_name`` as a workbook of their ``block`` arrays of row XML.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
-    The rows of a file must lie together in one partition, in order. Files are written when the result is computed.
+
+def pack_sheets(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """Compress the ``block`` arrays of row XML of each ``file_name`` and ``part`` into one row per sheet.
+
+    The rows of a part must lie together in one partition, in order.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_name, part), rows in itertools.groupby(_rows(batches), itemgetter("file_name", "part")):
+            for sheet in compress_sheets(map(itemgetter("block"), rows), layout):
+                yield pa.RecordBatch.from_pylist([{"file_name": file_name, "part": part, **sheet}])
+
+    schema = "file_name string, part bigint, deflated binary, size bigint, checksum bigint"
+    return blocks.select("file_name", "part", "block").mapInArrow(pack, schema)
+
+
+def save_sheets(sheets: DataFrame, drafts: str, layout: Layout) -> DataFrame:
+    """Save packed sheets as one workbook per ``file_name``, beside a ``drafts_folder``, and count each one's sheets.
+
+    The sheets of a file must lie together in one partition, in order. Files are written when the result is computed.
     """
-    target = qualified(blocks.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["block"].to_pylist()))
-        for file_name, run in itertools.groupby(rows, lambda row: row[0]):
-            sheet_count = save_workbook(f"{target}/{file_name}", (block for _, block in run), layout)
+        for file_name, own in itertools.groupby(_rows(batches), itemgetter("file_name")):
+            sheet_count = save_workbook(drafts, file_name, own, layout.sheet_name)
             yield pa.record_batch({"file_name": [file_name], "sheet_count": pa.array([sheet_count], pa.int32())})
 
-    return blocks.select("file_name", "block").mapInArrow(save, "file_name string, sheet_count int")
+    return sheets.mapInArrow(save, "file_name string, sheet_count int")
 
 
 def write_volumes(
@@ -123,8 +142,11 @@ def write_volumes(
         ordered = spark.range(1, numPartitions=1).select(F.array(F.lit(layout.heading)).alias("block"))
     volume_no = F.spark_partition_id() + 1
     later_name = F.format_string("%s-%d.xlsx", F.lit(first_name.removesuffix(".xlsx")), volume_no)
-    named = ordered.withColumn("file_name", F.when(volume_no == 1, first_name).otherwise(later_name))
-    names = sorted((row.file_name for row in save_blocks(named, folder, layout).collect()), key=lambda n: (len(n), n))
+    file_name = F.when(volume_no == 1, first_name).otherwise(later_name)
+    sheets = pack_sheets(ordered.withColumns({"file_name": file_name, "part": F.lit(0)}), layout)
+    with drafts_folder(spark, folder) as drafts:
+        saved = save_sheets(sheets, drafts, layout).collect()
+    names = sorted((volume.file_name for volume in saved), key=lambda name: (len(name), name))
     write_text(spark, f"{path}.volumes", "".join(f"{name}\n" for name in names))
     return [f"{folder}/{name}" for name in names]
 

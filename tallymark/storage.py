@@ -16,7 +16,7 @@ _working_tables: ContextVar[list | None] = ContextVar("working_tables", default=
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -105,6 +105,18 @@ def working_tables() -> Iterator[None]:
             storage.delete(location, True)
 
 
+@contextmanager
+def drafts_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder for unfinished files, and remove it afterwards with what lost tasks left in it."""
+    path = qualified(spark, f"{parent}/.drafts-{uuid.uuid4().hex}")
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    try:
+        yield path
+    finally:
+        storage.delete(location, True)
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds anything but the files of an earlier Spark write."""
     foreign = [name for name in children(spark, folder) if not name.startswith(("part-", "_SUCCESS", "_temporary"))]

@@ -14,9 +14,10 @@ from tallymark.model import FEEDS, GL, LEDGER_HEADERS, MONEY, SIDES, SWIFT
 from tallymark.operators.listings import detail_listing
 from tallymark.plans.reports import write_account_workbooks, write_ageing, write_sections, write_summary
 from tallymark.sources.tables import read_ledger, read_table
-from tallymark.sources.xlsx_package import save_workbook
+from tallymark.sources.xlsx_package import compress_sheets, save_workbook
 from tallymark.sources.xlsx_reader import read_sheets
 from tallymark.sources.xlsx_writer import headed_layout, write_table
+from tallymark.storage import drafts_folder
 from tests.support import NOON, frame, rows_of, table_rows
 from tests.workbooks import open_workbook, sheet_values, zip_workbook
 
@@ -96,13 +97,17 @@ def test_each_account_gets_one_workbook_however_often_the_job_runs(either_sessio
     assert not items
 
 
-def test_a_failed_write_leaves_nothing(tmp_path):
+def test_a_failed_attempt_leaves_nothing_beside_its_retry(spark, tmp_path):
     layout = headed_layout("Sheet", ["a"])
+    sheets = list(compress_sheets([[layout.heading]], layout))
 
-    def blocks() -> Iterator[list[str]]:
-        yield [layout.heading]
+    def cut_off() -> Iterator[dict]:
+        yield from sheets
         raise ConnectionError("made-up outage")
 
-    with pytest.raises(ConnectionError):
-        save_workbook(f"file:{tmp_path}/book.xlsx", blocks(), layout)
-    assert list(tmp_path.iterdir()) == []
+    with drafts_folder(spark, str(tmp_path)) as drafts:
+        with pytest.raises(ConnectionError):
+            save_workbook(drafts, "book.xlsx", cut_off(), layout.sheet_name)
+        assert not (tmp_path / "book.xlsx").exists()
+        save_workbook(drafts, "book.xlsx", sheets, layout.sheet_name)
+    assert [sheet_values(path) for path in tmp_path.iterdir()] == [{"Sheet": [["a"]]}]
