@@ -1,4 +1,4 @@
-"""Command line: the six everyday jobs straight from CSV files and workbooks, and any ready-made query by name."""
+"""Command line: the everyday jobs straight from CSV files and workbooks, and any ready-made query by name."""
 
 import argparse
 import inspect
@@ -14,13 +14,14 @@ from tallymark.model import ACCOUNT_DETAILS, DELIVERY_HEADERS, EXPORT_HEADERS, F
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket
 from tallymark.operators.cascade import DEFAULT_RULES, MatchRule
 from tallymark.plans.loading import stage_deliveries
-from tallymark.plans.reconcile import run_any_rule, run_cascade
+from tallymark.plans.reconcile import publish_to_database, run_any_rule, run_cascade
 from tallymark.plans.reports import write_currency_listing, write_detail_listing
 from tallymark.plans.workbooks import age_workbooks, summarize_workbooks
 from tallymark.queries.catalog import QUERIES
 from tallymark.queries.defaults import CURRENCY
 from tallymark.session import build_session
 from tallymark.sources.csv_files import read_csv
+from tallymark.sources.database import Database
 from tallymark.sources.deliveries import read_deliveries, read_whole_files
 from tallymark.sources.tables import SCHEMAS
 from tallymark.storage import replace_table
@@ -66,6 +67,13 @@ def _any_rule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _tallied(run_any_rule(*_feeds(spark, args, by_position=True), args.currency, args.output), "match_status")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """As any-rule, but into a database; what it then holds is stored as <output>/published."""
+    database = Database(**json.loads(Path(args.connection).read_text("utf-8")))
+    published = publish_to_database(*_feeds(spark, args, by_position=True), args.currency, database)
+    return replace_table(published, args.output, "published")
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the account summary of consolidated workbooks."""
     return summarize_workbooks(read_whole_files(spark, args.workbooks, "workbook_id"), args.output)
@@ -106,6 +114,7 @@ _OPTIONS = {
     "--swift": {"required": True, "help": "CSV file, folder or pattern of the statement side"},
     "--mapping": {"required": True, "help": "CSV file, folder or pattern of the account mapping"},
     "--workbooks": {"required": True, "help": "XLSX file, folder or pattern"},
+    "--connection": {"required": True, "help": "JSON file with a JDBC url and, if needed, options such as user"},
     "--currency": {"default": CURRENCY},
     "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "JSON list of name, gl_columns and swift_columns"},
     "--buckets": {"type": _bucket, "nargs": "+", "default": AGE_BUCKETS, "help": "ages in days, such as 0-5 6-27 28+"},
@@ -116,6 +125,7 @@ _CSV_SIDES = ("--gl", "--swift", "--no-line-breaks")
 _COMMANDS = {
     "cascade": (_cascade, *_CSV_SIDES, "--mapping", "--rules"),
     "any-rule": (_any_rule, *_CSV_SIDES, "--mapping", "--currency"),
+    "publish": (_publish, *_CSV_SIDES, "--mapping", "--currency", "--connection"),
     "summary": (_summary, "--workbooks"),
     "ageing": (_ageing, "--workbooks", "--buckets"),
     "currency-listing": (_currency_listing, *_CSV_SIDES, "--currency"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import normalized_reference, words
 from tallymark.learning.training import area_under_roc, chance, fit_chance, is_before, report_quality, save_model
 from tallymark.model import GL, IS_GL, IS_OPEN, IS_SWIFT, SWIFT
-from tallymark.operators.decisions import PAIR, verdicts, with_members
-from tallymark.operators.items import ITEM_KEY, REFERENCES, with_references
+from tallymark.operators.decisions import verdicts
+from tallymark.operators.items import ITEM_KEY, PAIR, REFERENCES, with_members, with_references
 from tallymark.operators.proposals import FEE_TOLERANCE
 from tallymark.scale.groups import Groups, per_group
 from tallymark.scale.skew import lookup, materialize_if_large

@@ -77,15 +77,15 @@ def _block(rules: Sequence[MatchRule]) -> list[str]:
     return [name for name in rules[0].gl_columns if all((name, name) in rule.comparisons for rule in rules)]
 
 
-def _with_key(items: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[str]]:
-    """Bring each comparison of differently named columns into one column, and name all the key's columns."""
-    common = [gl for gl, swift in rule.comparisons if gl == swift]
+def with_rule_key(items: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[str]]:
+    """Give each of a rule's comparisons one column for both sides, and name those columns in the rule's order."""
+    key = [gl if gl == swift else f"_key_{place}" for place, (gl, swift) in enumerate(rule.comparisons)]
     merged = {
-        f"_key_{place}": F.expr(f"if({IS_GL}, {quoted(gl)}, {quoted(swift)})")
-        for place, (gl, swift) in enumerate(rule.comparisons)
+        name: F.expr(f"if({IS_GL}, {quoted(gl)}, {quoted(swift)})")
+        for name, (gl, swift) in zip(key, rule.comparisons)
         if gl != swift
     }
-    return items.withColumns(merged), [*common, *merged]
+    return items.withColumns(merged), key
 
 
 def _is_eligible(label: str, key: Sequence[str]) -> str:
@@ -94,7 +94,7 @@ def _is_eligible(label: str, key: Sequence[str]) -> str:
 
 def _apply_rule(items: DataFrame, groups: Groups, rule: MatchRule, labels: Sequence[str]) -> DataFrame:
     """Give the rule's name, in each label column, to the open items whose key is open on both sides."""
-    keyed, key = _with_key(items, rule)
+    keyed, key = with_rule_key(items, rule)
     sides = {f"_sides_{label}": f"bit_or(if({_is_eligible(label, key)}, {SIDE_BIT}, 0))" for label in labels}
     relabelled = {
         label: F.when(F.expr(f"{label} = '{UNMATCHED}' AND {found} = {BOTH_SIDES}"), rule.name).otherwise(F.expr(label))
@@ -131,7 +131,7 @@ def _label_rule_by_rule(items: DataFrame, rules: Sequence[MatchRule]) -> DataFra
     """Rules with no column in common take one shuffle each, in which items that cannot match scatter by id."""
     items = items.withColumn("matching_rule", F.lit(UNMATCHED))
     for rule in rules:
-        keyed, key = _with_key(materialize_if_large(items), rule)
+        keyed, key = with_rule_key(materialize_if_large(items), rule)
         bucket = f"if({_is_eligible('matching_rule', key)}, {key_hash(key)}, row_id)"
         bucketed = MatchRule(rule.name, ["_bucket", *rule.gl_columns], ["_bucket", *rule.swift_columns])
         items = per_group(

@@ -9,29 +9,18 @@ from pyspark.sql import functions as F
 
 from tallymark.frames import small_frame
 from tallymark.functions.money import tally
-from tallymark.model import GL, IS_GL, IS_SWIFT, SWIFT
-from tallymark.operators.items import ITEM_KEY
+from tallymark.model import GL, SWIFT
+from tallymark.operators.items import ITEM_KEY, PAIR, with_members
 from tallymark.operators.proposals import FEE_TOLERANCE
 from tallymark.scale.groups import last_per_key
-from tallymark.scale.skew import materialize_if_large, salted_join
 from tallymark.storage import materialize
 
-PAIR = ("gl_id", "swift_id")
-
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each pair's latest review that reached a decision."""
     return last_per_key(reviews.where("accepted IS NOT NULL"), PAIR, ["reviewed_at", "review_id"])
 
 
-def with_members(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each pair's items as the structs ``posting`` and ``line``. A pair with a member absent is left out."""
-    for side, key, member in ((IS_GL, "gl_id", "posting"), (IS_SWIFT, "swift_id", "line")):
-        members = items.where(side).selectExpr(f"row_id AS {key}", f"struct(*) AS {member}")
-        pairs = salted_join(materialize_if_large(pairs), members, [key])
-    return pairs
-
-
 def manual_resolutions(open_items: DataFrame, reviews: DataFrame) -> DataFrame:
     """The open items in accepted pairs: ``manual`` where both members are in no other such pair, else ``conflict``."""
     accepted = with_members(verdicts(reviews).where("accepted"), open_items.select(*ITEM_KEY))

@@ -12,6 +12,7 @@ from tallymark.functions.text import fingerprint, quoted, real_reference
 from tallymark.model import FEEDS, PAIRINGS, POSTINGS, Feed
 from tallymark.operators.items import ITEM_KEY, as_feed, as_side, stack_feeds, to_items, with_values
 from tallymark.scale.groups import Groups, per_group
+from tallymark.scale.skew import materialize_if_large
 
 _DELIVERY_COLUMNS = ("feed_file_name", "loaded_at")
 
@@ -48,7 +49,7 @@ def duplicate_rows(gl: DataFrame, swift: DataFrame) -> DataFrame:
     for rows, feed in zip((gl, swift), FEEDS):
         content = fingerprint(*(name for name in feed.headers if name not in _DELIVERY_COLUMNS))
         sides.append(as_side(rows.withColumn("content", content), feed))
-    copies = stack(sides).select(*ITEM_KEY, "content", "amount_text", *_DELIVERY_COLUMNS)
+    copies = materialize_if_large(stack(sides).select(*ITEM_KEY, "content", "amount_text", *_DELIVERY_COLUMNS))
     key = ["content", "side"]
 
     def with_earlier(rows: DataFrame, groups: Groups) -> DataFrame:

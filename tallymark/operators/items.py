@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallymark.frames import stack
 from tallymark.functions.parsing import to_day, to_number
 from tallymark.functions.text import quoted
-from tallymark.model import FEEDS, IS_GL, LINES, PAIRINGS, POSTINGS, Feed
+from tallymark.model import FEEDS, IS_GL, IS_SWIFT, LINES, PAIRINGS, POSTINGS, Feed
 from tallymark.scale.groups import first_per_key
-from tallymark.scale.skew import lookup
+from tallymark.scale.skew import lookup, materialize_if_large
 
 ITEM_KEY = ("side", "row_id")
+PAIR = ("gl_id", "swift_id")
 REFERENCES = tuple(f"ref_{pairing}" for pairing in PAIRINGS)
 
 # Under bit_or, a group with items of both sides adds up to BOTH_SIDES.
@@ -106,3 +107,11 @@ def per_side(name: str, aggregate: str, of: str = "row_id") -> dict[str, str]:
 def other_side(name: str) -> str:
     """SQL for the ``per_side`` measure of the side opposite to the item's own."""
     return f"if({IS_GL}, swift_{name}, gl_{name})"
+
+
+def with_members(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each pair's items as the structs ``posting`` and ``line``. A pair with a member absent is left out."""
+    for side, key, member in ((IS_GL, "gl_id", "posting"), (IS_SWIFT, "swift_id", "line")):
+        members = items.where(side).selectExpr(f"row_id AS {key}", f"struct(*) AS {member}")
+        pairs = lookup(materialize_if_large(pairs), members, [key], "inner")
+    return pairs

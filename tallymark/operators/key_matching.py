@@ -4,30 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import quoted
-from tallymark.model import IS_GL
-from tallymark.operators.cascade import MatchRule
+from tallymark.operators.cascade import MatchRule, with_rule_key
 from tallymark.operators.items import BOTH_SIDES, SIDE_BIT
 from tallymark.scale.skew import lookup
 
 
-def _with_key(items: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[str]]:
-    key = {
-        f"_key_{place}": F.expr(f"if({IS_GL}, {quoted(gl)}, {quoted(swift)})")
-        for place, (gl, swift) in enumerate(rule.comparisons)
-    }
-    return items.withColumns(key), list(key)
-
-
 def matched_keys(items: DataFrame, rule: MatchRule) -> DataFrame:
     """The rule's distinct keys that occur on both sides, under the posting's column names."""
-    keyed, key = _with_key(items, rule)
+    keyed, key = with_rule_key(items, rule)
     sides = keyed.dropna(subset=key).groupBy(*key).agg(F.expr(f"bit_or({SIDE_BIT}) AS sides"))
     return sides.where(f"sides = {BOTH_SIDES}").select(*key).toDF(*rule.gl_columns)
 
 
 def _filter_by_keys(items: DataFrame, rule: MatchRule, how: str) -> DataFrame:
-    keyed, key = _with_key(items, rule)
-    return lookup(keyed, matched_keys(items, rule).toDF(*key), key, how).drop(*key)
+    keyed, key = with_rule_key(items, rule)
+    return lookup(keyed, matched_keys(items, rule).toDF(*key), key, how).select(*map(quoted, items.columns))
 
 
 def matched_items(items: DataFrame, rule: MatchRule) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import tally
 from tallymark.functions.text import words
 from tallymark.model import IS_GL, IS_SWIFT
-from tallymark.operators.items import ITEM_KEY
+from tallymark.operators.items import ITEM_KEY, with_members
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup, materialize_if_large, salted_join
+from tallymark.scale.skew import lookup, salted_join
 from tallymark.storage import materialize
 
 _MOST_WORDS_DROPPED = 2
@@ -73,15 +73,12 @@ def _rarest_words(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _best_verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    postings = texts.where(IS_GL).selectExpr("row_id AS gl_id", "account", "words", "size")
-    lines = texts.where(IS_SWIFT).selectExpr("row_id AS swift_id", "struct(account, words, size) AS line")
-    with_postings = materialize_if_large(candidates.distinct().join(postings, "gl_id"))
     return (
-        lookup(with_postings, lines, ["swift_id"], "inner")
-        .withColumn("shared", F.expr("size(array_intersect(words, line.words))"))
-        .where(f"account = line.account AND {_reaches('shared', 'size', 'line.size', threshold)}")
+        with_members(candidates.distinct(), texts)
+        .withColumn("shared", F.expr("size(array_intersect(posting.words, line.words))"))
+        .where(f"posting.account = line.account AND {_reaches('shared', 'posting.size', 'line.size', threshold)}")
         .groupBy("gl_id")
-        .agg(F.expr("min(struct(-shared / (size + line.size - shared) AS rank, swift_id)) AS best"))
+        .agg(F.expr("min(struct(-shared / (posting.size + line.size - shared) AS rank, swift_id)) AS best"))
         .selectExpr("gl_id", "best.swift_id", "-best.rank AS similarity")
     )
 

@@ -14,9 +14,9 @@ from tallymark.functions.money import tally
 from tallymark.functions.text import real_reference
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.date_pairing import GROUP
-from tallymark.operators.items import pairing_reference, per_side
+from tallymark.operators.items import PAIR, pairing_reference, per_side, with_members
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup, salted_join
+from tallymark.scale.skew import key_hash, lookup, materialize_if_large, spread
 from tallymark.storage import materialize
 
 _SEGMENTS = 12
@@ -24,34 +24,27 @@ _SEGMENTS = 12
 FEW_REFERENCES = 64
 
 
-def _with_signatures(references: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """One row per signature. ``growths`` are the changes in length to allow for in each segment left out."""
-    choices = ", ".join(
-        f"'{first},{second},{first_growth},{second_growth}'"
-        for first, second in itertools.combinations(range(_SEGMENTS), 2)
-        for first_growth, second_growth in itertools.product(growths, repeat=2)
-    )
+def _signatures(references: DataFrame, growth: int, id_name: str) -> DataFrame:
+    """Each reference's id with each of its signatures, allowing every segment left out to have grown or shrunk."""
+    left_out = ", ".join(f"struct({one}, {two})" for one, two in itertools.combinations(range(_SEGMENTS), 2))
+    growths = f"explode(sequence(-{growth}, {growth}))"
 
     def cut(segment: str) -> str:
         return f"int(({segment}) * size div {_SEGMENTS})"
 
     head = f"left(ref, {cut('first')})"
-    middle = f"substr(ref, {cut('first + 1')} + 1 + shift, {cut('second')} - {cut('first + 1')})"
+    middle = f"substr(ref, {cut('first + 1')} + 1 + first_growth, {cut('second')} - {cut('first + 1')})"
     tail = f"right(ref, size - {cut('second + 1')})"
+    keyed = references.selectExpr(f"first_id AS {id_name}", f"{key_hash(GROUP)} AS signature", "ref", "is_few")
     many = (
-        references.where("NOT is_few")
-        .selectExpr("*", f"explode(array({choices})) AS choice")
-        .withColumn("choice", F.expr("CAST(split(choice, ',') AS array<int>)"))
-        .selectExpr(
-            "*",
-            "choice[0] AS first",
-            "choice[1] AS second",
-            "choice[2] AS shift",
-            "length(ref) - choice[2] - choice[3] AS size",
-        )
-        .selectExpr(*references.columns, f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature")
+        spread(keyed.where("NOT is_few"), id_name)
+        .selectExpr("*", f"{growths} AS first_growth")
+        .selectExpr("*", f"{growths} AS second_growth")
+        .selectExpr("*", "length(ref) - first_growth - second_growth AS size")
+        .selectExpr("*", f"inline(array({left_out})) AS (first, second)")
+        .selectExpr(id_name, f"xxhash64(signature, size, first, second, {head}, {middle}, {tail}) AS signature")
     )
-    return references.where("is_few").selectExpr("*", "0L AS signature").unionByName(many)
+    return keyed.where("is_few").select(*many.columns).unionByName(many)
 
 
 def by_mistyped_reference(open_items: DataFrame, few_references: int = FEW_REFERENCES) -> DataFrame:
@@ -59,23 +52,21 @@ def by_mistyped_reference(open_items: DataFrame, few_references: int = FEW_REFER
     items = open_items.withColumn("ref", real_reference(pairing_reference(1))).dropna(subset=[*GROUP, "ref"])
     merged = items.groupBy(*GROUP, "side", "ref").agg(tally().alias("items"), F.min("row_id").alias("first_id"))
     references = materialize(
-        with_totals(merged, GROUP, **per_side("refs", "count", "ref"))
+        with_totals(materialize_if_large(merged), GROUP, **per_side("refs", "count", "ref"))
         .where("gl_refs > 0 AND swift_refs > 0")
         .selectExpr(*merged.columns, f"greatest(gl_refs, swift_refs) <= {few_references} AS is_few")
     )
-    typed = _with_signatures(references.where(IS_GL), (-1, 0, 1)).select(*GROUP, "signature", "ref")
-    known = _with_signatures(references.where(IS_SWIFT), (0,)).selectExpr(
-        *GROUP, "signature", "ref AS line_ref", "items", "first_id"
-    )
+    typed, known = references.where(IS_GL), references.where(IS_SWIFT)
+    # Spark's size estimates overlook the signatures' fan-out, so it must not choose a broadcast here.
+    met = _signatures(typed, 1, "gl_id").join(_signatures(known, 0, "swift_id").hint("merge"), "signature")
+    same_group = " AND ".join(f"posting.{name} = line.{name}" for name in GROUP)
     nearest = (
-        # Spark's size estimates overlook the signatures' fan-out, so it must not choose a broadcast here.
-        salted_join(typed, known.hint("merge"), ["signature", *GROUP])
-        .selectExpr(*GROUP, "ref", "items", "first_id", "levenshtein(ref, line_ref, 2) AS edit_distance")
-        .where("edit_distance > 0")
-        .distinct()
-        .groupBy(*GROUP, "ref")
-        .agg(F.expr("min(struct(edit_distance, first_id)) AS best"), F.sum("items").alias("candidate_count"))
+        with_members(met.select(*PAIR).distinct(), references.withColumnRenamed("first_id", "row_id"))
+        .withColumn("edit_distance", F.expr("levenshtein(posting.ref, line.ref, 2)"))
+        .where(f"edit_distance > 0 AND {same_group}")
+        .groupBy(*(f"posting.{name}" for name in (*GROUP, "ref")))
+        .agg(F.expr("min(struct(edit_distance, swift_id)) AS best"), F.sum("line.items").alias("candidate_count"))
     )
-    return lookup(items.where(IS_GL), nearest, [*GROUP, "ref"], "inner").selectExpr(
-        "row_id AS gl_id", "best.first_id AS swift_id", "best.edit_distance", "candidate_count"
+    return lookup(items.where(IS_GL), materialize(nearest), [*GROUP, "ref"], "inner").selectExpr(
+        "row_id AS gl_id", "best.swift_id", "best.edit_distance", "candidate_count"
     )

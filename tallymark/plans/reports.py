@@ -111,8 +111,10 @@ def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SH
 
     def sheets_of(parts: DataFrame) -> DataFrame:
         ordered = parts.repartition("gl_number", "part").sortWithinPartitions("gl_number", "part", "item_id")
-        block = F.array(data_row(items, items.columns)).alias("block")
-        return pack_sheets(ordered.select(_account_file_name(), "part", block), layout)
+        # A spreadsheet keeps only fifteen digits of a number, so the id goes in as text.
+        shown = ordered.withColumn("item_id", F.expr("string(item_id)"))
+        block = F.array(data_row(shown, items.columns)).alias("block")
+        return pack_sheets(shown.select(_account_file_name(), "part", block), layout)
 
     with working_tables(), drafts_folder(ledger.sparkSession, folder) as drafts:
         contents = materialize(

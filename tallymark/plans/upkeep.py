@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.frames import stack
-from tallymark.functions.text import sql_strings
 from tallymark.model import IS_OPEN, MONEY
 from tallymark.operators.cascade import BLOCK, CORE_COLUMNS, REFERENCE_COLUMNS, cascade, core_items, reconcile
 from tallymark.operators.decisions import manual_resolutions
@@ -33,13 +32,9 @@ _ITEM_TYPES = {
 }
 
 
-def _month(moment: str) -> str:
-    return f"string(trunc(date({moment}), 'month'))"
-
-
 def monthly_batches(rows: DataFrame, moment: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows of each calendar month, oldest first, named by its first day. Undated rows come before them."""
-    months = rows.selectExpr(f"{_month(moment)} AS month").distinct()
+    months = rows.selectExpr(f"string(trunc(date({moment}), 'month')) AS month").distinct()
     for month in sorted(row.month or "" for row in months.collect()):
         start = f"TIMESTAMP_NTZ '{month}'"
         within = f"{moment} >= {start} AND {moment} < {start} + INTERVAL 1 MONTH" if month else f"{moment} IS NULL"
@@ -115,9 +110,9 @@ class IncrementalStatus:
         columns = _ITEM_TYPES | {"account": "string", "amount": MONEY, "value_date": "date"} | self._HISTORY
         self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY)
 
-    def merge(self, day: str, items: DataFrame) -> None:
-        """Add the batch named by a day, and relabel the stored items that share an amount and currency with it."""
-        if day in self.table.batches():
+    def merge(self, batch: str, day: str, items: DataFrame) -> None:
+        """Add a batch of new items as of a day, and relabel the stored ones that share an amount and currency."""
+        if batch in self.table.batches():
             return
         with working_tables():
             new = items.selectExpr(*CORE_COLUMNS)
@@ -128,14 +123,16 @@ class IncrementalStatus:
                 "change_count": F.expr("coalesce(change_count + 1, 0)"),
                 "changed_in": F.when(F.isnotnull("old_rule"), F.to_date(F.lit(day))),
             }
-            self.table.merge(day, cascade(blocks).where("NOT matching_rule <=> old_rule").withColumns(history))
+            self.table.merge(batch, cascade(blocks).where("NOT matching_rule <=> old_rule").withColumns(history))
 
     def catch_up(self, gl: DataFrame, swift: DataFrame, mapping: DataFrame) -> DataFrame:
-        """Apply each month of loading that is not finished yet, and return the table. Pass only whole months."""
-        is_finished = f"array_contains({sql_strings(['', *self.table.batches()])}, {_month('loaded_at')})"
-        pending = materialize(core_items(gl, swift, mapping, "loaded_at").where(f"NOT {is_finished}"))
-        for month, items in monthly_batches(pending, "loaded_at"):
-            self.merge(month, items)
+        """Merge in the feed rows that the table lacks, one batch per month of loading, and return the table."""
+        finished = self.table.batches()
+        items = core_items(gl, swift, mapping, "loaded_at")
+        with working_tables():
+            pending = materialize(items.join(self.table.read(), list(ITEM_KEY), "left_anti"))
+            for month, new in monthly_batches(pending, "loaded_at"):
+                self.merge(f"{month}.{len(finished)}" if month in finished else month, month, new)
         return self.table.read()
 
 

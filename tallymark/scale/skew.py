@@ -62,21 +62,30 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(_FEWEST_PARTITIONS if is_small(rows) else partition_count(rows), id_column)
 
 
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    if rows.isStreaming or is_small(rows):
+        return []
+    fewest_rows = _setting(rows, HOT_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / fewest_rows)
+    partitions = partition_count(rows)
+    # The rollup's grand total comes back under a null key, which no hash is.
+    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
+    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    threshold = max(largest.pop(None, 0) / partitions, fewest_rows * fraction)
+    return [key for key, size in largest.items() if size >= threshold]
+
+
+def _is_among(hashed: str, hashes: Sequence[int]) -> Column:
+    return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot groups, or None if there are none.
 
     A group is hot if it outweighs an average shuffle partition, so there are never more hot groups than partitions.
     """
-    if rows.isStreaming or is_small(rows):
-        return None
-    fewest_rows = _setting(rows, HOT_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / fewest_rows)
-    shares = partition_count(rows)
-    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(shares + 1).collect())
-    threshold = max(largest.pop(None, 0) / shares, fewest_rows * fraction)
-    hot = [f"{key}L" for key, size in largest.items() if size >= threshold]
-    return F.expr(f"{key_hash(keys)} IN ({', '.join(hot)})") if hot else None
+    hashes = _hot_hashes(rows, keys)
+    return _is_among(key_hash(keys), hashes) if hashes else None
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,14 +94,18 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     Only the hot keys' rows of ``other`` are copied. A row's salt comes from its content, so a retried task sends it
     to the same place; the rows should therefore differ in some column, such as an id.
     """
-    hot = hot_groups(rows, keys)
-    if hot is None:
+    hashes = _hot_hashes(rows, keys)
+    if not hashes:
         return rows.join(other, list(keys), how)
     salts = partition_count(rows)
     own_salt = F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
-    spread = rows.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), own_salt).otherwise(0))
+    # Equal values of different types hash differently, so the other side's keys are hashed in the rows' types.
+    types = dict(rows.dtypes)
+    as_in_rows = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
+    last_salt = F.when(_is_among(f"xxhash64({as_in_rows})", hashes), salts - 1).otherwise(0)
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

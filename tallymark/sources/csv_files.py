@@ -1,5 +1,6 @@
 """CSV on storage, in the dialect of the feeds: doubled quotes, no backslash escapes, and null apart from empty text."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +13,8 @@ from tallymark.scale.skew import lookup
 from tallymark.sources.tables import require_columns
 from tallymark.storage import materialize, require_replaceable
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -72,6 +75,8 @@ def read_csv(
         return with_ids_in_file_order(reader.schema(", ".join(f"{n} string" for n in headers)).csv(path), id_name)
     rows = reader.option("enforceSchema", False).csv(path)
     require_columns(rows, [headers[name] for name in (headers if needed is None else needed)], path)
+    if absent := [header for header in headers.values() if header not in rows.columns]:
+        log.warning("%s lacks these columns, so no rule on them can match: %s", path, ", ".join(absent))
     known = [f"{quoted(h) if h in rows.columns else 'string(NULL)'} AS {name}" for name, h in headers.items()]
     taken = {name.lower() for name in (id_name, *headers, *headers.values())}
     further = [quoted(header) for header in rows.columns if header.lower() not in taken]

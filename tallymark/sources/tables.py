@@ -93,7 +93,8 @@ def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> None:
 def require_schema(rows: DataFrame, table: str) -> None:
     """Fail unless the rows have all of a table's columns, with the declared types."""
     require_columns(rows, SCHEMAS[table], table)
-    found = dict(rows.dtypes)
+    # Whether a stored time is inferred with or without a zone depends on the session.
+    found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in rows.dtypes}
     wrong = [f"{name} is {found[name]}, not {kind}" for name, kind in SCHEMAS[table].items() if found[name] != kind]
     if wrong:
         raise SchemaError(f"In {table}, {'; '.join(wrong)}")
@@ -106,9 +107,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table after comparing the schema in its files with the declared one."""
-    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    require_schema(stored, table)
-    return stored.selectExpr(*SCHEMAS[table])
+    require_schema(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    return read_table(spark, data_dir, table)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, checked: bool = False) -> list[DataFrame]:

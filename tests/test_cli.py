@@ -22,6 +22,7 @@ from tallymark.model import (
 )
 from tallymark.queries.catalog import QUERIES
 from tallymark.sources.csv_files import read_csv
+from tallymark.sources.database import session_database
 from tallymark.sources.tables import SCHEMAS
 from tests.brute_force import parse_csv
 from tests.support import session_with
@@ -81,6 +82,13 @@ def test_any_rule(feeds, tmp_path):
     assert {row["trans_num"]: row["match_status"] for row in rows} == {"T1": MATCHED, "T2": UNMATCHED}
 
 
+def test_publish(spark, feeds, tmp_path):
+    (tmp_path / "connection.json").write_text(json.dumps({"url": session_database(spark.newSession()).url}))
+    main(["publish", *feeds, f"--connection={tmp_path}/connection.json", f"--output={tmp_path}"])
+    counts = {row["table_name"]: row["row_count"] for row in pq.read_table(tmp_path / "published").to_pylist()}
+    assert (counts["nostro_mapping_raw"], counts["gl_with_status"], counts["swift_with_status"]) == (1, 2, 1)
+
+
 def test_load(feeds, tmp_path):
     main(["load", *feeds, f"--output={tmp_path}/out"])
     rows = pq.read_table(tmp_path / "out" / "load_report").to_pylist()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.frames import small_frame
 from tallymark.model import FEEDS, GL_HEADERS, POSTINGS, SIDES, UNMATCHED
 from tallymark.operators.cascade import DEFAULT_RULES, reconcile
+from tallymark.operators.enrich import update_feed
 from tallymark.operators.items import ITEM_KEY
 from tallymark.operators.mapping import IS_VALID_CHANGE, current_mapping
 from tallymark.plans import close
@@ -180,6 +181,21 @@ def test_incremental_status_resumes_at_the_first_unfinished_month(spark, awkward
     assert resumed.table.batches() == [f"2024-0{month}-01" for month in (1, 2, 3, 4)]
 
 
+def test_rows_added_to_a_finished_month_are_not_lost(spark, awkward_dir, tmp_path):
+    *sides, mapping = read_feeds(spark, awkward_dir)
+    gl, swift = (rows.where("month(loaded_at) = 4") for rows in sides)
+    status, expected = IncrementalStatus(spark, str(tmp_path)), reconcile(gl, swift, mapping)
+    status.catch_up(gl, swift.where("day(loaded_at) < 4"), mapping)
+    assert_same_rows(rows_of(status.catch_up(gl, swift, mapping).select(*expected.columns)), rows_of(expected))
+
+
+def test_updating_a_feed_twice_changes_nothing(spark, awkward_dir):
+    *sides, mapping = read_feeds(spark, awkward_dir)
+    for rows, feed in zip(sides, FEEDS):
+        once = update_feed(rows, mapping, feed)
+        assert_same_rows(rows_of(update_feed(once, mapping, feed)), rows_of(once))
+
+
 def test_the_rematched_table_equals_a_fresh_run(spark, awkward_dir, tmp_path):
     gl, swift, mapping = read_feeds(spark, awkward_dir)
     corrected = current_mapping(mapping, read_table(spark, awkward_dir, "mapping_changes"))

@@ -49,7 +49,7 @@ def test_only_large_groups_are_hot(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, how):
-    table = skewed.sparkSession.range(60).selectExpr("id % 50 AS key", "id AS found")
+    table = skewed.sparkSession.range(60).selectExpr("int(id % 50) AS key", "id AS found")
     assert_same_rows(rows_of(salted_join(skewed, table, ["key"], how)), rows_of(skewed.join(table, "key", how)))
 
 

@@ -91,7 +91,8 @@ def test_each_account_gets_one_workbook_however_often_the_job_runs(either_sessio
             items[item["gl_number"]].append(item)
     for row in manifest:
         own, sheets = items.pop(row["gl_number"]), sheet_values(tmp_path / row["file_name"]).values()
-        assert [cells[0] for rows in sheets for cells in rows[1:]] == sorted(item["item_id"] for item in own)
+        ids = sorted(item["item_id"] for item in own)
+        assert [cells[0] for rows in sheets for cells in rows[1:]] == list(map(str, ids))
         assert row["sheet_count"] == len(sheets) == -(-len(own) // 10)
         assert (row["item_count"], row["dc_amount_total"]) == (len(own), sum(item["dc_amount"] or 0 for item in own))
     assert not items
