@@ -45,11 +45,6 @@ def to_day(text: str) -> Column:
         END AS date)""")
 
 
-def is_bad_day(text: str) -> Column:
-    """True for text that is present but no date."""
-    return F.isnotnull(F.expr(text)) & F.isnull(to_day(text))
-
-
 def finite(number: str) -> Column:
     """The number, or null where it is NaN or infinite."""
     return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END")

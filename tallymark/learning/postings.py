@@ -1,4 +1,4 @@
-"""Judge postings on arrival from what earlier postings did."""
+"""Assess postings on arrival from what earlier postings did."""
 
 import datetime as dt
 from functools import partial

@@ -13,7 +13,7 @@ from tallymark.frames import stack
 from tallymark.functions.money import tally
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.items import per_side
-from tallymark.scale.groups import Groups, SplitGroups, per_group, with_places
+from tallymark.scale.groups import Groups, per_group, sliced_numbering, with_places
 from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.storage import materialize
 
@@ -79,11 +79,11 @@ def _pair_in_slices(items: DataFrame, gap: int, slice_size: int) -> DataFrame |
     """
     postings, lines = items.where(IS_GL), items.where(IS_SWIFT)
     in_reach = lookup(postings, _at_distance(lines, gap).distinct(), CELL, "left_semi")
-    postings = materialize(SplitGroups().numbered(in_reach, GROUP, ["row_id"], "place"))
+    postings = materialize(sliced_numbering(in_reach, GROUP, ["row_id"], "place"))
     longest = postings.agg(F.max("place")).first()[0]
     if longest is None:
         return None
-    lines = materialize(SplitGroups().numbered(lines, CELL, ["row_id"], "place"))
+    lines = materialize(sliced_numbering(lines, CELL, ["row_id"], "place"))
 
     taken = []
     used = lines.selectExpr(*CELL, "0L AS used").limit(0)

@@ -10,7 +10,7 @@ from tallymark.model import HAS_STATUS, LEDGER_HEADERS
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket, age_profile, ageing_headings
 from tallymark.operators.listings import currency_listing, detail_listing
 from tallymark.operators.summary import SUMMARY_HEADINGS, account_summary
-from tallymark.scale.groups import SplitGroups
+from tallymark.scale.groups import sliced_numbering
 from tallymark.scale.skew import lookup
 from tallymark.sources.xlsx_package import SHEET_ROWS
 from tallymark.sources.xlsx_writer import (
@@ -102,8 +102,7 @@ def _account_file_name() -> Column:
 def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
     """Write each account's unmatched items to a workbook of its own, and return the stored ``manifest`` of them.
 
-    No task sees more of an account than fits one sheet. The sheets of a longer account are built in parallel, and
-    only their compressed bytes are brought together.
+    An account that needs several sheets has them built in parallel; only their compressed bytes are brought together.
     """
     items = ledger.where(f"{HAS_STATUS['unmatched']} AND gl_number IS NOT NULL")
     layout = headed_layout("Unmatched", [LEDGER_HEADERS.get(name, name) for name in items.columns], sheet_rows)
@@ -124,7 +123,7 @@ def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SH
         sheets = sheets_of(lookup(items, long, ["gl_number"], "left_anti").withColumn("part", F.lit(0)))
         if not long.isEmpty():
             long_items = lookup(items, long, ["gl_number"], "left_semi")
-            placed = SplitGroups().numbered(long_items, ["gl_number"], ["item_id"], "place")
+            placed = sliced_numbering(long_items, ["gl_number"], ["item_id"], "place")
             parts = sheets_of(placed.withColumn("part", F.expr(f"(place - 1) div {items_per_sheet}")))
             sheets = sheets.unionByName(parts.repartition("file_name").sortWithinPartitions("file_name", "part"))
         saved = materialize(save_sheets(sheets, drafts, layout))

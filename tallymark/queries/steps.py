@@ -10,7 +10,7 @@ from tallymark.model import ACCOUNT_DETAILS, FEEDS, HAS_STATUS, LINES, POSTINGS,
 from tallymark.operators import key_matching, listings
 from tallymark.operators.ageing import AGE_BUCKETS, age_profile, bucket_measures
 from tallymark.operators.any_rule import in_currency, once_per_counterpart, text_status
-from tallymark.operators.cascade import BLOCK, DEFAULT_RULES, core_items, reconcile_by_rules
+from tallymark.operators.cascade import BLOCK, DEFAULT_RULES, MatchRule, core_items, reconcile_by_rules
 from tallymark.operators.enrich import UPDATED_COLUMNS, update_feed, with_every_mapping, with_missing_columns
 from tallymark.operators.items import ITEM_KEY, as_feed, as_side, stack_feeds, with_values
 from tallymark.operators.summary import MEASURES, account_summary, on_both_sides
@@ -140,11 +140,10 @@ def first_rule_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_matching.residual_items(core_items(*read_feeds(spark, data_dir)), _FIRST_RULE).select(*ITEM_KEY, *BLOCK)
 
 
-def labels_without_institution_ref(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels if statements came without the institution's reference: the rule that needs it is skipped."""
-    gl, swift, mapping = read_feeds(spark, data_dir)
-    labelled = reconcile_by_rules(gl, swift.drop("institution_ref"), mapping, DEFAULT_RULES)
-    return labelled.select(*ITEM_KEY, "matching_rule")
+def labels_with_skipped_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels when the second rule asks for a deal ticket, which postings lack: the other two rules still run."""
+    rules = [DEFAULT_RULES[0], MatchRule("Ticket", ["deal_ticket"], ["customer_ref"]), DEFAULT_RULES[2]]
+    return reconcile_by_rules(*read_feeds(spark, data_dir), rules).select(*ITEM_KEY, "matching_rule")
 
 
 def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

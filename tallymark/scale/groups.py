@@ -6,13 +6,14 @@ groups get one shuffle and plain windows, while hot groups are split over the cl
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import quoted
-from tallymark.scale.skew import hot_groups, key_hash, lookup_with_nulls, materialize_if_large, partition_count
+from tallymark.scale.skew import hot_groups, key_hash, partition_count
 from tallymark.storage import materialize
 
 Keys = Sequence[str]
@@ -65,60 +66,96 @@ class WholeGroups:
         return rows.withColumn("_hash", F.expr(key_hash(keys))).withColumns(figures).drop("_hash")
 
 
+def _packed(keys: Keys) -> Column:
+    """The keys as one value to join on, in which null equals null."""
+    return F.struct(*map(quoted, keys)).alias("_group")
+
+
+def _broadcast_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
+    """``totals`` for the rows of hot groups, without moving them: there is at most one such group per partition."""
+    figures = rows.groupBy(*map(quoted, keys)).agg(*(F.expr(of).alias(name) for name, of in measures.items()))
+    keyed = rows.drop(*measures).select("*", _packed(keys))
+    return keyed.join(F.broadcast(materialize(figures.select(_packed(keys), *measures))), "_group").drop("_group")
+
+
+def sliced_preceding(rows: DataFrame, keys: Keys, order: Order, **measures: tuple[str, str]) -> DataFrame:
+    """``preceding`` for groups of any size: run within even slices of the order, and add what earlier ones hand on."""
+    slices = partition_count(rows)
+    ranged = rows.repartitionByRange(slices, *map(quoted, keys), *order)
+    # The cuts come from a sample, so they are fixed in storage before two plans rely on them.
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    piece = [*keys, "_slice"]
+
+    handed_on = {f"_carried_{name}": (kind, name) for name, (kind, _) in measures.items()}
+    carried = materialize(
+        sliced.groupBy(*map(quoted, piece))
+        .agg(*(F.expr(f"{kind}({of}) AS {name}") for name, (kind, of) in measures.items()))
+        .withColumns(_running(handed_on | {"_earlier": ("sum", "1")}, _earlier_rows(keys, ["_slice"])))
+        .where("_earlier > 0")
+        .select(_packed(piece), *handed_on)
+    )
+    local = sliced.repartitionById(slices, "_slice").withColumns(_running(measures, _earlier_rows(piece, order)))
+    # Only a slice's first group can continue from an earlier slice, so at most one row per slice is broadcast.
+    joined = local.select("*", _packed(piece)).join(F.broadcast(carried), "_group", "left")
+    combined = {name: F.expr(_COMBINE[kind].format(name, earlier)) for earlier, (kind, name) in handed_on.items()}
+    return joined.withColumns(combined).drop("_group", "_slice", *handed_on)
+
+
+def sliced_numbering(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
+    """``numbered`` for groups of any size."""
+    counted = sliced_preceding(rows, keys, order, **{name: ("sum", "1")})
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+
+
+def _routed(rows: DataFrame, hot: Column | None, ordinary_way: Callable, hot_way: Callable) -> DataFrame:
+    if hot is None:
+        return ordinary_way(rows)
+    return ordinary_way(rows.where(~hot)).unionByName(hot_way(rows.where(hot)))
+
+
 class SplitGroups:
-    """For groups of any size: no task ever holds more than a slice of one."""
+    """For the rows of hot groups. Each step regroups them by its own, finer keys, and splits what is still hot."""
 
     def totals(self, rows, keys, **measures):
-        """Aggregate, which combines before the shuffle, and join the result back with salt."""
-        rows = materialize(rows)
-        figures = rows.groupBy(*map(quoted, keys)).agg(*(F.expr(of).alias(name) for name, of in measures.items()))
-        return lookup_with_nulls(rows.drop(*measures), figures, keys)
+        return self._step(WholeGroups().totals, _broadcast_totals, rows, keys, **measures)
 
     def preceding(self, rows, keys, order, **measures):
-        """Cut the ordered rows into even slices, run within each, and add what the earlier slices carry over."""
-        slices = partition_count(rows)
-        ranged = materialize_if_large(rows).repartitionByRange(slices, *map(quoted, keys), *order)
-        # The cuts come from a sample, so they are fixed in storage before two plans rely on them.
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        piece = [*keys, "_slice"]
-        piece_id = F.struct(*map(quoted, piece)).alias("_piece")
-
-        own = [F.expr(f"{kind}({of}) AS {name}") for name, (kind, of) in measures.items()]
-        handed_on = {f"_carried_{name}": (kind, name) for name, (kind, _) in measures.items()}
-        carried = (
-            sliced.groupBy(*map(quoted, piece))
-            .agg(*own)
-            .withColumns(_running(handed_on | {"_earlier": ("sum", "1")}, _earlier_rows(keys, ["_slice"])))
-            .where("_earlier > 0")
-            .select(piece_id, *handed_on)
-        )
-        local = sliced.repartitionById(slices, "_slice").withColumns(_running(measures, _earlier_rows(piece, order)))
-        # Only a slice's first group can continue from an earlier slice, so at most one row per slice is broadcast.
-        joined = local.select("*", piece_id).join(F.broadcast(carried), "_piece", "left")
-        combined = {name: F.expr(_COMBINE[kind].format(name, earlier)) for earlier, (kind, name) in handed_on.items()}
-        return joined.withColumns(combined).drop("_piece", "_slice", *handed_on)
+        return self._step(WholeGroups().preceding, sliced_preceding, rows, keys, order, **measures)
 
     def numbered(self, rows, keys, order, name):
-        counted = self.preceding(rows, keys, order, **{name: ("sum", "1")})
-        return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+        return self._step(WholeGroups().numbered, sliced_numbering, rows, keys, order, name)
+
+    @staticmethod
+    def _step(ordinary_way: Callable, hot_way: Callable, rows: DataFrame, keys: Keys, *args, **measures) -> DataFrame:
+        stored = materialize(rows)
+        return _routed(
+            stored,
+            hot_groups(stored, keys, even_if_small=True),
+            lambda ordinary: ordinary_way(ordinary, keys, *args, **measures),
+            lambda hot: hot_way(hot, keys, *args, **measures),
+        )
 
 
 def per_group(rows: DataFrame, keys: Keys, logic: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Run logic that never relates rows of different groups. All its own grouping keys must include ``keys``."""
-    hot = hot_groups(rows, keys)
-    ordinary = rows if hot is None else rows.where(~hot)
-    result = logic(ordinary.repartition(*map(quoted, keys)), WholeGroups())
-    return result if hot is None else result.unionByName(logic(rows.where(hot), SplitGroups()))
+    return _routed(
+        rows,
+        hot_groups(rows, keys),
+        lambda ordinary: logic(ordinary.repartition(*map(quoted, keys)), WholeGroups()),
+        lambda hot: logic(hot, SplitGroups()),
+    )
 
 
 def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
     """Add aggregates over each row's group, however large the group is."""
-    return per_group(rows, keys, lambda part, groups: groups.totals(part, keys, **measures))
+    ways = (partial(way, keys=keys, **measures) for way in (WholeGroups().totals, _broadcast_totals))
+    return _routed(rows, hot_groups(rows, keys), *ways)
 
 
 def with_places(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1, however large the group is."""
-    return per_group(rows, keys, lambda part, groups: groups.numbered(part, keys, order, name))
+    ways = (partial(way, keys=keys, order=order, name=name) for way in (WholeGroups().numbered, sliced_numbering))
+    return _routed(rows, hot_groups(rows, keys), *ways)
 
 
 def _pick_per_key(pick: str, rows: DataFrame, keys: Keys, order: Keys, columns: Keys | None) -> DataFrame:

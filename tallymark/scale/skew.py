@@ -62,8 +62,8 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(_FEWEST_PARTITIONS if is_small(rows) else partition_count(rows), id_column)
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    if rows.isStreaming or is_small(rows):
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], even_if_small: bool = False) -> list[int]:
+    if rows.isStreaming or (is_small(rows) and not even_if_small):
         return []
     fewest_rows = _setting(rows, HOT_GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / fewest_rows)
@@ -79,12 +79,12 @@ def _is_among(hashed: str, hashes: Sequence[int]) -> Column:
     return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], even_if_small: bool = False) -> Column | None:
     """A condition that is true for the rows of hot groups, or None if there are none.
 
     A group is hot if it outweighs an average shuffle partition, so there are never more hot groups than partitions.
     """
-    hashes = _hot_hashes(rows, keys)
+    hashes = _hot_hashes(rows, keys, even_if_small)
     return _is_among(key_hash(keys), hashes) if hashes else None
 
 

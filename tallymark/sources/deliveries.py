@@ -1,6 +1,6 @@
 """Delivered CSV files, held one per row as text, turned into records with a verdict on each file.
 
-Spark's CSV reader judges rows, not files, and expects one layout per read. Deliveries need each file accepted or
+Spark's CSV reader checks rows, not files, and expects one layout per read. Deliveries need each file accepted or
 refused whole, under its own header, so they are cut up with regular expressions, inside the JVM.
 """
 

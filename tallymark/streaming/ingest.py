@@ -39,9 +39,10 @@ def file_ingest(files: DataFrame, folder: str) -> StreamJob:
             WHEN fault IS NOT NULL THEN fault
             WHEN missing IS NULL THEN 'unknown_feed'
             WHEN size(missing) > 0 THEN 'missing_header' END AS reason"""
-        judged = deliveries.files.withColumn("missing", missing_headers()).selectExpr("*", reason)
-        usable = judged.where("reason IS NULL")
-        unusable = lookup(landed, judged.where("reason IS NOT NULL").select("file_id", "reason"), ["file_id"], "inner")
+        screened = deliveries.files.withColumn("missing", missing_headers()).selectExpr("*", reason)
+        usable = screened.where("reason IS NULL")
+        faults = screened.where("reason IS NOT NULL").select("file_id", "reason")
+        unusable = lookup(landed, faults, ["file_id"], "inner")
 
         held = current.read(touching(usable, _NAME), before=batch).selectExpr("*", "file_id AS held_id")
         latest = materialize(

@@ -242,7 +242,8 @@ def latest_deliveries(data_dir: str) -> list[dict]:
     expected = []
     for (feed, file_name), (*earlier, file) in sent.items():
         amounts = [read_number(record.get("cash_amt", record.get("amount"))) or 0 for record in file["named"]]
-        stored = {"record_count": len(amounts), "amount_total": None if feed == "mapping" else sum(amounts)}
+        with decimal.localcontext(prec=38):
+            stored = {"record_count": len(amounts), "amount_total": None if feed == "mapping" else sum(amounts)}
         delivery = {"feed": feed, "file_name": file_name, "file_id": file["file_id"]}
         expected.append(delivery | stored | {"delivery_count": len(earlier) + 1})
     return expected

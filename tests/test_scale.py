@@ -18,7 +18,15 @@ from tallymark.operators.proposals import by_date_window
 from tallymark.operators.typos import by_mistyped_reference
 from tallymark.queries.catalog import QUERIES
 from tallymark.queries.cross_check import sql_for
-from tallymark.scale.groups import Groups, SplitGroups, WholeGroups, per_group, with_places
+from tallymark.scale.groups import (
+    Groups,
+    SplitGroups,
+    WholeGroups,
+    per_group,
+    sliced_numbering,
+    with_places,
+    with_totals,
+)
 from tallymark.scale.skew import HOT_GROUP_ROWS, hot_groups, lookup, salted_join
 from tallymark.sources.tables import read_feeds
 from tests.brute_force import possible_pairs, take_best_first
@@ -39,7 +47,7 @@ def skewed(spark) -> DataFrame:
     """Half of the rows have key 0 and a quarter a null key."""
     session = session_with(spark, CLUSTER_LIKE | {"spark.sql.adaptive.enabled": "false", HOT_GROUP_ROWS: "400"})
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id % 97 END AS key"
-    return session.range(4000).selectExpr("id", key, "nullif(pmod(hash(id), 7), 3) AS value")
+    return session.range(4000, numPartitions=8).selectExpr("id", key, "nullif(pmod(hash(id), 7), 3) AS value")
 
 
 def test_only_large_groups_are_hot(skewed):
@@ -72,6 +80,15 @@ def test_split_groups_equal_whole_groups(skewed):
     assert_same_rows(rows_of(per_group(skewed, ["key"], _every_figure)), expected)
 
 
+def test_slices_number_small_and_large_groups_alike(skewed):
+    numberings = (way(skewed, ["key"], ["value", "id"], "place") for way in (sliced_numbering, WholeGroups().numbered))
+    assert_same_rows(*map(rows_of, numberings))
+
+
+def test_no_task_totals_a_whole_hot_group(skewed):
+    assert _largest_share(with_totals(skewed, ["key"], members="count(1)").where("members > 0")) < 0.2
+
+
 def test_no_task_numbers_a_whole_hot_group(skewed):
     assert _largest_share(with_places(skewed, ["key"], ["id"], "place").where("place > 0")) < 0.2
 

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from tallymark.queries.catalog import QUERIES
 from tallymark.queries.cross_check import sql_for
-from tallymark.streaming.statements import LINE_IDENTITY
+from tallymark.sources.tables import stream_table
+from tallymark.streaming.statements import LINE_IDENTITY, distinct_lines
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import latest_deliveries
 from tests.support import arrow_table, assert_same_rows, duck, rows_of, table_rows
@@ -78,3 +79,23 @@ def test_one_copy_of_each_line_is_passed_on(batched, awkward_dir):
     for row in batched["stream_dedup_lines"].result():
         assert row["swift_id"] in copies.pop(tuple(row[name] for name in LINE_IDENTITY))
     assert not copies
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    landing = tmp_path / "swift_feed.parquet"
+    landing.mkdir()
+
+    def deliver(name: str, *amounts: str) -> None:
+        pq.write_table(arrow_table("swift_feed", [{"amount": amount} for amount in amounts]), landing / f".{name}")
+        (landing / f".{name}").rename(landing / name)
+
+    deliver("first", "1", "2")
+    job = distinct_lines(stream_table(spark, str(tmp_path), "swift_feed", files_per_batch=1), f"{tmp_path}/job")
+    running = job.start(processingTime="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver("second", "2", "3")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(row.amount for row in job.catch_up().collect()) == ["1", "2", "3"]
