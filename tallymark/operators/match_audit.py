@@ -105,8 +105,10 @@ def break_reasons(labelled: DataFrame) -> DataFrame:
     )
 
     def find_relatives(rows: DataFrame, groups: Groups) -> DataFrame:
-        for reason, equal in _RELATIVES.items():
-            rows = groups.totals(rows, ["ref", "pairing", *equal], **per_side(reason, "min"))
+        # Going from the widest groups to the narrowest, those without an open item drop out early.
+        for reason, equal in reversed(_RELATIVES.items()):
+            rows = groups.totals(rows, ["ref", "pairing", *equal], has_open="max(is_open)", **per_side(reason, "min"))
+            rows = rows.where("has_open").drop("has_open")
         return rows.where("is_open")
 
     relatives = (

@@ -16,7 +16,7 @@ from tallymark.operators.listings import account_sections
 from tallymark.operators.summary import MEASURES
 from tallymark.plans.reports import listing_headings, write_ageing, write_sections, write_summary
 from tallymark.sources.tables import FEED_TABLES, require_schema
-from tallymark.sources.xlsx_reader import sheet_cells
+from tallymark.sources.xlsx_reader import whole_sheet_cells
 from tallymark.sources.xlsx_writer import read_volumes
 from tallymark.storage import children, concurrently, replace_table, working_tables, write_text
 
@@ -75,7 +75,7 @@ def _control_total(name: str, rows: DataFrame, amount: str) -> DataFrame:
 
 def _workbook_total(spark: SparkSession, name: str, path: str, places: Sequence[int]) -> DataFrame:
     """Measure a report from its files. Banners and headings are the rows that hold no number."""
-    cells = sheet_cells(read_volumes(spark, path)).where("array_contains(is_number, true)")
+    cells = whole_sheet_cells(read_volumes(spark, path)).where("array_contains(is_number, true)")
     amounts = (f"coalesce(try_cast(get(cells, {place}) AS {TOTAL}), 0)" for place in places)
     return _control_total(name, cells, " + ".join(amounts))
 

@@ -130,7 +130,8 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files, and those added to it later, as a stream."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
+    # By default Spark passes over a new file whose timestamp lies a week behind the newest one it has seen.
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a folder or a pattern, never from a plain file name; this pattern serves either layout.

@@ -71,6 +71,7 @@ def _placed_rows(blocks: Iterable[list[str]], layout: Layout) -> Iterator[tuple[
 
 def _describing_parts(sheet_count: int, sheet_name: str) -> dict[str, str]:
     numbers = range(1, sheet_count + 1)
+    sheet_name = re.sub(r"[][:*?/\\]", " ", sheet_name)
     names = [sheet_name[:31], *(f"{sheet_name[:24]} {n}" for n in numbers[1:])]
     sheets = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in zip(numbers, names))
     parts = [*(("worksheet", f"worksheets/sheet{n}.xml") for n in numbers), ("styles", "styles.xml")]

@@ -127,6 +127,12 @@ def sheet_cells(workbooks: DataFrame, sheet_names: Sequence[str] | None = None)
     return workbooks.select("workbook_id", "file_bytes").mapInArrow(unpack, _ROWS_DDL)
 
 
+def whole_sheet_cells(workbooks: DataFrame) -> DataFrame:
+    """As ``sheet_cells`` for all sheets, but a workbook that cannot be read to its end stops the job."""
+    is_row = f"if(row_no = {_UNREADABLE}, raise_error('A workbook is damaged'), row_no > {_SHEET_FOUND})"
+    return materialize(sheet_cells(workbooks).where(is_row))
+
+
 @dataclass(frozen=True)
 class Sheets:
     """Unpacked sheets whose first row is a header.

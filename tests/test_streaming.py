@@ -1,5 +1,6 @@
 """Streams give the same result however their rows are batched, ordered, stopped and resumed."""
 
+import os
 import random
 from collections import defaultdict
 from collections.abc import Iterator
@@ -81,20 +82,22 @@ def test_one_copy_of_each_line_is_passed_on(batched, awkward_dir):
     assert not copies
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+def test_a_running_stream_takes_files_as_they_land_however_old(spark, tmp_path):
     landing = tmp_path / "swift_feed.parquet"
     landing.mkdir()
 
-    def deliver(name: str, *amounts: str) -> None:
-        pq.write_table(arrow_table("swift_feed", [{"amount": amount} for amount in amounts]), landing / f".{name}")
-        (landing / f".{name}").rename(landing / name)
+    def deliver(name: str, *amounts: str, days_old: int = 0) -> None:
+        hidden = landing / f".{name}"
+        pq.write_table(arrow_table("swift_feed", [{"amount": amount} for amount in amounts]), hidden)
+        os.utime(hidden, (hidden.stat().st_mtime - days_old * 86_400,) * 2)
+        hidden.rename(landing / name)
 
     deliver("first", "1", "2")
     job = distinct_lines(stream_table(spark, str(tmp_path), "swift_feed", files_per_batch=1), f"{tmp_path}/job")
     running = job.start(processingTime="100 milliseconds")
     try:
         running.processAllAvailable()
-        deliver("second", "2", "3")
+        deliver("second", "2", "3", days_old=90)
         running.processAllAvailable()
     finally:
         running.stop()

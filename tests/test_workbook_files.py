@@ -15,7 +15,7 @@ from tallymark.operators.listings import detail_listing
 from tallymark.plans.reports import write_account_workbooks, write_ageing, write_sections, write_summary
 from tallymark.sources.tables import read_ledger, read_table
 from tallymark.sources.xlsx_package import compress_sheets, save_workbook
-from tallymark.sources.xlsx_reader import read_sheets
+from tallymark.sources.xlsx_reader import read_sheets, whole_sheet_cells
 from tallymark.sources.xlsx_writer import headed_layout, write_table
 from tallymark.storage import drafts_folder
 from tests.support import NOON, frame, rows_of, table_rows
@@ -41,6 +41,13 @@ def test_rich_text_formulas_and_cells_without_references(spark):
     }
 
 
+def test_a_damaged_workbook_cannot_pass_for_a_short_one(spark):
+    # Deliberately cut off after its first row.
+    book = zip_workbook({"Report": "<row><c><v>1</v></c></row><row><c>"})
+    with pytest.raises(Exception, match="A workbook is damaged"):
+        whole_sheet_cells(frame(spark, "workbook_files", [{"file_bytes": book}]))
+
+
 def test_values_keep_their_kind_and_text(spark, tmp_path):
     texts = ["007", " <a & 'b'> ", '#"', "cr\r\nlf", "\x01", "_x0041_", "=1+1", "商事"]
     rows = [(n, text, Decimal("-0.0001"), dt.date(2024, 3, 11), NOON, None) for n, text in enumerate(texts)]
