@@ -30,7 +30,7 @@ def fit_chance(examples: DataFrame, feature_count: int, penalty: float) -> Logis
     blank = array_to_vector(F.array_repeat(F.lit(0.0), feature_count))
     prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.expr("double(id)"), F.lit(1.0))
     training = examples.selectExpr("features", "double(label) AS label", "double(weight) AS weight").union(prior)
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=2e-3)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=15, tol=1e-3)
     return learner.fit(training)
 
 

@@ -59,7 +59,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[QueryRuns]:
     """Results of the ready-made queries. Those of all selected tests run side by side, as planning is the slow part."""
     cases = {

@@ -26,6 +26,7 @@ from tallymark.plans.loading import (
     validate_feeds,
 )
 from tallymark.plans.reconcile import run_any_rule, run_cascade
+from tallymark.plans.reports import write_ageing
 from tallymark.plans.upkeep import IncrementalStatus, MappingStore, RematchableStatus, RerunLedger, ResolutionStatus
 from tallymark.queries.catalog import QUERIES
 from tallymark.queries.cross_check import sql_for
@@ -134,7 +135,10 @@ def test_a_database_table_is_replaced_and_keeps_its_text(spark):
 
 
 def test_a_stopped_close_resumes_without_redoing_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
-    def fail_halfway(ledger: DataFrame, path: str) -> None:
+    def fail_halfway(ledger: DataFrame, path: str) -> DataFrame:
+        """Other tests' closes may be running meanwhile, so only this one's fails."""
+        if not path.startswith(str(tmp_path)):
+            return write_ageing(ledger, path)
         Path(path).write_bytes(b"half a workbook")
         raise ConnectionError("made-up outage")
 

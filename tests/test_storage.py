@@ -3,14 +3,16 @@
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark import storage
 from tallymark.frames import small_frame
+from tallymark.sources.database import URL_SETTING, session_database
 from tallymark.sources.merge_table import MergeTable, touching
 from tallymark.storage import (
+    SHARED_FOLDER_SETTING,
     children,
     concurrently,
     materialize,
@@ -37,12 +39,15 @@ def test_working_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert kept.startswith(qualified(spark, shared_folder(spark)))
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.tallymark.neverSet")
-    monkeypatch.setattr(storage, "is_local", lambda _: False)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match="all executors can reach"):
-        shared_folder(spark)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder_and_database(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "/shared/"}, sparkContext=context)
+    assert shared_folder(named) == "/shared"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        session_database(named)
 
 
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
