@@ -22,16 +22,28 @@ from tallymark.storage import children, write_text
 
 class _Commit(NamedTuple):
     folder: str
-    is_full: bool
+    is_fold: bool
     batch: str
 
 
+def _folds_and_rest(commits: Sequence[_Commit]) -> tuple[list[str], list[str]]:
+    """The folders of all folds, and those of the batches after the last fold."""
+    folds, rest = [], []
+    for commit in commits:
+        if commit.is_fold:
+            folds.append(commit.folder)
+            rest.clear()
+        else:
+            rest.append(commit.folder)
+    return folds, rest
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A stored table with one row per key. Null is a key value like any other.
 
-    Without keys it only takes appends. Every ``fold_every`` batches a keyed table is written out in full, so that a
-    reader never merges more folders than that.
+    Without keys it only takes appends. Every ``fold_every`` batches the small folders are folded into one, to spare
+    readers: a keyed table's fold holds all its rows, the fold of an unkeyed one the rows appended since the last.
     """
 
     spark: SparkSession
@@ -44,7 +56,7 @@ class MergeTable:
         commits = []
         for name in children(self.spark, f"{self.path}/commits"):
             _, kind, _, batch = name.split("-", 3)
-            commits.append(_Commit(f"{self.path}/{name.removesuffix('-' + batch)}", kind == "full", unquote(batch)))
+            commits.append(_Commit(f"{self.path}/{name.removesuffix('-' + batch)}", kind == "fold", unquote(batch)))
         return commits
 
     def batches(self) -> list[str]:
@@ -60,8 +72,8 @@ class MergeTable:
         commits = self._commits()
         names = [commit.batch for commit in commits]
         commits = commits[: names.index(before)] if before in names else commits
-        newest_full = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-        folders = [commit.folder for commit in commits[newest_full:]]
+        folds, rest = _folds_and_rest(commits)
+        folders = [*(folds[-1:] if self.keys else folds), *rest]
         rows = self._stored(folders)
         if scope:
             rows = scope(rows)
@@ -81,11 +93,13 @@ class MergeTable:
         version = len(commits)
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
         rows = changes.selectExpr(*typed, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")
-        is_full = bool(self.keys) and version > 0 and version % self.fold_every == 0
-        if is_full:
+        is_fold = version > 0 and version % self.fold_every == 0
+        if is_fold and self.keys:
             current = self.read().selectExpr("*", f"{version} AS _version", "false AS _deleted")
             rows = self._overlay(current, rows).where("NOT _deleted")
-        folder = f"{version:010d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
+        elif is_fold:
+            rows = rows.unionByName(self._stored(_folds_and_rest(commits)[1]))
+        folder = f"{version:010d}-{'fold' if is_fold else 'changes'}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         write_text(self.spark, f"{self.path}/commits/{folder}-{quote(batch, safe='')}")
 

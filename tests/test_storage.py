@@ -77,6 +77,15 @@ def test_upserts_deletes_and_repeated_batches(spark, tmp_path, fold_every):
     assert table.read(touching(_keyed(spark, [(None, 0), ("b", 0)]), ["key"])).collect() == [(None, 2)]
 
 
+def test_appends_are_folded_without_loss_or_repeats(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, fold_every=2)
+    for batch in range(6):
+        table.merge(str(batch), _keyed(spark, [("a", batch)]))
+    assert sorted(row.value for row in table.read().collect()) == list(range(6))
+    assert sorted(row.value for row in table.read(before="4").collect()) == list(range(4))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
 def test_a_batch_without_its_marker_does_not_count(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"})
     table.merge("1", _keyed(spark, [("a", 1)]))
