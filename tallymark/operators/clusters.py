@@ -1,72 +1,13 @@
 """Gather feed rows that any chain of shared references links into one case."""
 
-import itertools
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymark.functions.text import real_reference
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.items import ITEM_KEY, per_side, with_references
+from tallymark.scale.components import LINKS_PER_TASK, by_leader, connected_components
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup, materialize_if_large
-from tallymark.storage import materialize
-
-# Tasks receive this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LINKS_PER_TASK = 200_000
-
-
-def _merge_remainder(links: pa.Table) -> pa.Table:
-    """Union-find over the few links that contraction has left."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for one, other in zip(links["one"].to_pylist(), links["other"].to_pylist()):
-        leader, follower = sorted((root(one), root(other)))
-        parent[follower] = leader
-    return pa.table({"node": list(parent), "leader": [root(node) for node in parent]})
-
-
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    named = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), [column])
-    return named.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Give every ``node`` of the links (``one``, ``other``) a ``leader`` that its whole component shares.
-
-    In each pass every node joins the neighbour, or itself, that ranks first in a fresh random order. The graph
-    shrinks by a constant factor per pass whatever its shape, and finished components drop out (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). A remainder counted to be small ends in one task.
-    """
-    passes = []
-    for seed in itertools.count():
-        ends = links.selectExpr(
-            f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) AS first",
-            "explode(array(one, other)) AS node",
-        )
-        leader = F.expr(f"min(struct(xxhash64({seed}, first), first)).first AS leader")
-        leaders = materialize(ends.groupBy("node").agg(leader))
-        passes.append(leaders)
-        merged = _renamed(materialize_if_large(_renamed(links, "one", leaders)), "other", leaders).where("one <> other")
-        links = materialize(merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
-        if links.count() <= links_per_task:
-            break
-
-    leaders = links.groupBy(F.lit(True)).applyInArrow(_merge_remainder, "node string, leader string")
-    for earlier in reversed(passes):
-        leaders = _renamed(earlier, "leader", materialize_if_large(leaders))
-    return leaders
+from tallymark.scale.skew import materialize_if_large
 
 
 def reference_clusters(rows: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -80,7 +21,7 @@ def reference_clusters(rows: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     leaders = connected_components(cited.where("one <> other").select("one", "other", "row_id"), links_per_task)
     linked = cited.where("one IS NOT NULL").selectExpr(*ITEM_KEY, "one", "one AS cluster")
     clustered = with_totals(
-        materialize_if_large(_renamed(linked, "cluster", materialize_if_large(leaders))),
+        materialize_if_large(by_leader(linked, "cluster", materialize_if_large(leaders))),
         ["cluster"],
         cluster_ref="min(one)",
         **per_side("count", "count"),

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _working_tables: ContextVar[list | None] = ContextVar("working_tables", default=None)
 
@@ -105,6 +106,21 @@ def working_tables() -> Iterator[None]:
             storage.delete(location, True)
 
 
+def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Run a chain of stored steps and keep only its result, as one working table.
+
+    A step's shuffle files are of no use once its table is written, so Spark is asked to release them at once. The
+    chain then needs the disk space of its largest step rather than that of all steps together.
+    """
+    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with working_tables():
+            return outside.run(materialize, build())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def drafts_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new hidden folder for unfinished files, and remove it afterwards with what lost tasks left in it."""

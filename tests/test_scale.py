@@ -11,7 +11,7 @@ from tallymark.frames import small_frame
 from tallymark.model import GL, MONEY, SWIFT
 from tallymark.operators.any_rule import once_per_counterpart, row_status
 from tallymark.operators.cascade import REFERENCE_COLUMNS, cascade, open_items
-from tallymark.operators.clusters import connected_components
+from tallymark.scale.components import connected_components
 from tallymark.operators.date_pairing import best_first_pairs
 from tallymark.operators.items import feed_items
 from tallymark.operators.proposals import by_date_window
