@@ -46,7 +46,8 @@ class Polynomial:
 
 
 def _normalised(texts: DataFrame) -> DataFrame:
-    return texts.select("row_key", "doc_id", F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary").alias("body"))
+    body = F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary")
+    return texts.select("row_key", "doc_id", body.alias("body"))
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:

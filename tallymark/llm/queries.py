@@ -2,11 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymark.llm import language
 from tallymark.llm.byte_pairs import Vocabulary, round_trip
+from tallymark.llm.decontamination import find_contamination
 from tallymark.llm.exact_duplicates import exact_duplicate_groups
+from tallymark.llm.licenses import scan_licenses, standard_templates
+from tallymark.llm.main_text import main_text
 from tallymark.llm.near_duplicates import near_duplicate_groups
+from tallymark.llm.quality import score_quality
 from tallymark.llm.repeated_passages import remove_repeated_passages
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -22,6 +28,15 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls in the fold. A null id is neither in nor out, so it is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _held_out(in_fold: Column) -> Column:
+    return F.coalesce(in_fold, F.lit(False)).alias("held_out")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur twice, and a digest of what remains."""
     return remove_repeated_passages(read(spark, data_dir)).selectExpr(
@@ -33,6 +48,31 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds three quarters of a benchmark item's five-word shingles, and of which items."""
+    found = find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(item_ids)) AS n_items",
+        "array_join(item_ids, ',') AS items",
+        "containment",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents is held out of training."""
+    docs, fold = read(spark, data_dir), _in_fold(1, 3)
+    found = docs.select("doc_id", language.train(docs.where(~fold)).identify().alias("found"))
+    return found.select("doc_id", _held_out(fold), F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = read(spark, data_dir, "pages").select("page_id", "url", main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, linked from a similarity of 0.75."""
     return near_duplicate_groups(read(spark, data_dir))
@@ -48,6 +88,18 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a fifth of the documents are held out of training."""
+    fold = _in_fold(0, 5)
+    scored = score_quality(read(spark, data_dir), read(spark, data_dir, "labels").where(~fold))
+    return scored.select("doc_id", _held_out(fold), "score", "predicted")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license phrases and notices in each document."""
+    return scan_licenses(read(spark, data_dir), standard_templates(spark))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_duplicate_groups(read(spark, data_dir))
