@@ -44,7 +44,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 # A form with a headline and this much text is taken to wrap the whole page.
 _FORM_CHARS = 300
 
@@ -55,6 +55,7 @@ class _Element:
 
     tag: str
     parent: "_Element | None" = None
+    classes: str | None = None
     words: frozenset[str] = frozenset()
     children: list["_Element"] = field(default_factory=list)
     holds: set[str] = field(default_factory=set)
@@ -129,17 +130,18 @@ class _Page(HTMLParser):
         while tag in _BLOCKS and ((around := self._open[-1][1].tag) == "p" or around in _ENDED_BY.get(tag, ())):
             self._close_through(around)
         attributes = dict(attrs)
-        if tag == "a" and ("href" not in attributes or self._open_tags["a"]):
-            return
         words = _name_words(attributes) if attrs else frozenset()
+        is_aside = tag in ("span", "ins", "small") and bool(words & _FURNITURE_WORDS) and not self._open_tags["pre"]
+        hides = is_aside or tag in _UNREAD or _is_hidden(attributes)
         _, element, invisible = self._open[-1]
         if tag in _BLOCKS:
-            element = _Element(tag, element, words)
+            element = _Element(tag, element, attributes.get("class"), words)
             element.parent.children.append(element)
             self.elements.append(element)
-        elif tag in _UNREAD or words & _FURNITURE_WORDS and not (self._open_tags["pre"] or self._open_tags["code"]):
-            invisible = True
-        self._open.append((tag, element, invisible or _is_hidden(attributes)))
+        elif not (hides or self._open_tags[tag] or tag == "a" and "href" in attributes):
+            # Plain formatting changes no text, so it may be nested as wrongly as it likes.
+            return
+        self._open.append((tag, element, invisible or hides))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -221,15 +223,17 @@ def _merit(element: _Element) -> float:
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
+    """A container with its own headline is mostly complete, so only more of the same kind can continue it."""
     if sibling.link_density > 0.5 or not sibling.chars:
         return False
-    is_weighty = sibling.points * (1 - sibling.link_density) >= _SIBLING_SHARE * best.points
+    is_weighty = sibling.score * (1 - sibling.link_density) >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
     if best.tag in ("article", "main"):
         return sibling.tag == best.tag and is_weighty or sibling.tag == "h1" and "h1" not in best.holds
-    is_alike = (sibling.tag, sibling.words) == (best.tag, best.words) and bool(best.words or best.tag == "section")
+    if (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section"):
+        return True
     if "h1" in best.holds:
-        return is_alike or is_weighty and (len(sibling.children) > 1 or bool(sibling.words & _ARTICLE_WORDS))
-    return is_alike or is_weighty or sibling.is_text or "h1" in sibling.holds
+        return is_weighty and sum(child.tag == "p" for child in sibling.children) > 1
+    return is_weighty or sibling.is_text or "h1" in sibling.holds
 
 
 def _article(elements: list[_Element], blocks: list[_Block]) -> list[_Element]:
@@ -244,6 +248,7 @@ def _article(elements: list[_Element], blocks: list[_Block]) -> list[_Element]:
     best = max(elements, key=_merit)
     best = articles[best] or best
     while best.parent and best.parent.chars == best.chars and best.tag not in ("article", "main"):
+        best.parent.score = best.score
         best = best.parent
     siblings = best.parent.children if best.parent else []
     return [best, *(sibling for sibling in siblings if _continues(sibling, best))]
