@@ -1,6 +1,6 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -18,6 +18,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def under_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Just the columns named, in that order, each under its header."""
+    return rows.selectExpr(*(f"{quoted(name)} AS {quoted(header)}" for name, header in headers.items()))
+
+
 def with_rest_packed(rows: DataFrame, used: Iterable[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply work that reads only some columns. The others ride along as one struct, which a sort copies in one go."""
     used = set(used)
@@ -29,6 +34,16 @@ def with_rest_packed(rows: DataFrame, used: Iterable[str], work: Callable[[DataF
     return work(packed).selectExpr("* EXCEPT (_rest)", "_rest.*")
 
 
+def content_digest(*tables: DataFrame) -> str:
+    """A short name for all values in the tables, whatever the order and partitioning of their rows."""
+    hashed = stack(
+        rows.selectExpr(f"CAST(xxhash64({place}, to_json(struct(*))) AS decimal(28, 0)) AS hash")
+        for place, rows in enumerate(tables)
+    )
+    count, total = hashed.selectExpr("count(1)", "sum(hash)").first()
+    return f"{count}_{int(total or 0) % 2**64:016x}"
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows. Going through Arrow gives Spark its exact size and starts no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -50,6 +50,11 @@ def words(text: str) -> Column:
     return F.expr(f"coalesce(array_distinct({_runs(text)}), array())")
 
 
+def word_shapes(text: str) -> Column:
+    """As ``words``, with every run of digits written as 0, so that references of one style are one word."""
+    return words(f"regexp_replace({text}, '[0-9]+', '0')")
+
+
 def fingerprint(*columns: str) -> Column:
     """SHA-256 of the columns' values, in hex, to compare wide rows by. Null and empty text stay distinct."""
     return F.sha2(F.to_json(F.struct(*columns)), 256)

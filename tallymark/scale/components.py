@@ -56,7 +56,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         leader = F.expr(f"min(struct(xxhash64({seed}, first), first)).first AS leader")
         leaders = materialize(ends.groupBy("node").agg(leader))
         passes.append(leaders)
-        merged = by_leader(materialize_if_large(by_leader(links, "one", leaders)), "other", leaders).where("one <> other")
+        halfway = materialize_if_large(by_leader(links, "one", leaders))
+        merged = by_leader(halfway, "other", leaders).where("one <> other")
         links = materialize(merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
         if links.count() <= links_per_task:
             break

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import quoted
-from tallymark.scale.skew import hot_groups, key_hash, partition_count
+from tallymark.scale.skew import hot_groups, join_figures, key_hash, partition_count
 from tallymark.storage import materialize
 
 Keys = Sequence[str]
@@ -26,8 +26,11 @@ _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "m
 class Groups(Protocol):
     """Adds group figures to rows. Null keys form groups of their own, and an order must not leave ties."""
 
-    def totals(self, rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
-        """Add each measure, a single SQL aggregate call, computed over the row's whole group."""
+    def totals(self, rows: DataFrame, keys: Keys, source: DataFrame | None = None, /, **measures: str) -> DataFrame:
+        """Add each measure, a single SQL aggregate call, computed over the row's whole group.
+
+        ``source`` may be an earlier, cheaper form of the same rows that already has the keys and measured columns.
+        """
 
     def preceding(self, rows: DataFrame, keys: Keys, order: Order, **measures: tuple[str, str]) -> DataFrame:
         """Add each ``("sum" | "min" | "max", expression)`` over the group's earlier rows; null for its first."""
@@ -50,7 +53,7 @@ class WholeGroups:
     Each window leads with a hash of its keys, so that its sort seldom has to compare more than one integer.
     """
 
-    def totals(self, rows, keys, **measures):
+    def totals(self, rows, keys, source=None, /, **measures):
         group = f"OVER (PARTITION BY _hash, {', '.join(map(quoted, keys))})"
         return self._add(rows, keys, {name: F.expr(f"{measure} {group}") for name, measure in measures.items()})
 
@@ -114,42 +117,55 @@ def _routed(rows: DataFrame, hot: Column | None, ordinary_way: Callable, hot_way
 
 
 class SplitGroups:
-    """For the rows of hot groups. Each step regroups them by its own, finer keys, and splits what is still hot."""
+    """For the rows of hot groups. Totals are stored per key and joined on, so only an ordering rewrites the rows."""
 
-    def totals(self, rows, keys, **measures):
-        return self._step(WholeGroups().totals, _broadcast_totals, rows, keys, **measures)
+    def totals(self, rows, keys, source=None, /, **measures):
+        figures = (F.expr(of).alias(name) for name, of in (measures | {"_size": "count(1)"}).items())
+        grouped = (rows if source is None else source).groupBy(*map(quoted, keys)).agg(*figures)
+        stored = materialize(grouped.select(_packed(keys), *measures, "_size"))
+        return join_figures(rows.drop(*measures).select("*", _packed(keys)), stored, "_group", "_size").drop("_group")
 
     def preceding(self, rows, keys, order, **measures):
-        return self._step(WholeGroups().preceding, sliced_preceding, rows, keys, order, **measures)
+        return sliced_preceding(rows, keys, order, **measures)
 
     def numbered(self, rows, keys, order, name):
-        return self._step(WholeGroups().numbered, sliced_numbering, rows, keys, order, name)
+        return sliced_numbering(rows, keys, order, name)
+
+
+def per_group(
+    rows: DataFrame,
+    keys: Keys,
+    logic: Callable[[DataFrame, Groups], DataFrame],
+    keyless: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run logic that never relates rows of different groups. All its own grouping keys must include ``keys``.
+
+    ``keyless`` gives the logic's result for rows with a null in a key. Where there are enough of those to be worth
+    another scan, they take that way and skip the shuffle.
+    """
+    lacks_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys) if keyless else "false"
+
+    def split(hot: DataFrame) -> DataFrame:
+        stored = materialize(hot)
+        result = logic(stored.where(f"NOT ({lacks_key})"), SplitGroups())
+        return result.unionByName(keyless(stored.where(lacks_key))) if keyless else result
 
-    @staticmethod
-    def _step(ordinary_way: Callable, hot_way: Callable, rows: DataFrame, keys: Keys, *args, **measures) -> DataFrame:
-        stored = materialize(rows)
-        return _routed(
-            stored,
-            hot_groups(stored, keys, even_if_small=True),
-            lambda ordinary: ordinary_way(ordinary, keys, *args, **measures),
-            lambda hot: hot_way(hot, keys, *args, **measures),
-        )
-
-
-def per_group(rows: DataFrame, keys: Keys, logic: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Run logic that never relates rows of different groups. All its own grouping keys must include ``keys``."""
     return _routed(
         rows,
-        hot_groups(rows, keys),
+        hot_groups(rows, keys, as_one=lacks_key),
         lambda ordinary: logic(ordinary.repartition(*map(quoted, keys)), WholeGroups()),
-        lambda hot: logic(hot, SplitGroups()),
+        split,
     )
 
 
 def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
     """Add aggregates over each row's group, however large the group is."""
-    ways = (partial(way, keys=keys, **measures) for way in (WholeGroups().totals, _broadcast_totals))
-    return _routed(rows, hot_groups(rows, keys), *ways)
+    return _routed(
+        rows,
+        hot_groups(rows, keys),
+        lambda ordinary: WholeGroups().totals(ordinary, keys, **measures),
+        lambda hot: _broadcast_totals(hot, keys, **measures),
+    )
 
 
 def with_places(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:

@@ -62,16 +62,19 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(_FEWEST_PARTITIONS if is_small(rows) else partition_count(rows), id_column)
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], even_if_small: bool = False) -> list[int]:
-    if rows.isStreaming or (is_small(rows) and not even_if_small):
+def _hot_hashes(rows: DataFrame, hashed: str) -> list[int]:
+    if rows.isStreaming or is_small(rows):
         return []
-    fewest_rows = _setting(rows, HOT_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / fewest_rows)
+    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / _setting(rows, HOT_GROUP_ROWS))
+    return _heaviest(rows.sample(fraction, seed=0), hashed, f"{1 / fraction}D")
+
+
+def _heaviest(rows: DataFrame, hashed: str, weight: str) -> list[int]:
     partitions = partition_count(rows)
     # The rollup's grand total comes back under a null key, which no hash is.
-    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
-    threshold = max(largest.pop(None, 0) / partitions, fewest_rows * fraction)
+    sizes = rows.selectExpr(f"{hashed} AS key", f"{weight} AS weight").rollup("key").agg(F.sum("weight").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).limit(partitions + 1).collect())
+    threshold = max((largest.pop(None, 0) or 0) / partitions, _setting(rows, HOT_GROUP_ROWS))
     return [key for key, size in largest.items() if size >= threshold]
 
 
@@ -79,37 +82,59 @@ def _is_among(hashed: str, hashes: Sequence[int]) -> Column:
     return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], even_if_small: bool = False) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], as_one: str = "false") -> Column | None:
     """A condition that is true for the rows of hot groups, or None if there are none.
 
     A group is hot if it outweighs an average shuffle partition, so there are never more hot groups than partitions.
+    All rows that meet the SQL condition ``as_one`` are weighed as one group.
     """
-    hashes = _hot_hashes(rows, keys, even_if_small)
-    return _is_among(key_hash(keys), hashes) if hashes else None
-
+    hashed = f"if({as_one}, 0L, {key_hash(keys)})"
+    hashes = _hot_hashes(rows, hashed)
+    return _is_among(hashed, hashes) if hashes else None
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over all partitions.
 
-    Only the hot keys' rows of ``other`` are copied. A row's salt comes from its content, so a retried task sends it
-    to the same place; the rows should therefore differ in some column, such as an id.
-    """
-    hashes = _hot_hashes(rows, keys)
+def _join_with_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hashes: list[int]) -> DataFrame:
     if not hashes:
         return rows.join(other, list(keys), how)
     salts = partition_count(rows)
     own_salt = F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
     salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), own_salt).otherwise(0))
     # Equal values of different types hash differently, so the other side's keys are hashed in the rows' types.
-    types = dict(rows.dtypes)
-    as_in_rows = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
-    last_salt = F.when(_is_among(f"xxhash64({as_in_rows})", hashes), salts - 1).otherwise(0)
+    as_in_rows = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys))
+    last_salt = F.when(as_in_rows.isin(hashes), salts - 1).otherwise(0)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over all partitions.
+
+    Only the hot keys' rows of ``other`` are copied. A row's salt comes from its content, so a retried task sends it
+    to the same place; the rows should therefore differ in some column, such as an id.
+    """
+    return _join_with_salt(rows, other, keys, how, _hot_hashes(rows, key_hash(keys)))
+
+
+def balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads the keys which are hot on either side. Both sides' keys must have the same types."""
+    if (hot := hot_groups(other, keys)) is None:
+        return salted_join(one, other, keys)
+    rest = salted_join(one.where(~hot), other.where(~hot), keys)
+    return rest.unionByName(salted_join(other.where(hot), one.where(hot), keys))
+
+
+def join_figures(rows: DataFrame, figures: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows to a stored table of one row per key. Its column ``size`` shows the hot keys, so nothing is sampled."""
+    if fits_broadcast(figures):
+        return rows.join(F.broadcast(figures.drop(size)), key)
+    return _join_with_salt(rows, figures.drop(size), [key], "inner", _heaviest(figures, key_hash([key]), size))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that is no larger than its sources: by broadcast if those are small, else with salt."""
+    """Join rows to a table that is no larger than its sources: by broadcast if those are small, else with salt.
+
+    A table that was exploded from its sources belongs in ``salted_join``, which leaves the choice to Spark.
+    """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)

@@ -1,13 +1,13 @@
 """Folders on the cluster's shared storage: working space, finished-work markers and replaceable tables."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,21 +28,26 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
+    """The sorted names inside a folder, without hidden ones; none if it does not exist."""
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+    names = (status.getPath().getName() for status in storage.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file, such as a marker or an index."""
+    """Write a small text file, such as a marker or an index. A new one appears whole or not at all."""
     storage, location = _locate(spark, path)
-    stream = storage.create(location)
+    _, draft = _locate(spark, f"{location.getParent()}/.draft-{uuid.uuid4().hex}")
+    is_new = not storage.exists(location)
+    stream = storage.create(draft if is_new else location)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if is_new and not storage.rename(draft, location):
+        raise OSError(f"Could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -62,14 +67,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for working data. Only a local session may fall back on a temporary one."""
+    """The folder that the cluster names for working data.
+
+    A local session that names none uses the scratch folder which Spark keeps for it. No setting is changed.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+    if not folder and not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallymark-"))
-    return spark.sparkContext.getCheckpointDir()
+    return (folder or SparkFiles.getRootDirectory()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -77,14 +82,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallymark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a working table that survives lost executors, and read them back.
 
     The table is removed when the enclosing ``working_tables`` block ends, or else with the session.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "work")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     storage, location = _locate(spark, path)
     if (made := _working_tables.get()) is None:
         storage.deleteOnExit(location)
@@ -133,6 +138,20 @@ def drafts_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         storage.delete(location, True)
 
 
+@contextmanager
+def new_run(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name a new subfolder for one run's files. Only if the block succeeds does the file ``LATEST`` switch to it."""
+    earlier = [int(name[4:]) for name in children(spark, folder) if re.fullmatch(r"run-[0-9]+", name)]
+    run = f"run-{max(earlier, default=0) + 1:04d}"
+    yield run
+    write_text(spark, f"{folder}/LATEST", f"{run}\n")
+
+
+def latest_run(spark: SparkSession, folder: str) -> str:
+    """The subfolder that the last finished ``new_run`` wrote."""
+    return f"{folder}/{read_text(spark, f'{folder}/LATEST').strip()}"
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds anything but the files of an earlier Spark write."""
     foreign = [name for name in children(spark, folder) if not name.startswith(("part-", "_SUCCESS", "_temporary"))]
@@ -148,6 +167,15 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_named_table(rows: DataFrame, folder: str, namespace: str, name: str) -> DataFrame:
+    """As ``replace_table``, and enter the table in the session's catalog, so that SQL finds it in the namespace."""
+    spark, table = rows.sparkSession, f"{namespace}.{name}"
+    require_replaceable(spark, f"{folder}/{name}")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+    rows.write.saveAsTable(table, "parquet", "overwrite", path=qualified(spark, f"{folder}/{name}"))
+    return spark.table(table)
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
