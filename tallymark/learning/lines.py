@@ -4,51 +4,75 @@ import calendar
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.money import tally, total
+from tallymark.functions.money import tally
 from tallymark.functions.parsing import to_day, to_number
-from tallymark.functions.text import words
-from tallymark.learning.training import is_before, report_quality, save_model
+from tallymark.functions.text import word_shapes
+from tallymark.learning.training import is_before, next_model_path, report_quality
 from tallymark.model import LINES
 from tallymark.operators.enrich import with_first_mapping
-from tallymark.storage import materialize, replace_table
+from tallymark.scale.skew import lookup, salted_join
+from tallymark.storage import materialize, replace_table, working_tables
 
-_HASH_WIDTH = 1 << 14
-# The model's size grows with its codes, so it tells apart the commonest ones; a real code list has a few dozen.
-_MOST_CODES = 256
+_SMOOTHING = 0.3
 
 _MONTH_END_DAYS = 3
 _WEEKDAYS = range(5)
 
 
+def _type_model(history: DataFrame) -> DataFrame:
+    """Naive Bayes as a table of the terms and codes that occur together, so that any number of either fits.
+
+    A code's score for a line is its ``prior``, plus ``unseen`` for each known term, plus the ``gain`` of those terms
+    that it was seen with.
+    """
+    counts = materialize(history.selectExpr("code", "explode(terms) AS term").groupBy("code", "term").count())
+    blank = _SMOOTHING * counts.select("term").distinct().count()
+    codes = history.groupBy("code").agg(
+        F.expr("ln(count(1)) AS prior"), F.expr(f"ln({_SMOOTHING}D / (sum(size(terms)) + {blank}D)) AS unseen")
+    )
+    gains = counts.selectExpr("term", "code", f"log1p(count / {_SMOOTHING}D) AS gain")
+    return lookup(gains, materialize(codes), ["code"])
+
+
+def _likeliest_codes(wordings: DataFrame, model: DataFrame) -> DataFrame:
+    """For each ``wording`` with a known term, the best of the codes that share a term with it."""
+    spoken = wordings.selectExpr("wording", "explode(terms) AS term").distinct()
+    known = lookup(materialize(spoken), model.select("term").distinct(), ["term"], "left_semi")
+    counted = materialize(known.selectExpr("*", "count(1) OVER (PARTITION BY wording) AS known_terms"))
+    return (
+        lookup(counted, model, ["term"], "inner")
+        .groupBy("wording", "code")
+        .agg(F.expr("round(max(prior + known_terms * unseen) + sum(gain), 8) AS score"))
+        .groupBy("wording")
+        .agg(F.expr("max(struct(score, code)).code AS predicted_type"))
+    )
+
+
 def predict_types(swift: DataFrame, cutoff: dt.date, output: str) -> DataFrame:
-    """Predict the type code of the later and the uncoded lines from their words and amount, by naive Bayes."""
+    """Predict the type code of the later and the uncoded lines from their words and amount, by naive Bayes.
+
+    Every code of the history can be predicted. A line of which nothing is known gets the commonest.
+    """
     spark = swift.sparkSession
     magnitude = "concat('amount ', coalesce(concat(signum(amount), ' ', floor(log10(abs(amount)))), '?'))"
-    lines = swift.withColumns({"amount": to_number("amount"), "words": words("description")}).selectExpr(
+    lines = swift.withColumns({"amount": to_number("amount"), "words": word_shapes("description")}).selectExpr(
         "swift_id",
         "transaction_id",
         f"transaction_id IS NOT NULL AND {is_before('loaded_at', cutoff)} AS is_history",
-        f"array_append(filter(words, word -> word NOT RLIKE '[0-9]'), {magnitude}) AS terms",
+        f"array_append(words, {magnitude}) AS terms",
     )
-    history, later = lines.where("is_history"), lines.where("NOT is_history")
-    commonest = history.groupBy("transaction_id").count().orderBy(F.desc("count"), "transaction_id").limit(_MOST_CODES)
-    codes = [row.transaction_id for row in commonest.collect()]
-    if codes:
-        hashing = HashingTF(numFeatures=_HASH_WIDTH, inputCol="terms", outputCol="features")
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=codes)
-        examples = history.withColumn("label", F.array_position(F.lit(codes), F.col("transaction_id")) - 1)
-        model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.3), naming]).fit(examples.where("label >= 0"))
-        save_model(model, spark, output)
-        predicted = model.transform(later)
-    else:
-        predicted = later.withColumn("predicted_type", F.lit(None).cast("string"))
-    predicted = replace_table(predicted.select("swift_id", "transaction_id", "predicted_type"), output, "predictions")
+    later = lines.where("NOT is_history").withColumn("wording", F.xxhash64("terms"))
+    path = next_model_path(spark, output)
+    with working_tables():
+        _type_model(lines.where("is_history").selectExpr("transaction_id AS code", "terms")).write.parquet(path)
+        model = spark.read.parquet(path)
+        commonest = F.lit(model.selectExpr("max(struct(prior, code)).code").first()[0])
+        typed = salted_join(later.drop("terms"), _likeliest_codes(later, model), ["wording"], "left")
+        typed = typed.withColumn("predicted_type", F.coalesce("predicted_type", commonest))
+        predicted = replace_table(typed.select("swift_id", "transaction_id", "predicted_type"), output, "predictions")
     right, coded = predicted.agg(tally("predicted_type = transaction_id"), F.count("transaction_id")).first()
     report_quality(spark, output, "accuracy", right / coded if coded else None, coded)
     return predicted
@@ -64,28 +88,32 @@ def _is_month_end(day: dt.date) -> bool:
     return day.day > calendar.monthrange(day.year, day.month)[1] - _MONTH_END_DAYS
 
 
-def _daily_pattern(volumes: Mapping[dt.date, int], cutoff: dt.date) -> Callable[[dt.date], float]:
-    """Fit a mean per weekday and one factor for month ends to the daily totals, by alternating ratios."""
-    days = business_days(min(volumes, default=cutoff), cutoff)
+def _daily_pattern(volumes: Mapping[dt.date, int], weights: Mapping[dt.date, float]) -> Callable[[dt.date], float]:
+    """Fit a weighted mean per weekday and one factor for month ends to the daily totals, by alternating ratios.
+
+    Days without a single line are holidays or gaps in the feed, and say nothing about a business day.
+    """
+    days = [day for day in volumes if day.weekday() in _WEEKDAYS] or list(volumes)
     month_ends = list(filter(_is_month_end, days))
     usual, peak = {}, 1.0
     for _ in range(10):
-        for weekday in _WEEKDAYS:
+        for weekday in range(7):
             alike = [day for day in days if day.weekday() == weekday] or days
-            exposure = sum(peak if _is_month_end(day) else 1 for day in alike)
-            usual[weekday] = sum(volumes.get(day, 0) for day in alike) / exposure if exposure else 0.0
-        expected = sum(usual[day.weekday()] for day in month_ends)
-        peak = sum(volumes.get(day, 0) for day in month_ends) / expected if expected else 1.0
+            exposure = sum(weights[day] * (peak if _is_month_end(day) else 1) for day in alike)
+            usual[weekday] = sum(weights[day] * volumes[day] for day in alike) / exposure if exposure else 0.0
+        expected = sum(weights[day] * usual[day.weekday()] for day in month_ends)
+        peak = sum(weights[day] * volumes[day] for day in month_ends) / expected if expected else 1.0
     return lambda day: usual[day.weekday()] * (peak if _is_month_end(day) else 1.0)
 
 
 def forecast_volumes(
-    swift: DataFrame, mapping: DataFrame, cutoff: dt.date, last_day: dt.date, weeks: int = 13
+    swift: DataFrame, mapping: DataFrame, cutoff: dt.date, last_day: dt.date, half_weight_days: int = 91
 ) -> DataFrame:
     """Forecast each currency's lines per business day from the cutoff on, beside the true numbers where known.
 
     The weekly and month-end pattern comes from all currencies together, which steadies the small ones, and each
-    currency keeps its share of the ``weeks`` before the cutoff.
+    currency keeps its share. All history counts: a day's weight is a half at ``half_weight_days`` and then falls with
+    the square of its age.
     """
     mapped = with_first_mapping(swift, mapping, LINES.account_key, LINES.mapping_key, ["account_currency"])
     counts = materialize(
@@ -93,20 +121,21 @@ def forecast_volumes(
         .agg(tally().alias("actual_count"))
         .dropna()
     )
-    history = counts.where(F.col("business_day") < cutoff)
-    is_recent = f"business_day >= DATE '{cutoff - dt.timedelta(weeks=weeks)}'"
-    volumes = dict(history.where(is_recent).groupBy("business_day").agg(F.sum("actual_count")).collect())
-    pattern = _daily_pattern(volumes, cutoff)
+    weight = 1 / (1 + (F.datediff(F.lit(cutoff), "business_day") / half_weight_days) ** 2)
+    history = counts.where(F.col("business_day") < cutoff).withColumn("weight", weight)
+    daily = sorted(history.groupBy("business_day", "weight").agg(F.sum("actual_count")).collect())
+    pattern = _daily_pattern({day: lines for day, _, lines in daily}, {day: weight for day, weight, _ in daily})
+    all_lines = sum(weight * lines for _, weight, lines in daily) or 1
     days = business_days(cutoff, last_day + dt.timedelta(1))
-    per_line = F.map_from_arrays(F.lit(days), F.lit([pattern(day) / max(sum(volumes.values()), 1) for day in days]))
+    per_line = F.map_from_arrays(F.lit(days), F.lit([pattern(day) / all_lines for day in days]))
     forecasts = (
         history.groupBy("currency")
-        .agg(total("actual_count", is_recent).alias("recent_lines"))
-        .select("currency", "recent_lines", F.explode(per_line).alias("business_day", "per_line"))
+        .agg(F.expr("sum(weight * actual_count) AS own_lines"))
+        .select("currency", "own_lines", F.explode(per_line).alias("business_day", "per_line"))
     )
     return forecasts.join(counts, ["currency", "business_day"], "left").selectExpr(
         "currency",
         "business_day",
         "coalesce(actual_count, 0) AS actual_count",
-        "recent_lines * per_line AS forecast_count",
+        "own_lines * per_line AS forecast_count",
     )

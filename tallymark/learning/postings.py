@@ -4,20 +4,21 @@ import datetime as dt
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import tally
 from tallymark.functions.parsing import to_number
+from tallymark.functions.text import word_shapes
 from tallymark.learning.training import area_under_roc, chance, fit_chance, is_before, report_quality, save_model
 from tallymark.model import IS_GL, IS_OPEN, PLACEHOLDER
 from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.storage import concurrently, materialize
 
-_HASH_WIDTH = 4096
+_HASH_WIDTH = 1 << 14
 
-# What the risk model sees of a posting. No statement line has a part in any of it.
+# What the risk model sees of a posting, beside all words of its remarks. No statement line has a part in any of it.
 POSTING_TRAITS = {
     "booked_by": "trade_verify",
     "entity": "account_key",
@@ -26,7 +27,6 @@ POSTING_TRAITS = {
     "amount_sign": "signum(amount)",
     "has_own_reference": f"trans_num NOT IN ('', '{PLACEHOLDER}')",
     "outside_reference_style": "regexp_extract(external_tx_num, '^[A-Za-z]*', 0)",
-    "opening_word": "regexp_extract(narrative, '[A-Za-z]+', 0)",
 }
 RISK_COLUMNS = ("trade_verify", "account_key", "entity_currency", "narrative", "loaded_at")
 
@@ -34,17 +34,19 @@ RISK_COLUMNS = ("trade_verify", "account_key", "entity_currency", "narrative", "
 def break_risk(labelled: DataFrame, cutoff: dt.date, output: str) -> DataFrame:
     """Each later posting's chance of staying open, learned from those loaded before the cutoff."""
     spark = labelled.sparkSession
+    traits = ", ".join(f"concat('{name}=', coalesce(string({of}), '?'))" for name, of in POSTING_TRAITS.items())
+    worded = labelled.where(IS_GL).withColumn("words", word_shapes("narrative"))
     postings = materialize(
-        labelled.where(IS_GL).selectExpr(
+        worded.selectExpr(
             "row_id AS gl_id",
             f"{IS_OPEN} AS is_open",
             f"{is_before('loaded_at', cutoff)} AS is_history",
-            *(f"coalesce(string({trait}), '?') AS {name}" for name, trait in POSTING_TRAITS.items()),
+            f"concat(array({traits}), sort_array(words)) AS terms",
         )
     )
-    hasher = FeatureHasher(numFeatures=_HASH_WIDTH, inputCols=list(POSTING_TRAITS), outputCol="features")
-    # Postings with equal traits become one weighted example, so training grows far slower than the feed.
-    history = postings.where("is_history").groupBy(*POSTING_TRAITS, F.col("is_open").alias("label"))
+    hasher = HashingTF(numFeatures=_HASH_WIDTH, inputCol="terms", outputCol="features")
+    # Postings with equal terms become one weighted example, so training grows slower than the feed.
+    history = postings.where("is_history").groupBy("terms", F.col("is_open").alias("label"))
     model = fit_chance(hasher.transform(history.agg(tally().alias("weight"))), _HASH_WIDTH, penalty=0.001)
     later = hasher.transform(postings.where("NOT is_history"))
     scored = chance(model, later, "risk").select("gl_id", "is_open", "risk")

@@ -40,9 +40,14 @@ def chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFr
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
+def next_model_path(spark: SparkSession, output: str) -> str:
+    """Where the next version of a model goes under ``<output>/models``. Earlier versions stay."""
+    return f"{output}/models/{len(children(spark, f'{output}/models')) + 1:04d}"
+
+
 def save_model(model, spark: SparkSession, output: str) -> str:
-    """Save a model as the next version under ``<output>/models`` and return its path. Earlier versions stay."""
-    path = f"{output}/models/{len(children(spark, f'{output}/models')) + 1:04d}"
+    """Save a model as its next version and return the path."""
+    path = next_model_path(spark, output)
     model.save(path)
     return path
 

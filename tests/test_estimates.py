@@ -1,6 +1,8 @@
 """Sketches keep within their error bounds, and models do well on rows that they never saw."""
 
 import bisect
+import datetime as dt
+import itertools
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -10,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from tallymark.learning.accounts import SHARES, account_segments
+from tallymark.learning.lines import business_days, forecast_volumes, predict_types
 from tallymark.model import FEEDS, GL, MONEY, PAIRINGS, PLACEHOLDER, SWIFT
 from tallymark.operators.sketches import frequent_amounts
 from tallymark.queries.catalog import QUERIES
@@ -207,3 +210,33 @@ def test_forecast_is_close_on_a_busy_month(spark, sample_dir):
     assert set(Counter(row["currency"] for row in rows).values()) == {22}
     error = sum(abs(row["forecast_count"] - row["actual_count"]) for row in rows)
     assert error <= 0.15 * sum(row["actual_count"] for row in rows)
+
+
+def test_any_number_of_codes_is_told_apart(spark, tmp_path):
+    days = [dt.datetime(2024, month, 5) for month in (1, 2, 4, 4, 4)]
+    names = ["".join(letters) for letters in itertools.product("ABCDEFGHIJKLMNOPQRST", repeat=2)]
+    lines = [{"transaction_id": name, "description": f"fee {name}", "loaded_at": day} for name in names for day in days]
+    predicted = predict_types(frame(spark, "swift_feed", lines), PERIOD.start, str(tmp_path))
+    assert predicted.where("predicted_type = transaction_id").count() == 1200
+
+
+def test_a_currency_with_only_old_history_is_still_forecast(spark):
+    days = {"old": business_days(dt.date(2023, 6, 1), dt.date(2023, 10, 1))}
+    days["busy"] = business_days(dt.date(2023, 6, 1), PERIOD.start)
+    lines = [{"nostro_account": account, "entry_date": str(day)} for account, own in days.items() for day in own]
+    mapping = frame(spark, "account_mapping", [{"account_number": name, "account_currency": name} for name in days])
+    forecasts = forecast_volumes(frame(spark, "swift_feed", lines), mapping, PERIOD.start, PERIOD.report_date)
+    least = dict(forecasts.groupBy("currency").min("forecast_count").collect())
+    assert 0 < least["old"] < 0.5 < least["busy"]
+
+
+def test_the_last_word_of_the_remarks_can_decide_the_risk(spark, tmp_path):
+    gl = [
+        {"entity_id": "S", "cash_amt": "5", "trans_num": f"T{n}", "loaded_at": dt.datetime(2024, 3 + n // 100, 5)}
+        | {"trade_remarks": f"payment for goods {'booked' if n % 2 else 'disputed'}"}
+        for n in range(120)
+    ]
+    swift = [{"nostro_account": "1", "amount": "5", "transaction_ref": f"T{n}"} for n in range(1, 120, 2)]
+    mapping = [{"entity_id": "S", "account_number": "1", "account_currency": "USD"}]
+    folder = write_tables(tmp_path, {"gl_feed": gl, "swift_feed": swift, "account_mapping": mapping})
+    assert all((row.risk > 0.5) == row.is_open for row in QUERIES["learned_break_risk"](spark, folder).collect())
