@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import stack
+from tallymark.frames import content_digest, stack
 from tallymark.functions.money import tally, total
 from tallymark.model import HAS_STATUS, TOTAL
 from tallymark.operators.ageing import age_profile
@@ -18,7 +18,11 @@ from tallymark.plans.reports import listing_headings, write_ageing, write_sectio
 from tallymark.sources.tables import FEED_TABLES, require_schema
 from tallymark.sources.xlsx_reader import whole_sheet_cells
 from tallymark.sources.xlsx_writer import read_volumes
-from tallymark.storage import children, concurrently, replace_table, working_tables, write_text
+from tallymark.storage import children, concurrently, read_text, replace_table, working_tables, write_text
+
+
+class InputsChanged(RuntimeError):
+    """A close was resumed with inputs other than those of its finished stages."""
 
 
 def store_ledger(gl: DataFrame, swift: DataFrame, mapping: DataFrame, period: Period, output: str) -> DataFrame:
@@ -86,13 +90,19 @@ def close_period(
     """Write a period's ledger and reports, and return each output's rows and amount as read back from storage.
 
     Everything goes to ``<output>/<start>_<report date>``. A stage counts as finished only once its name stands in
-    the folder ``finished`` there, and a later call redoes just the others. To close a period anew, use a new output.
+    the folder ``finished`` there, and a later call redoes just the others. A call with other inputs is refused, since
+    it would mix two closes: to close a period anew, use a new output.
     """
     for rows, table in zip((gl, swift, mapping), FEED_TABLES):
         require_schema(rows, table)
     spark = gl.sparkSession
     folder = f"{output}/{period.start}_{period.report_date}"
     finished = children(spark, f"{folder}/finished")
+    inputs = content_digest(gl, swift, mapping)
+    if not finished:
+        write_text(spark, f"{folder}/inputs", inputs)
+    elif read_text(spark, f"{folder}/inputs") != inputs:
+        raise InputsChanged(f"{folder} was closed from other inputs. Use a new output to close the period anew.")
 
     def run_stage(name: str, work: Callable[[], DataFrame]) -> None:
         if name not in finished:
@@ -104,7 +114,7 @@ def close_period(
     ledger = spark.read.parquet(f"{folder}/{_ledger_table(period)}")
 
     def run_report(name: str, report: _Report) -> DataFrame:
-        path = f"{folder}/{name}.xlsx"
+        path = f"{folder}/{name}"
         run_stage(name, partial(report.write, ledger, path))
         return _workbook_total(spark, name, path, report.amount_places)
 

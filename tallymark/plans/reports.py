@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import tally, total
 from tallymark.model import HAS_STATUS, LEDGER_HEADERS
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket, age_profile, ageing_headings
-from tallymark.operators.listings import currency_listing, detail_listing
+from tallymark.operators.listings import banner, currency_listing, detail_listing
 from tallymark.operators.summary import SUMMARY_HEADINGS, account_summary
 from tallymark.scale.groups import sliced_numbering
 from tallymark.scale.skew import lookup
@@ -23,20 +23,20 @@ from tallymark.sources.xlsx_writer import (
     write_table,
     write_volumes,
 )
-from tallymark.storage import drafts_folder, materialize, replace_table, working_tables
+from tallymark.storage import drafts_folder, materialize, new_run, replace_table, working_tables
 
 _BLANK_ROW = ""
 
 
 def write_summary(ledger: DataFrame, path: str) -> DataFrame:
-    """Write the account summary to the workbook at ``path`` and return its rows."""
+    """Write the account summary as a report in the folder ``path`` and return its rows."""
     report = materialize(account_summary(ledger))
     write_table(report, ["gl_number", "side"], path, SUMMARY_HEADINGS, "Summary")
     return report
 
 
 def write_ageing(ledger: DataFrame, path: str, buckets: Sequence[AgeBucket] = AGE_BUCKETS) -> DataFrame:
-    """Write the age profile of the unmatched items to the workbook at ``path`` and return its rows."""
+    """Write the age profile of the unmatched items as a report in the folder ``path`` and return its rows."""
     report = materialize(age_profile(ledger, buckets))
     write_table(report, ["gl_number", "currency", "side"], path, ageing_headings(buckets), "Ageing")
     return report
@@ -65,7 +65,7 @@ def write_sections(
 ) -> DataFrame:
     """Write a listing of one currency, or of all: per account its banner, the headings and its items in order.
 
-    A section may run on into the next sheet or volume, where the headings are repeated.
+    A section may run on into the next sheet or part, where its banner and the headings are repeated.
     """
     if currency is None:
         title, headings = "Unmatched Data", listing_headings(LEDGER_HEADERS["gl_number"], LEDGER_HEADERS["dc_amount"])
@@ -75,20 +75,23 @@ def write_sections(
     stored = materialize(sections)
     blank = F.lit(_BLANK_ROW)
     opening = F.array(blank, blank, banner_row("banner", layout), blank, F.lit(layout.heading))
-    before_item = F.when(F.expr("line_no = 1"), opening).otherwise(F.array())
-    block = F.array_append(before_item, data_row(stored, list(headings)))
-    write_volumes(stored, block, ["account", "line_no"], path, layout, rows_per_volume)
+
+    def block(opens_part: Column) -> Column:
+        before_item = F.when(opens_part | F.expr("line_no = 1"), opening).otherwise(F.array())
+        return F.array_append(before_item, data_row(stored, list(headings)))
+
+    write_volumes(stored.withColumn("banner", banner()), block, ["account", "line_no"], path, layout, rows_per_volume)
     return stored
 
 
 def write_currency_listing(gl: DataFrame, swift: DataFrame, currency: str, path: str) -> DataFrame:
-    """Write the two extracts' open items in one currency to the workbook at ``path`` and return them."""
+    """Write the two extracts' open items in one currency as a report in the folder ``path`` and return them."""
     listing = write_sections(currency_listing(gl, swift, currency), path, currency)
     return listing.withColumnRenamed("account", "account_number")
 
 
 def write_detail_listing(gl: DataFrame, swift: DataFrame, path: str) -> DataFrame:
-    """Write the exported open items of all currencies to the workbook at ``path`` and return them."""
+    """Write the exported open items of all currencies as a report in the folder ``path`` and return them."""
     listing = write_sections(detail_listing(gl, swift), path)
     return listing.withColumnsRenamed({"account": "gl_number", "amount": "dc_amount"})
 
@@ -102,6 +105,7 @@ def _account_file_name() -> Column:
 def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
     """Write each account's unmatched items to a workbook of its own, and return the stored ``manifest`` of them.
 
+    Each run has a subfolder of its own, with which ``file_name`` begins, and the manifest is switched to it last.
     An account that needs several sheets has them built in parallel; only their compressed bytes are brought together.
     """
     items = ledger.where(f"{HAS_STATUS['unmatched']} AND gl_number IS NOT NULL")
@@ -115,7 +119,8 @@ def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SH
         block = F.array(data_row(shown, items.columns)).alias("block")
         return pack_sheets(shown.select(_account_file_name(), "part", block), layout)
 
-    with working_tables(), drafts_folder(ledger.sparkSession, folder) as drafts:
+    spark = ledger.sparkSession
+    with working_tables(), new_run(spark, folder) as run, drafts_folder(spark, f"{folder}/{run}") as drafts:
         contents = materialize(
             items.groupBy("gl_number").agg(tally().alias("item_count"), total("dc_amount").alias("dc_amount_total"))
         )
@@ -128,5 +133,6 @@ def write_account_workbooks(ledger: DataFrame, folder: str, sheet_rows: int = SH
             sheets = sheets.unionByName(parts.repartition("file_name").sortWithinPartitions("file_name", "part"))
         saved = materialize(save_sheets(sheets, drafts, layout))
         manifest = contents.select("*", _account_file_name()).join(saved, "file_name")
+        located = manifest.withColumn("file_name", F.concat(F.lit(f"{run}/"), "file_name"))
         columns = ["gl_number", "file_name", "sheet_count", "item_count", "dc_amount_total"]
-        return replace_table(manifest.select(*columns), folder, "manifest")
+        return replace_table(located.select(*columns), folder, "manifest")

@@ -22,37 +22,37 @@ from tallymark.sources.tables import read_checked, read_feeds, read_ledger, read
 def account_summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Matched, unmatched, reversal and carry-forward measures per account and side; also written as a workbook."""
     ledger = read_checked(spark, data_dir, "consolidated_ledger")
-    return write_summary(ledger, f"{output_folder(spark, output)}/summary.xlsx")
+    return write_summary(ledger, f"{output_folder(spark, output)}/summary")
 
 
 def ageing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unmatched items in four age buckets per account, currency and side; also written as a workbook."""
     ledger = read_checked(spark, data_dir, "consolidated_ledger")
-    return write_ageing(ledger, f"{output_folder(spark, output)}/ageing.xlsx")
+    return write_ageing(ledger, f"{output_folder(spark, output)}/ageing")
 
 
 def unmatched_currency_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open items of one currency by account, directed by their sign; also written as a workbook."""
     gl, swift = (read_checked(spark, data_dir, table) for table in ("gl_extract", "swift_extract"))
-    return write_currency_listing(gl, swift, CURRENCY, f"{output_folder(spark, output)}/open_items_{CURRENCY}.xlsx")
+    return write_currency_listing(gl, swift, CURRENCY, f"{output_folder(spark, output)}/open_items_{CURRENCY}")
 
 
 def unmatched_detail_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open items of all currencies by account, with direction and amount as given; also written as a workbook."""
     gl, swift = (read_checked(spark, data_dir, table) for table in ("gl_open_items", "swift_open_items"))
-    return write_detail_listing(gl, swift, f"{output_folder(spark, output)}/open_items.xlsx")
+    return write_detail_listing(gl, swift, f"{output_folder(spark, output)}/open_items")
 
 
 def workbook_summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The account summary of all sound delivered workbooks."""
     workbooks = read_checked(spark, data_dir, "workbook_files")
-    return summarize_workbooks(workbooks, f"{output_folder(spark, output)}/summary.xlsx")
+    return summarize_workbooks(workbooks, f"{output_folder(spark, output)}/summary")
 
 
 def workbook_ageing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ageing report of all sound delivered workbooks."""
     workbooks = read_checked(spark, data_dir, "workbook_files")
-    return age_workbooks(workbooks, f"{output_folder(spark, output)}/ageing.xlsx")
+    return age_workbooks(workbooks, f"{output_folder(spark, output)}/ageing")
 
 
 def xlsx_partitioned_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

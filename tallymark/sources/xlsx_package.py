@@ -1,7 +1,10 @@
 """Compress ready-made rows of XML into sheets, and zip sheets into a workbook: all that Python does to write one."""
 
+import gzip
+import io
 import itertools
 import re
+import shutil
 import sys
 import uuid
 import zipfile
@@ -25,6 +28,9 @@ ROW_NUMBER = '#"'
 # Positions in the list of cell formats below.
 DATE_STYLE, TIME_STYLE, HEADING_STYLE, BANNER_STYLE = 1, 2, 3, 4
 
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_BEST_COMPRESSION = 256
+
 _PROLOGUE = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -54,15 +60,18 @@ class Layout:
 def _placed_rows(blocks: Iterable[list[str]], layout: Layout) -> Iterator[tuple[int, int, str]]:
     """Give each row its sheet and number. A block stays on one sheet, and an empty string is a blank row.
 
-    A sheet opens with the headings, unless its first block brings its own.
+    A sheet opens with the headings. Where a block has brought its own, the rows above them are repeated as well.
     """
-    sheet_no, row_no = 1, 0
+    sheet_no, row_no, opening = 1, 0, [layout.heading]
     for block in blocks:
         if row_no and row_no + len(block) > layout.sheet_rows:
             sheet_no, row_no = sheet_no + 1, 0
+        if layout.heading in block:
+            opening = block[: block.index(layout.heading) + 1]
+        elif row_no == 0:
+            block = [*opening, *block]
         if row_no == 0:
             block = list(itertools.dropwhile(lambda row: not row, block))
-            block = block if layout.heading in block else [layout.heading, *block]
         for row in block:
             row_no += 1
             if row:
@@ -106,37 +115,32 @@ def _sheet_xml(rows: Iterator[tuple[int, int, str]], layout: Layout) -> Iterator
     yield "</sheetData></worksheet>"
 
 
-def compress_sheets(blocks: Iterable[list[str]], layout: Layout) -> Iterator[dict]:
-    """Fill as many sheets as the blocks need, and give each as its ``deflated`` bytes, ``size`` and ``checksum``."""
+def compress_sheets(blocks: Iterable[list[str]], layout: Layout) -> Iterator[bytes]:
+    """Fill as many sheets as the blocks need, and give the compressed XML of each."""
     for _, rows in itertools.groupby(_placed_rows(blocks, layout), lambda placed: placed[0]):
-        compressor = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
-        pieces, size, checksum = [], 0, 0
-        for xml in map(str.encode, _sheet_xml(rows, layout)):
-            pieces.append(compressor.compress(xml))
-            size, checksum = size + len(xml), zlib.crc32(xml, checksum)
-        yield {"deflated": b"".join([*pieces, compressor.flush()]), "size": size, "checksum": checksum}
+        compressor = zlib.compressobj(level=1, wbits=_GZIP_FORMAT)
+        yield b"".join([*(compressor.compress(xml.encode()) for xml in _sheet_xml(rows, layout)), compressor.flush()])
 
 
-def _add_compressed(book: zipfile.ZipFile, part: str, sheet: dict) -> None:
-    """``zipfile`` has no call for bytes that are already deflated, so the entry is appended by hand."""
-    entry = zipfile.ZipInfo(part)
-    entry.compress_type, entry.header_offset = zipfile.ZIP_DEFLATED, book.fp.tell()
-    entry.CRC, entry.file_size, entry.compress_size = sheet["checksum"], sheet["size"], len(sheet["deflated"])
-    book.fp.write(entry.FileHeader() + sheet["deflated"])
-    book.filelist.append(entry)
-    book.start_dir = book.fp.tell()
+def _add_sheet(book: zipfile.ZipFile, part: str, sheet: bytes) -> None:
+    """Stream a compressed sheet into the workbook. Only one that may inflate past 2 GiB gets 64-bit sizes."""
+    with book.open(part, "w", force_zip64=len(sheet) * _BEST_COMPRESSION > zipfile.ZIP64_LIMIT) as entry:
+        shutil.copyfileobj(gzip.open(io.BytesIO(sheet)), entry)
 
 
-def save_workbook(drafts_uri: str, file_name: str, sheets: Iterable[dict], sheet_name: str) -> int:
+def save_workbook(drafts_uri: str, file_name: str, sheets: Iterable[bytes], sheet_name: str) -> int:
     """Zip compressed sheets in a drafts folder, move the workbook up beside that folder, and count its sheets.
 
     Each attempt has a draft of its own, so a retried or speculative task leaves no second or partial workbook.
     """
     storage, drafts = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", drafts_uri), safe=":/@"))
     draft, sheet_count = f"{drafts}/{uuid.uuid4().hex}", 0
-    with storage.open_output_stream(draft) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as book:
+    with (
+        storage.open_output_stream(draft) as stream,
+        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book,
+    ):
         for sheet_count, sheet in enumerate(sheets, start=1):
-            _add_compressed(book, f"xl/worksheets/sheet{sheet_count}.xml", sheet)
+            _add_sheet(book, f"xl/worksheets/sheet{sheet_count}.xml", sheet)
         for part, xml in _describing_parts(sheet_count, sheet_name).items():
             book.writestr(part, _PROLOGUE + xml)
     storage.move(draft, f"{drafts.rpartition('/')[0]}/{file_name}")

@@ -3,7 +3,7 @@
 import itertools
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from operator import itemgetter
 from xml.sax.saxutils import escape
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymark.functions.text import quoted
+from tallymark.scale.groups import sliced_numbering
 from tallymark.sources.xlsx_package import (
     BANNER_STYLE,
     DATE_STYLE,
@@ -25,7 +26,7 @@ from tallymark.sources.xlsx_package import (
     compress_sheets,
     save_workbook,
 )
-from tallymark.storage import drafts_folder, qualified, read_text, write_text
+from tallymark.storage import drafts_folder, latest_run, new_run, qualified
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,9 +101,9 @@ def pack_sheets(blocks: DataFrame, layout: Layout) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file_name, part), rows in itertools.groupby(_rows(batches), itemgetter("file_name", "part")):
             for sheet in compress_sheets(map(itemgetter("block"), rows), layout):
-                yield pa.RecordBatch.from_pylist([{"file_name": file_name, "part": part, **sheet}])
+                yield pa.RecordBatch.from_pylist([{"file_name": file_name, "part": part, "sheet": sheet}])
 
-    schema = "file_name string, part bigint, deflated binary, size bigint, checksum bigint"
+    schema = "file_name string, part bigint, sheet binary"
     return blocks.select("file_name", "part", "block").mapInArrow(pack, schema)
 
 
@@ -114,7 +115,7 @@ def save_sheets(sheets: DataFrame, drafts: str, layout: Layout) -> DataFrame:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file_name, own in itertools.groupby(_rows(batches), itemgetter("file_name")):
-            sheet_count = save_workbook(drafts, file_name, own, layout.sheet_name)
+            sheet_count = save_workbook(drafts, file_name, map(itemgetter("sheet"), own), layout.sheet_name)
             yield pa.record_batch({"file_name": [file_name], "sheet_count": pa.array([sheet_count], pa.int32())})
 
     return sheets.mapInArrow(save, "file_name string, sheet_count int")
@@ -122,46 +123,49 @@ def save_sheets(sheets: DataFrame, drafts: str, layout: Layout) -> DataFrame:
 
 def write_volumes(
     rows: DataFrame,
-    block: Column,
+    block: Callable[[Column], Column],
     order: Sequence[str],
-    path: str,
+    folder: str,
     layout: Layout,
     rows_per_volume: int = ROWS_PER_VOLUME,
 ) -> list[str]:
-    """Write stored rows, in order, as the workbook at ``path``, and return the paths of its volumes.
+    """Write stored rows, in order, as a report in a folder, and return the paths of its workbooks.
 
-    A report too long for one task continues in ``<name>-2.xlsx`` and so on, all written in parallel.
-    ``<path>.volumes`` is written last and names the files that belong to this run.
+    A report of any length is ``<folder>/run-<n>/<name>-part-<i>-of-<k>.xlsx``, with all parts written in parallel;
+    ``<folder>/LATEST`` names the run once it is complete. ``block`` renders a row, given whether it opens a part.
     """
     spark = rows.sparkSession
-    folder, _, first_name = qualified(spark, path).rpartition("/")
-    volumes = math.ceil(rows.count() / rows_per_volume)
-    if volumes:
-        ordered = rows.repartitionByRange(volumes, *order).sortWithinPartitions(*order).select(block.alias("block"))
+    folder = qualified(spark, folder)
+    count = rows.count()
+    parts = max(math.ceil(count / rows_per_volume), 1)
+    if parts > 1:
+        placed = sliced_numbering(rows.withColumn("_report", F.lit(0)), ["_report"], order, "_place").selectExpr(
+            "*", f"int((_place - 1) div {rows_per_volume}) AS part", f"(_place - 1) % {rows_per_volume} = 0 AS _opens"
+        )
     else:
-        ordered = spark.range(1, numPartitions=1).select(F.array(F.lit(layout.heading)).alias("block"))
-    volume_no = F.spark_partition_id() + 1
-    later_name = F.format_string("%s-%d.xlsx", F.lit(first_name.removesuffix(".xlsx")), volume_no)
-    file_name = F.when(volume_no == 1, first_name).otherwise(later_name)
-    sheets = pack_sheets(ordered.withColumns({"file_name": file_name, "part": F.lit(0)}), layout)
-    with drafts_folder(spark, folder) as drafts:
-        saved = save_sheets(sheets, drafts, layout).collect()
-    names = sorted((volume.file_name for volume in saved), key=lambda name: (len(name), name))
-    write_text(spark, f"{path}.volumes", "".join(f"{name}\n" for name in names))
-    return [f"{folder}/{name}" for name in names]
+        placed = rows.selectExpr("*", "0 AS part", "false AS _opens")
+    if count:
+        ordered = placed.repartitionById(parts, "part").sortWithinPartitions(*order)
+        blocks = ordered.select("part", block(F.col("_opens")).alias("block"))
+    else:
+        heading = F.array(F.lit(layout.heading))
+        blocks = spark.range(1, numPartitions=1).select(F.lit(0).alias("part"), heading.alias("block"))
+    name = folder.rpartition("/")[2].removesuffix(".xlsx")
+    file_name = F.format_string(f"%s-part-%0{len(str(parts))}d-of-{parts}.xlsx", F.lit(name), F.col("part") + 1)
+    with new_run(spark, folder) as run, drafts_folder(spark, f"{folder}/{run}") as drafts:
+        saved = save_sheets(pack_sheets(blocks.withColumn("file_name", file_name), layout), drafts, layout).collect()
+    return sorted(f"{folder}/{run}/{volume.file_name}" for volume in saved)
 
 
 def write_table(
-    rows: DataFrame, order: Sequence[str], path: str, headings: Mapping[str, str], sheet_name: str = "Report"
+    rows: DataFrame, order: Sequence[str], folder: str, headings: Mapping[str, str], sheet_name: str = "Report"
 ) -> list[str]:
     """Write all columns of stored rows under their headings, as ``write_volumes`` does."""
     layout = headed_layout(sheet_name, [headings.get(name, name) for name in rows.columns])
-    return write_volumes(rows, F.array(data_row(rows, rows.columns)), order, path, layout)
+    return write_volumes(rows, lambda _: F.array(data_row(rows, rows.columns)), order, folder, layout)
 
 
-def read_volumes(spark: SparkSession, path: str) -> DataFrame:
-    """The volumes that the latest ``write_volumes`` to a path wrote, as ``workbook_id`` and ``file_bytes``."""
-    folder = qualified(spark, path).rpartition("/")[0]
-    paths = [f"{folder}/{name}" for name in read_text(spark, f"{path}.volumes").splitlines()]
-    files = spark.read.format("binaryFile").load(paths)
+def read_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks of a report's latest run, as ``workbook_id`` and ``file_bytes``."""
+    files = spark.read.format("binaryFile").load(latest_run(spark, folder))
     return files.selectExpr("xxhash64(path) AS workbook_id", "content AS file_bytes")

@@ -19,7 +19,7 @@ from tallymark.sources.xlsx_reader import read_sheets, whole_sheet_cells
 from tallymark.sources.xlsx_writer import headed_layout, write_table
 from tallymark.storage import drafts_folder
 from tests.support import NOON, frame, rows_of, table_rows
-from tests.workbooks import open_workbook, sheet_values, zip_workbook
+from tests.workbooks import open_workbook, report_parts, report_sheets, sheet_values, zip_workbook
 
 
 def test_rich_text_formulas_and_cells_without_references(spark):
@@ -52,8 +52,9 @@ def test_values_keep_their_kind_and_text(spark, tmp_path):
     texts = ["007", " <a & 'b'> ", '#"', "cr\r\nlf", "\x01", "_x0041_", "=1+1", "商事"]
     rows = [(n, text, Decimal("-0.0001"), dt.date(2024, 3, 11), NOON, None) for n, text in enumerate(texts)]
     table = small_frame(spark, rows, f"n int, text string, amount {MONEY}, day date, at timestamp_ntz, age double")
-    path = tmp_path / "odd name 100%.xlsx"
-    write_table(table, ["n"], str(path), {"text": "<Text>"})
+    write_table(table, ["n"], f"{tmp_path}/odd name 100%", {"text": "<Text>"})
+    (path,) = report_parts(tmp_path / "odd name 100%")
+    assert path.name == "odd name 100%-part-1-of-1.xlsx"
     heading, *found = sheet_values(path)["Report"]
     assert heading == ["n", "<Text>", "amount", "day", "at", "age"]
     assert found == [[n, text, Decimal("-0.0001"), 45362, Decimal("45352.5")] for n, text in enumerate(texts)]
@@ -62,35 +63,50 @@ def test_values_keep_their_kind_and_text(spark, tmp_path):
 
 
 def test_report_headings(spark, awkward_dir, tmp_path):
-    summary = write_summary(read_ledger(spark, awkward_dir), f"{tmp_path}/summary.xlsx")
-    heading, *rows = sheet_values(tmp_path / "summary.xlsx")["Summary"]
+    summary = write_summary(read_ledger(spark, awkward_dir), f"{tmp_path}/summary")
+    heading, *rows = report_sheets(tmp_path / "summary")["Summary"]
     assert heading[:4] == ["GL_NUMBER", "SOURCE", "Matched_DC_Amount", "Matched_DC_Count"]
     assert heading[-1] == "Carry-ForwardUnmatchedCount" and len(rows) == summary.count()
-    write_ageing(read_ledger(spark, awkward_dir).limit(0), f"{tmp_path}/ageing.xlsx")
-    (heading,) = sheet_values(tmp_path / "ageing.xlsx")["Ageing"]
+    write_ageing(read_ledger(spark, awkward_dir).limit(0), f"{tmp_path}/ageing")
+    (heading,) = report_sheets(tmp_path / "ageing")["Ageing"]
     assert heading[2:4] + heading[-3:] == ["SOURCE", "0-5 day No.", "60+ day Value.", "Total No.", "Total Value."]
 
 
-def test_sections_run_on_over_sheets_and_volumes_and_lose_no_item(spark, awkward_dir, tmp_path):
-    listing = detail_listing(*(read_table(spark, awkward_dir, f"{feed.name}_open_items") for feed in FEEDS))
-    stored = write_sections(listing, f"{tmp_path}/open.xlsx", rows_per_volume=50, sheet_rows=20)
-    volumes = (tmp_path / "open.xlsx.volumes").read_text().split()
-    assert volumes == ["open.xlsx", "open-2.xlsx", "open-3.xlsx"]
-    sheets = [rows for name in volumes for rows in sheet_values(tmp_path / name).values()]
-    assert all("Side" in (rows[0][0], rows[1][0]) for rows in sheets)
-    assert all(max(rows) <= 20 for name in volumes for rows in open_workbook((tmp_path / name).read_bytes()).values())
-    expected = []
-    for item in stored.orderBy("account", "line_no").collect():
-        expected += [[item.banner]] if item.line_no == 1 else []
-        expected.append([item.side, item.value_date, item.account])
-    assert [row[:3] for rows in sheets for row in rows if row[0] != "Side"] == expected
+@pytest.fixture(scope="module")
+def listing(spark, awkward_dir):
+    return detail_listing(*(read_table(spark, awkward_dir, f"{feed.name}_open_items") for feed in FEEDS))
 
 
-def test_each_account_gets_one_workbook_however_often_the_job_runs(either_session, awkward_dir, tmp_path):
+def test_sections_run_on_under_their_banner_and_lose_no_item(listing, tmp_path):
+    stored = write_sections(listing, f"{tmp_path}/open", rows_per_volume=50, sheet_rows=20)
+    parts = report_parts(tmp_path / "open")
+    assert [part.name for part in parts] == [f"open-part-{number}-of-3.xlsx" for number in (1, 2, 3)]
+    assert all(max(rows) <= 20 for part in parts for rows in open_workbook(part.read_bytes()).values())
+    found = []
+    for sheet in (rows for part in parts for rows in sheet_values(part).values()):
+        assert len(sheet[0]) == 1 and sheet[1][0] == "Side"
+        for row in sheet:
+            if len(row) == 1:
+                (banner,) = row
+            elif row[0] != "Side":
+                found.append([banner, *row[:3]])
+    items = stored.orderBy("account", "line_no").collect()
+    banners = {item.account: item.banner for item in items if item.line_no == 1}
+    assert found == [[banners[item.account], item.side, item.value_date, item.account] for item in items]
+
+
+def test_a_shorter_rerun_leaves_no_stale_part(listing, tmp_path):
+    write_sections(listing, f"{tmp_path}/open", rows_per_volume=50)
+    write_sections(listing.where("line_no = 1"), f"{tmp_path}/open", rows_per_volume=50)
+    assert report_parts(tmp_path / "open") == [tmp_path / "open" / "run-0002" / "open-part-1-of-1.xlsx"]
+
+
+def test_each_account_gets_one_workbook_and_a_cleared_one_none(either_session, awkward_dir, tmp_path):
     ledger = read_ledger(either_session, awkward_dir)
-    write_account_workbooks(ledger, str(tmp_path))
+    cleared_since = frame(either_session, "consolidated_ledger", [{"gl_number": "X", "matching_status": "UNMATCHED"}])
+    write_account_workbooks(ledger.union(cleared_since), str(tmp_path))
     manifest = rows_of(write_account_workbooks(ledger, str(tmp_path), sheet_rows=11))
-    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(["manifest", *(r["file_name"] for r in manifest)])
+    assert report_parts(tmp_path) == sorted(tmp_path / row["file_name"] for row in manifest)
     assert len({row["file_name"].lower() for row in manifest}) == len(manifest)
     items = defaultdict(list)
     for item in table_rows(awkward_dir, "consolidated_ledger"):
@@ -109,7 +125,7 @@ def test_a_failed_attempt_leaves_nothing_beside_its_retry(spark, tmp_path):
     layout = headed_layout("Sheet", ["a"])
     sheets = list(compress_sheets([[layout.heading]], layout))
 
-    def cut_off() -> Iterator[dict]:
+    def cut_off() -> Iterator[bytes]:
         yield from sheets
         raise ConnectionError("made-up outage")
 

@@ -90,3 +90,14 @@ def sheet_values(path: str | Path) -> dict[str, list[list]]:
 
     sheets = open_workbook(Path(path).read_bytes())
     return {name: [values(rows[number]) for number in sorted(rows)] for name, rows in sheets.items()}
+
+
+def report_parts(folder: Path) -> list[Path]:
+    """All files of a report's latest run, in order."""
+    return sorted((folder / (folder / "LATEST").read_text().strip()).iterdir())
+
+
+def report_sheets(folder: Path) -> dict[str, list[list]]:
+    """``sheet_values`` of a report that has a single part."""
+    (part,) = report_parts(folder)
+    return sheet_values(part)
