@@ -1,11 +1,15 @@
-"""Stored tables that are kept current by merging in changes. Each merge reads and writes only what it touches."""
+"""Stored tables that are kept current by merging in changes.
+
+A merge writes only the rows that change. A batch of new rows reads only the buckets that it touches; comparing a
+table with a whole new input reads all of both.
+"""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import stack
+from tallymark.frames import content_digest, stack
 from tallymark.model import IS_OPEN, MONEY
 from tallymark.operators.cascade import BLOCK, CORE_COLUMNS, REFERENCE_COLUMNS, cascade, core_items, reconcile
 from tallymark.operators.decisions import manual_resolutions
@@ -19,11 +23,12 @@ from tallymark.operators.mapping import (
     live_rows,
 )
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import materialize_if_large
-from tallymark.sources.merge_table import MergeTable, touching
+from tallymark.scale.skew import lookup_with_nulls, materialize_if_large
+from tallymark.sources.merge_table import MergeTable
 from tallymark.sources.tables import SCHEMAS, text_columns
 from tallymark.storage import materialize, replace_table, working_tables
 
+_UNDATED = "undated"
 _ITEM_TYPES = {
     "side": "string",
     "row_id": "bigint",
@@ -33,12 +38,15 @@ _ITEM_TYPES = {
 
 
 def monthly_batches(rows: DataFrame, moment: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows of each calendar month, oldest first, named by its first day. Undated rows come before them."""
-    months = rows.selectExpr(f"string(trunc(date({moment}), 'month')) AS month").distinct()
-    for month in sorted(row.month or "" for row in months.collect()):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        within = f"{moment} >= {start} AND {moment} < {start} + INTERVAL 1 MONTH" if month else f"{moment} IS NULL"
-        yield month or "undated", rows.where(within)
+    """The rows of each calendar month, oldest first, named by its first day. Undated rows come before them.
+
+    The rows are stored by month once, so that each batch reads its own files only.
+    """
+    month = F.expr(f"coalesce(string(trunc(date({moment}), 'month')), '{_UNDATED}')")
+    stored = materialize(rows.withColumn("_month", month), partition_by="_month")
+    months = [month for (month,) in stored.select("_month").distinct().collect()]
+    for month in sorted(months, key=lambda month: (month != _UNDATED, month)):
+        yield month, stored.where(F.col("_month") == month).drop("_month")
 
 
 class MappingStore:
@@ -49,40 +57,50 @@ class MappingStore:
         self.versions = MergeTable(spark, f"{folder}/mapping", {n: changes[n] for n in VERSION_COLUMNS}, ["entity_id"])
         self.rejected = MergeTable(spark, f"{folder}/rejected_changes", changes, ["change_id"])
 
-    def seed(self, mapping: DataFrame) -> None:
-        """Start from each entity's first row of a delivered mapping."""
-        self._merge_versions("seed", initial_versions(mapping))
+    def seed(self, mapping: DataFrame, changes: DataFrame | None = None) -> None:
+        """Start, or start anew, from each entity's first row of a delivered mapping. Merged changes still outrank it.
 
-    def merge(self, batch: str, changes: DataFrame) -> None:
-        """Apply edits and deletions. The latest change decides, in whatever order and batches they arrive."""
-        self.rejected.merge(batch, changes.where(f"NOT ({IS_VALID_CHANGE})").distinct())
-        self._merge_versions(batch, changed_versions(changes))
+        Given all ``changes`` to date, a merged one that is no longer among them, or reads differently, is withdrawn.
+        """
+        merged = self.versions.read().where("change_id IS NOT NULL")
+        if changes is not None and self.versions.batches():
+            merged = merged.intersect(changed_versions(changes))
+            self.rejected.align(self.rejected.read().intersect(changes.select(*self.rejected.columns)))
+        self.versions.align(latest_versions(initial_versions(mapping).unionByName(merged)))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply edits and deletions. The latest change decides, in whatever order and however often they arrive."""
+        invalid = changes.where(f"NOT ({IS_VALID_CHANGE})").select(*self.rejected.columns)
+        self.rejected.update(invalid.subtract(self.rejected.touched_by(invalid, ["change_id"])))
+        versions = changed_versions(changes)
+        stored = self.versions.touched_by(versions, ["entity_id"])
+        self.versions.update(latest_versions(stored.unionByName(versions)).select(*stored.columns).subtract(stored))
 
     def current(self) -> DataFrame:
         """One row per entity that is not deleted."""
         return live_rows(self.versions.read())
 
-    def _merge_versions(self, batch: str, versions: DataFrame) -> None:
-        stored = self.versions.read(touching(versions, ["entity_id"]))
-        self.versions.merge(batch, latest_versions(stored.unionByName(versions)))
-
 
 class RerunLedger:
     """A ledger in which the latest run of an account's day replaces the earlier ones.
 
-    Replaced items stay in storage, hidden, so that one delivered again is neither revived nor counted twice.
+    Replaced items stay in storage, hidden, so that one delivered again is neither revived nor counted twice. An item
+    that comes again with other values is corrected; its account and day must stay the same.
     """
 
     _DAY = ("gl_number", "statement_date")
     _STATE = {"is_current": "boolean", "replaced_count": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, f"{folder}/ledger", SCHEMAS["consolidated_ledger"] | self._STATE, ["item_id"])
+        columns = SCHEMAS["consolidated_ledger"] | self._STATE
+        self.table = MergeTable(spark, f"{folder}/ledger", columns, ["item_id"], bucket_by=["statement_date"])
 
     def merge(self, batch: str, items: DataFrame) -> None:
         """Merge in runs, or parts of runs, in any order. Other account days are left as they are."""
+        if batch in self.table.batches():
+            return
         with working_tables():
-            days = stack([materialize_if_large(self.table.read(touching(items, self._DAY))), items])
+            days = stack([materialize_if_large(self.table.touched_by(items, self._DAY)), items])
             settled = per_group(days, self._DAY, self._settle)
             changed = settled.where("state IS DISTINCT FROM struct(is_current, replaced_count)")
             self.table.merge(batch, changed.drop(*self._STATE).selectExpr("*", "state.*"))
@@ -93,8 +111,11 @@ class RerunLedger:
 
     def _settle(self, rows: DataFrame, groups: Groups) -> DataFrame:
         is_latest = "executed_at <=> latest_run"
-        rows = groups.totals(rows, [*self._DAY, "item_id"], stored_copies="count(is_current)")
-        rows = rows.where("is_current IS NOT NULL OR stored_copies = 0")
+        content = f"xxhash64(to_json(struct({', '.join(SCHEMAS['consolidated_ledger'])})))"
+        copies = {"stored": "is_current IS NOT NULL", "delivered": "is_current IS NULL"}
+        contents = {name: f"max(if({which}, {content}, NULL))" for name, which in copies.items()}
+        rows = groups.totals(rows, [*self._DAY, "item_id"], **contents)
+        rows = rows.where(f"({copies['stored']}) = (delivered IS NULL OR delivered <=> stored)")
         rows = groups.totals(rows, self._DAY, latest_run="max(executed_at)")
         rows = groups.totals(rows, self._DAY, older_items=f"count_if(NOT {is_latest})")
         state = f"struct({is_latest} AS is_current, if({is_latest}, older_items, NULL) AS replaced_count) AS state"
@@ -108,7 +129,7 @@ class IncrementalStatus:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = _ITEM_TYPES | {"account": "string", "amount": MONEY, "value_date": "date"} | self._HISTORY
-        self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY)
+        self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY, bucket_by=BLOCK)
 
     def merge(self, batch: str, day: str, items: DataFrame) -> None:
         """Add a batch of new items as of a day, and relabel the stored ones that share an amount and currency."""
@@ -116,7 +137,7 @@ class IncrementalStatus:
             return
         with working_tables():
             new = items.selectExpr(*CORE_COLUMNS)
-            stored = self.table.read(touching(new.dropna(subset=list(BLOCK)), BLOCK))
+            stored = self.table.touched_by(new.dropna(subset=list(BLOCK)), BLOCK)
             blocks = materialize_if_large(stack([stored.withColumnRenamed("matching_rule", "old_rule"), new]))
             history = {
                 "first_rule": F.expr("coalesce(first_rule, matching_rule)"),
@@ -147,8 +168,16 @@ class RematchableStatus:
         self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY)
 
     def seed(self, gl: DataFrame, swift: DataFrame, mapping: DataFrame) -> None:
-        """Store the result under the mapping as delivered."""
-        self.table.merge("seed", reconcile(gl, swift, mapping, "account_key"))
+        """Store the result under the mapping as delivered, in place of whatever the table holds."""
+        self.table.align(reconcile(gl, swift, mapping, "account_key"))
+
+    def catch_up(self, gl: DataFrame, swift: DataFrame, mapping: DataFrame, corrected: DataFrame) -> DataFrame:
+        """``seed`` and ``rematch``, unless the table's last batch came from these very inputs."""
+        inputs, finished = content_digest(gl, swift, mapping, corrected), self.table.batches()
+        if finished and finished[-1].endswith(f".{inputs}"):
+            return self.rematch(finished[-1], corrected)
+        self.seed(gl, swift, mapping)
+        return self.rematch(f"{len(finished)}.{inputs}", corrected)
 
     def rematch(self, batch: str, corrected: DataFrame) -> DataFrame:
         """Move to a mapping of one row per entity, and return the old and new values of the items that changed.
@@ -162,7 +191,8 @@ class RematchableStatus:
                 old = self.table.read().withColumnsRenamed(old_names)
                 items = with_accounts(old, corrected, order="entity_id")
                 moved = "NOT (account <=> old_account AND currency <=> old_currency)"
-                affected = materialize_if_large(touching(items.where(moved), ["dc_amount"])(items))
+                amounts = items.where(moved).select("dc_amount").distinct()
+                affected = materialize_if_large(lookup_with_nulls(items, amounts, ["dc_amount"], "left_semi"))
                 changed = cascade(affected).where(f"{moved} OR matching_rule <> old_rule")
                 self.table.merge(batch, replace_table(changed, self.folder, f"changes/{batch}"))
         pairs = [(f"old_{short}", f"{name} AS new_{short}") for name, short in self._OUTCOME.items()]
@@ -180,12 +210,13 @@ class ResolutionStatus:
         self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY)
 
     def seed(self, labelled: DataFrame) -> None:
-        """Store the automatic result."""
-        resolution = f"if({IS_OPEN}, 'open', 'automatic') AS resolution"
-        automatic = labelled.selectExpr(*ITEM_KEY, resolution, "NULL AS counterpart_id", "NULL AS review_id")
-        self.table.merge("seed", automatic)
+        """Store the automatic result, or a newer one. Items that are still unmatched keep their decisions."""
+        decided = self.table.read().where("resolution IN ('manual', 'conflict')").withColumn("is_open", F.lit(True))
+        items = labelled.selectExpr(*ITEM_KEY, f"{IS_OPEN} AS is_open").join(decided, [*ITEM_KEY, "is_open"], "left")
+        resolution = F.expr("coalesce(resolution, if(is_open, 'open', 'automatic'))")
+        self.table.align(items.withColumn("resolution", resolution))
 
-    def merge(self, batch: str, reviews: DataFrame) -> None:
+    def merge(self, reviews: DataFrame) -> None:
         """Bring the table in line with all reviews to date. A withdrawn acceptance reopens its items."""
         with working_tables():
             unmatched = self.table.read().where("resolution <> 'automatic'")
@@ -195,4 +226,4 @@ class ResolutionStatus:
                 .join(manual_resolutions(unmatched, reviews), list(ITEM_KEY), "left")
                 .fillna("open", ["resolution"])
             )
-            self.table.merge(batch, decided.where(f"stored IS DISTINCT FROM {outcome}"))
+            self.table.update(decided.where(f"stored IS DISTINCT FROM {outcome}"))

@@ -1,9 +1,8 @@
 """Stored tables brought up to date by merges."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymark.functions.money import tally
+from tallymark.frames import content_digest
 from tallymark.operators.cascade import reconcile
 from tallymark.operators.items import ITEM_KEY
 from tallymark.operators.mapping import current_mapping, mapping_as_of
@@ -17,20 +16,15 @@ from tallymark.plans.upkeep import (
 )
 from tallymark.queries.defaults import output_folder
 from tallymark.sources.tables import read_feeds, read_ledger, read_table
-
-
-def _batch_name(rows: DataFrame, id_column: str) -> str:
-    """Name a batch after its content, so that the same rows are merged once and new ones are never passed over."""
-    count, digest = rows.agg(tally(), F.expr(f"sum(CAST(xxhash64({id_column}) AS decimal(20, 0)))")).first()
-    return f"{count}_{abs(digest or 0)}"
+from tallymark.storage import working_tables
 
 
 def mapping_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The account mapping with all edits and deletions merged in: one current row per entity."""
     changes = read_table(spark, data_dir, "mapping_changes")
     store = MappingStore(spark, output_folder(spark, output))
-    store.seed(read_table(spark, data_dir, "account_mapping"))
-    store.merge(_batch_name(changes, "change_id"), changes)
+    store.seed(read_table(spark, data_dir, "account_mapping"), changes)
+    store.merge(changes)
     return store.current()
 
 
@@ -45,15 +39,15 @@ def rematch_after_mapping_change(spark: SparkSession, data_dir: str, output: str
     gl, swift, mapping = read_feeds(spark, data_dir)
     changes = read_table(spark, data_dir, "mapping_changes")
     status = RematchableStatus(spark, output_folder(spark, output))
-    status.seed(gl, swift, mapping)
-    return status.rematch(_batch_name(changes, "change_id"), current_mapping(mapping, changes))
+    return status.catch_up(gl, swift, mapping, current_mapping(mapping, changes))
 
 
 def ledger_rerun_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger merged month by month, with a rerun of an account's day replacing the earlier run."""
     ledger = RerunLedger(spark, output_folder(spark, output))
-    for _, items in monthly_batches(read_ledger(spark, data_dir), "executed_at"):
-        ledger.merge(_batch_name(items, "item_id"), items)
+    with working_tables():
+        for _, items in monthly_batches(read_ledger(spark, data_dir), "executed_at"):
+            ledger.merge(content_digest(items), items)
     shown = ["gl_number", "statement_date", "executed_at", "side", "matching_status", "dc_amount"]
     return ledger.current().select("item_id", *shown, "replaced_count")
 
@@ -69,5 +63,5 @@ def manual_match_merge(spark: SparkSession, data_dir: str, output: str | None =
     reviews = read_table(spark, data_dir, "match_reviews")
     status = ResolutionStatus(spark, output_folder(spark, output))
     status.seed(reconcile(*read_feeds(spark, data_dir)))
-    status.merge(_batch_name(reviews, "review_id"), reviews)
+    status.merge(reviews)
     return status.table.read()

@@ -1,49 +1,34 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a table current batch by batch.
 
-Each batch writes only its changed rows, to a new folder, and then a marker that names the folder. Readers go by the
-markers, so a batch counts wholly or not at all, and a batch that has a marker is never applied again. Nothing is
-rewritten or removed. A table takes one writer at a time.
+Each batch writes only its changed rows, to a new folder, and then a marker that lists the folders now in force for
+each bucket of the table. Readers go by the last marker, so a batch counts wholly or not at all, and a batch that has
+a marker is never applied again. Nothing is rewritten or removed. A table takes one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.frames import small_frame
-from tallymark.scale.skew import is_small, lookup_with_nulls
+from tallymark.scale.skew import lookup_with_nulls
 from tallymark.sources.tables import ddl
-from tallymark.storage import children, write_text
+from tallymark.storage import children, materialize, read_text, working_tables, write_text
 
-
-class _Commit(NamedTuple):
-    folder: str
-    is_fold: bool
-    batch: str
-
-
-def _folds_and_rest(commits: Sequence[_Commit]) -> tuple[list[str], list[str]]:
-    """The folders of all folds, and those of the batches after the last fold."""
-    folds, rest = [], []
-    for commit in commits:
-        if commit.is_fold:
-            folds.append(commit.folder)
-            rest.clear()
-        else:
-            rest.append(commit.folder)
-    return folds, rest
+BUCKETS_SETTING = "spark.tallymark.tableBuckets"
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A stored table with one row per key. Null is a key value like any other.
+    """A stored table with one row per key. Null is a key value like any other. Without keys it only takes appends.
 
-    Without keys it only takes appends. Every ``fold_every`` batches the small folders are folded into one, to spare
-    readers: a keyed table's fold holds all its rows, the fold of an unkeyed one the rows appended since the last.
+    Rows lie in buckets by the ``bucket_by`` columns, which must never change for a key; the session's setting fixes
+    their number when the first batch is written. A bucket that ``fold_every`` batches have touched is folded, to spare
+    readers: in a keyed table into one folder of its current rows, in an unkeyed one into one more folder.
     """
 
     spark: SparkSession
@@ -51,73 +36,107 @@ class MergeTable:
     columns: dict[str, str]
     keys: Sequence[str] = ()
     fold_every: int = 50
+    bucket_by: Sequence[str] = ()
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in children(self.spark, f"{self.path}/commits"):
-            _, kind, _, batch = name.split("-", 3)
-            commits.append(_Commit(f"{self.path}/{name.removesuffix('-' + batch)}", kind == "fold", unquote(batch)))
-        return commits
+    def _markers(self) -> dict[str, str]:
+        return {unquote(name.split("-", 2)[2]): name for name in children(self.spark, f"{self.path}/commits")}
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return list(self._markers())
 
-    def read(self, scope: Callable[[DataFrame], DataFrame] | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the batch named.
+    def _buckets(self, before: str | None = None) -> list[dict[str, list[str]]]:
+        """For each bucket, the folders of its ``folds`` and of the ``changes`` since."""
+        markers = self._markers()
+        earlier = list(markers.values())[: list(markers).index(before) if before in markers else None]
+        if earlier:
+            return json.loads(read_text(self.spark, f"{self.path}/commits/{earlier[-1]}"))
+        count = int(self.spark.conf.get(BUCKETS_SETTING, "64")) if self.bucket_by else 1
+        return [{"folds": [], "changes": []} for _ in range(count)]
 
-        ``scope`` narrows the stored rows before their versions are compared, which spares the rest any shuffle. It
-        may look only at columns that never change for a key.
-        """
-        commits = self._commits()
-        names = [commit.batch for commit in commits]
-        commits = commits[: names.index(before)] if before in names else commits
-        folds, rest = _folds_and_rest(commits)
-        folders = [*(folds[-1:] if self.keys else folds), *rest]
-        rows = self._stored(folders)
-        if scope:
-            rows = scope(rows)
-        if len(folders) > 1 and self.keys:
-            is_whole_and_large = not scope and not is_small(rows)
-            if is_whole_and_large:
-                rows = self._overlay(self._stored(folders[:1]), self._newest(self._stored(folders[1:])))
-            else:
-                rows = self._newest(rows)
-        return rows.where("NOT _deleted").selectExpr(*self.columns)
+    def _typed(self, names: Iterable[str]) -> list[str]:
+        return [f"CAST({name} AS {self.columns[name]}) AS {name}" for name in names]
 
-    def merge(self, batch: str, changes: DataFrame, deleted: str = "false") -> None:
-        """Apply at most one change per key: rows that meet the SQL condition ``deleted`` go, the others are set."""
-        commits = self._commits()
-        if batch in [commit.batch for commit in commits]:
-            return
-        version = len(commits)
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        rows = changes.selectExpr(*typed, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")
-        is_fold = version > 0 and version % self.fold_every == 0
-        if is_fold and self.keys:
-            current = self.read().selectExpr("*", f"{version} AS _version", "false AS _deleted")
-            rows = self._overlay(current, rows).where("NOT _deleted")
-        elif is_fold:
-            rows = rows.unionByName(self._stored(_folds_and_rest(commits)[1]))
-        folder = f"{version:010d}-{'fold' if is_fold else 'changes'}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        write_text(self.spark, f"{self.path}/commits/{folder}-{quote(batch, safe='')}")
-
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
+    def _bucket_of(self, count: int) -> str:
+        return f"pmod(hash({', '.join(['0', *self.bucket_by])}), {count}) AS _bucket"
+
+    def _stored(self, folders: Iterable[str]) -> DataFrame:
         schema = ddl({**self.columns, "_version": "int", "_deleted": "boolean"})
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """A key has one row per folder at most, so these groups are never hot."""
         newest = f"_version = max(_version) OVER (PARTITION BY {', '.join(self.keys)}) AS _is_newest"
         return rows.selectExpr("*", newest).where("_is_newest").drop("_is_newest")
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The base is only filtered by the changed keys, which takes no shuffle while those are few."""
-        key = F.expr(f"struct({', '.join(self.keys)}) AS _key")
-        return base.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(changes)
+    def _current(self, buckets: Sequence[dict], scope: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        folders = [bucket["folds"] + bucket["changes"] for bucket in buckets]
+        rows = self._stored(folder for own in folders for folder in own)
+        rows = scope(rows) if scope else rows
+        rows = self._newest(rows) if self.keys and any(len(own) > 1 for own in folders) else rows
+        return rows.where("NOT _deleted").selectExpr(*self.columns)
+
+    def read(self, scope: Callable[[DataFrame], DataFrame] | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the batch named.
 
+        ``scope`` narrows the stored rows before their versions are compared, which spares the rest any shuffle. It
+        may look only at columns that never change for a key.
+        """
+        return self._current(self._buckets(before), scope)
+
+    def touched_by(self, changes: DataFrame, columns: Sequence[str], before: str | None = None) -> DataFrame:
+        """The rows that equal some change in these columns, nulls included. Only the changes' buckets are read."""
+        if not set(self.bucket_by) <= set(columns):
+            raise ValueError(f"Rows can be looked up only by columns that include {', '.join(self.bucket_by)}")
+        buckets, wanted = self._buckets(before), changes.selectExpr(*self._typed(columns))
+        if any(bucket["folds"] or bucket["changes"] for bucket in buckets[1:]):
+            touched = wanted.selectExpr(self._bucket_of(len(buckets))).distinct().collect()
+            buckets = [buckets[number] for (number,) in touched]
+        return self._current(buckets, lambda stored: lookup_with_nulls(stored, wanted.distinct(), columns, "left_semi"))
 
-def touching(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A scope for ``MergeTable.read``: the stored rows whose keys, nulls included, occur among the changes."""
-    return lambda stored: lookup_with_nulls(stored, changes.select(*keys).distinct(), keys, "left_semi")
+    def merge(self, batch: str, changes: DataFrame, deleted: str = "false") -> None:
+        """Apply at most one change per key: rows that meet the SQL condition ``deleted`` go, the others are set."""
+        finished, buckets = self.batches(), self._buckets()
+        if batch in finished:
+            return
+        state = (f"{len(finished)} AS _version", f"({deleted}) IS TRUE AS _deleted")
+        rows = changes.selectExpr(*self._typed(self.columns), *state)
+        folder = f"{len(finished):010d}-{uuid.uuid4().hex}"
+        if due := [bucket for bucket in buckets if len(bucket["changes"]) >= self.fold_every]:
+            replaced = ("folds", "changes") if self.keys else ("changes",)
+            folded = self._stored(name for bucket in due for kind in replaced for name in bucket[kind])
+            for bucket in due:
+                bucket.update({kind: [] for kind in replaced})
+            self._write(self._newest(folded).where("NOT _deleted") if self.keys else folded, folder, "folds", buckets)
+        self._write(rows, folder, "changes", buckets)
+        write_text(self.spark, f"{self.path}/commits/{folder}-{quote(batch, safe='')}", json.dumps(buckets))
+
+    def _write(self, rows: DataFrame, folder: str, kind: str, buckets: list[dict]) -> None:
+        """Write rows by bucket, and enter the new folders in their buckets' lists."""
+        dealt = rows.selectExpr("*", self._bucket_of(len(buckets)))
+        dealt = dealt.hint("rebalance", "_bucket") if len(buckets) > 1 else dealt
+        dealt.write.parquet(f"{self.path}/{folder}/{kind}", partitionBy="_bucket")
+        for name in children(self.spark, f"{self.path}/{folder}/{kind}"):
+            if name.startswith("_bucket="):
+                buckets[int(name.removeprefix("_bucket="))][kind].append(f"{folder}/{kind}/{name}")
+
+    def update(self, changes: DataFrame, deleted: str = "false") -> None:
+        """Merge changes that were worked out against the current rows, as a batch of their own if there are any."""
+        with working_tables():
+            if not (stored := materialize(changes)).isEmpty():
+                self.merge(f"update {len(self.batches())}", stored, deleted)
+
+    def align(self, rows: DataFrame) -> None:
+        """Make the table hold just these rows, by merging in what differs."""
+        if not self.batches():
+            self.merge("update 0", rows)
+            return
+        typed = ", ".join(self._typed(self.columns))
+        old, new = (
+            side.selectExpr(f"struct({', '.join(self.keys)}) AS key", f"struct({typed}) AS {name}")
+            for name, side in (("old", self.read()), ("new", rows))
+        )
+        differing = old.join(new, "key", "full").where("old IS DISTINCT FROM new")
+        changes = differing.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_is_gone"))
+        self.update(changes.select("row.*", "_is_gone"), deleted="_is_gone")

@@ -12,7 +12,7 @@ from tallymark.functions.text import sql_strings
 from tallymark.model import DELIVERY_HEADERS, FEEDS
 from tallymark.scale.skew import lookup
 from tallymark.sources.deliveries import missing_headers, parse_deliveries
-from tallymark.sources.merge_table import MergeTable, touching
+from tallymark.sources.merge_table import MergeTable
 from tallymark.sources.tables import SCHEMAS, text_columns
 from tallymark.storage import concurrently, materialize
 from tallymark.streaming.job import StreamJob
@@ -26,10 +26,11 @@ _AMOUNTS = {feed.name: feed.amount for feed in FEEDS}
 def file_ingest(files: DataFrame, folder: str) -> StreamJob:
     """Keep one table of records per feed, holding only the latest usable delivery of each file name."""
     spark = files.sparkSession
-    current = MergeTable(spark, f"{folder}/files", _FILE_TYPES | {"delivery_count": "bigint"}, _NAME)
+    current = MergeTable(spark, f"{folder}/files", _FILE_TYPES | {"delivery_count": "bigint"}, _NAME, bucket_by=_NAME)
     quarantine = MergeTable(spark, f"{folder}/quarantine", SCHEMAS["feed_files"] | {"reason": "string"})
+    by_file = partial(MergeTable, spark, keys=list(_RECORD_KEY), bucket_by=["file_id"])
     records = {
-        feed: MergeTable(spark, f"{folder}/{feed}_records", _RECORD_KEY | text_columns(*headers), list(_RECORD_KEY))
+        feed: by_file(f"{folder}/{feed}_records", _RECORD_KEY | text_columns(*headers))
         for feed, headers in DELIVERY_HEADERS.items()
     }
 
@@ -44,7 +45,7 @@ def file_ingest(files: DataFrame, folder: str) -> StreamJob:
         faults = screened.where("reason IS NOT NULL").select("file_id", "reason")
         unusable = lookup(landed, faults, ["file_id"], "inner")
 
-        held = current.read(touching(usable, _NAME), before=batch).selectExpr("*", "file_id AS held_id")
+        held = current.touched_by(usable, _NAME, before=batch).selectExpr("*", "file_id AS held_id")
         latest = materialize(
             stack([held, usable.selectExpr(*_FILE_TYPES, "header", "1L AS delivery_count")])
             .groupBy(*_NAME)
@@ -59,7 +60,7 @@ def file_ingest(files: DataFrame, folder: str) -> StreamJob:
         def replace_records(feed: str) -> None:
             newer = latest.where(f"feed = '{feed}' AND NOT file_id <=> held_id")
             added = deliveries.by_header(newer, DELIVERY_HEADERS[feed])
-            replaced = records[feed].read(touching(newer.selectExpr("held_id AS file_id"), ["file_id"]), before=batch)
+            replaced = records[feed].touched_by(newer.selectExpr("held_id AS file_id").dropna(), ["file_id"], batch)
             removed = replaced.selectExpr(*_RECORD_KEY, "true AS is_replaced")
             records[feed].merge(batch, stack([added, removed]), deleted="is_replaced")
 

@@ -1,7 +1,8 @@
 """How every streaming job runs.
 
 Statements can be weeks late and no row may be dropped, so there are no watermarks. State that stays small lives in
-Spark's state store. State that grows with the feeds lives in stored tables, of which a batch reads only its part.
+Spark's state store. State that grows with the feeds lives in stored tables. A batch reads the buckets that its keys
+fall in, or the stretch of time that it can reach.
 """
 
 from collections.abc import Callable

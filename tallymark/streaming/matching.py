@@ -23,8 +23,8 @@ from tallymark.operators.items import (
     with_values,
 )
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import salted_join
-from tallymark.sources.merge_table import MergeTable, touching
+from tallymark.scale.skew import balanced_join
+from tallymark.sources.merge_table import MergeTable
 from tallymark.sources.tables import text_columns
 from tallymark.storage import concurrently, materialize
 from tallymark.streaming.job import StreamJob
@@ -72,7 +72,7 @@ def confirmed_pairs(postings: DataFrame, lines: DataFrame, hours: int = CONFIRMA
         *_KEY, "row_id AS swift_id", "loaded_at AS line_at", f"{_slot(hours)} AS slot"
     )
     return (
-        salted_join(seeking, offered, ["ref", "pairing", "slot", *BLOCK])
+        balanced_join(seeking, offered, ["ref", "pairing", "slot", *BLOCK])
         .where(_within_reach(("line_at", "line_at"), hours))
         .groupBy("gl_id", "swift_id", *BLOCK, F.greatest("loaded_at", "line_at").alias("confirmed_at"))
         .agg(F.min("pairing").alias("pairing"))
@@ -133,14 +133,15 @@ def overdue_postings(
     """Alert once for each posting that no line has confirmed when both feeds have moved past its due time.
 
     A line loaded after the due time leaves the alert standing. One loaded in time but delivered out of order shows
-    that the alert was false, and removes it.
+    that the alert was false. Alerts are never changed, so it is entered among the ``withdrawals``.
     """
     spark = gl.sparkSession
     alert_types = {"account": "string", "currency": "string", "amount": MONEY, "due_at": "timestamp_ntz"}
     lines = MergeTable(spark, f"{folder}/lines", _ARRIVAL_TYPES)
     unconfirmed = MergeTable(spark, f"{folder}/unconfirmed", _ARRIVAL_TYPES | alert_types, ["row_id"])
     progress = MergeTable(spark, f"{folder}/progress", {"side": "string", "loaded_at": "timestamp_ntz"}, ["side"])
-    alerts = MergeTable(spark, f"{folder}/alerts", {"gl_id": "bigint"} | alert_types, ["gl_id"])
+    alerts = MergeTable(spark, f"{folder}/alerts", {"gl_id": "bigint"} | alert_types)
+    withdrawals = MergeTable(spark, f"{folder}/withdrawals", {"gl_id": "bigint"})
 
     def apply(arrivals: DataFrame, batch: str) -> None:
         spans, earlier = _spans(arrivals), _spans(progress.read(before=batch))
@@ -163,26 +164,30 @@ def overdue_postings(
         reached = ", ".join(f"'{side}', {now_at[side]}" for side in SIDES)
         concurrently(
             spark,
-            partial(alerts.merge, batch, alert_changes, deleted="is_confirmed"),
+            partial(alerts.merge, batch, alert_changes.where("NOT is_confirmed")),
+            partial(withdrawals.merge, batch, alert_changes.where("is_confirmed")),
             partial(unconfirmed.merge, batch, checked.where("is_new <> is_confirmed"), deleted="is_confirmed"),
             partial(lines.merge, batch, new_lines),
             partial(progress.merge, batch, spark.sql(f"SELECT stack(2, {reached}) AS (side, loaded_at)")),
         )
 
-    return StreamJob(folder, _arrivals(gl, swift), apply, alerts.read)
+    def standing() -> DataFrame:
+        return alerts.read().join(withdrawals.read(), "gl_id", "left_anti")
+
+    return StreamJob(folder, _arrivals(gl, swift), apply, standing)
 
 
 def open_item_register(gl: DataFrame, swift: DataFrame, mapping: DataFrame, folder: str) -> StreamJob:
     """Keep the surplus of postings or lines per account, reference and amount. A settled key leaves the register."""
     key = {"account": "string", "own_ref": "string", "amount": MONEY}
-    register = MergeTable(gl.sparkSession, f"{folder}/register", key | {"surplus": "bigint"}, list(key))
+    register = MergeTable(gl.sparkSession, f"{folder}/register", key | {"surplus": "bigint"}, [*key], bucket_by=[*key])
 
     def apply(arrivals: DataFrame, batch: str) -> None:
         moves = with_accounts(arrivals, mapping).selectExpr(
             "account", "ref_1 AS own_ref", "amount", f"if({IS_GL}, 1L, -1L) AS surplus", "false AS is_stored"
         )
         moves = moves.dropna(subset=list(key))
-        stored = register.read(touching(moves, list(key)), before=batch).selectExpr("*", "true AS is_stored")
+        stored = register.touched_by(moves, list(key), before=batch).selectExpr("*", "true AS is_stored")
         entries = moves.unionByName(stored).groupBy(*key)
         entries = entries.agg(F.sum("surplus").alias("surplus"), F.max("is_stored").alias("is_stored"))
         register.merge(batch, entries.where("is_stored OR surplus <> 0"), deleted="surplus = 0")

@@ -10,7 +10,7 @@ from tallymark.functions.parsing import to_day
 from tallymark.functions.text import fingerprint
 from tallymark.operators.statements import PAGE, numbered_lines
 from tallymark.scale.groups import with_totals
-from tallymark.sources.merge_table import MergeTable, touching
+from tallymark.sources.merge_table import MergeTable
 from tallymark.sources.tables import text_columns
 from tallymark.storage import concurrently, materialize
 from tallymark.streaming.job import StreamJob
@@ -63,11 +63,11 @@ def statement_assembly(swift: DataFrame, folder: str) -> StreamJob:
     statement = {"nostro_account": "string", "statement_no": "int"}
     page = {"page_no": "int", "arrived_at": "timestamp_ntz", "is_closing": "boolean"}
     state = {"pages_seen": "bigint", "last_page": "int", "is_complete": "boolean", "completed_at": "timestamp_ntz"}
-    pages = MergeTable(spark, f"{folder}/pages", statement | page, PAGE)
-    statements = MergeTable(spark, f"{folder}/statements", statement | state, list(statement))
+    pages = MergeTable(spark, f"{folder}/pages", statement | page, PAGE, bucket_by=["statement_no"])
+    statements = MergeTable(spark, f"{folder}/statements", statement | state, [*statement], bucket_by=["statement_no"])
 
     def apply(lines: DataFrame, batch: str) -> None:
-        known = pages.read(touching(lines, list(statement)), before=batch).unionByName(lines).groupBy(*PAGE)
+        known = pages.touched_by(lines, list(statement), before=batch).unionByName(lines).groupBy(*PAGE)
         known = materialize(known.agg(F.min("arrived_at").alias("arrived_at"), F.max("is_closing").alias("is_closing")))
         states = _statement_states(known)
         concurrently(spark, partial(pages.merge, batch, known), partial(statements.merge, batch, states))

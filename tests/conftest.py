@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymark.session import build_session
+from tallymark.sources.merge_table import BUCKETS_SETTING
 from tallymark.storage import SHARED_FOLDER_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import CLUSTER_LIKE, QueryRuns, session_with, write_tables
@@ -23,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
+        BUCKETS_SETTING: "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.frames import small_frame
 from tallymark.sources.database import URL_SETTING, session_database
-from tallymark.sources.merge_table import MergeTable, touching
+from tallymark.sources.merge_table import BUCKETS_SETTING, MergeTable
 from tallymark.storage import (
     SHARED_FOLDER_SETTING,
     children,
     concurrently,
+    in_steps,
     materialize,
     qualified,
     replace_table,
     shared_folder,
     working_tables,
 )
+from tests.support import session_with
 
 
 def _keyed(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
@@ -39,6 +41,19 @@ def test_working_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert kept.startswith(qualified(spark, shared_folder(spark)))
 
 
+def test_a_chain_of_steps_keeps_only_its_result(spark):
+    steps = []
+
+    def build() -> DataFrame:
+        step = materialize(spark.range(5).repartition(2))
+        steps.append(step.inputFiles()[0].rpartition("/")[0])
+        return step.where("id > 2")
+
+    before = spark.conf.getAll
+    assert in_steps(spark, build).count() == 2
+    assert not children(spark, steps[0]) and spark.conf.getAll.items() >= before.items()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder_and_database(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -58,9 +73,9 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
         replace_table(spark.range(1), str(tmp_path), "numbers")
 
 
-@pytest.mark.parametrize("fold_every", [2, 50])
-def test_upserts_deletes_and_repeated_batches(spark, tmp_path, fold_every):
-    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], fold_every)
+@pytest.mark.parametrize(("fold_every", "bucket_by"), [(1, ["key"]), (2, []), (50, ["key"])])
+def test_upserts_deletes_and_repeated_batches(spark, tmp_path, fold_every, bucket_by):
+    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], fold_every, bucket_by)
     assert table.read().collect() == []
     batches = {
         "first": [("a", 1), ("b", 1), (None, 1)],
@@ -74,14 +89,35 @@ def test_upserts_deletes_and_repeated_batches(spark, tmp_path, fold_every):
     assert table.batches() == list(batches)
     assert Counter(table.read().collect()) == Counter([("a", 2), (None, 2), ("c", 4)])
     assert dict(table.read(before="late/odd name").collect()) == {"a": 2, "b": 1, None: 2, "c": 2}
-    assert table.read(touching(_keyed(spark, [(None, 0), ("b", 0)]), ["key"])).collect() == [(None, 2)]
+    assert table.touched_by(_keyed(spark, [(None, 0), ("b", 0)]), ["key"]).collect() == [(None, 2)]
+
+
+def test_aligning_writes_only_what_differs(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"])
+    wanted = [("a", 1), (None, None), ("c", 1)]
+    for rows in ([("a", 1), ("b", 1), (None, 1)], wanted, wanted):
+        table.align(_keyed(spark, rows))
+    assert Counter(table.read().collect()) == Counter(wanted)
+    assert len(table.batches()) == 2 and spark.read.parquet(f"{tmp_path}/0000000001-*/changes").count() == 3
+
+
+def test_a_small_batch_reads_and_folds_a_small_share_of_the_table(spark, tmp_path):
+    session = session_with(spark, {BUCKETS_SETTING: "64"})
+    table = MergeTable(session, str(tmp_path), {"key": "string", "value": "int"}, ["key"], 2, bucket_by=["key"])
+    table.merge("history", session.range(20_000).selectExpr("id AS key", "0 AS value"))
+    few = session.range(3).selectExpr("id AS key", "1 AS value")
+    assert len(table.touched_by(few, ["key"]).inputFiles()) <= 3 < 64 <= len(table.read().inputFiles())
+    for batch in ("second", "third"):
+        table.merge(batch, few)
+    assert 0 < session.read.parquet(f"{tmp_path}/0000000002-*/folds").count() < 1_200
+    assert table.read().selectExpr("count(1)", "sum(value)").first() == (20_000, 3)
 
 
 def test_appends_are_folded_without_loss_or_repeats(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, fold_every=2)
-    for batch in range(6):
+    table = MergeTable(spark, str(tmp_path), {"key": "string", "value": "int"}, fold_every=3)
+    for batch in range(7):
         table.merge(str(batch), _keyed(spark, [("a", batch)]))
-    assert sorted(row.value for row in table.read().collect()) == list(range(6))
+    assert sorted(row.value for row in table.read().collect()) == list(range(7))
     assert sorted(row.value for row in table.read(before="4").collect()) == list(range(4))
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
 
