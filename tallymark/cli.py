@@ -14,7 +14,7 @@ from tallymark.model import ACCOUNT_DETAILS, DELIVERY_HEADERS, EXPORT_HEADERS, F
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket
 from tallymark.operators.cascade import DEFAULT_RULES, MatchRule
 from tallymark.plans.loading import stage_deliveries
-from tallymark.plans.reconcile import publish_to_database, run_any_rule, run_cascade
+from tallymark.plans.reconcile import publish_named_tables, publish_to_database, run_any_rule, run_cascade
 from tallymark.plans.reports import write_currency_listing, write_detail_listing
 from tallymark.plans.workbooks import age_workbooks, summarize_workbooks
 from tallymark.queries.catalog import QUERIES
@@ -24,24 +24,26 @@ from tallymark.sources.csv_files import read_csv
 from tallymark.sources.database import Database
 from tallymark.sources.deliveries import read_deliveries, read_whole_files
 from tallymark.sources.tables import SCHEMAS
-from tallymark.storage import replace_table
+from tallymark.storage import concurrently, replace_table, working_tables
 
 
 def _feeds(spark: SparkSession, args: argparse.Namespace, by_position: bool = False) -> list[DataFrame]:
-    read = partial(read_csv, spark, by_position=by_position, line_breaks=not args.no_line_breaks)
+    read = partial(read_csv, spark, by_position=by_position)
     own_details = {MAPPING_HEADERS[name]: name for name in ACCOUNT_DETAILS}
-    sides = [
-        read(path, feed.headers, feed.id, [feed.account_key, feed.amount]).withColumnsRenamed(own_details)
-        for path, feed in zip((args.gl, args.swift), FEEDS)
-    ]
-    return [*sides, read(args.mapping, MAPPING_HEADERS, "mapping_id", ["entity_id", *ACCOUNT_DETAILS])]
+    paths = zip((args.gl, args.swift), FEEDS)
+    *sides, mapping = concurrently(
+        spark,
+        *(partial(read, path, feed.headers, feed.id, [feed.account_key, feed.amount]) for path, feed in paths),
+        partial(read, args.mapping, MAPPING_HEADERS, "mapping_id", ["entity_id", *ACCOUNT_DETAILS]),
+    )
+    return [*(rows.withColumnsRenamed(own_details) for rows in sides), mapping]
 
 
 def _exports(spark: SparkSession, args: argparse.Namespace, kind: str) -> list[DataFrame]:
     exports = []
     for path, feed in zip((args.gl, args.swift), FEEDS):
         headers = {name: EXPORT_HEADERS[name] for name in SCHEMAS[f"{feed.name}_{kind}"] if name != "item_id"}
-        exports.append(read_csv(spark, path, headers, "item_id", line_breaks=not args.no_line_breaks))
+        exports.append(read_csv(spark, path, headers, "item_id"))
     return exports
 
 
@@ -59,7 +61,7 @@ def _tallied(rows: DataFrame, label: str) -> DataFrame:
 
 def _cascade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label both feeds with the first rule that matches, and write them as CSV under an output prefix."""
-    return _tallied(run_cascade(*_feeds(spark, args), args.output, args.rules), "matching_rule")
+    return _tallied(run_cascade(*_feeds(spark, args), args.output, args.rules, args.strict), "matching_rule")
 
 
 def _any_rule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,6 +69,11 @@ def _any_rule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _tallied(run_any_rule(*_feeds(spark, args, by_position=True), args.currency, args.output), "match_status")
 
 
+def _named_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """As any-rule, but into tables of the catalog that have the files' own headers as columns."""
+    return publish_named_tables(*_feeds(spark, args, by_position=True), args.currency, args.namespace, args.output)[0]
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """As any-rule, but into a database; what it then holds is stored as <output>/published."""
     database = Database(**json.loads(Path(args.connection).read_text("utf-8")))
@@ -118,13 +125,15 @@ _OPTIONS = {
     "--currency": {"default": CURRENCY},
     "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "JSON list of name, gl_columns and swift_columns"},
     "--buckets": {"type": _bucket, "nargs": "+", "default": AGE_BUCKETS, "help": "ages in days, such as 0-5 6-27 28+"},
-    "--no-line-breaks": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
+    "--strict": {"action": "store_true", "help": "stop at a posting's bad amount instead of setting the posting aside"},
+    "--namespace": {"required": True, "help": "database or namespace of the session's catalog"},
     "--output": {"required": True},
 }
-_CSV_SIDES = ("--gl", "--swift", "--no-line-breaks")
+_CSV_SIDES = ("--gl", "--swift")
 _COMMANDS = {
-    "cascade": (_cascade, *_CSV_SIDES, "--mapping", "--rules"),
+    "cascade": (_cascade, *_CSV_SIDES, "--mapping", "--rules", "--strict"),
     "any-rule": (_any_rule, *_CSV_SIDES, "--mapping", "--currency"),
+    "named-tables": (_named_tables, *_CSV_SIDES, "--mapping", "--currency", "--namespace"),
     "publish": (_publish, *_CSV_SIDES, "--mapping", "--currency", "--connection"),
     "summary": (_summary, "--workbooks"),
     "ageing": (_ageing, "--workbooks", "--buckets"),
@@ -156,4 +165,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show()
+    with working_tables():
+        args.run(SparkSession.getActiveSession() or build_session(), args).show()

@@ -10,13 +10,15 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymark.frames import with_rest_packed
+from tallymark.functions.parsing import to_day, to_number
 from tallymark.functions.text import quoted
-from tallymark.model import IS_GL, IS_OPEN, PAIRINGS, UNMATCHED
-from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, SIDE_BIT, feed_items, pairing_reference
+from tallymark.model import FEEDS, IS_GL, IS_OPEN, PAIRINGS, UNMATCHED
+from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, SIDE_BIT, feed_items, pairing_reference, shield_extras
 from tallymark.scale.groups import Groups, per_group
 from tallymark.scale.skew import key_hash, materialize_if_large
 from tallymark.storage import materialize
@@ -48,6 +50,10 @@ DEFAULT_RULES = tuple(MatchRule(f"Rule {n}", (gl, *BLOCK), (swift, *BLOCK)) for
 MATCH_GROUP = (*BLOCK, "matching_rule", "match_ref")
 REFERENCE_COLUMNS = tuple(dict.fromkeys(itertools.chain(*PAIRINGS.values())))
 CORE_COLUMNS = ("side", "row_id", "account", "amount", "value_date", *BLOCK, *REFERENCE_COLUMNS)
+# The columns that a rule can name on either side, beside those of the side's own feed.
+DERIVED_COLUMNS = ("account", "amount", "value_date", *BLOCK)
+
+_READERS = {"number": to_number, "date": to_day}
 
 
 def missing_columns(rule: MatchRule, gl_columns: Iterable[str], swift_columns: Iterable[str]) -> list[str]:
@@ -56,6 +62,15 @@ def missing_columns(rule: MatchRule, gl_columns: Iterable[str], swift_columns: I
     return [f"{side}.{name}" for side, needed, present in sides for name in needed if name not in present]
 
 
+def on_shielded(rules: Sequence[MatchRule], *extras: Mapping[str, str]) -> list[MatchRule]:
+    """The rules under the names that ``shield_extras`` gave to each side. A derived column keeps its meaning."""
+
+    def renamed(columns: Sequence[str], own: Mapping[str, str]) -> list[str]:
+        return [name if name in DERIVED_COLUMNS else own.get(name, name) for name in columns]
+
+    return [MatchRule(rule.name, *map(renamed, (rule.gl_columns, rule.swift_columns), extras)) for rule in rules]
+
+
 def usable_rules(rules: Sequence[MatchRule], items: DataFrame, gl: DataFrame, swift: DataFrame) -> list[MatchRule]:
     """The rules that name only their own feed's columns or those derived for items. The others are logged."""
     derived = set(items.columns) - {*gl.columns, *swift.columns} | {"amount", "value_date"}
@@ -77,15 +92,30 @@ def _block(rules: Sequence[MatchRule]) -> list[str]:
     return [name for name in rules[0].gl_columns if all((name, name) in rule.comparisons for rule in rules)]
 
 
+def _kind(items: DataFrame, name: str) -> str:
+    data_type = items.schema[name].dataType
+    return "number" if isinstance(data_type, T.NumericType) else data_type.simpleString()
+
+
+def _comparable(items: DataFrame, rule: MatchRule, gl: str, swift: str) -> Column:
+    """One column for two. Text that faces a number or a date is read as one, and bad text matches nothing."""
+    kinds = [_kind(items, gl), _kind(items, swift)]
+    values = []
+    for name, kind, other_kind in zip((gl, swift), kinds, reversed(kinds)):
+        if kind == "string" and other_kind in _READERS:
+            values.append(_READERS[other_kind](quoted(name)))
+        elif kind == other_kind or other_kind == "string" and kind in _READERS:
+            values.append(F.expr(quoted(name)))
+        else:
+            raise ValueError(f"Rule {rule.name!r} cannot compare {gl} ({kinds[0]}) with {swift} ({kinds[1]})")
+    return F.when(F.expr(IS_GL), values[0]).otherwise(values[1])
+
+
 def with_rule_key(items: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[str]]:
     """Give each of a rule's comparisons one column for both sides, and name those columns in the rule's order."""
     key = [gl if gl == swift else f"_key_{place}" for place, (gl, swift) in enumerate(rule.comparisons)]
-    merged = {
-        name: F.expr(f"if({IS_GL}, {quoted(gl)}, {quoted(swift)})")
-        for name, (gl, swift) in zip(key, rule.comparisons)
-        if gl != swift
-    }
-    return items.withColumns(merged), key
+    differing = {name: pair for name, pair in zip(key, rule.comparisons) if name not in pair}
+    return items.withColumns({name: _comparable(items, rule, *pair) for name, pair in differing.items()}), key
 
 
 def _is_eligible(label: str, key: Sequence[str]) -> str:
@@ -127,9 +157,13 @@ def label_blocks(items: DataFrame, groups: Groups, rules: Sequence[MatchRule] =
     return label_in_orders(items, groups, {"matching_rule": rules})
 
 
+def _all_open(items: DataFrame) -> DataFrame:
+    return items.withColumn("matching_rule", F.lit(UNMATCHED))
+
+
 def _label_rule_by_rule(items: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     """Rules with no column in common take one shuffle each, in which items that cannot match scatter by id."""
-    items = items.withColumn("matching_rule", F.lit(UNMATCHED))
+    items = _all_open(items)
     for rule in rules:
         keyed, key = with_rule_key(materialize_if_large(items), rule)
         bucket = f"if({_is_eligible('matching_rule', key)}, {key_hash(key)}, row_id)"
@@ -147,9 +181,12 @@ def cascade(items: DataFrame, rules: Sequence[MatchRule] = DEFAULT_RULES) -> Dat
 
     def label(rows: DataFrame) -> DataFrame:
         if rules and (block := _block(rules)):
-            return per_group(rows, block, lambda part, groups: label_blocks(part, groups, rules))
+            return per_group(rows, block, lambda part, groups: label_blocks(part, groups, rules), _all_open)
         return _label_rule_by_rule(rows, rules)
 
+    # A rule that compares unlike types is refused before any job has started.
+    for rule in rules:
+        with_rule_key(items, rule)
     return with_rest_packed(items, [*ITEM_KEY, *_compared_columns(rules)], label)
 
 
@@ -165,8 +202,9 @@ def reconcile(gl: DataFrame, swift: DataFrame, mapping: DataFrame, *extra: str)
 
 def reconcile_by_rules(gl: DataFrame, swift: DataFrame, mapping: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     """One item per feed row, labelled by the caller's rules. A rule that names a missing column is skipped."""
-    items = feed_items(gl, swift, mapping)
-    rules = usable_rules(rules, items, gl, swift)
+    shielded, extras = zip(*map(shield_extras, (gl, swift), FEEDS))
+    items = feed_items(*shielded, mapping)
+    rules = usable_rules(on_shielded(rules, *extras), items, *shielded)
     needed = {*CORE_COLUMNS, *_compared_columns(rules)}
     return cascade(items.selectExpr(*(quoted(name) for name in items.columns if name in needed)), rules)
 

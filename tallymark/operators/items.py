@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.frames import stack
 from tallymark.functions.parsing import to_day, to_number
 from tallymark.functions.text import quoted
-from tallymark.model import FEEDS, IS_GL, IS_SWIFT, LINES, PAIRINGS, POSTINGS, Feed
+from tallymark.model import ACCOUNT_DETAILS, FEEDS, IS_GL, IS_SWIFT, LINES, PAIRINGS, POSTINGS, Feed
 from tallymark.scale.groups import first_per_key
 from tallymark.scale.skew import lookup, materialize_if_large
 
@@ -20,6 +20,18 @@ REFERENCES = tuple(f"ref_{pairing}" for pairing in PAIRINGS)
 SIDE_BIT = f"if({IS_GL}, 1, 2)"
 BOTH_SIDES = 3
 
+_PROVENANCE = ("loaded_at", "file_id", "record_no")
+
+
+def shield_extras(rows: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, str]]:
+    """Rename the columns that a feed has beyond the known ones to ``<feed>:<name>``, which nothing derived is called.
+
+    Also returns the new names by the delivered ones.
+    """
+    known = {feed.id, *feed.headers, *ACCOUNT_DETAILS, *_PROVENANCE}
+    extras = {name: f"{feed.name}:{name}" for name in rows.columns if name not in known}
+    return rows.toDF(*(extras.get(name, name) for name in rows.columns)), extras
+
 
 def as_side(rows: DataFrame, feed: Feed) -> DataFrame:
     """Tag a feed with its side, and give the fields that both feeds have a common name. Nothing is parsed yet."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallymark.frames import stack
 from tallymark.functions.money import debit_and_credit, direction, total
 from tallymark.model import HAS_STATUS, IS_GL, IS_OPEN, LEDGER_STATUS
 from tallymark.operators.cascade import reconcile
@@ -39,7 +40,7 @@ def consolidate(gl: DataFrame, swift: DataFrame, mapping: DataFrame, period: Per
         ELSE '{LEDGER_STATUS["unmatched"]}' END"""
     debit, credit = debit_and_credit("dc_amount", "drcr_ind")
     return (
-        items.join(reversed_ids, list(ITEM_KEY), "left")
+        stack([items.where(IS_OPEN).join(reversed_ids, list(ITEM_KEY), "left"), items.where(f"NOT {IS_OPEN}")])
         .withColumn("drcr_ind", direction("amount"))
         .withColumns({"total_debit": debit, "total_credit": credit})
         .selectExpr(

@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.frames import stack, under_headers
 from tallymark.functions.money import tally, total
-from tallymark.model import IS_OPEN
+from tallymark.functions.text import quoted
+from tallymark.model import FEEDS, IS_OPEN, PAIRINGS, Feed
 from tallymark.operators import any_rule, clusters, enrich, match_audit, pairing
 from tallymark.operators.cascade import MatchRule, core_items, reconcile, reconcile_by_rules
 from tallymark.operators.items import ITEM_KEY, stack_feeds
 from tallymark.operators.replay import replay_daily_runs
 from tallymark.plans.loading import update_staged_feeds
-from tallymark.plans.reconcile import run_any_rule, run_cascade, run_cascade_on_files
+from tallymark.plans.reconcile import (
+    STATUS_HEADERS,
+    publish_named_tables_from_files,
+    run_any_rule,
+    run_cascade,
+    run_cascade_on_files,
+)
 from tallymark.queries.defaults import CURRENCY, output_folder
 from tallymark.scale.skew import materialize_if_large
 from tallymark.sources.tables import read_checked, read_feeds, read_sides, read_table
@@ -43,6 +51,31 @@ def reconcile_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     return labelled.selectExpr("file_id", "record_no", "mapping_id", "side", "account", "account_currency", *_LABEL)
 
 
+def reconcile_to_named_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """The any-rule matcher from delivered CSV files into named tables, by default of the current database."""
+    files, mapping = (read_checked(spark, data_dir, table) for table in ("feed_files", "account_mapping"))
+    namespace = namespace or quoted(spark.catalog.currentDatabase())
+    tables = publish_named_tables_from_files(files, mapping, CURRENCY, namespace, output_folder(spark, output))
+
+    def shown(rows: DataFrame, feed: Feed, own_ref: str, other_ref: str) -> DataFrame:
+        parts = {
+            feed.account_key: "account_key",
+            feed.value_date: "value_date",
+            own_ref: "own_ref",
+            other_ref: "other_ref",
+            feed.amount: "amount_text",
+            feed.narrative: "narrative",
+            "feed_file_name": "feed_file_name",
+        }
+        names = {feed.headers[column]: name for column, name in parts.items()}
+        named = under_headers(rows, names | {header: name for name, header in STATUS_HEADERS.items()})
+        return named.selectExpr(f"'{feed.name}_with_status' AS table_name", "*")
+
+    return stack(map(shown, tables, FEEDS, PAIRINGS[1], PAIRINGS[2]))
+
+
 def reconciled_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade with exactly one typed item per feed row, so that totals are not inflated."""
     items = reconcile(*read_feeds(spark, data_dir))

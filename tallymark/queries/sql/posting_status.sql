@@ -1,2 +1,3 @@
 WITH @items, @any_rule
-SELECT row_id AS gl_id, match_status FROM with_status WHERE side = 'NOSTRO_GL'
+SELECT row_id AS gl_id, match_status, count(*) FILTER (match_status = 'Matched') AS counterpart_count
+FROM with_status WHERE side = 'NOSTRO_GL' GROUP BY ALL

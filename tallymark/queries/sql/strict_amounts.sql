@@ -1 +1,3 @@
-SELECT gl_id, @number(cash_amt) AS amount FROM gl_feed WHERE amount IS NOT NULL OR cash_amt IS NULL
+SELECT gl_id, cash_amt AS amount_text, @number(cash_amt) AS amount,
+    amount IS NULL AND cash_amt IS NOT NULL AS is_quarantined
+FROM gl_feed

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from tallymark.frames import stack
 from tallymark.functions.money import direction, direction_or_null
-from tallymark.functions.parsing import is_bad_number, to_number_or_fail
 from tallymark.model import ACCOUNT_DETAILS, FEEDS, HAS_STATUS, LINES, POSTINGS, Feed
 from tallymark.operators import key_matching, listings
 from tallymark.operators.ageing import AGE_BUCKETS, age_profile, bucket_measures
-from tallymark.operators.any_rule import in_currency, once_per_counterpart, text_status
+from tallymark.operators.any_rule import in_currency, text_status
 from tallymark.operators.cascade import BLOCK, DEFAULT_RULES, MatchRule, core_items, reconcile_by_rules
 from tallymark.operators.enrich import UPDATED_COLUMNS, update_feed, with_every_mapping, with_missing_columns
 from tallymark.operators.items import ITEM_KEY, as_feed, as_side, stack_feeds, with_values
 from tallymark.operators.summary import MEASURES, account_summary, on_both_sides
-from tallymark.queries.defaults import CURRENCY
+from tallymark.plans import loading
+from tallymark.queries.defaults import CURRENCY, output_folder
 from tallymark.scale.groups import first_per_key
 from tallymark.sources.tables import read_feeds, read_ledger, read_sides, read_table
-from tallymark.storage import materialize
 
 _FIRST_RULE = DEFAULT_RULES[0]
 
@@ -41,9 +40,8 @@ def _in_scope(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _side_status(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    status = text_status(*read_feeds(spark, data_dir), CURRENCY).where(F.col("side") == feed.side)
-    stored = materialize(status.select(*ITEM_KEY, "match_status", "counterpart_count"))
-    return as_feed(once_per_counterpart(stored), feed, [feed.id, "match_status"])
+    status = text_status(*read_feeds(spark, data_dir), CURRENCY)
+    return as_feed(status, feed, [feed.id, "match_status", "counterpart_count"])
 
 
 def _summary_part(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -65,10 +63,9 @@ def lenient_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_values(spark, data_dir).select(*ITEM_KEY, "amount_text", "amount")
 
 
-def strict_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts of the postings that pass the quarantine, read so that any bad text would stop the job."""
-    postings = read_table(spark, data_dir, POSTINGS.table).where(~is_bad_number(POSTINGS.amount))
-    return postings.select(POSTINGS.id, to_number_or_fail(POSTINGS.amount).alias("amount"))
+def strict_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every posting with its amount read strictly, or marked as quarantined because it could not be."""
+    return loading.strict_amounts(read_table(spark, data_dir, POSTINGS.table), POSTINGS, output_folder(spark, output))
 
 
 def absolute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +112,12 @@ def lines_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The any-rule status of the postings, once per counterpart."""
+    """The any-rule status of each posting, with its number of counterparts."""
     return _side_status(spark, data_dir, POSTINGS)
 
 
 def line_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The any-rule status of the lines, once per counterpart."""
+    """The any-rule status of each line, with its number of counterparts."""
     return _side_status(spark, data_dir, LINES)
 
 

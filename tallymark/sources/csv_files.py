@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import small_frame
+from tallymark.frames import small_frame, under_headers
 from tallymark.functions.text import quoted
 from tallymark.scale.skew import lookup
-from tallymark.sources.tables import require_columns
+from tallymark.sources.csv_records import read_records
+from tallymark.sources.tables import SchemaError, require_columns
 from tallymark.storage import materialize, require_replaceable
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,22 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def write_csv(rows: DataFrame, folder: str, headers: Mapping[str, str]) -> None:
     """Write the columns named, under their headers, as a folder of CSV files that replaces an earlier one."""
     require_replaceable(rows.sparkSession, folder)
-    headed = rows.selectExpr(*(f"{quoted(name)} AS {quoted(header)}" for name, header in headers.items()))
-    headed.write.mode("overwrite").options(**_DIALECT, lineSep="\n", nullValue="", emptyValue='""').csv(folder)
+    writer = under_headers(rows, headers).write.mode("overwrite")
+    writer.options(**_DIALECT, lineSep="\n", nullValue="", emptyValue='""').csv(folder)
 
 
-def _reader(spark: SparkSession, line_breaks: bool):
+def _reading_options() -> dict:
     # Spark reads "" as null too, unless null is given a marker that no field holds.
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return _DIALECT | {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+
+
+def _reader(spark: SparkSession):
+    return spark.read.options(**_reading_options(), multiLine=True)
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote, by position and unchanged."""
-    return _reader(spark, line_breaks=True).option("lineSep", "\n").schema(schema).csv(folder)
+    return _reader(spark).option("lineSep", "\n").schema(schema).csv(folder)
 
 
 def with_ids_in_file_order(rows: DataFrame, name: str) -> DataFrame:
@@ -56,6 +61,15 @@ def with_ids_in_file_order(rows: DataFrame, name: str) -> DataFrame:
     return lookup(placed, shifts, block).selectExpr(f"_position + _shift AS {name}", *map(quoted, rows.columns))
 
 
+def _text_fields(spark: SparkSession, path: str, width: int, same_headers: bool) -> DataFrame:
+    """An id in file order, followed by each record's fields."""
+    headers, records = read_records(spark, path)
+    fields = F.from_csv("record", ", ".join(f"field_{place} string" for place in range(width)), _reading_options())
+    if same_headers and headers.select(fields).distinct().count() > 1:
+        raise SchemaError(f"The files in {path} do not all have the same header")
+    return materialize(records.select("record_no", fields.alias("fields")).select("record_no", "fields.*"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -63,21 +77,24 @@ def read_csv(
     id_name: str,
     needed: Sequence[str] | None = None,
     by_position: bool = False,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files of one layout as text, with an id in file order and the columns named as in ``headers``.
 
     Columns are found by header; one that is not ``needed`` may be absent, and reads as null. Further columns keep
-    their headers as names. Pass ``line_breaks=False`` if no field holds one, which lets Spark split large files.
+    their headers as names, with ``_delivered`` added where the name is taken. A large file is read by many tasks.
     """
-    reader = _reader(spark, line_breaks)
     if by_position:
-        return with_ids_in_file_order(reader.schema(", ".join(f"{n} string" for n in headers)).csv(path), id_name)
-    rows = reader.option("enforceSchema", False).csv(path)
-    require_columns(rows, [headers[name] for name in (headers if needed is None else needed)], path)
-    if absent := [header for header in headers.values() if header not in rows.columns]:
+        return _text_fields(spark, path, len(headers), same_headers=False).toDF(id_name, *headers)
+    delivered = _reader(spark).csv(path)
+    require_columns(delivered, [headers[name] for name in (headers if needed is None else needed)], path)
+    if absent := [header for header in headers.values() if header not in delivered.columns]:
         log.warning("%s lacks these columns, so no rule on them can match: %s", path, ", ".join(absent))
-    known = [f"{quoted(h) if h in rows.columns else 'string(NULL)'} AS {name}" for name, h in headers.items()]
-    taken = {name.lower() for name in (id_name, *headers, *headers.values())}
-    further = [quoted(header) for header in rows.columns if header.lower() not in taken]
-    return with_ids_in_file_order(rows.selectExpr(*known, *further), id_name)
+    fields = {header: f"field_{place}" for place, header in enumerate(delivered.columns)}
+    known = [f"{fields.get(header, 'string(NULL)')} AS {name}" for name, header in headers.items()]
+    further = [
+        f"{field} AS {quoted(f'{header}_delivered' if header.lower() in (id_name, *headers) else header)}"
+        for header, field in fields.items()
+        if header not in headers.values()
+    ]
+    rows = _text_fields(spark, path, len(fields), same_headers=True)
+    return rows.selectExpr(f"record_no AS {id_name}", *known, *further)

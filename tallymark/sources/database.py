@@ -9,22 +9,32 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tallymark.storage import is_local
 
 URL_SETTING = "spark.tallymark.jdbc.url"
+CONNECTIONS_SETTING = "spark.tallymark.jdbc.connections"
 
 _ATTEMPTS = 3
+# Five tables are published at once, and databases commonly accept a hundred connections.
+_MOST_CONNECTIONS_BY_DEFAULT = 16
 
 
 @dataclass(frozen=True)
 class Database:
-    """A connection. ``options`` go to Spark's JDBC source as they are, credentials included, and are never shown."""
+    """A database. ``options`` go to Spark's JDBC source as they are, credentials included, and are never shown.
+
+    ``connections`` is the number of tasks per table. By default the session's setting decides, or else its cores.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int | None = None
     identifier_quote: str = '"'
 
     def _settings(self) -> dict[str, str]:
         return {"url": self.url, "batchsize": "5000", "fetchsize": "5000", **self.options}
 
+    def _connections(self, spark: SparkSession) -> int:
+        by_cores = min(spark.sparkContext.defaultParallelism, _MOST_CONNECTIONS_BY_DEFAULT)
+        return self.connections or int(spark.conf.get(CONNECTIONS_SETTING, str(by_cores)))
+
     def _first_row(self, spark: SparkSession, query: str) -> Row:
         return spark.read.format("jdbc").options(**self._settings(), query=query).load().collect()[0]
 
@@ -35,7 +45,8 @@ class Database:
         rows, so the table's count is checked and the table written again if it is off.
         """
         expected = rows.count()
-        writer = rows.repartition(self.connections, id_column).write.format("jdbc").mode("overwrite")
+        dealt = rows.repartition(self._connections(rows.sparkSession), id_column)
+        writer = dealt.write.format("jdbc").mode("overwrite")
         for _ in range(_ATTEMPTS):
             writer.options(**self._settings(), dbtable=table).save()
             (found,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS row_count FROM {table}")
@@ -48,7 +59,7 @@ class Database:
         column = f"{self.identifier_quote}{id_column}{self.identifier_quote}"
         low, high = self._first_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
         ranges = {"partitionColumn": id_column, "lowerBound": low or 0, "upperBound": high or 0}
-        reader = spark.read.format("jdbc").options(**self._settings(), **ranges, numPartitions=self.connections)
+        reader = spark.read.format("jdbc").options(**self._settings(), **ranges, numPartitions=self._connections(spark))
         return reader.option("dbtable", table).load()
 
 

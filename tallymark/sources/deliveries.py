@@ -17,14 +17,10 @@ from tallymark.model import DELIVERY_HEADERS
 from tallymark.scale.groups import with_totals
 from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.sources.csv_files import with_ids_in_file_order
+from tallymark.sources.csv_records import FIELD, ends_inside_quotes
 from tallymark.storage import materialize
 
-# All quantifiers are possessive, so matching never backtracks or recurses, however long a field is.
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}(?:"|\z))?+{_PLAIN}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
+_RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 _RECORDS_PER_PIECE = 10_000
@@ -70,7 +66,7 @@ def _fields(record: str) -> str:
     inside = f"""replace(regexp_extract(field, r'{_QUOTED_PART}', 1), '""', '"')"""
     unquoted = f"concat({inside}, regexp_replace(field, r'{_QUOTED_PART}', ''))"
     cut = f"""if(contains({record}, '"'),
-        regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1),
+        regexp_extract_all(concat(',', {record}), r',({FIELD})', 1),
         split({record}, ',', -1))"""
     return f"""transform({cut}, field -> if(startswith(field, '"'), {unquoted}, nullif(field, '')))"""
 
@@ -87,7 +83,7 @@ def parse_deliveries(files: DataFrame) -> Deliveries:
             "* EXCEPT (record_no, record)",
             "bigint(record_no) AS record_no",
             f"{_fields('record')} AS fields",
-            f"""contains(record, '"') AND record RLIKE r'{_ENDS_INSIDE_QUOTES}' AS is_open""",
+            f"{ends_inside_quotes('record')} AS is_open",
         )
         .withColumns({"width": F.array_size("fields"), "header": F.expr("if(record_no = 0, fields, NULL)")})
     )

@@ -1,6 +1,7 @@
 """Building input tables, running queries and comparing rows."""
 
 import datetime as dt
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -110,11 +111,18 @@ class QueryRuns(ThreadPoolExecutor):
             self.started[query, case] = self.submit(self._run, query, *self.cases[case])
         return self.started[query, case]
 
-    def _run(self, query: str, settings: Mapping[str, str], data_dir: str) -> list[dict]:
-        return rows_of(QUERIES[query](session_with(self.spark, settings), data_dir))
+    def _run(self, query: str, settings: Mapping[str, str], data_dir: str) -> tuple[list[dict], list]:
+        session, namespace = session_with(self.spark, settings), f"run_{uuid.uuid4().hex}"
+        session.sql(f"CREATE NAMESPACE {namespace}")
+        session.catalog.setCurrentDatabase(namespace)
+        result = QUERIES[query](session, data_dir)
+        return rows_of(result), result.dtypes
 
     def rows(self, query: str, case: str) -> list[dict]:
-        return self.start(query, case).result()
+        return self.start(query, case).result()[0]
+
+    def columns(self, query: str, case: str) -> list[tuple[str, str]]:
+        return self.start(query, case).result()[1]
 
     def folder(self, case: str) -> str:
         return self.cases[case][1]

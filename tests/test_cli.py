@@ -1,6 +1,7 @@
 """The command line, from plain files to results. All file contents are made up."""
 
 import json
+import random
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +15,7 @@ from tallymark.model import (
     EXPORT_HEADERS,
     FEEDS,
     GL,
+    GL_HEADERS,
     LEDGER_HEADERS,
     MATCHED,
     SIDES,
@@ -26,7 +28,7 @@ from tallymark.sources.database import session_database
 from tallymark.sources.tables import SCHEMAS
 from tests.brute_force import parse_csv
 from tests.support import session_with
-from tests.workbooks import make_workbook, sheet_values
+from tests.workbooks import make_workbook, report_sheets
 
 
 def _write(path: Path, headers: Mapping[str, str], rows: Sequence[dict]) -> str:
@@ -76,6 +78,35 @@ def test_a_currency_in_the_feed_wins_over_the_mapping(feeds, tmp_path):
     assert "Account Currency_right" in written and "Note No." in written and "kept" in written
 
 
+def test_extra_columns_come_out_unchanged_and_can_be_named_in_rules(feeds, tmp_path):
+    extras = {name: name for name in ("Currency", "Account", "Side", "Narrative", "Amount", "Matching_Rule", "_key")}
+    posting = {"entity_id": "007", "cash_amt": "5"} | {name: f"my {name}" for name in extras} | {"Side": "T2"}
+    _write(tmp_path / "gl.csv", GL_HEADERS | extras, [posting])
+    rules = [{"name": "Own", "gl_columns": ["Side", "currency"], "swift_columns": ["customer_ref", "currency"]}]
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    main(["cascade", *feeds, f"--rules={tmp_path}/rules.json", f"--output={tmp_path}/out"])
+    parts = (parse_csv(part.read_text())[0] for part in tmp_path.glob("out_gl.csv/part-*"))
+    written = dict(zip(*max(parts, key=len)))
+    assert {name: written[name] for name in extras} == {name: posting[name] for name in extras}
+    assert (written["Account Currency"], written["Matching_Rule_right"]) == ("USD", "Own")
+
+
+def test_a_strict_cascade_stops_at_a_bad_amount_and_writes_nothing(feeds, tmp_path):
+    _write(tmp_path / "gl.csv", GL_HEADERS, [{"cash_amt": "5"}, {"cash_amt": "five"}])
+    with pytest.raises(Exception, match='Not a number: "five"'):
+        main(["cascade", *feeds, "--strict", f"--output={tmp_path}/out"])
+    assert not list(tmp_path.glob("out*"))
+
+
+def test_named_tables(spark, feeds, tmp_path):
+    for currency in ("EUR", "USD"):
+        main(["named-tables", *feeds, f"--currency={currency}", "--namespace=books", f"--output={tmp_path}/out"])
+    rows = spark.sql("SELECT `Trans Num`, `Cash Amt`, Match_Status FROM books.gl_with_status").collect()
+    assert sorted(rows) == [("T1", "-5.0", MATCHED), ("T2", "-5.0", UNMATCHED)]
+    assert spark.table("books.nostro_swift_raw").columns == list(SWIFT_HEADERS.values())
+    assert len(spark.catalog.listTables("books")) == 5
+
+
 def test_any_rule(feeds, tmp_path):
     main(["any-rule", *feeds, f"--output={tmp_path}/out"])
     rows = pq.read_table(tmp_path / "out" / "gl_with_status").to_pylist()
@@ -104,8 +135,8 @@ def test_listings(spark, tmp_path, command, kind):
     for feed in FEEDS:
         headers = {name: EXPORT_HEADERS[name] for name in list(SCHEMAS[f"{feed.name}_{kind}"])[1:]}
         sides.append(f"--{feed.name}={_write(tmp_path / f'{feed.name}.csv', headers, [item])}")
-    main([command, *sides, f"--output={tmp_path}/open.xlsx"])
-    ((banner_cells, _, *items),) = sheet_values(tmp_path / "open.xlsx").values()
+    main([command, *sides, f"--output={tmp_path}/open"])
+    ((banner_cells, _, *items),) = report_sheets(tmp_path / "open").values()
     assert [row[0] for row in items] == list(SIDES)
     assert banner_cells == [
         "Account_Number: 001  Account_Name: None  Total_Credit_Count: 0  Total_Credit_Amount: 0.0000"
@@ -118,22 +149,38 @@ def test_workbook_reports(spark, tmp_path):
     item |= {"dc_amount": Decimal("7.5"), "ageing": Decimal(12)}
     sheet = [list(LEDGER_HEADERS.values()), [item.get(name) for name in LEDGER_HEADERS]]
     (tmp_path / "in.xlsx").write_bytes(make_workbook(dict.fromkeys(SIDES, sheet)))
-    main(["summary", f"--workbooks={tmp_path}/in.xlsx", f"--output={tmp_path}/summary.xlsx"])
-    assert sheet_values(tmp_path / "summary.xlsx")["Summary"][1][:6] == ["001", GL, 0, 0, 15, 2]
-    main(["ageing", f"--workbooks={tmp_path}/in.xlsx", "--buckets", "0-9", "10+", f"--output={tmp_path}/ageing.xlsx"])
-    assert sheet_values(tmp_path / "ageing.xlsx")["Ageing"][1] == ["001", "USD", GL, 0, 0, 2, 15, 2, 15]
+    main(["summary", f"--workbooks={tmp_path}/in.xlsx", f"--output={tmp_path}/summary"])
+    assert report_sheets(tmp_path / "summary")["Summary"][1][:6] == ["001", GL, 0, 0, 15, 2]
+    main(["ageing", f"--workbooks={tmp_path}/in.xlsx", "--buckets", "0-9", "10+", f"--output={tmp_path}/ageing"])
+    assert report_sheets(tmp_path / "ageing")["Ageing"][1] == ["001", "USD", GL, 0, 0, 2, 15, 2, 15]
 
 
 def test_queries_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     main(["query", "ageing_report", f"--data={awkward_dir}", f"--output={tmp_path}"])
-    assert pq.read_table(tmp_path / "result").num_rows == len(sheet_values(tmp_path / "ageing.xlsx")["Ageing"]) - 1
+    assert pq.read_table(tmp_path / "result").num_rows == len(report_sheets(tmp_path / "ageing")["Ageing"]) - 1
+
 
+def test_files_are_split_also_inside_quoted_line_breaks(spark, tmp_path):
+    fields = ["plain", "", '""', '5" disk', '"a,b"', '"one\ntwo"', '"\r\n\n"",\n"', '"' + "long\n" * 300 + '"', "é"]
+    chance, expected = random.Random(0), []
+    for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        records = (",".join(chance.choices(fields, [9] * 7 + [1, 9], k=2)) for _ in range(150))
+        text = 'A,"B"' + "".join(ending * chance.choice([1, 1, 2]) + record for record in records)
+        (tmp_path / name).write_bytes(text.encode())
+        expected += parse_csv(text)[0][1:]
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    rows = read_csv(session, str(tmp_path), {"a": "A", "b": "B"}, "id")
+    assert sorted(rows.collect()) == [(number, *record) for number, record in enumerate(expected, start=1)]
 
-def test_ids_follow_file_order_when_files_are_split(spark, tmp_path):
-    for name, numbers in {"a.csv": range(1, 300), "b.csv": range(300, 2000)}.items():
-        _write(tmp_path / name, {"n": "N"}, [{"n": str(number)} for number in numbers])
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
-    rows = read_csv(session, str(tmp_path), {"n": "N"}, "id", line_breaks=False)
-    assert sorted(rows.collect()) == [(number, str(number)) for number in range(1, 2000)]
+
+@pytest.mark.parametrize(
+    ("second", "complaint"),
+    [('A,B\n1,"cut', "inside a quoted field"), ("B,A\n1,2", "same header"), ("A,B\n1,2,3", "MALFORMED")],
+)
+def test_damaged_files_are_refused(spark, tmp_path, second, complaint):
+    for name, text in (("a.csv", "A,B\n1,2\n3,4\n"), ("b.csv", second)):
+        (tmp_path / name).write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), {"a": "A", "b": "B"}, "id")

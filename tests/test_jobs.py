@@ -23,6 +23,7 @@ from tallymark.plans.loading import (
     export_feed,
     scan_postings_strictly,
     stage_deliveries,
+    strict_amounts,
     validate_feeds,
 )
 from tallymark.plans.reconcile import run_any_rule, run_cascade
@@ -32,10 +33,11 @@ from tallymark.queries.catalog import QUERIES
 from tallymark.queries.cross_check import sql_for
 from tallymark.queries.defaults import PERIOD
 from tallymark.sources.database import session_database
-from tallymark.sources.tables import SchemaError, read_checked, read_feeds, read_ledger, read_table
+from tallymark.sources.tables import SCHEMAS, SchemaError, read_checked, read_feeds, read_ledger, read_table
 from tallymark.storage import children
+from tests.awkward_tables import awkward_tables
 from tests.brute_force import is_unreadable, parse_csv
-from tests.support import assert_same_rows, duck, frame, rows_of, table_rows
+from tests.support import assert_same_rows, duck, frame, rows_of, table_rows, write_tables
 
 
 def _stored(folder: Path) -> list[dict]:
@@ -139,7 +141,8 @@ def test_a_stopped_close_resumes_without_redoing_finished_stages(spark, awkward_
         """Other tests' closes may be running meanwhile, so only this one's fails."""
         if not path.startswith(str(tmp_path)):
             return write_ageing(ledger, path)
-        Path(path).write_bytes(b"half a workbook")
+        Path(path, "run-0001").mkdir(parents=True)
+        Path(path, "run-0001", "ageing-part-1-of-2.xlsx").write_bytes(b"half a workbook")
         raise ConnectionError("made-up outage")
 
     run = partial(close_period, *read_feeds(spark, awkward_dir), PERIOD, str(tmp_path))
@@ -148,18 +151,21 @@ def test_a_stopped_close_resumes_without_redoing_finished_stages(spark, awkward_
         run()
     folder = next(tmp_path.iterdir())
     assert children(spark, f"{folder}/finished") == ["consolidated", "open_all", "open_usd", "summary"]
-    written = {path: path.stat().st_mtime_ns for path in [folder / "summary.xlsx", *folder.rglob("part-*")]}
+    written = {path: path.stat().st_mtime_ns for path in [*folder.glob("summary/*/*"), *folder.rglob("part-*")]}
     assert_same_rows(rows_of(run()), _expected(awkward_dir, "period_close_run"))
     assert written == {path: path.stat().st_mtime_ns for path in written}
+    gl, *others = read_feeds(spark, awkward_dir)
+    with pytest.raises(close.InputsChanged):
+        close_period(gl.withColumn("cash_amt", F.lit("1")), *others, PERIOD, str(tmp_path))
 
 
 def test_mapping_changes_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     changes = read_table(spark, awkward_dir, "mapping_changes")
     store = MappingStore(spark, str(tmp_path))
-    store.merge("newer", changes.where("month(changed_at) = 4"))
+    store.merge(changes.where("month(changed_at) = 4"))
     store.seed(read_table(spark, awkward_dir, "account_mapping"))
-    for batch in ("older", "older again"):
-        store.merge(batch, changes.where("month(changed_at) < 4"))
+    for _ in range(2):
+        store.merge(changes.where("month(changed_at) < 4"))
     assert_same_rows(rows_of(store.current()), _expected(awkward_dir, "mapping_upsert"))
     assert store.rejected.read().count() == changes.where(f"NOT ({IS_VALID_CHANGE})").distinct().count() > 0
 
@@ -170,7 +176,9 @@ def test_reruns_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, t
         ledger.merge(batch, items.where(chosen))
     expected = _expected(awkward_dir, "ledger_rerun_upsert")
     assert_same_rows(rows_of(ledger.current().select(*expected[0])), expected)
-    assert _stored(max(tmp_path.glob("ledger/0*"))) == []
+    assert not list(max(tmp_path.glob("ledger/0*")).rglob("part-*"))
+    ledger.merge("corrected", items.withColumn("dc_amount", F.lit(7)))
+    assert_same_rows(rows_of(ledger.current().select(*expected[0])), [row | {"dc_amount": 7} for row in expected])
 
 
 def test_incremental_status_resumes_at_the_first_unfinished_month(spark, awkward_dir, tmp_path):
@@ -216,5 +224,35 @@ def test_a_withdrawn_acceptance_reopens_its_items(spark, tmp_path):
     status.seed(small_frame(spark, [(side, 1, UNMATCHED) for side in SIDES], schema))
     reviews = [{"gl_id": 1, "swift_id": 1, "accepted": accepted} for accepted in (True, False)]
     for count, resolution in ((1, "manual"), (2, "open")):
-        status.merge(str(count), frame(spark, "match_reviews", reviews[:count]))
+        status.merge(frame(spark, "match_reviews", reviews[:count]))
         assert [row.resolution for row in status.table.read().collect()] == [resolution] * 2
+
+
+@pytest.fixture(scope="module")
+def earlier_dir(tmp_path_factory) -> str:
+    """The awkward tables as they were before: some rows are missing, some have gone since and some were corrected."""
+    tables = {}
+    for table, rows in awkward_tables().items():
+        id_name = next(iter(SCHEMAS[table]))
+        kept = {row[id_name]: row for row in rows if row[id_name] % 3}
+        kept |= {row_id: rows[row_id % len(rows)] | {id_name: row_id} for row_id in [*list(kept)[::5], 9001, 9002]}
+        tables[table] = list(kept.values())
+    return write_tables(tmp_path_factory.mktemp("earlier"), tables)
+
+
+@pytest.mark.parametrize("name", ["manual_match_merge", "mapping_upsert", "rematch_after_mapping_change"])
+def test_a_rerun_follows_changed_input_and_ignores_unchanged(spark, earlier_dir, awkward_dir, tmp_path, name):
+    QUERIES[name](spark, earlier_dir, str(tmp_path))
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir, str(tmp_path))), _expected(awkward_dir, name))
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir, str(tmp_path))), _expected(awkward_dir, name))
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_strict_amounts_stop_at_bad_text_unless_it_is_quarantined(spark, tmp_path):
+    postings = frame(spark, "gl_feed", [{"cash_amt": text} for text in ("1.5", None, "1,250.00")])
+    with pytest.raises(Exception, match='Not a number: "1,250.00"'):
+        strict_amounts(postings, POSTINGS).collect()
+    rows = strict_amounts(postings, POSTINGS, str(tmp_path)).collect()
+    assert sorted(rows) == [(1, "1.5", 1.5, False), (2, None, None, False), (3, "1,250.00", None, True)]
+    assert [row["gl_id"] for row in _stored(tmp_path / "gl_quarantine")] == [3]

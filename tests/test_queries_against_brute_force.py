@@ -12,6 +12,7 @@ from tallymark.model import (
     GL,
     GL_HEADERS,
     LEDGER_HEADERS,
+    PAIRINGS,
     POSTINGS,
     SIDES,
     SWIFT,
@@ -33,6 +34,7 @@ from tests.brute_force import (
     match_by_rules,
     open_pairs,
     open_sides,
+    parse_csv,
     parsed_files,
     possible_pairs,
     read_number,
@@ -253,3 +255,22 @@ def test_workbook_report_equals_the_report_over_sound_workbooks(runs, query, cas
     pooled = write_tables(tmp_path, {"consolidated_ledger": ledger})
     assert pool
     assert_same_rows(runs.rows(query, case), duck(pooled, sql_for(QUERIES[report])))
+
+
+@checks("reconcile_to_named_tables")
+def test_named_tables_equal_the_any_rule_matcher_over_the_loaded_records(runs, query, case, tmp_path):
+    tables = {"account_mapping": table_rows(runs.folder(case), "account_mapping")}
+    for feed in FEEDS:
+        own = (file for file in table_rows(runs.folder(case), "feed_files") if file["feed"] == feed.name)
+        sound = (records for records, fault in (parse_csv(file["file_text"]) for file in own) if not fault)
+        loaded = (row for header, *rows in sound if len(header) == len(feed.headers) for row in rows)
+        tables[feed.table] = [dict(zip(feed.headers, row)) for row in loaded]
+    names = ("account_key", "value_date", "own_ref", "other_ref", "amount_text", "narrative", "feed_file_name")
+    expected = []
+    for status in duck(write_tables(tmp_path, tables), sql_for(QUERIES["reconcile_any_rule"])):
+        place = status.pop("side") != GL
+        feed, references = FEEDS[place], (PAIRINGS[1][place], PAIRINGS[2][place])
+        record = tables[feed.table][status.pop("row_id") - 1]
+        shown = (feed.account_key, feed.value_date, *references, feed.amount, feed.narrative, "feed_file_name")
+        expected.append(status | dict(zip(names, map(record.get, shown)), table_name=f"{feed.name}_with_status"))
+    assert_same_rows(runs.rows(query, case), expected)

@@ -17,7 +17,7 @@ def test_query_equals_its_sql(runs, query, case):
     assert_same_rows(runs.rows(query, case), duck(runs.folder(case), sql_for(QUERIES[query])))
 
 
-@checks(*_STEPS, cases=["awkward"])
+@checks(*_STEPS, cases=["awkward", "awkward_split"])
 def test_step_equals_its_sql(runs, query, case):
     assert_same_rows(runs.rows(query, case), duck(runs.folder(case), sql_for(QUERIES[query])))
 

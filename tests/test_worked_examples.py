@@ -1,20 +1,26 @@
 """Small cases worked out by hand. All accounts and payments are made up."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallymark.frames import small_frame
+from tallymark.functions.money import direction, direction_or_null
+from tallymark.functions.parsing import to_number
 from tallymark.model import GL, SIDES, SWIFT, UNMATCHED
 from tallymark.operators.ageing import AgeBucket, age_profile
 from tallymark.operators.cascade import DEFAULT_RULES, MatchRule, core_items, reconcile, reconcile_by_rules
+from tallymark.operators.enrich import with_every_mapping, with_first_mapping
 from tallymark.operators.items import ITEM_KEY
 from tallymark.operators.key_matching import matched_items, residual_items
 from tallymark.operators.ledger import Period
+from tallymark.operators.listings import BANNER_TOTALS, currency_listing, detail_listing
 from tallymark.operators.summary import account_summary
 from tallymark.plans.reconcile import run_any_rule
 from tallymark.plans.workbooks import AMOUNT_COLUMNS
-from tallymark.queries.catalog import QUERIES
 from tallymark.sources.tables import SchemaError, read_feeds
 from tallymark.storage import materialize
 from tests.support import frame, write_tables
@@ -96,28 +102,90 @@ def test_senseless_rules_are_refused(rule):
         MatchRule(*rule)
 
 
-def test_netted_sets(spark, tmp_path):
+def test_rules_may_hold_text_against_amounts_and_dates(spark, sample_dir):
+    feeds = read_feeds(spark, sample_dir)
+
+    def labels(*posting_columns: str) -> set[tuple]:
+        rules = [MatchRule(line, [posting], [line]) for posting, line in zip(posting_columns, ("amount", "value_date"))]
+        return set(reconcile_by_rules(*feeds, rules).select(*ITEM_KEY, "matching_rule").collect())
+
+    assert labels("cash_amt", "settle_date") == labels("amount", "value_date")
+
+
+def test_a_rule_on_unlike_types_is_refused(inputs):
+    with pytest.raises(ValueError, match=r"cannot compare loaded_at \(timestamp_ntz\) with amount"):
+        reconcile_by_rules(*inputs, [MatchRule("Odd", ["loaded_at"], ["amount"])])
+
+
+def test_directions_of_zero_and_missing_amounts(spark):
+    amounts = small_frame(spark, [(-1,), (0,), (None,), (1,)], "amount int")
+    both = amounts.select(direction("amount"), direction_or_null("amount")).collect()
+    assert both == [("Dr", "Dr"), ("Cr", None), ("Cr", None), ("Cr", "Cr")]
+
+
+def test_amounts_are_exact_decimals_rounded_at_the_fifth_place(spark):
+    texts = small_frame(spark, [("0.1",), ("0.2",), ("0.00005",), ("-0.00004",)], "text string")
+    assert texts.agg(F.sum(to_number("text"))).first()[0] == Decimal("0.3001")
+
+
+def test_a_repeated_mapping_key_multiplies_in_one_lookup_and_not_in_the_other(spark):
+    rows = small_frame(spark, [("007", "Own"), ("7", "Short")], "entity_id string, account_name string")
+    links = [{"entity_id": "007", "account_name": name} for name in ("First", "Next")]
+    mapping = frame(spark, "account_mapping", links)
+    every = with_every_mapping(rows, mapping, "entity_id", "entity_id").select("account_name", "account_name_right")
+    assert sorted(every.collect()) == [("Own", "First"), ("Own", "Next"), ("Short", None)]
+    first = with_first_mapping(rows, mapping, "entity_id", "entity_id").select("entity_id", "account_name")
+    assert sorted(first.collect()) == [("007", "First"), ("7", None)]
+
+
+def test_the_listing_of_one_currency(spark):
     postings = [
-        ("2024-03-01", "payroll", "10", None),
-        ("2024-03-01", "payroll", "-3", None),
-        ("2024-03-01", "rent", "100", None),
-        ("2024-03-01", None, "200", None),
-        ("2024-03-11", "cited", "4", "X1"),
-        ("2024-03-11", "cited", "5", "X1"),
-        ("2024-03-21", "too late", "1", None),
-        ("2024-03-21", "too late", "1", None),
+        ("A", "Main", "USD", "-10"),
+        ("A", "Later", "USD", "0"),
+        ("B", "Old", "EUR", "1"),
+        ("B", "New", "USD", "2"),
+        ("D", None, "USD", "3"),
+        (None, "Nobody", "USD", "4"),
+    ]
+    lines = [("A", "x", "USD", "25"), ("C", "First", "USD", "-6"), ("C", "Next", "USD", "x"), ("D", "D", "USD", "7")]
+    gl = [dict(zip(("account_number", "account_name", "entity_currency", "cash_amt"), row)) for row in postings]
+    swift = [dict(zip(("nostro_account", "account_name", "account_currency", "amount"), row)) for row in lines]
+    listing = currency_listing(frame(spark, "gl_extract", gl), frame(spark, "swift_extract", swift), "USD")
+    rows = listing.orderBy("account", "line_no").collect()
+    assert [(r.account, r.line_no, r.side, r.dr_cr, r.debit_amount, r.credit_amount, r.account_name) for r in rows] == [
+        ("A", 1, GL, "Dr", 10, 0, "Main"),
+        ("A", 2, GL, "Cr", 0, 0, "Main"),
+        ("A", 3, SWIFT, "Cr", 0, 25, "Main"),
+        ("B", 1, GL, "Cr", 0, 2, "New"),
+        ("C", 1, SWIFT, "Dr", 6, 0, "First"),
+        ("C", 2, SWIFT, "Cr", 0, None, "First"),
+        ("D", 1, GL, "Cr", 0, 3, None),
+        ("D", 2, SWIFT, "Cr", 0, 7, None),
+    ]
+    assert rows[0].banner == (
+        "Account_Number: A  Account_Name: Main  Total_Credit_Count: 2  Total_Credit_Amount: 25.0000"
+        "  Total_Debit_Count: 1  Total_Debit_Amount: 10.0000"
+    )
+    assert rows[1].banner is None and "Account_Name: None" in rows[6].banner
+
+
+def test_the_detail_listing(spark):
+    names = ("gl_number", "gl_name", "currency", "drcr_ind", "dc_amount")
+    postings = [
+        ("A", "Ours", "USD", "Dr", "-5", "A"),
+        ("A", "x", "EUR", "Dr", "8", None),
+        ("Z", "x", "USD", "DR", "9", "Y"),
+    ]
+    lines = [("B", "Theirs", "USD", "Cr", "2", "B"), (None, "Ignored", "USD", "Cr", "3", "A")]
+    gl = frame(spark, "gl_open_items", [dict(zip((*names, "entity_id"), row)) for row in postings])
+    swift = frame(spark, "swift_open_items", [dict(zip((*names, "account_number"), row)) for row in lines])
+    shown = ["account", "account_name", "debit_amount", "credit_amount", *BANNER_TOTALS]
+    assert detail_listing(gl, swift).orderBy("account", "line_no").select(*shown).collect() == [
+        ("A", "Ours", -5, 0, 0, 0, 2, 3),
+        ("A", "Ours", 8, 0, 0, 0, 2, 3),
+        ("B", "Theirs", 0, 2, 1, 2, 0, 0),
+        ("Z", "N/A", 0, 0, 0, 0, 0, 0),
     ]
-    lines = [("2024-03-02", "7"), ("2024-03-01", "300"), ("2024-03-11", "9", "X1"), ("2024-03-25", "2")]
-    gl = [dict(zip(("settle_date", "trade_remarks", "cash_amt", "external_tx_num"), row)) for row in postings]
-    swift = [dict(zip(("value_date", "amount", "institution_ref"), row)) for row in lines]
-    tables = {
-        "gl_feed": [row | {"entity_id": "S1"} for row in gl],
-        "swift_feed": [row | {"nostro_account": "001"} for row in swift],
-        "account_mapping": MAPPING,
-    }
-    found = QUERIES["netted_batch_match"](spark, write_tables(tmp_path, tables))
-    expected = [(1, 1, "same_narrative"), (2, 1, "same_narrative"), (3, 2, "whole_day"), (4, 2, "whole_day")]
-    assert sorted(found.select("gl_id", "swift_id", "netted_by").collect()) == expected
 
 
 @pytest.fixture(scope="module")
