@@ -14,7 +14,7 @@ from tallymark.functions.money import tally
 from tallymark.model import IS_GL, IS_SWIFT
 from tallymark.operators.items import per_side
 from tallymark.scale.groups import Groups, per_group, sliced_numbering, with_places
-from tallymark.scale.skew import lookup, materialize_if_large
+from tallymark.scale.skew import lookup, materialize_if_large, salted_join
 from tallymark.storage import materialize
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
@@ -48,8 +48,8 @@ def _take_in_turn(postings: list[dict], lines: list[dict], gaps: Sequence[int])
         postings = waiting
 
 
-def _pair_in_tasks(items: DataFrame, gaps: Sequence[int]) -> DataFrame:
-    """Pair groups that are known to fit a task. ``day`` is the day of the line that was taken."""
+def _pair_in_tasks(items: DataFrame, gaps: Sequence[int], *within: str) -> DataFrame:
+    """Pair groups, or their parts, that are known to fit a task. ``day`` is the day of the line that was taken."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [("gl_id", pa.int64()), ("swift_id", pa.int64()), ("days_apart", pa.int32()), ("day", pa.int32())]
@@ -59,7 +59,7 @@ def _pair_in_tasks(items: DataFrame, gaps: Sequence[int]) -> DataFrame:
             yield batch.select(GROUP).append_column("pairs", pa.array(taken, pa.list_(pa.struct(fields))))
 
     queue = "sort_array(collect_list(if({}, struct(row_id, day), NULL)))"
-    groups = items.groupBy(*GROUP).agg(
+    groups = items.groupBy(*GROUP, *within).agg(
         F.expr(queue.format(IS_GL)).alias("postings"), F.expr(queue.format(IS_SWIFT)).alias("lines")
     )
     keys = ", ".join(f"{name} {kind}" for name, kind in groups.dtypes[: len(GROUP)])
@@ -71,18 +71,16 @@ def _at_distance(items: DataFrame, gap: int) -> DataFrame:
     return items.selectExpr(*GROUP, f"explode(array(day - {gap}, day + {gap})) AS day")
 
 
-def _pair_in_slices(items: DataFrame, gap: int, slice_size: int) -> DataFrame | None:
-    """Pair oversized groups at one gap, a slice of postings at a time.
+def _pair_in_slices(items: DataFrame, gap: int, slice_size: int) -> DataFrame:
+    """Pair oversized chains at one gap, a slice of postings at a time.
 
     Each choice depends on the earlier ones, but only through the number of lines used up per day. A slice therefore
     needs no more than the next few lines of each day: as many as it has postings within reach of that day.
     """
     postings, lines = items.where(IS_GL), items.where(IS_SWIFT)
-    in_reach = lookup(postings, _at_distance(lines, gap).distinct(), CELL, "left_semi")
+    in_reach = salted_join(postings, _at_distance(lines, gap).distinct(), CELL, "left_semi")
     postings = materialize(sliced_numbering(in_reach, GROUP, ["row_id"], "place"))
     longest = postings.agg(F.max("place")).first()[0]
-    if longest is None:
-        return None
     lines = materialize(sliced_numbering(lines, CELL, ["row_id"], "place"))
 
     taken = []
@@ -98,6 +96,43 @@ def _pair_in_slices(items: DataFrame, gap: int, slice_size: int) -> DataFrame |
     return stack(taken)
 
 
+def _chains(items: DataFrame, gap: int) -> DataFrame:
+    """For each day of a group, the ``chain`` of days that compete at this gap, with its ``days`` and ``items``.
+
+    Once same-day pairs are gone, a day has items of one side only. A chain runs on for as long as the day one gap
+    later has the other side. The calendar bounds these windows.
+    """
+    lane = f"PARTITION BY {', '.join(GROUP)}, pmod(day, {gap}) ORDER BY day"
+    follows = f"lag(day) OVER ({lane}) = day - {gap} AND lag(side) OVER ({lane}) <> side"
+    whole = f"OVER (PARTITION BY {', '.join(GROUP)}, chain)"
+    return (
+        items.groupBy(*CELL, "side")
+        .count()
+        .selectExpr("*", f"({follows}) IS TRUE AS follows")
+        .selectExpr("*", f"max(if(follows, NULL, day)) OVER ({lane}) AS chain")
+        .selectExpr(*CELL, "chain", f"count(1) {whole} AS days", f"sum(count) {whole} AS items")
+        .where("days > 1")
+    )
+
+
+def _pair_crowded(items: DataFrame, gap: int, items_per_task: int) -> DataFrame:
+    """Pair oversized groups at one gap, chain by chain.
+
+    In a chain of two or three days every posting can take every line, so ranks decide, however many items there are.
+    Only a longer chain has to be worked through in order.
+    """
+    chained = materialize(lookup(items, materialize(_chains(items, gap)), CELL, "inner"))
+    ranked = with_places(chained.where("days <= 3"), [*GROUP, "chain", "side"], ["row_id"], "place")
+    ids = (F.expr(f"{measure} AS {name}") for name, measure in per_side("id", "max").items())
+    pairs = [
+        ranked.groupBy(*GROUP, "chain", "place").agg(*ids).dropna(),
+        _pair_in_tasks(chained.where(f"days > 3 AND items <= {items_per_task}"), [gap], "chain"),
+    ]
+    if not (oversized := chained.where(f"days > 3 AND items > {items_per_task}")).isEmpty():
+        pairs.append(_pair_in_slices(oversized.select(*items.columns), gap, items_per_task))
+    return materialize(stack(found.selectExpr("gl_id", "swift_id", *GROUP, f"{gap} AS days_apart") for found in pairs))
+
+
 def _without_paired(items: DataFrame, pairs: DataFrame) -> DataFrame:
     members = pairs.selectExpr("stack(2, true, gl_id, false, swift_id) AS (is_gl, row_id)")
     return items.withColumn("is_gl", F.expr(IS_GL)).join(members, ["is_gl", "row_id"], "left_anti").drop("is_gl")
@@ -126,9 +161,8 @@ def best_first_pairs(open_items: DataFrame, max_days: int = 3, items_per_task: i
     crowded = staged.where(f"is_free AND NOT {fits}").select("side", "row_id", *CELL)
     if not crowded.isEmpty():
         for gap in gaps:
-            if (taken := _pair_in_slices(crowded, gap, items_per_task)) is not None:
-                pairs.append(taken)
-                crowded = materialize(_without_paired(crowded, taken))
+            pairs.append(_pair_crowded(crowded, gap, items_per_task))
+            crowded = materialize(_without_paired(crowded, pairs[-1]))
     return stack(found.select("gl_id", "swift_id", *GROUP, "days_apart") for found in pairs)
 
 

@@ -1,11 +1,10 @@
 """Find, for open postings, an open line on the same account whose text has nearly the same words.
 
-Similarity is the share of words in common (the Jaccard index). The search is exact and has two routes:
+Similarity is the share of words in common (the Jaccard index). Every pair is verified, and comes by one of two routes:
 
 * Two short texts can differ by two words a side at most. They meet on the hash of the words they share, and of all
   the lines under one hash the shortest is the best for every posting, so no pairs are formed at all.
-* A long text must share one of its few rarest words with any text like it (prefix and position filtering, after
-  Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+* Longer texts meet on bands of MinHash values. About 2 in 1,000 pairs right at the threshold share no band.
 """
 
 import math
@@ -17,12 +16,16 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import tally
 from tallymark.functions.text import words
 from tallymark.model import IS_GL, IS_SWIFT
-from tallymark.operators.items import ITEM_KEY, with_members
+from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, SIDE_BIT, with_members
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup, salted_join
+from tallymark.scale.skew import lookup, salted_join, spread
 from tallymark.storage import materialize
 
 _MOST_WORDS_DROPPED = 2
+# Bands are as wide as lets a pair at the threshold agree in one of ten, and as many as this rate of misses needs.
+_BAND_AGREEMENT = 0.1
+_MISS_RATE = 0.002
+_WIDEST_BAND = 32
 
 
 def _fewest_shared(size: str, threshold: Fraction) -> str:
@@ -64,12 +67,19 @@ def _subset_candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _rarest_words(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each text's rarest words, with ``rest``: its words from that one on, the most it could still share."""
-    spoken = texts.select(*ITEM_KEY, "account", "size", F.explode("words").alias("word"))
-    rest = "size + 1 - row_number() OVER (PARTITION BY side, row_id ORDER BY uses, word) AS rest"
-    ranked = with_totals(spoken, ["word", "account"], uses="count(1)").selectExpr("*", rest)
-    return ranked.where(f"uses > 1 AND rest >= {_fewest_shared('size', threshold)}").drop("uses")
+def _bands(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``band`` of each text, with ``rest``: its words that the other side uses too, the most it can share."""
+    spoken = texts.select(*ITEM_KEY, "account", F.explode("words").alias("word"))
+    common = with_totals(spoken, ["word", "account"], sides=f"bit_or({SIDE_BIT})").where(f"sides = {BOTH_SIDES}")
+    hopeful = texts.join(common.groupBy(*ITEM_KEY).agg(tally().alias("rest")), list(ITEM_KEY))
+    width = min(max(round(math.log(_BAND_AGREEMENT, threshold)), 1), _WIDEST_BAND)
+    bands = math.ceil(math.log(_MISS_RATE, 1 - threshold**width))
+    minima = ", ".join(f"array_min(transform(words, word -> xxhash64(band_no, {row}, word)))" for row in range(width))
+    return (
+        spread(hopeful.where(f"rest >= {_fewest_shared('size', threshold)}"), "row_id")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band_no")
+        .selectExpr(*ITEM_KEY, "size", "rest", f"xxhash64(account, {minima}) AS band")
+    )
 
 
 def _best_verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -89,21 +99,22 @@ def similar_narratives(open_items: DataFrame, threshold: float = 0.8) -> DataFra
         raise ValueError("The threshold must lie between 0 and 1")
     threshold = Fraction(threshold).limit_denominator(10_000)
     shortest_long = math.ceil((_MOST_WORDS_DROPPED + 1) / (1 - threshold))
-    texts = materialize(
-        open_items.where("account IS NOT NULL AND narrative RLIKE '[A-Za-z0-9]'")
-        .select(*ITEM_KEY, "account", words("narrative").alias("words"))
-        .withColumn("size", F.size("words"))
+    spoken = materialize(
+        open_items.where("account IS NOT NULL AND narrative RLIKE '[A-Za-z0-9]'").select(
+            *ITEM_KEY, "account", F.sort_array(words("narrative")).alias("words")
+        )
     )
+    # The first item with a set of words stands for all its side's items with that set.
+    distinct = spoken.groupBy("side", "account", "words").agg(F.min("row_id").alias("row_id"))
+    texts = materialize(distinct.withColumn("size", F.size("words")))
     short = _subset_candidates(texts.where(f"size < {shortest_long}"), threshold)
 
-    rarest = materialize(_rarest_words(texts.where(f"size >= {math.ceil(shortest_long * threshold)}"), threshold))
-    shelf = ["word", "account", "line_size", "line_rest"]
-    shelved = rarest.where(IS_SWIFT).selectExpr(
-        "word", "account", "size AS line_size", "rest AS line_rest", "row_id AS swift_id"
-    )
+    banded = materialize(_bands(texts.where(f"size >= {math.ceil(shortest_long * threshold)}"), threshold))
+    shelf = ["band", "line_size", "line_rest"]
+    shelved = banded.where(IS_SWIFT).selectExpr("band", "size AS line_size", "rest AS line_rest", "row_id AS swift_id")
     shelves = shelved.groupBy(*shelf).agg(F.min("swift_id").alias("first_id"), tally().alias("lines"))
     visits = (
-        lookup(rarest.where(IS_GL), shelves, ["word", "account"], "inner")
+        lookup(banded.where(IS_GL), shelves, ["band"], "inner")
         .where(f"greatest(size, line_size) >= {shortest_long}")
         .where(_reaches("least(rest, line_rest)", "size", "line_size", threshold))
         .withColumnRenamed("row_id", "gl_id")
@@ -113,4 +124,7 @@ def similar_narratives(open_items: DataFrame, threshold: float = 0.8) -> DataFra
     found = materialize(_best_verified(short.unionByName(firsts), texts, threshold))
     alone = visits.where("lines > 1").join(found, "gl_id", "left_anti")
     others = salted_join(alone.select("gl_id", *shelf), shelved, shelf).select("gl_id", "swift_id")
-    return found.unionByName(_best_verified(others, texts, threshold))
+    found = found.unionByName(_best_verified(others, texts, threshold)).withColumnRenamed("gl_id", "row_id")
+    by_words = texts.where(IS_GL).join(found, "row_id").select("account", "words", "swift_id", "similarity")
+    proposed = lookup(spoken.where(IS_GL), materialize(by_words), ["account", "words"], "inner")
+    return proposed.selectExpr("row_id AS gl_id", "swift_id", "similarity")

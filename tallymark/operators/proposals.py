@@ -94,7 +94,7 @@ def by_date_window(open_items: DataFrame, max_days: int = 3) -> DataFrame:
         .groupBy(*GROUP, F.expr("day - day_gap AS day"))
         .agg(F.expr("min(struct(abs(day_gap), swift_id, day_gap)) AS best"), F.sum("lines").alias("candidate_count"))
     )
-    proposed = lookup(items.where(IS_GL), offers, CELL, "inner")
+    proposed = salted_join(items.where(IS_GL), offers, CELL)
     return proposed.selectExpr("row_id AS gl_id", "best.swift_id", "best.day_gap", "candidate_count")
 
 
@@ -122,7 +122,7 @@ def by_narrative_reference(open_items: DataFrame) -> DataFrame:
         F.col("row_id").alias("swift_id"), *GROUP, F.explode(words("narrative")).alias("word")
     )
     key = ["account", "word"]
-    quotes = materialize(lookup(spoken, wanted.select(*key).distinct(), key, "left_semi"))
+    quotes = materialize(salted_join(spoken, wanted.select(*key).distinct(), key, "left_semi"))
 
     by_word = quotes.groupBy(*key).agg(tally().alias("lines"), F.min("swift_id").alias("first_id"))
     by_amount = quotes.groupBy(*key, "amount").agg(F.min("swift_id").alias("first_equal_id"))

@@ -2,21 +2,37 @@
 
 Time is counted in *steps*: one per day and rule. A key *clears* at a step when both sides have an open item under
 it. Given each item's *deadline*, the step at which another rule takes it, a key's clearing steps follow from its own
-arrivals alone. Deadlines in turn follow from the clearing steps, so the two are recomputed until they agree. A step
-depends only on earlier steps, hence there is one fixed point: the result of running the days in order.
+arrivals alone. Most items have one key only, and so no deadline.
+
+The others are replayed step by step, each block of one amount and currency in a single pass. In a block too large for
+a task, deadlines and clearing steps are instead recomputed in turn until they agree. A step depends only on earlier
+steps, hence there is one fixed point: the result of running the days in order.
 """
 
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.frames import stack
-from tallymark.model import PAIRINGS, UNMATCHED
+from tallymark.model import PAIRINGS, SIDES, UNMATCHED
 from tallymark.operators.cascade import BLOCK, DEFAULT_RULES
 from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, REFERENCES, SIDE_BIT, by_pairing, per_side, with_references
-from tallymark.scale.groups import Groups, per_group
+from tallymark.scale.groups import Groups, per_group, with_totals
 from tallymark.scale.skew import lookup
 from tallymark.storage import concurrently, materialize
 
+# Tasks receive this module's functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINKS_PER_TASK = 200_000
+
 _KEY = (*BLOCK, "pairing", "ref")
 _STEPS_PER_DAY = len(PAIRINGS) + 1
 _NEVER = 2**31 - 1
@@ -57,18 +73,53 @@ def _with_clearing_step(links: DataFrame) -> DataFrame:
     return lookup(links, steps, [*_KEY, "arrival"], "inner")
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    """Recompute clearing steps and deadlines in turn until no deadline moves."""
+def _replay_block(links: list[dict]) -> list[tuple]:
+    """The step at which each item of a block clears, from its links in order of arrival and reference."""
+    waiting, cleared = defaultdict(list), {}
+    for (step, ref), arrived in groupby(links, itemgetter("arrival", "ref")):
+        for link in arrived:
+            waiting[step % _STEPS_PER_DAY, ref, link["side"]].append((link["side"], link["row_id"]))
+        queues = [waiting[step % _STEPS_PER_DAY, ref, side] for side in SIDES]
+        for queue in queues:
+            while queue and queue[-1] in cleared:
+                queue.pop()
+        if all(queues):
+            for queue in queues:
+                cleared.update({item: step for item in queue if item not in cleared})
+                queue.clear()
+    return [(*item, step) for item, step in cleared.items()]
+
+
+def _replay_in_tasks(links: DataFrame) -> DataFrame:
+    """Replay blocks that are known to fit a task."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("side", pa.string()), ("row_id", pa.int64()), ("step", pa.int32())]))
+        for batch in batches:
+            yield pa.record_batch({"items": pa.array([_replay_block(block.as_py()) for block in batch["links"]], kind)})
+
+    blocks = links.groupBy(*BLOCK).agg(F.expr("sort_array(collect_list(struct(arrival, ref, side, row_id))) AS links"))
+    schema = "items array<struct<side: string, row_id: bigint, step: int>>"
+    return blocks.select("links").mapInArrow(replay, schema).selectExpr("inline(items)")
+
+
+def _settle(links: DataFrame, links_per_task: int) -> DataFrame:
+    """The clearing steps of contested links. A large block leaves the loop as soon as none of its deadlines moves."""
+    sized = materialize(with_totals(links, BLOCK, links="count(1)"))
+    settled = [_replay_in_tasks(sized.where(f"links <= {links_per_task}"))]
+    links = sized.where(f"links > {links_per_task}")
     other_steps = "array_remove(collect_list(step) OVER (PARTITION BY side, row_id), step)"
-    while True:
+    while not links.isEmpty():
         cleared = _with_clearing_step(links)
         cleared = materialize(cleared.withColumn("moved_to", F.expr(f"coalesce(array_min({other_steps}), {_NEVER})")))
-        if cleared.where("moved_to <> deadline").isEmpty():
-            return cleared
-        links = cleared.drop("deadline", "step").withColumnRenamed("moved_to", "deadline")
+        moving = cleared.where("moved_to <> deadline").select(*BLOCK).distinct()
+        settled.append(lookup(cleared, moving, BLOCK, "left_anti").select(*ITEM_KEY, "step"))
+        links = lookup(cleared, moving, BLOCK, "left_semi").drop("deadline", "step")
+        links = links.withColumnRenamed("moved_to", "deadline")
+    return stack(settled)
 
 
-def replay_daily_runs(items: DataFrame) -> DataFrame:
+def replay_daily_runs(items: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each item's rule, clearing day and days open under daily runs over the new and the still open items."""
     dated = with_references(items).selectExpr(*ITEM_KEY, *BLOCK, *REFERENCES, "unix_date(date(loaded_at)) AS day")
     last_day = dated.agg(F.max("day")).first()[0] or 0
@@ -76,7 +127,7 @@ def replay_daily_runs(items: DataFrame) -> DataFrame:
     steps = concurrently(
         items.sparkSession,
         lambda: materialize(_with_clearing_step(links.where("NOT is_contested")).select(*ITEM_KEY, "step")),
-        lambda: _settle(links.where("is_contested")).select(*ITEM_KEY, "step"),
+        lambda: _settle(links.where("is_contested"), links_per_task),
     )
     cleared = stack(steps).where(f"step < {_NEVER}").groupBy(*ITEM_KEY).agg(F.min("step").alias("step"))
 

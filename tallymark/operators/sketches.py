@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import tally
 from tallymark.functions.parsing import finite
 from tallymark.functions.text import real_reference
-from tallymark.model import HAS_STATUS, IS_GL, IS_SWIFT, MONEY
+from tallymark.model import HAS_STATUS, IS_GL, IS_SWIFT, MONEY, PAIRINGS
 from tallymark.operators.cascade import BLOCK
-from tallymark.operators.items import REFERENCES, pairing_reference, with_references
+from tallymark.operators.items import pairing_reference
 from tallymark.scale.skew import lookup, materialize_if_large
+from tallymark.storage import materialize
 
 # 2^14 registers or entries give a standard error below 1%.
 _PRECISION = 14
@@ -20,7 +21,10 @@ _PRECISION = 14
 _MERGE_LANES = 256
 _LANE = f"pmod(spark_partition_id(), {_MERGE_LANES}) AS lane"
 
-_BITS_PER_KEY = 6
+# A page of the lines' filter is one of Spark's bitmaps. Keys get 12 bits on average, and never fewer than 10.
+_PAGE_BITS = 32_768
+_USUAL_KEYS, _MOST_KEYS = _PAGE_BITS // 12, _PAGE_BITS // 10
+_PROBES = 8
 
 
 def daily_reference_sketches(rows: DataFrame) -> DataFrame:
@@ -100,40 +104,61 @@ def reference_overlap(rows: DataFrame, gl_columns: Sequence[str], swift_columns:
     return whole.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS ({columns})")
 
 
-def _bloom_cells(items: DataFrame, word_count: int) -> DataFrame:
-    """One row per item and pairing, with the filter's ``word`` for its key and the ``bits`` it has there.
+def _match_keys(items: DataFrame, is_posting: bool) -> DataFrame:
+    """Add ``block``, a hash of amount and currency, and the hashes of the ``keys`` under which a line is sought.
 
-    A key with a null in it can match nothing and gets no word.
+    A key with a null in it can match nothing and is left out.
     """
+    sought = dict.fromkeys((gl if is_posting else swift, swift) for gl, swift in PAIRINGS.values())
+    block = ", ".join(BLOCK)
     hashes = ", ".join(
-        f"if({' IS NULL OR '.join([ref, *BLOCK])} IS NULL, NULL, xxhash64('{ref}', {ref}, {', '.join(BLOCK)}))"
-        for ref in REFERENCES
+        f"if({' IS NULL OR '.join([ref, *BLOCK])} IS NULL, NULL, xxhash64('{column}', {ref}, {block}))"
+        for ref, column in sought
     )
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(hash), {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    kept = ["row_id", "account", "currency", "amount"]
-    hashed = with_references(items).selectExpr(*kept, f"explode(array({hashes})) AS hash")
-    return hashed.selectExpr(*kept, f"pmod(hash, {word_count}L) AS word", f"{bits} AS bits")
+    own = items.where(IS_GL if is_posting else IS_SWIFT)
+    return own.selectExpr("*", f"xxhash64({block}) AS block", f"array_compact(array({hashes})) AS keys")
+
+
+def _bits_of(key: str) -> str:
+    return f"transform(sequence(1, {_PROBES}), probe -> pmod(xxhash64({key}, probe), {_PAGE_BITS}))"
 
 
 def line_filter(items: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the lines' match keys, as a table of 64-bit words, one word per line.
+    """A Bloom filter of the lines' match keys, as a table of bit arrays. About 3 in 1,000 absent keys pass.
 
-    Being a table, it grows with the feed without ever having to fit one machine. About 2 in 1,000 absent keys pass.
+    Amount and currency choose a ``shard``, so all keys of a posting are looked up in one row. Only a shard with a very
+    common amount has several ``pages``. Being a table, the filter never has to fit one machine.
     """
-    lines = items.where(IS_SWIFT)
-    word_count = max(lines.count(), 1)
-    words = _bloom_cells(lines, word_count).where("word IS NOT NULL").groupBy("word")
-    return words.agg(F.bit_or("bits").alias("set_bits")).withColumn("word_count", F.lit(word_count).cast("bigint"))
+    keys = materialize(_match_keys(items, is_posting=False).selectExpr("block", "explode(keys) AS key").distinct())
+    shards = keys.count() // _USUAL_KEYS + 1
+    sharded = keys.selectExpr(f"pmod(block, {shards}L) AS shard", "key")
+    sizes = sharded.groupBy("shard").agg(F.expr(f"ceil(count(1) / {_MOST_KEYS}) AS pages"))
+    return (
+        lookup(sharded, materialize_if_large(sizes), ["shard"])
+        .selectExpr("*", "pmod(key, pages) AS page")
+        .repartition("shard", "page")
+        .selectExpr("*", f"explode({_bits_of('key')}) AS bit")
+        .groupBy("shard", "page", "pages")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"), F.lit(shards).cast("bigint").alias("shards"))
+    )
 
 
 def hopeless_postings(items: DataFrame, bloom: DataFrame) -> DataFrame:
     """The postings that the filter proves to have no counterpart under any pairing."""
-    any_word = bloom.first()
-    cells = _bloom_cells(items.where(IS_GL), any_word.word_count if any_word else 1)
+    shards = bloom.select("shards").first() or [1]
+    shown = ["gl_id", "account", "currency", "amount"]
+    postings = _match_keys(items.withColumnRenamed("row_id", "gl_id"), is_posting=True)
+    postings = materialize_if_large(postings.selectExpr(*shown, "keys", f"pmod(block, {shards[0]}L) AS shard"))
+    is_set = "bit_get(int(conv(hex(substr(bits, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1"
+    passes = f"bits IS NOT NULL AND forall({_bits_of('key')}, bit -> {is_set})"
+
+    paged = materialize_if_large(bloom.where("pages > 1").select("shard", "pages").distinct())
+    plain = lookup(postings, paged, ["shard"], "left_anti")
+    probed_once = lookup(plain, bloom.where("pages = 1").select("shard", "bits"), ["shard"])
+    by_key = lookup(postings, paged, ["shard"], "inner").selectExpr("*", "explode_outer(keys) AS key")
+    by_key = lookup(by_key.selectExpr("*", "pmod(key, pages) AS page"), bloom.drop("pages"), ["shard", "page"])
     return (
-        lookup(materialize_if_large(cells), bloom.select("word", "set_bits"), ["word"])
-        .groupBy(F.col("row_id").alias("gl_id"), "account", "currency", "amount")
-        .agg(tally("set_bits & bits = bits").alias("chances"))
-        .where("chances = 0")
-        .drop("chances")
+        probed_once.where(f"NOT exists(keys, key -> {passes})")
+        .select(*shown)
+        .unionByName(by_key.groupBy(*shown).agg(tally(passes).alias("chances")).where("chances = 0").drop("chances"))
     )

@@ -1,5 +1,6 @@
 """Hot groups are found and split, both routes agree, and the plans keep their shape."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tallymark.frames import small_frame
 from tallymark.model import GL, MONEY, SWIFT
+from tallymark.operators import date_pairing, narratives, replay
 from tallymark.operators.any_rule import once_per_counterpart, row_status
-from tallymark.operators.cascade import REFERENCE_COLUMNS, cascade, open_items
-from tallymark.scale.components import connected_components
+from tallymark.operators.cascade import REFERENCE_COLUMNS, cascade, core_items, open_items
 from tallymark.operators.date_pairing import best_first_pairs
 from tallymark.operators.items import feed_items
 from tallymark.operators.proposals import by_date_window
+from tallymark.operators.sketches import hopeless_postings, line_filter
 from tallymark.operators.typos import by_mistyped_reference
 from tallymark.queries.catalog import QUERIES
 from tallymark.queries.cross_check import sql_for
+from tallymark.scale import groups as groups_module
+from tallymark.scale.components import connected_components
 from tallymark.scale.groups import (
     Groups,
     SplitGroups,
@@ -27,8 +31,9 @@ from tallymark.scale.groups import (
     with_places,
     with_totals,
 )
-from tallymark.scale.skew import HOT_GROUP_ROWS, hot_groups, lookup, salted_join
+from tallymark.scale.skew import HOT_GROUP_ROWS, balanced_join, hot_groups, lookup, salted_join
 from tallymark.sources.tables import read_feeds
+from tallymark.storage import materialize
 from tests.brute_force import possible_pairs, take_best_first
 from tests.support import CLUSTER_LIKE, assert_same_rows, duck, rows_of, session_with
 
@@ -159,3 +164,114 @@ def test_contraction_alone_joins_long_chains_and_stars(spark):
     links = small_frame(spark, [*chain, *star, ("x", "y")], "one string, other string")
     leaders = connected_components(links, links_per_task=0).collect()
     assert sorted(Counter(row.leader for row in leaders).values()) == [2, 41, 41]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Watch a module, and get the list of the row counts of the working tables that it stores for a session."""
+
+    def watch(module, session) -> list[int]:
+        counts = []
+
+        def counted(rows: DataFrame) -> DataFrame:
+            stored = materialize(rows)
+            if rows.sparkSession is session:
+                counts.append(stored.count())
+            return stored
+
+        monkeypatch.setattr(module, "materialize", counted)
+        return counts
+
+    return watch
+
+
+def _items(session, count: int, **columns: str) -> DataFrame:
+    """Postings and lines in turn, all of one account and amount unless the SQL for a column says otherwise."""
+    given = {"reference": "string(id div 2)", "amount": "25", "value_date": "DATE '2024-03-01'"} | columns
+    return session.range(count, numPartitions=8).selectExpr(
+        f"if(id % 2 = 0, '{GL}', '{SWIFT}') AS side",
+        "id AS row_id",
+        *(f"'same' AS {name}" for name in ("account", "currency", "entity_currency")),
+        *(f"{given['reference']} AS {name}" for name in REFERENCE_COLUMNS),
+        *(f"CAST({given['amount']} AS {MONEY}) AS {name}" for name in ("amount", "dc_amount")),
+        f"{given['value_date']} AS value_date",
+    )
+
+
+def test_the_cascade_stores_hot_rows_once_and_never_groups_those_without_an_amount(spark, stored_rows):
+    session = session_with(spark, CLUSTER_LIKE)
+    counts = stored_rows(groups_module, session)
+    items = _items(session, 6000, amount="if(id < 3000, 25, NULL)", reference="string(if(id < 3000, id div 60, id))")
+    assert dict(cascade(items).groupBy("matching_rule").count().collect()) == {"Rule 1": 3000, "Unmatched": 3000}
+    assert counts == [6000, 50, 50, 50]
+
+
+def test_a_key_that_is_hot_on_the_other_side_is_spread(skewed):
+    few = skewed.sparkSession.range(97).selectExpr("id AS key", "-id AS found")
+    assert_same_rows(rows_of(balanced_join(few, skewed, ["key"])), rows_of(few.join(skewed, "key")))
+    assert _largest_share(balanced_join(few, skewed, ["key"])) < _largest_share(few.join(skewed, "key")) / 2
+
+
+def test_long_narratives_from_a_small_vocabulary_make_few_candidates(spark, monkeypatch):
+    session, candidates, verified = spark.newSession(), [], narratives._best_verified
+
+    def counted(pairs: DataFrame, *rest) -> DataFrame:
+        if pairs.sparkSession is session:
+            candidates.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(narratives, "_best_verified", counted)
+    chance = random.Random(0)
+    postings = [chance.sample(range(60), 20) for _ in range(1000)]
+    lines = [chance.sample(range(60), 20) for _ in range(800)] + [text[:16] for text in postings[:200]]
+    rows = [
+        (side, row_id, "same", " ".join(f"w{word}" for word in text))
+        for side, texts in ((GL, postings), (SWIFT, lines))
+        for row_id, text in enumerate(texts)
+    ]
+    items = small_frame(session, rows, "side string, row_id bigint, account string, narrative string")
+    assert narratives.similar_narratives(items).where("gl_id < 200").count() >= 197
+    assert sum(candidates) < len(postings)
+
+
+def test_a_long_chain_of_days_is_replayed_in_a_fixed_number_of_writes(spark, stored_rows):
+    session = spark.newSession()
+    counts = stored_rows(replay, session)
+    chained = _items(session, 60).withColumns(
+        {
+            "trans_num": F.expr(f"if(side = '{GL}', string(row_id div 2), NULL)"),
+            "external_tx_num": F.expr(f"if(side = '{GL}', string(row_id div 2 + 1), NULL)"),
+            "loaded_at": F.expr("date_add(value_date, -int(row_id))"),
+        }
+    )
+    assert replay.replay_daily_runs(chained).where("cleared_on IS NOT NULL").count() == 60
+    assert len(counts) == 3
+
+
+def test_replaying_large_blocks_by_their_fixed_point_gives_the_same(spark, awkward_dir):
+    items = core_items(*read_feeds(spark, awkward_dir), "loaded_at")
+    assert_same_rows(*(rows_of(replay.replay_daily_runs(items, limit)) for limit in (0, replay.LINKS_PER_TASK)))
+
+
+def test_a_crowd_on_few_days_is_paired_by_rank_without_a_loop(spark, monkeypatch):
+    session, sliced, in_slices = spark.newSession(), [], date_pairing._pair_in_slices
+
+    def watched(items: DataFrame, *rest) -> DataFrame:
+        sliced.append(items.sparkSession)
+        return in_slices(items, *rest)
+
+    monkeypatch.setattr(date_pairing, "_pair_in_slices", watched)
+    items = _items(session, 600, value_date="date_add(DATE '2024-03-01', int(if(id % 2 = 0, 1, id % 4 - 1)))")
+    pairs = best_first_pairs(items, items_per_task=10).select("gl_id", "swift_id", "days_apart")
+    assert sorted(pairs.collect()) == [(row_id, row_id + 1, 1) for row_id in range(0, 600, 2)]
+    assert session not in sliced
+
+
+def test_the_line_filter_is_compact_also_with_a_hot_amount(spark):
+    amounts, references = "if(id % 6 < 2, 25, id div 2)", "string(if(id % 10 = 0, -id - 1, id div 2))"
+    items = _items(spark, 60_000, amount=amounts, reference=references)
+    bloom = materialize(line_filter(items))
+    stored_bits, most_pages = bloom.selectExpr("sum(8 * length(bits))", "max(pages)").first()
+    assert stored_bits / 60_000 < 16 and most_pages > 1
+    reported = {row.gl_id for row in hopeless_postings(items, bloom).collect()}
+    assert reported <= set(range(0, 60_000, 10)) and len(reported) > 0.97 * 6000
