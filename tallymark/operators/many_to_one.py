@@ -1,22 +1,13 @@
-"""Find several open items on one side that a single item on the other side settles."""
-
-from collections.abc import Mapping, Sequence
+"""Find several open items on one side that a single item on the other side settles under a shared reference."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.frames import stack
-from tallymark.functions.money import tally
 from tallymark.functions.text import real_reference
-from tallymark.model import GL, IS_GL, IS_SWIFT, MONEY
-from tallymark.operators.date_pairing import best_first_pairs
+from tallymark.model import MONEY
 from tallymark.operators.items import BOTH_SIDES, ITEM_KEY, SIDE_BIT, by_pairing, per_side, with_references
 from tallymark.scale.groups import with_totals
-from tallymark.scale.skew import lookup
-from tallymark.storage import materialize
-
-# The ways in which one account's postings of one value date get netted, narrowest first: what else they share.
-NETTING_SETS = {"same_narrative": ("narrative",), "whole_day": ()}
+from tallymark.scale.skew import salted_join
 
 _SHARED_REFERENCE = ("ref", "account", "pairing")
 
@@ -46,50 +37,15 @@ def split_payments(open_items: DataFrame) -> DataFrame:
     )
 
 
-def _without_reference_leads(open_items: DataFrame) -> DataFrame:
+def without_reference_leads(open_items: DataFrame) -> DataFrame:
     """The items whose real references no open item of the other side shares on their account."""
     cited = _cited(open_items).select(*ITEM_KEY, *_SHARED_REFERENCE)
     leads = with_totals(cited, _SHARED_REFERENCE, sides=f"bit_or({SIDE_BIT})").where(f"sides = {BOTH_SIDES}")
     return open_items.join(leads.select(*ITEM_KEY), list(ITEM_KEY), "left_anti")
 
 
-def _settled_sets(postings: DataFrame, lines: DataFrame, shared: Sequence[str], max_days: int) -> DataFrame:
-    """Let each set stand in for one posting of its net amount, and pair it with a line like any other."""
-    key = ["account", "value_date", *shared]
-    sets = materialize(
-        postings.dropna(subset=key)
-        .groupBy(*key)
-        .agg(
-            F.min("row_id").alias("set_id"),
-            F.expr(f"try_cast(sum(amount) AS {MONEY}) AS net_amount"),
-            tally().alias("posting_count"),
-        )
-        .where("posting_count > 1")
-    )
-    stand_ins = sets.selectExpr(f"'{GL}' AS side", "set_id AS row_id", "account", "net_amount AS amount", "value_date")
-    pairs = best_first_pairs(stack([stand_ins, lines]), max_days)
-    pairs = pairs.selectExpr("gl_id AS set_id", "swift_id", "days_apart")
-    return lookup(postings, sets.join(pairs, "set_id"), key, "inner").selectExpr(
-        "row_id AS gl_id", "swift_id", "account", "value_date", "amount", "net_amount", "posting_count", "days_apart"
-    )
-
-
-def netted_batches(
-    open_items: DataFrame, netting_sets: Mapping[str, Sequence[str]] = NETTING_SETS, max_days: int = 3
-) -> DataFrame:
-    """One row per open posting in a set whose net amount one open line settled without citing any of it.
-
-    Only whole, natural sets are tried. Among the arbitrary subsets of a busy account some would add up to any
-    amount by chance, so a hit would prove nothing. No posting or line is used twice.
-    """
-    usable = _without_reference_leads(open_items).dropna(subset=["account", "amount", "value_date"])
-    shared_columns = dict.fromkeys(name for shared in netting_sets.values() for name in shared)
-    items = materialize(usable.select(*ITEM_KEY, "account", "amount", "value_date", *shared_columns))
-    postings, lines = items.where(IS_GL), items.where(IS_SWIFT)
-    batches = []
-    for name, shared in netting_sets.items():
-        found = materialize(_settled_sets(postings, lines, shared, max_days))
-        batches.append(found.withColumn("netted_by", F.lit(name)))
-        postings = postings.join(found.selectExpr("gl_id AS row_id"), "row_id", "left_anti")
-        lines = lines.join(found.selectExpr("swift_id AS row_id").distinct(), "row_id", "left_anti")
-    return stack(batches)
+def split_members(open_items: DataFrame, pairing: int) -> DataFrame:
+    """The items of the split payments under one pairing, each with its group's first posting and line."""
+    groups = split_payments(open_items).where(f"pairing = {pairing}").withColumnRenamed("shared_ref", "ref")
+    members = salted_join(_cited(open_items).where(f"pairing = {pairing}"), groups.drop("amount"), _SHARED_REFERENCE)
+    return members.select(*ITEM_KEY, "first_gl_id", "first_swift_id")

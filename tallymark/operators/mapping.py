@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymark.frames import stack
 from tallymark.functions.money import tally, total
-from tallymark.model import ACCOUNT_DETAILS, IS_GL, LINES, POSTINGS
-from tallymark.operators.enrich import with_missing_columns
-from tallymark.operators.items import mapping_by_side, stack_feeds, with_values
+from tallymark.functions.text import real_reference
+from tallymark.model import ACCOUNT_DETAILS, IS_GL, IS_SWIFT, LINES, POSTINGS
+from tallymark.operators.enrich import with_first_mapping, with_missing_columns
+from tallymark.operators.items import REFERENCES, by_pairing, mapping_by_side, stack_feeds, with_references, with_values
 from tallymark.scale.groups import Groups, first_per_key, last_per_key, per_group
-from tallymark.scale.skew import fits_broadcast, lookup, materialize_if_large
+from tallymark.scale.skew import fits_broadcast, lookup, materialize_if_large, salted_join
+from tallymark.storage import materialize
 
 IS_VALID_CHANGE = "(entity_id IS NOT NULL AND change_type IN ('U', 'D')) IS TRUE"
 VERSION_ORDER = ("changed_at", "change_id")
@@ -134,3 +136,38 @@ def mapping_as_of(gl: DataFrame, mapping: DataFrame, changes: DataFrame, few_ver
         ELSE 'initial' END AS origin"""
     details = [f"if(version.change_type = 'D', NULL, version.{name}) AS {name}" for name in ACCOUNT_DETAILS[:3]]
     return dated.selectExpr("gl_id", origin, "version.change_id", *details)
+
+
+def discovered_links(gl: DataFrame, swift: DataFrame, mapping: DataFrame) -> DataFrame:
+    """For each entity, the account on which most of its postings reappear, held against what the mapping says.
+
+    A posting supports every account that has a line of its amount with the same real reference. Equal postings are
+    counted together and equal lines once, so a posting meets accounts, not lines.
+    """
+    rows = with_references(with_values(stack_feeds(gl, swift)), real_reference)
+    rows = rows.where("account_key IS NOT NULL AND amount <> 0")
+    payment, key = ["entity_id", "amount", "trans_num", "external_tx_num"], ["ref", "pairing", "amount"]
+    postings = rows.where(IS_GL).groupBy(*payment, *REFERENCES).agg(tally().alias("postings"))
+    offers = by_pairing(rows.where(IS_SWIFT)).select(*key, "nostro_account").distinct()
+    supports = salted_join(by_pairing(materialize_if_large(postings)), offers, key)
+    supports = materialize(supports.select(*payment, "postings", "nostro_account").distinct())
+
+    evidence = supports.select(*payment, "postings").distinct().groupBy("entity_id")
+    leading = (
+        supports.groupBy("entity_id", "nostro_account")
+        .agg(F.sum("postings").alias("postings"))
+        .groupBy("entity_id")
+        .agg(F.expr("min(struct(-postings, nostro_account, postings AS support_count)) AS best"))
+        .join(evidence.agg(F.sum("postings").alias("evidence_count")), "entity_id")
+    )
+    return with_first_mapping(leading, mapping, "entity_id", "entity_id", ["account_number"]).selectExpr(
+        "entity_id",
+        "best.nostro_account",
+        "best.support_count",
+        "evidence_count",
+        "account_number AS mapped_account",
+        """CASE
+            WHEN account_number IS NULL THEN 'missing'
+            WHEN account_number = best.nostro_account THEN 'confirmed'
+            ELSE 'differs' END AS finding""",
+    )

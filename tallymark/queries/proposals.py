@@ -6,11 +6,14 @@ from tallymark.model import IS_OPEN
 from tallymark.operators import narratives
 from tallymark.operators.cascade import open_items, reconcile
 from tallymark.operators.date_pairing import best_first_pairs, maximum_pairs
-from tallymark.operators.many_to_one import netted_batches, split_payments
+from tallymark.operators.many_to_one import split_payments
+from tallymark.operators.netting import netted_batches
 from tallymark.operators.proposals import by_date_window, by_narrative_reference, by_normalized_reference, by_tolerance
 from tallymark.operators.typos import by_mistyped_reference
+from tallymark.plans.clearing import run_clearing
+from tallymark.queries.defaults import output_folder
 from tallymark.scale.skew import materialize_if_large
-from tallymark.sources.tables import read_feeds
+from tallymark.sources.tables import read_feeds, read_table
 
 
 def tolerance_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,9 @@ def best_first_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximum_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many open items as possible cleared one to one by amount and nearby date."""
     return maximum_pairs(open_items(*read_feeds(spark, data_dir)))
+
+
+def open_item_clearing_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every item with the rule, decision or further matcher that cleared it; the true breaks are stored apart."""
+    reviews = read_table(spark, data_dir, "match_reviews")
+    return run_clearing(*read_feeds(spark, data_dir, checked=True), reviews, output_folder(spark, output))

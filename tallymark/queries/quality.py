@@ -54,3 +54,8 @@ def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds' account keys that the mapping lacks, with their volume and a likely intended key."""
     return mapping.unmapped_accounts(*read_feeds(spark, data_dir))
+
+
+def mapping_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account on which each entity's payments settle, and whether the mapping lacks, confirms or denies it."""
+    return mapping.discovered_links(*read_feeds(spark, data_dir))
