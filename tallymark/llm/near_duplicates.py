@@ -146,10 +146,19 @@ def _remaining_pairs(followers: DataFrame, profiles: DataFrame, leaders: DataFra
     """All pairs in a bucket that could still join two components, after each has been tried against its pivot."""
     placed = materialize(_with_component(followers.where("members > 2").drop("pivot"), leaders))
     mixed = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    unsettled = materialize(salted_join(placed, materialize(mixed), ["bucket"], "left_semi"))
-    is_crowded = F.col("members") > likeness.crowd
-    few = unsettled.where(~is_crowded).selectExpr("bucket AS list", "node", "component", "0L AS size", "0L AS room")
-    crowd = materialize(profiles.join(unsettled.where(is_crowded).select("node", "component").distinct(), "node"))
+    unsettled = materialize(
+        salted_join(placed, materialize(mixed), ["bucket"], "left_semi").selectExpr(
+            "*", f"max(members) OVER (PARTITION BY node) > {likeness.crowd} AS in_crowd"
+        )
+    )
+    crowd = materialize(profiles.join(unsettled.where("in_crowd").select("node", "component").distinct(), "node"))
+    # The prefix filter covers all pairs of its nodes, so a small bucket of none but those has nothing to add.
+    few = (
+        unsettled.where(F.col("members") <= likeness.crowd)
+        .selectExpr("*", "min(in_crowd) OVER (PARTITION BY bucket) AS is_covered")
+        .where("NOT is_covered")
+        .selectExpr("bucket AS list", "node", "component", "0L AS size", "0L AS room")
+    )
     return _pairs_across_components(materialize(few.unionByName(_rare_shingle_lists(crowd, likeness))))
 
 
