@@ -36,7 +36,8 @@ def _strands(postings: DataFrame) -> DataFrame:
         rows = groups.preceding(rows, _STRAND, ["day", "row_id"], before=("sum", "amount"), place=("sum", "1"))
         before, place = F.expr(f"CAST(coalesce(before, 0) AS {_SUM})"), F.expr("coalesce(place, 0)")
         day = {"day_start": "min(place)", "day_end": "max(place)", "day_total": "sum(amount)"}
-        return groups.totals(rows.withColumns({"before": before, "place": place}), [*_STRAND, "day"], **day)
+        rows = groups.totals(rows.withColumns({"before": before, "place": place}), _STRAND, postings="count(1)")
+        return groups.totals(rows.where("postings > 1"), [*_STRAND, "day"], **day)
 
     strands = "explode(if(narrative IS NULL, array(0L), array(0L, xxhash64(narrative)))) AS strand"
     return per_group(postings.selectExpr("row_id", "account", "day", "amount", strands), _STRAND, lay_out)

@@ -28,12 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder, without hidden ones; none if it does not exist."""
+    """The sorted names inside a folder, without unfinished drafts; none if it does not exist."""
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
     names = (status.getPath().getName() for status in storage.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    return sorted(name for name in names if not name.startswith(".draft"))
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -117,6 +117,14 @@ def test_a_rule_on_unlike_types_is_refused(inputs):
         reconcile_by_rules(*inputs, [MatchRule("Odd", ["loaded_at"], ["amount"])])
 
 
+def test_empty_references_match_each_other_and_missing_ones_do_not(spark):
+    references = ("", None)
+    gl = frame(spark, "gl_feed", [{"entity_id": "S1", "cash_amt": "5", "trans_num": ref} for ref in references])
+    swift = [{"nostro_account": "001", "amount": "5", "transaction_ref": ref} for ref in references]
+    labelled = reconcile(gl, frame(spark, "swift_feed", swift), frame(spark, "account_mapping", MAPPING))
+    assert set(labelled.select("row_id", "matching_rule").collect()) == {(1, "Rule 1"), (2, UNMATCHED)}
+
+
 def test_directions_of_zero_and_missing_amounts(spark):
     amounts = small_frame(spark, [(-1,), (0,), (None,), (1,)], "amount int")
     both = amounts.select(direction("amount"), direction_or_null("amount")).collect()
@@ -201,6 +209,7 @@ def ledger(spark) -> DataFrame:
         ("B", GL, None, "UNMATCHED", "N", 28, 5, -5, 0),
         (None, GL, "USD", "MATCHED", "N", 0, 9, 9, 0),
         ("A", GL, "USD", "Matched", "N", 0, 1000, 0, 1000),
+        ("A", "ELSEWHERE", "USD", "Reversal", "N", 0, 2000, 0, 2000),
     ]
     names = ("gl_number", "side", "currency", "matching_status", "carry_forward", "ageing", *AMOUNT_COLUMNS)
     return frame(spark, "consolidated_ledger", [dict(zip(names, item)) for item in items])
