@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallymark.llm.arrays import binary_values, lists, offsets, ranges, runs, sorted_set, unpack
 from tallymark.llm.corpus import map_blocks, whole_text
 
-# How the byte-level vocabularies of the GPT-2 family cut text into words before merging.
+# How the byte-level vocabularies of the GPT-2 family cut text into words before merging. What counts as a letter
+# follows the Unicode version of the installed regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 8 << 20
 

@@ -7,7 +7,7 @@ is discounted by the share of its text that is links. The best container is kept
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,8 +21,7 @@ _PARAGRAPHS = _HEADINGS | set("p pre li dt dd figcaption caption summary address
 _TEXT_GROUPS = set("ul ol dl blockquote figure hgroup table thead tbody tfoot tr details".split())
 _FURNITURE = set("nav aside header footer form menu dialog fieldset".split())
 _BLOCKS = _PARAGRAPHS | _TEXT_GROUPS | _FURNITURE | set("article main section div center td th".split())
-_CONTROLS = set("button label select textarea".split())
-_UNREAD = _CONTROLS | set("script style title noscript template svg canvas iframe object video audio".split())
+_UNREAD = set("title noscript template svg canvas iframe object video audio button label select".split())
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
@@ -40,6 +39,18 @@ _ARTICLE_WORDS = set("article content entry main post story body text".split())
 # A name such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_WORDS = {"has", "with", "without", "no"}
 
+# A comment, an element of raw text, a tag or a declaration. As in a browser, one that is never finished takes the rest
+# of the page. No match can fail once begun, so hostile pages take linear time too.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|textarea)[\s/>].*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<closes>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# Eight digits are beyond the last character already, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
@@ -68,6 +79,11 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_marked(self) -> bool:
+        """Whether tag or name say that this is the article."""
+        return self.tag in ("article", "main") or bool(self.words & _ARTICLE_WORDS)
+
     @property
     def is_text(self) -> bool:
         return self.tag in _PARAGRAPHS or self.tag in _TEXT_GROUPS
@@ -84,29 +100,34 @@ class _Block:
         return min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + sum(map(self.text.count, _COMMAS))
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
+def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
     return frozenset(word for words in split if not words & _LAYOUT_WORDS for word in words)
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    styled_away = _HIDING_STYLE.search(attributes.get("style") or "")
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    styled_away = _HIDING_STYLE.search(attributes.get("style", ""))
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(styled_away)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's block elements, parents first, and its blocks of visible text in page order."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements, self.blocks = [_Element("body")], []
         # For each open tag: its name, the block element around its text, and whether that text is invisible.
         self._open, self._open_tags = [("", self.elements[0], False)], Counter()
         self._pieces, self._link_chars = [], 0
-        # Browsers read a marked section as a comment, where this parser would give up on the page.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
+        read_to = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[read_to : markup.start()])
+            read_to = markup.end()
+            if markup["closes"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._text(html[read_to:])
         self._end_block()
 
     def _end_block(self) -> None:
@@ -122,15 +143,15 @@ class _Page(HTMLParser):
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
 
-    def handle_starttag(self, tag, attrs):
+    def _start_tag(self, tag: str, written: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        if tag in _VOID or tag in ("html", "head", "body"):
+        if tag in _VOID or tag in ("html", "head", "body") or written.endswith("/"):
             return
         while tag in _BLOCKS and ((around := self._open[-1][1].tag) == "p" or around in _ENDED_BY.get(tag, ())):
             self._close_through(around)
-        attributes = dict(attrs)
-        words = _name_words(attributes) if attrs else frozenset()
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+        words = _name_words(attributes) if attributes else frozenset()
         is_aside = tag in ("span", "ins", "small") and bool(words & _FURNITURE_WORDS) and not self._open_tags["pre"]
         hides = is_aside or tag in _UNREAD or _is_hidden(attributes)
         _, element, invisible = self._open[-1]
@@ -144,16 +165,17 @@ class _Page(HTMLParser):
         self._open.append((tag, element, invisible or hides))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close_through(tag)
         elif tag in _BLOCKS:
             self._end_block()
 
-    def handle_data(self, data):
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def _text(self, written: str) -> None:
+        if written and not self._open[-1][2]:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", written)) if "&" in written else written
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
 
 def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -175,12 +197,12 @@ def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _is_furniture(element: _Element, page_points: float) -> bool:
     """Whether tag, name or links mark the element as no part of an article. A wrapper around the article is spared."""
-    if "main" in element.holds or {"article", "h1"} <= element.holds:
-        return False
-    if "h1" in element.holds and element.tag == "form":
-        return element.chars - element.link_chars < _FORM_CHARS
-    if "h1" in element.holds and element.tag not in _FURNITURE and element.points > page_points / 2:
+    if "main" in element.holds:
         return False
+    if "h1" in element.holds and (element.tag == "form" or element.tag not in _FURNITURE):
+        is_long_form = element.tag == "form" and element.chars - element.link_chars >= _FORM_CHARS
+        if is_long_form or "article" in element.holds or element.points > page_points / 2:
+            return False
     is_link_list = element.tag in ("ul", "ol", "div") and element.link_density > 0.8 and "h1" not in element.holds
     is_link_list = is_link_list and all(child.link_density > 0.5 for child in element.children if child.chars > 25)
     return element.tag in _FURNITURE or bool(element.words & _FURNITURE_WORDS) or is_link_list
@@ -188,7 +210,9 @@ def _is_furniture(element: _Element, page_points: float) -> bool:
 
 def _within(elements: list[_Element], tops: list[_Element]) -> set[_Element]:
     inside = set(tops)
-    inside.update(element for element in elements if element.parent in inside)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
     return inside
 
 
@@ -197,7 +221,8 @@ def _without_furniture(page: _Page) -> list[_Block]:
     page_points = page.elements[0].points
     dropped = _within(page.elements, [element for element in page.elements if _is_furniture(element, page_points)])
     for element in page.elements:
-        if element.tag == "header" and element.parent.tag == "article" and element.parent not in dropped:
+        # The article's own header gives its headline, but not its byline.
+        if "header" in (element.tag, *element.words) and element.parent.is_marked and element.parent not in dropped:
             dropped -= {child for child in element.children if child.tag in _HEADINGS}
     return [block for block in page.blocks if block.element not in dropped]
 
@@ -205,7 +230,7 @@ def _without_furniture(page: _Page) -> list[_Block]:
 def _pass_points_up(block: _Block, containers: dict[_Element, _Element]) -> None:
     """An element with nothing but text counts as a paragraph of its parent, unless it is marked as the article."""
     own, points = block.element, block.points
-    is_container = own.children or not own.parent or own.tag in ("article", "main") or own.words & _ARTICLE_WORDS
+    is_container = own.children or not own.parent or own.is_marked
     ancestor = containers[own if is_container else own.parent]
     for share in _ANCESTOR_SHARES:
         ancestor.score += share * points
@@ -214,12 +239,11 @@ def _pass_points_up(block: _Block, containers: dict[_Element, _Element]) -> None
         ancestor = containers[ancestor.parent]
 
 
-def _merit(element: _Element) -> float:
+def _merit(element: _Element, headline: str) -> float:
     """The discounted score. Markup that names the article weighs in, most of all together with the headline."""
-    is_marked = element.tag in ("article", "main") or bool(element.words & _ARTICLE_WORDS)
-    is_headed = any(child.tag == "h1" and child.chars for child in element.children)
-    head_start = 25 if element.tag == "article" and "h1" in element.holds else 0
-    return (element.score * (1 + is_marked + is_headed) + head_start) * (1 - element.link_density)
+    is_headed = any(child.tag == headline and 0 < child.chars < element.chars for child in element.children)
+    head_start = 25 if element.tag == "article" and "h1" in element.holds else 3 * is_headed
+    return (element.score * (1 + element.is_marked + is_headed) + head_start) * (1 - element.link_density)
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
@@ -245,7 +269,8 @@ def _article(elements: list[_Element], blocks: list[_Block]) -> list[_Element]:
         articles[element] = element if element.tag == "article" else articles.get(element.parent)
     for block in blocks:
         _pass_points_up(block, containers)
-    best = max(elements, key=_merit)
+    headline = min(_HEADINGS & {block.element.tag for block in blocks}, default="h1")
+    best = max(elements, key=lambda element: _merit(element, headline))
     best = articles[best] or best
     while best.parent and best.parent.chars == best.chars and best.tag not in ("article", "main"):
         best.parent.score = best.score

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,13 +61,21 @@ def test_the_article_and_nothing_else(article, surrounding):
         ("<p>one</p><![if old]><![oddity]><p>two</p>", "one\ntwo"),
         (f"<nav>{LINKS}</nav><div class=ad>Buy</div><footer>Bye</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>1 < 2 &#0000000065; &#" + "9" * 5000 + "; cut <a hre", "1 < 2 A \ufffd cut"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a x="', "</", "<script>", "<i x= "])
+def test_hostile_pages_take_no_longer_than_others(unfinished):
+    started = time.process_time()
+    assert extract("<p>Text" + unfinished * 50_000) == "Text"
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <h2> <b> </b> <td> <tr> <header> <!-- < & x".split())))
 def test_tag_soup_gives_clean_blocks(pieces):
