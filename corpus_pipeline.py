@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
 stage before it kept. All but the last hand on the rows that they keep, with their columns unchanged.
+
+The stages read ``doc_id``, ``text`` and ``lang`` only, so further columns may have any name. Texts of any length are
+read whole, a null text is empty, a null id counts after all others, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,30 @@ from tallymark.storage import in_steps
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a ``lang``, and drop the texts that are in none of them."""
+    """Learn the languages from the rows that have a ``lang``, and drop the texts that are in none of them.
+
+    Null, empty and letterless texts go, and repeated rows share their fate. If no row has a ``lang``, all stay.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts that differ in white space at most."""
+    """Keep the first of each group of texts that differ in white space at most: one row, even where rows repeat."""
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies."""
+    """Keep the first of each group of near copies: one row, even where rows repeat. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Empty texts and repeated clean rows stay."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids, their number, and a digest of the bytes that they decode to."""
+    """Give each row's token ids, none for an empty text, with their number and a digest of what they decode to."""
     return round_trip(docs, standard_vocabulary()).select(
         "doc_id",
         "token_ids",
