@@ -170,7 +170,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
     """Give each row's ``doc_id`` and the ``token_ids`` of its whole text. Special tokens are ordinary text.
 
     ``replay_bytes`` of text share one replay: more is faster and takes more memory, and the ids stay the same. A null
-    or empty text has no ids. Rows are independent, so repeated rows and null ids pass through. No rows give no rows.
+    or empty text has no ids. Rows are independent, so repeated rows and null ids pass through. Other columns are
+    ignored. No rows give no rows.
     """
     return map_blocks(
         docs.select("doc_id", whole_text()),

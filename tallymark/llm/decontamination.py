@@ -174,7 +174,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     layout hide nothing. Items with equal shingles count once, under their smallest id; a null id flags documents but
     is not listed. An item shorter than a shingle matches only a document of the same few words. Null and empty texts
     match nothing, on either side. Rows are judged on their own, so they may repeat. A clean row has no items and
-    containment 0, an empty benchmark leaves all rows clean, and no documents give no rows.
+    containment 0, an empty benchmark leaves all rows clean, and no documents give no rows. Other columns are ignored.
     """
     leaks = in_steps(docs.sparkSession, partial(_leaks, docs, benchmark, search))
     return keyed_texts(docs).join(leaks, "row_key", "left").selectExpr(

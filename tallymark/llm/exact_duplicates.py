@@ -138,7 +138,7 @@ def exact_duplicate_groups(docs: DataFrame, polynomial: Polynomial = Polynomial(
 
     Texts are equal if they are identical once each run of ASCII white space is one space. Nothing is trimmed, and a
     null text is empty. Exactly one row of each group is kept, also where ids tie or whole rows repeat, and every row
-    counts in the size. A null id counts after all others. No rows give no rows.
+    counts in the size. A null id counts after all others. Other columns are ignored. No rows give no rows.
     """
     return in_steps(docs.sparkSession, partial(_verdicts, docs, polynomial)).drop("row_key")
 

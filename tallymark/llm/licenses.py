@@ -137,7 +137,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, voting: Voting = Voting
     one starts (``first_word``, ``last_word``) and their ``base_labels``. Labels are sorted and joined by commas.
 
     A null text is empty. A row without spans has no places, empty labels and score 0. Rows are judged on their own, so
-    they may repeat and ids may be null or used twice. No rows give no rows.
+    they may repeat and ids may be null or used twice. Other columns are ignored. No rows give no rows.
     """
     summary = in_steps(
         docs.sparkSession,

@@ -296,6 +296,7 @@ def main_text(html: str | Column = "html") -> Column:
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line breaks
     in page order; ``<br>`` ends a block. Unclosed and stray tags are tolerated at any depth. A null page, an empty one
-    and one without an article give the empty text. Rows are independent of each other, and nothing is shuffled.
+    and one without an article give the empty text. Rows are independent, so they may repeat or be none at all. No other
+    column is touched, and nothing is shuffled.
     """
     return per_value(whole_text(html), _extract_all, "text string")["text"]

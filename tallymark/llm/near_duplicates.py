@@ -211,7 +211,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     confirmed; a pair right at the threshold is missed a few times in a million, and closer pairs far less often.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none, links with nothing and is
-    kept. Repeated rows each get the same answer. A null id counts after all others. No rows give no rows.
+    kept. Repeated rows each get the same answer. A null id counts after all others. Other columns are ignored. No rows
+    give no rows.
     """
     verdicts = in_steps(docs.sparkSession, partial(_verdicts, docs, likeness))
     return verdicts.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")

@@ -163,7 +163,7 @@ def score_quality(
 
     A null text or one without words scores 0 and is left out of the quantile. Equal strengths pass or fail together,
     and a repeated row counts again. Labels of one kind rank nothing, so all texts are then taken to be of that kind;
-    without labels all pass. No rows give no rows.
+    without labels all pass. Other columns are ignored. No rows give no rows.
     """
     described = materialize(docs.select("doc_id", text_features().alias("features")))
     judged = materialize(verdicts(labels))

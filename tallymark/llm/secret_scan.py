@@ -176,7 +176,7 @@ class SecretScanner:
 
         The secret itself is given only as ``value_sha256``, so the result can be shared. ``path`` names the column that
         says where a document is from. A null path is empty, a null or empty text has no secrets, and rows are judged
-        on their own, so they may repeat and ids may be null. No rows give no rows.
+        on their own, so they may repeat and ids may be null. Other columns are ignored. No rows give no rows.
         """
         secrets = self.candidates(docs, path).where(F.col("probability") >= threshold)
         return secrets.select("doc_id", "start", "end", "probability", F.sha2("value", 256).alias("value_sha256"))
