@@ -90,8 +90,8 @@ class LanguageModel:
         """A struct of the whole text's ``language`` and a ``score`` from 0 to 1 for how sure that is.
 
         A null text, one without a letter, and any text under a model without languages give ``und`` and 0. A text of
-        which nothing is known gives the first language and 0. Rows are independent, so they may repeat or be none at all,
-        and no other column is touched.
+        which nothing is known gives the first language and 0. Rows are independent, so they may repeat or be none at
+        all, and no other column is touched.
         """
         return per_value(whole_text(text), self._identify, "language string, score double")
 
