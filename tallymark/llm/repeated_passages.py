@@ -102,11 +102,11 @@ def _repeated_ranges(texts: DataFrame, window_bytes: int, pieces_per_sort: int)
     An anchor with too many pieces for one sort is split. Identical pieces are reduced to one, and the pieces are cut
     again around longer anchors. The last anchor is the window itself, under which only copies can crowd together.
     """
-    stretches, found = texts.selectExpr("row_key", "0L AS origin", "binary(text) AS body"), []
+    stretches, sortable, found = texts.selectExpr("row_key", "0L AS origin", "binary(text) AS body"), [], []
     for anchor_bytes in _anchor_lengths(window_bytes):
         pieces = in_steps(texts.sparkSession, partial(_shared_pieces, stretches, window_bytes, anchor_bytes))
         is_crowded = F.col("uses") > pieces_per_sort
-        found.append(_sorted_out(pieces.where(~is_crowded), window_bytes, pieces_per_sort))
+        sortable.append(pieces.where(~is_crowded))
         crowded = pieces.where(is_crowded)
         if crowded.isEmpty():
             break
@@ -116,10 +116,11 @@ def _repeated_ranges(texts: DataFrame, window_bytes: int, pieces_per_sort: int)
             .select("first.*", "body", "anchor", "copies")
         )
         copies = salted_join(crowded, kinds.where("copies > 1").select("body"), ["body"], "left_semi")
-        found.append(copies.selectExpr("row_key", "origin AS start", "origin + length(body) AS end"))
+        found.append(materialize(copies.selectExpr("row_key", "origin AS start", "origin + length(body) AS end")))
         stretches = kinds.select(*_STRETCH, "body")
     else:
-        found.append(_sorted_out(kinds, window_bytes, pieces_per_sort))
+        sortable.append(kinds)
+    found.append(_sorted_out(stack(sortable), window_bytes, pieces_per_sort))
     return stack(found).groupBy("row_key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges"))
 
 
