@@ -17,7 +17,7 @@ from tallymark.sources.tables import stream_table
 from tallymark.streaming.statements import LINE_IDENTITY, distinct_lines
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import latest_deliveries
-from tests.support import arrow_table, assert_same_rows, duck, rows_of, table_rows
+from tests.support import NOON, arrow_table, assert_same_rows, duck, rows_of, table_rows
 
 _STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 _ARRIVALS = {
@@ -102,3 +102,29 @@ def test_a_running_stream_takes_files_as_they_land_however_old(spark, tmp_path):
     finally:
         running.stop()
     assert sorted(row.amount for row in job.catch_up().collect()) == ["1", "2", "3"]
+
+
+def test_a_false_alert_is_withdrawn_but_stays_on_record(spark, tmp_path):
+    mapping = [{"entity_id": "S", "account_number": "1", "account_currency": "USD"}]
+    pq.write_table(arrow_table("account_mapping", mapping), tmp_path / "account_mapping.parquet")
+
+    def deliver(table: str, row_id: int, reference: str, day: int) -> None:
+        row = dict.fromkeys(("gl_id", "swift_id"), row_id) | dict.fromkeys(("trans_num", "transaction_ref"), reference)
+        row |= {"entity_id": "S", "nostro_account": "1", "cash_amt": "5", "amount": "5"}
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, [row | {"loaded_at": NOON.replace(day=day)}]), folder / str(row_id))
+
+    def standing() -> list[int]:
+        alerts = QUERIES["stream_overdue_postings"](spark, str(tmp_path), f"{tmp_path}/job")
+        return sorted(row.gl_id for row in alerts.collect())
+
+    for row_id, reference, day in ((1, "in time", 1), (2, "too late", 1), (3, "recent", 20)):
+        deliver("gl_feed", row_id, reference, day)
+    deliver("swift_feed", 1, "recent", 20)
+    assert standing() == [1, 2]
+    deliver("swift_feed", 2, "in time", 2)
+    deliver("swift_feed", 3, "too late", 9)
+    assert standing() == [2]
+    for table, ids in (("alerts", [1, 2]), ("withdrawals", [1])):
+        assert sorted(row.gl_id for row in spark.read.parquet(f"{tmp_path}/job/{table}/0*/*/_b*").collect()) == ids
