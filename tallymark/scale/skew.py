@@ -100,7 +100,8 @@ def _join_with_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     own_salt = F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
     salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), own_salt).otherwise(0))
     # Equal values of different types hash differently, so the other side's keys are hashed in the rows' types.
-    as_in_rows = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    as_in_rows = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in keys))
     last_salt = F.when(as_in_rows.isin(hashes), salts - 1).otherwise(0)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -35,7 +35,6 @@ from tallymark.queries.defaults import PERIOD
 from tallymark.sources.database import session_database
 from tallymark.sources.tables import SCHEMAS, SchemaError, read_checked, read_feeds, read_ledger, read_table
 from tallymark.storage import children
-from tests.awkward_tables import awkward_tables
 from tests.brute_force import is_unreadable, parse_csv
 from tests.support import assert_same_rows, duck, frame, rows_of, table_rows, write_tables
 
@@ -229,11 +228,11 @@ def test_a_withdrawn_acceptance_reopens_its_items(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def earlier_dir(tmp_path_factory) -> str:
+def earlier_dir(awkward_dir, tmp_path_factory) -> str:
     """The awkward tables as they were before: some rows are missing, some have gone since and some were corrected."""
     tables = {}
-    for table, rows in awkward_tables().items():
-        id_name = next(iter(SCHEMAS[table]))
+    for table, columns in SCHEMAS.items():
+        rows, id_name = table_rows(awkward_dir, table), next(iter(columns))
         kept = {row[id_name]: row for row in rows if row[id_name] % 3}
         kept |= {row_id: rows[row_id % len(rows)] | {id_name: row_id} for row_id in [*list(kept)[::5], 9001, 9002]}
         tables[table] = list(kept.values())
