@@ -7,7 +7,7 @@ independent *blocks*, and one shuffle by block then serves all the rules.
 
 import itertools
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,18 +97,20 @@ def _kind(items: DataFrame, name: str) -> str:
     return "number" if isinstance(data_type, T.NumericType) else data_type.simpleString()
 
 
-def _comparable(items: DataFrame, rule: MatchRule, gl: str, swift: str) -> Column:
-    """One column for two. Text that faces a number or a date is read as one, and bad text matches nothing."""
+def _readers(items: DataFrame, rule: MatchRule, gl: str, swift: str) -> list[Callable[[str], Column]]:
+    """How to read two compared columns. Text that faces a number or a date is read as one."""
     kinds = [_kind(items, gl), _kind(items, swift)]
-    values = []
-    for name, kind, other_kind in zip((gl, swift), kinds, reversed(kinds)):
-        if kind == "string" and other_kind in _READERS:
-            values.append(_READERS[other_kind](quoted(name)))
-        elif kind == other_kind or other_kind == "string" and kind in _READERS:
-            values.append(F.expr(quoted(name)))
-        else:
-            raise ValueError(f"Rule {rule.name!r} cannot compare {gl} ({kinds[0]}) with {swift} ({kinds[1]})")
-    return F.when(F.expr(IS_GL), values[0]).otherwise(values[1])
+    if kinds[0] == kinds[1]:
+        return [F.expr, F.expr]
+    typed = [_READERS[kind] for kind in kinds if kind in _READERS]
+    if "string" not in kinds or not typed:
+        raise ValueError(f"Rule {rule.name!r} cannot compare {gl} ({kinds[0]}) with {swift} ({kinds[1]})")
+    return [typed[0] if kind == "string" else F.expr for kind in kinds]
+
+
+def _comparable(items: DataFrame, rule: MatchRule, gl: str, swift: str) -> Column:
+    read_posting, read_line = _readers(items, rule, gl, swift)
+    return F.call_function("if", F.expr(IS_GL), read_posting(quoted(gl)), read_line(quoted(swift)))
 
 
 def with_rule_key(items: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[str]]:
@@ -186,7 +188,8 @@ def cascade(items: DataFrame, rules: Sequence[MatchRule] = DEFAULT_RULES) -> Dat
 
     # A rule that compares unlike types is refused before any job has started.
     for rule in rules:
-        with_rule_key(items, rule)
+        for gl, swift in rule.comparisons:
+            _readers(items, rule, gl, swift)
     return with_rest_packed(items, [*ITEM_KEY, *_compared_columns(rules)], label)
 
 

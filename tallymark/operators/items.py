@@ -30,7 +30,7 @@ def shield_extras(rows: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, str
     """
     known = {feed.id, *feed.headers, *ACCOUNT_DETAILS, *_PROVENANCE}
     extras = {name: f"{feed.name}:{name}" for name in rows.columns if name not in known}
-    return rows.toDF(*(extras.get(name, name) for name in rows.columns)), extras
+    return rows.toDF(*(extras.get(name, name) for name in rows.columns)) if extras else rows, extras
 
 
 def as_side(rows: DataFrame, feed: Feed) -> DataFrame:
