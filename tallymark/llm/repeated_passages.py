@@ -151,7 +151,8 @@ def remove_repeated_passages(
     change the result.
 
     A null text is empty, and a text shorter than the window stays whole. A repeated row is another occurrence of its
-    text. Ids are only carried along, so they may be null or used twice. Other columns are ignored. No rows give no rows.
+    text. Ids are only carried along, so they may be null or used twice. Other columns are ignored. No rows give no
+    rows.
     """
     texts = keyed_texts(docs)
     covered = in_steps(docs.sparkSession, partial(_repeated_ranges, texts, window_bytes, pieces_per_sort))
