@@ -6,6 +6,7 @@ is discounted by the share of its text that is links. The best container is kept
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -21,23 +22,31 @@ _PARAGRAPHS = _HEADINGS | set("p pre li dt dd figcaption caption summary address
 _TEXT_GROUPS = set("ul ol dl blockquote figure hgroup table thead tbody tfoot tr details".split())
 _FURNITURE = set("nav aside header footer form menu dialog fieldset".split())
 _BLOCKS = _PARAGRAPHS | _TEXT_GROUPS | _FURNITURE | set("article main section div center td th".split())
-_UNREAD = set("title noscript template svg canvas iframe object video audio button label select".split())
+_UNREAD = set("title noscript noframes noembed template svg canvas iframe object video audio".split())
+_CONTROLS = set("button label select datalist".split())
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
 # Words in classes, ids and roles that mark what surrounds an article, and the article itself.
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search skip
+_ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search skip
     header masthead footer contentinfo copyright sidebar aside complementary widget widgets related recommended
-    share sharing social tags comment comments reply replies respond discussion
+    share sharing social tags comment comments reply replies respond discussion disqus
     cookie cookies consent gdpr notice alert alertdialog dialog disclaimer popup modal overlay
     newsletter subscribe signup login""".split()
 )
 _ARTICLE_WORDS = set("article content entry main post story body text".split())
-# A name such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_WORDS = {"has", "with", "without", "no"}
+# Those that still tell when glued to others, as in "commentlist" or "adbox".
+_GLUED_WORD = re.compile(r"comment(?!ar|at)|sidebar|footer|advert|cookie|newsletter|\bad(?=box|slot|unit|sby|sense)")
+# A name such as "has-sidebar", "comments-open" or "tag-social" gives an element's setting or topic, not its part.
+_SETTING_WORDS = set("has with without no open closed enabled disabled tag category".split())
+_COMMENTS_HEADING = re.compile(
+    r"(?P<counted>\d+ (comments?|responses?|repl(y|ies))( (on|to) .*)?|comments \(\d+\)|leave a (comment|reply))"
+    r"|((readers?'?|user) )?comments:?",
+    re.IGNORECASE,
+)
 
 # A comment, an element of raw text, a tag or a declaration. As in a browser, one that is never finished takes the rest
 # of the page. No match can fail once begun, so hostile pages take linear time too.
@@ -68,6 +77,7 @@ class _Element:
     parent: "_Element | None" = None
     classes: str | None = None
     words: frozenset[str] = frozenset()
+    heading: str = ""
     children: list["_Element"] = field(default_factory=list)
     holds: set[str] = field(default_factory=set)
     chars: int = 0
@@ -100,10 +110,16 @@ class _Block:
         return min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + sum(map(self.text.count, _COMMAS))
 
 
-def _name_words(attributes: dict[str, str]) -> frozenset[str]:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return frozenset(word for words in split if not words & _LAYOUT_WORDS for word in words)
+def _words_in(name: str) -> set[str]:
+    return {*map(str.lower, _NAME_WORD.findall(name)), *_GLUED_WORD.findall(name.lower())}
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is for. A heading's id only repeats its text, and a custom tag is a name."""
+    keys = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(attributes.get(key, "") for key in keys).split() + [tag] * ("-" in tag)
+    found = frozenset(word for words in map(_words_in, names) if not words & _SETTING_WORDS for word in words)
+    return found - {"header"} if tag in _HEADINGS or tag in ("thead", "tr", "th") else found
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -111,6 +127,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(styled_away)
 
 
+def _is_inline_furniture(tag: str, words: frozenset[str]) -> bool:
+    if tag == "a":
+        return bool(words & _ADVERT_WORDS)
+    return (tag in ("span", "ins", "small") or "-" in tag) and bool(words & _FURNITURE_WORDS)
+
+
 class _Page:
     """A page's block elements, parents first, and its blocks of visible text in page order."""
 
@@ -132,7 +154,10 @@ class _Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+            element = self._open[-1][1]
+            self.blocks.append(_Block(element, text, min(self._link_chars, len(text))))
+            if element.tag in _HEADINGS:
+                element.heading = text
         self._pieces, self._link_chars = [], 0
 
     def _close_through(self, tag: str) -> None:
@@ -146,20 +171,20 @@ class _Page:
     def _start_tag(self, tag: str, written: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        if tag in _VOID or tag in ("html", "head", "body") or written.endswith("/"):
+        if tag in _VOID or tag in ("html", "head", "body") or written.endswith("/") and tag != "a":
             return
         while tag in _BLOCKS and ((around := self._open[-1][1].tag) == "p" or around in _ENDED_BY.get(tag, ())):
             self._close_through(around)
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-        words = _name_words(attributes) if attributes else frozenset()
-        is_aside = tag in ("span", "ins", "small") and bool(words & _FURNITURE_WORDS) and not self._open_tags["pre"]
-        hides = is_aside or tag in _UNREAD or _is_hidden(attributes)
+        words = _name_words(tag, attributes) if attributes or "-" in tag else frozenset()
+        is_aside = _is_inline_furniture(tag, words) and not (self._open_tags["pre"] or self._open_tags["code"])
+        hides = is_aside or tag in _UNREAD or tag in _CONTROLS or _is_hidden(attributes)
         _, element, invisible = self._open[-1]
         if tag in _BLOCKS:
             element = _Element(tag, element, attributes.get("class"), words)
             element.parent.children.append(element)
             self.elements.append(element)
-        elif not (hides or self._open_tags[tag] or tag == "a" and "href" in attributes):
+        elif not (hides or self._open_tags[tag] or tag == "code" or tag == "a" and "href" in attributes):
             # Plain formatting changes no text, so it may be nested as wrongly as it likes.
             return
         self._open.append((tag, element, invisible or hides))
@@ -195,6 +220,18 @@ def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.holds |= element.holds
 
 
+def _is_named_furniture(element: _Element, page_points: float) -> bool:
+    """Names mislead on a section that is called after its heading, and on a wrapper called after its sidebar."""
+    if not (marks := element.words & _FURNITURE_WORDS):
+        return False
+    if element.tag == "section" and element.children and marks != element.words and element.link_density < 0.3:
+        return element.words != _words_in(element.children[0].heading)
+    if marks == {"sidebar"}:
+        beside = [child for child in element.children if child.tag != "aside" and "sidebar" not in child.words]
+        return len(beside) == len(element.children) or sum(child.points for child in beside) <= page_points / 2
+    return True
+
+
 def _is_furniture(element: _Element, page_points: float) -> bool:
     """Whether tag, name or links mark the element as no part of an article. A wrapper around the article is spared."""
     if "main" in element.holds:
@@ -205,10 +242,25 @@ def _is_furniture(element: _Element, page_points: float) -> bool:
             return False
     is_link_list = element.tag in ("ul", "ol", "div") and element.link_density > 0.8 and "h1" not in element.holds
     is_link_list = is_link_list and all(child.link_density > 0.5 for child in element.children if child.chars > 25)
-    return element.tag in _FURNITURE or bool(element.words & _FURNITURE_WORDS) or is_link_list
+    return element.tag in _FURNITURE or _is_named_furniture(element, page_points) or is_link_list
+
+
+def _announced_comments(siblings: list[_Element]) -> Iterator[_Element]:
+    """Each heading that announces reader comments, and what follows it up to the next heading of its rank.
+
+    Without a count, the heading could also open a chapter about comments. Plain paragraphs after it show that it does.
+    """
+    rank = None
+    for element, following in zip(siblings, [*siblings[1:], None]):
+        if element.heading and (rank is None or element.tag <= rank):
+            said = element.tag != "h1" and _COMMENTS_HEADING.fullmatch(element.heading)
+            is_chapter = following and following.tag in _PARAGRAPHS
+            rank = element.tag if said and (said["counted"] or not is_chapter) else None
+        if rank:
+            yield element
 
 
-def _within(elements: list[_Element], tops: list[_Element]) -> set[_Element]:
+def _within(elements: list[_Element], tops: Iterable[_Element]) -> set[_Element]:
     inside = set(tops)
     for element in elements:
         if element.parent in inside:
@@ -217,13 +269,22 @@ def _within(elements: list[_Element], tops: list[_Element]) -> set[_Element]:
 
 
 def _without_furniture(page: _Page) -> list[_Block]:
-    _tally(page.elements, page.blocks)
-    page_points = page.elements[0].points
-    dropped = _within(page.elements, [element for element in page.elements if _is_furniture(element, page_points)])
-    for element in page.elements:
-        # The article's own header gives its headline, but not its byline.
-        if "header" in (element.tag, *element.words) and element.parent.is_marked and element.parent not in dropped:
-            dropped -= {child for child in element.children if child.tag in _HEADINGS}
+    elements = page.elements
+    _tally(elements, page.blocks)
+    furniture = {element for element in elements if _is_furniture(element, elements[0].points)}
+    in_article = _within(elements, (element for element in elements if element.tag == "article"))
+    # The article's own headers give their headings, but not their bylines.
+    own_headers = {
+        element
+        for element in furniture
+        if {element.tag, *element.words} & _FURNITURE_WORDS == {"header"}
+        and (element.parent.is_marked or element.parent in in_article)
+    }
+    furniture -= own_headers
+    for headed in {element.parent for element in elements if element.heading}:
+        furniture.update(_announced_comments(headed.children))
+    bylines = {element for element in _within(elements, own_headers) if element.tag not in _HEADINGS}
+    dropped = _within(elements, furniture) | bylines
     return [block for block in page.blocks if block.element not in dropped]
 
 

@@ -27,10 +27,13 @@ ARTICLES = {
     "parts": '<div><h1>Title</h1><div class="part">{0}{1}{2}{3}</div>{inside}<div class="part">{4}</div></div>',
     "table": "<table><tr><td><h1>Title</h1>{0}{1}{inside}{2}{3}{4}<td class=sidebar>" + OTHER[0] + "</table>",
     "whole-page form": "<form><div id=content><h1>Title</h1>{0}{1}{inside}{2}{3}{4}</div></form>",
+    "deep header": "<article><header><div><h1>Title</h1></div><p>By me</header>{0}{1}{inside}{2}{3}{4}</article>",
+    "topics": '<article class="post tag-social comments-open"><h2>Title</h2>{0}{1}{inside}{2}{3}{4}</article>',
 }
 INSIDE = (
     '<div class="ad-slot">Buy this, and that</div><script>var end = "</p></article>";</script><!-- <p>gone</p> -->'
     f'<form><label>Mail</label><input><button>Send</button></form><aside>{OTHER[1]}</aside><p hidden>Unseen</p>{LINKS}'
+    "<div class=adbox>Buy</div><a class=ad href=/shop/>Shop</a><cookie-bar>Agree</cookie-bar><noframes>Old</noframes>"
 )
 SURROUNDINGS = {
     "bare": "{}",
@@ -49,6 +52,33 @@ def test_the_article_and_nothing_else(article, surrounding):
     assert extract(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ('<h2 id="related-work">Related work</h2><p>a', ["Related work", "a"]),
+        ('<section id="social-life"><h2>Social life</h2><p>a</section>', ["Social life", "a"]),
+        ('<section><header><h2 class="part-header">Part</h2><p>By me</header><p>a</section>', ["Part", "a"]),
+        ("<table><tr class=header><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
+        ("<p>Write <code>x <span class=comment># so</span></code>", ["Write x # so"]),
+        ("<h2>Comments</h2><p>They start with a hash.", ["Comments", "They start with a hash."]),
+        (f"<section><h2>Comments</h2><article>{OTHER[0]}</article><article>{OTHER[1]}</article></section>", []),
+        (f"<h2>2 replies to Title</h2>{OTHER[0]}<h3>Somebody</h3>{OTHER[1]}<h2>Notes</h2><p>a", ["Notes", "a"]),
+        (f"<ol class=commentlist><li>{OTHER[0]}</ol><div id=rightsidebar>{OTHER[1]}</div>", []),
+        ('<section id="cookie-notice"><h2>Cookie notice</h2><p>Agree</section><p class=commentary>a', ["a"]),
+    ],
+    ids=range(10),
+)
+def test_parts_of_an_article_are_told_from_what_only_looks_like_them(part, blocks):
+    page = f"<article><h1>Title</h1><p>{PARAGRAPHS[0]}</p>{part}</article>"
+    assert extract(page).split("\n") == ["Title", PARAGRAPHS[0], *blocks]
+
+
+def test_a_wrapper_that_is_called_after_its_sidebar_keeps_its_article():
+    article = "<div><h2>Title</h2>" + "".join(f"<p>{text}" for text in PARAGRAPHS) + "</div>"
+    page = f'<div class="content-sidebar-wrap">{article}<div class="sidebar">{OTHER[0]}</div></div>'
+    assert extract(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
