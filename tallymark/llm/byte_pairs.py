@@ -7,9 +7,10 @@ neighbours of a merge are looked up again. Nothing is shuffled.
 
 import base64
 import heapq
+import sys
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain
+from functools import cache, partial
+from itertools import batched, chain, starmap
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +23,23 @@ from pyspark.sql import functions as F
 from tallymark.llm.arrays import binary_values, lists, offsets, ranges, runs, sorted_set, unpack
 from tallymark.llm.corpus import map_blocks, whole_text
 
-# How the byte-level vocabularies of the GPT-2 family cut text into words before merging. What counts as a letter
-# follows the Unicode version of the installed regex package.
+# How the byte-level vocabularies of the GPT-2 family cut text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 8 << 20
 
 _NO_MERGE = -1
 _LARGEST_RANK_FILE = 64 << 20
+_NEVER_ASSIGNED = chr(sys.maxunicode)
+
+
+@cache
+def _unassigned() -> str:
+    """Characters to split as unassigned ones, although the regex package knows them as letters or digits.
+
+    That package takes up new Unicode versions before tokenizers do. Arrow's tables are as old as the tokenizers'.
+    """
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode)))))
+    return "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()) + _NEVER_ASSIGNED
 
 
 @dataclass(frozen=True)
@@ -39,6 +50,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     pattern: str
+    unassigned: str
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -54,7 +66,7 @@ class Vocabulary:
         )
         keys, merged = np.array([*merges, (np.iinfo(np.int64).max, _NO_MERGE)]).T
         tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-        return cls(tokens, keys.copy(), merged.astype(np.int32), pattern)
+        return cls(tokens, keys.copy(), merged.astype(np.int32), pattern, _unassigned())
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -134,21 +146,27 @@ class _MergeReplay:
         return lists(self.tokens[standing], np.diff(np.searchsorted(standing, self.bounds)))
 
 
-def _split(pattern: str, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+def _split(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
     """All words of the texts, each as a reference to its distinct value, and the number of words in each text."""
-    find, counts = regex.compile(pattern).findall, []
-
-    def words_of(text: pa.Scalar) -> list[str]:
-        words = find(text.as_py())
+    pattern, counts = regex.compile(vocabulary.pattern), []
+    mask = dict.fromkeys(map(ord, vocabulary.unassigned), _NEVER_ASSIGNED)
+
+    def words_of(value: pa.Scalar, needs_mask: bool) -> list[str]:
+        text = value.as_py()
+        if needs_mask:
+            words = [text[word.start() : word.end()] for word in pattern.finditer(text.translate(mask))]
+        else:
+            words = pattern.findall(text)
         counts.append(len(words))
         return words
 
-    parts = [pa.array(list(chain.from_iterable(map(words_of, few))), pa.string()) for few in batched(texts, 32)]
+    rows = zip(texts, pc.match_substring_regex(texts, f"[{vocabulary.unassigned}]").to_pylist())
+    parts = [pa.array(list(chain.from_iterable(starmap(words_of, few))), pa.string()) for few in batched(rows, 32)]
     return pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks(), counts
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
-    words, counts = _split(vocabulary.pattern, texts)
+    words, counts = _split(vocabulary, texts)
     encoded = _MergeReplay(vocabulary, words.dictionary).run().take(words.indices)
     return pa.ListArray.from_arrays(encoded.offsets.take(offsets(counts)), encoded.values)
 

@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+import sys
 import unicodedata
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 
@@ -49,6 +52,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library
     )
 
 
+def test_the_newest_letters_and_digits_are_split_as_the_library_splits_them(spark, vocabulary, library_ids):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    newest = [character for character in known if unicodedata.category(character) == "Cn"]
+    # After a letter or digit, an apostrophe starts a word. After anything else, it continues one.
+    texts = [" ".join(f"{character}'s" for character in some) for some in batched(["a", *newest], 500)]
+    encoded = byte_pairs.encode(documents(spark, enumerate(texts)), vocabulary).collect()
+    assert len(encoded) == len(texts)
+    assert not [doc_id for doc_id, ids in encoded if ids != library_ids(texts[doc_id])]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_encode(spark, vocabulary, rows):
     assert byte_pairs.round_trip(documents(spark, rows), vocabulary).collect() == [(1, [], b"")] * len(rows)
