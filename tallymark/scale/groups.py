@@ -174,6 +174,16 @@ def with_places(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFra
     return _routed(rows, hot_groups(rows, keys), *ways)
 
 
+def with_sum_before(rows: DataFrame, order: Order, name: str, of: str) -> DataFrame:
+    """Add the sum of an expression over all earlier rows of the table, however many there are; 0 for its first."""
+    summed = per_group(
+        rows.withColumn("_table", F.lit(0)),
+        ["_table"],
+        lambda table, groups: groups.preceding(table, ["_table"], order, **{name: ("sum", of)}),
+    )
+    return summed.drop("_table").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
 def _pick_per_key(pick: str, rows: DataFrame, keys: Keys, order: Keys, columns: Keys | None) -> DataFrame:
     kept = [name for name in (columns or rows.columns) if name not in keys]
     row = F.expr(f"{pick}(struct({', '.join(kept)}), struct({', '.join(order)})) AS _row")

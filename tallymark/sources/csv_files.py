@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import small_frame, under_headers
+from tallymark.frames import under_headers
 from tallymark.functions.text import quoted
-from tallymark.scale.skew import lookup
+from tallymark.scale.groups import with_sum_before
+from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.sources.csv_records import read_records
 from tallymark.sources.tables import SchemaError, require_columns
 from tallymark.storage import materialize, require_replaceable
@@ -51,13 +52,9 @@ def with_ids_in_file_order(rows: DataFrame, name: str) -> DataFrame:
             "monotonically_increasing_id() AS _position",
         )
     )
-    # There is one row per file block here, as there is in the list from which Spark schedules the scan.
     blocks = placed.groupBy(*block).agg(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
-    shifts, earlier = [], 0
-    for path, start, first, count in sorted(blocks.collect()):
-        shifts.append((path, start, earlier + 1 - first))
-        earlier += count
-    shifts = small_frame(rows.sparkSession, shifts, "_path string, _start bigint, _shift bigint")
+    counted = with_sum_before(materialize_if_large(blocks), block, "_earlier_rows", "_rows")
+    shifts = materialize_if_large(counted.selectExpr(*block, "_earlier_rows + 1 - _first AS _shift"))
     return lookup(placed, shifts, block).selectExpr(f"_position + _shift AS {name}", *map(quoted, rows.columns))
 
 

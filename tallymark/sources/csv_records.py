@@ -4,13 +4,11 @@ Spark's reader gives such a file to one task, because a task that starts in mid-
 quotes. Here every block of lines is worked out under both assumptions. One row per block then shows which was right.
 """
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import small_frame
-from tallymark.scale.skew import lookup
+from tallymark.scale.groups import with_sum_before
+from tallymark.scale.skew import lookup, materialize_if_large
 from tallymark.sources.tables import SchemaError
 from tallymark.storage import materialize
 
@@ -21,6 +19,7 @@ FIELD = rf'(?:{_OPENED}(?:"|\z))?+{_PLAIN}'
 
 _BLOCK = ["path", "start"]
 _SO_FAR = "OVER (PARTITION BY path, start ORDER BY position ROWS UNBOUNDED PRECEDING)"
+_FILE = "PARTITION BY path ORDER BY start"
 _IS_BLANK = r"line IN ('', '\r')"
 
 
@@ -34,50 +33,55 @@ def _both_ways(template: str) -> str:
     return f"array({template.format(0)}, {template.format(1)})"
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with whether it ``is_open`` at its end, and how many records its block has ``ended`` by then.
+def _with_quote_state(stretches: DataFrame, so_far: str) -> DataFrame:
+    """Add whether a quote ``is_open`` after each line or block, from whether that ``opens`` one or one ``stays_open``.
 
-    A line either ends the same way however it starts, which settles the matter, or it keeps or flips the state.
+    Each either ends the same way however it starts, which settles the matter, or it keeps or flips the state.
     """
-    reopened = """concat('"', value)"""
     return (
-        spark.read.text(path, lineSep="\n")
-        .selectExpr(
-            "value AS line",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS position",
-            f"{ends_inside_quotes('value')} AS opens",
-            f"{ends_inside_quotes(reopened)} AS stays_open",
-        )
-        .selectExpr("*", f"count_if(opens AND NOT stays_open) {_SO_FAR} AS flips")
-        .selectExpr("*", f"last(if(opens = stays_open, int(opens) + flips, NULL), true) {_SO_FAR} AS settled")
+        stretches.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
+        .selectExpr("*", f"last(if(opens = stays_open, int(opens) + flips, NULL), true) {so_far} AS settled")
         .selectExpr("*", _both_ways("(coalesce(settled, {}) + flips) % 2 = 1") + " AS is_open")
-        .selectExpr(
-            *_BLOCK,
-            "position",
-            "line",
-            "is_open",
-            "lag(is_open, 1, array(false, true)) OVER (PARTITION BY path, start ORDER BY position) AS was_open",
-            _both_ways(f"count_if(NOT is_open[{{}}] AND NOT {_IS_BLANK}) {_SO_FAR}") + " AS ended",
-        )
+    )
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with whether it ``is_open`` at its end, and how many records its block has ``ended`` by then."""
+    reopened = """concat('"', value)"""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS position",
+        f"{ends_inside_quotes('value')} AS opens",
+        f"{ends_inside_quotes(reopened)} AS stays_open",
+    )
+    return _with_quote_state(lines, _SO_FAR).selectExpr(
+        *_BLOCK,
+        "position",
+        "line",
+        "is_open",
+        "lag(is_open, 1, array(false, true)) OVER (PARTITION BY path, start ORDER BY position) AS was_open",
+        _both_ways(f"count_if(NOT is_open[{{}}] AND NOT {_IS_BLANK}) {_SO_FAR}") + " AS ended",
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """For each block: the ``state`` it starts in, its file's records before it, and the earlier files' records."""
-    last_lines = lines.groupBy(*_BLOCK).agg(F.max_by("is_open", "position"), F.max_by("ended", "position"))
-    starts, in_earlier_files = [], 0
-    for path, blocks in groupby(sorted(last_lines.collect()), lambda block: block.path):
-        state = in_file = 0
-        for _, start, is_open, ended in blocks:
-            starts.append((path, start, state, in_file, in_earlier_files))
-            state, in_file = int(is_open[state]), in_file + ended[state]
-        if state:
-            raise SchemaError(f"{path} ends inside a quoted field")
-        in_earlier_files += max(in_file - 1, 0)
-    schema = "path string, start bigint, state int, in_file bigint, in_earlier_files bigint"
-    return small_frame(lines.sparkSession, starts, schema)
+    last_lines = lines.groupBy(*_BLOCK).agg(F.expr("max_by(struct(is_open, ended), position) AS last"))
+    ends = last_lines.selectExpr(*_BLOCK, "last.is_open[0] AS opens", "last.is_open[1] AS stays_open", "last.ended")
+    blocks = materialize(
+        _with_quote_state(ends, f"OVER ({_FILE})")
+        .selectExpr("*", f"lag(int(is_open[0]), 1, 0) OVER ({_FILE}) AS state")
+        .selectExpr(*_BLOCK, "state", "is_open[0] AS is_open", "ended[state] AS records")
+        .selectExpr("*", f"sum(records) OVER ({_FILE}) - records AS in_file")
+        .selectExpr("*", f"lead(start) OVER ({_FILE}) IS NULL AS is_last")
+    )
+    if unfinished := blocks.where("is_last AND is_open").first():
+        raise SchemaError(f"{unfinished.path} ends inside a quoted field")
+    files = blocks.where("is_last").selectExpr("path", "greatest(in_file + records - 1, 0) AS below_header")
+    counted = with_sum_before(files, ["path"], "in_earlier_files", "below_header")
+    return materialize_if_large(blocks.join(counted, "path").select(*_BLOCK, "state", "in_file", "in_earlier_files"))
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
