@@ -93,12 +93,22 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], as_one: str = "false") -> C
     return _is_among(hashed, hashes) if hashes else None
 
 
+def _salt(rows: DataFrame, salts: int) -> Column:
+    return F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
+
+
+def _join_stream(stream: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A stream cannot be sampled, and any key may turn hot later, so every key is spread over a few partitions."""
+    salted = stream.withColumn("_salt", _salt(stream, _FEWEST_PARTITIONS))
+    copied = other.withColumn("_salt", F.explode(F.lit(list(range(_FEWEST_PARTITIONS)))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _join_with_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hashes: list[int]) -> DataFrame:
     if not hashes:
         return rows.join(other, list(keys), how)
     salts = partition_count(rows)
-    own_salt = F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
-    salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), own_salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), _salt(rows, salts)).otherwise(0))
     # Equal values of different types hash differently, so the other side's keys are hashed in the rows' types.
     types = dict(rows.dtypes)
     as_in_rows = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in keys))
@@ -113,6 +123,8 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     Only the hot keys' rows of ``other`` are copied. A row's salt comes from its content, so a retried task sends it
     to the same place; the rows should therefore differ in some column, such as an id.
     """
+    if rows.isStreaming:
+        return _join_stream(rows, other, keys, how)
     return _join_with_salt(rows, other, keys, how, _hot_hashes(rows, key_hash(keys)))
 
 

@@ -29,6 +29,7 @@ from tallymark.scale.groups import (
     per_group,
     sliced_numbering,
     with_places,
+    with_sum_before,
     with_totals,
 )
 from tallymark.scale.skew import HOT_GROUP_ROWS, balanced_join, hot_groups, lookup, salted_join
@@ -98,6 +99,28 @@ def test_no_task_numbers_a_whole_hot_group(skewed):
     assert _largest_share(with_places(skewed, ["key"], ["id"], "place").where("place > 0")) < 0.2
 
 
+def test_no_task_sums_up_a_whole_long_table(skewed):
+    summed = with_sum_before(skewed, ["id"], "before", "id")
+    assert {row.id: row.before for row in summed.collect()} == {n: n * (n - 1) // 2 for n in range(4000)}
+    assert _largest_share(summed) < 0.25
+
+
+def test_a_stream_is_spread_where_its_table_is_too_large_to_broadcast(skewed, tmp_path):
+    session, rows, shares = skewed.sparkSession, [], []
+    names = session.range(50).selectExpr("id AS key", "string(id) AS name")
+    skewed.write.parquet(f"{tmp_path}/rows")
+
+    def keep(batch: DataFrame, _: int) -> None:
+        rows.extend(rows_of(batch))
+        shares.append(_largest_share(batch))
+
+    named = lookup(session.readStream.schema(skewed.schema).parquet(f"{tmp_path}/rows"), names, ["key"])
+    writer = named.writeStream.foreachBatch(keep).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(rows, rows_of(skewed.join(names, "key", "left")))
+    assert max(shares) < 0.35
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, sample_dir):
     def plan(limit: int) -> str:
         session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)})
