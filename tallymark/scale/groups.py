@@ -2,7 +2,7 @@
 
 A window is the cheapest way to put group figures on rows, but it hands each group to one task. An operator
 therefore states its logic once, against the ``Groups`` interface, and ``per_group`` runs it in two ways: ordinary
-groups get one shuffle and plain windows, while hot groups are split over the cluster.
+groups get one shuffle into tasks of a fixed size and plain windows, while hot groups are split over the cluster.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import quoted
-from tallymark.scale.skew import hot_groups, join_figures, key_hash, partition_count
+from tallymark.scale.skew import dealt, join_figures, key_hash, partition_count, weigh_groups
 from tallymark.storage import materialize
 
 Keys = Sequence[str]
@@ -75,7 +75,7 @@ def _packed(keys: Keys) -> Column:
 
 
 def _broadcast_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
-    """``totals`` for the rows of hot groups, without moving them: there is at most one such group per partition."""
+    """``totals`` for the rows of hot groups, without moving them: such groups are large, so there are few of them."""
     figures = rows.groupBy(*map(quoted, keys)).agg(*(F.expr(of).alias(name) for name, of in measures.items()))
     keyed = rows.drop(*measures).select("*", _packed(keys))
     return keyed.join(F.broadcast(materialize(figures.select(_packed(keys), *measures))), "_group").drop("_group")
@@ -110,10 +110,13 @@ def sliced_numbering(rows: DataFrame, keys: Keys, order: Order, name: str) -> Da
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
-def _routed(rows: DataFrame, hot: Column | None, ordinary_way: Callable, hot_way: Callable) -> DataFrame:
+def _routed(
+    rows: DataFrame, keys: Keys, ordinary_way: Callable, hot_way: Callable, as_one: str = "false"
+) -> DataFrame:
+    hot, row_count = weigh_groups(rows, keys, as_one)
     if hot is None:
-        return ordinary_way(rows)
-    return ordinary_way(rows.where(~hot)).unionByName(hot_way(rows.where(hot)))
+        return ordinary_way(dealt(rows, keys, row_count))
+    return ordinary_way(dealt(rows.where(~hot), keys, row_count)).unionByName(hot_way(rows.where(hot)))
 
 
 class SplitGroups:
@@ -150,19 +153,14 @@ def per_group(
         result = logic(stored.where(f"NOT ({lacks_key})"), SplitGroups())
         return result.unionByName(keyless(stored.where(lacks_key))) if keyless else result
 
-    return _routed(
-        rows,
-        hot_groups(rows, keys, as_one=lacks_key),
-        lambda ordinary: logic(ordinary.repartition(*map(quoted, keys)), WholeGroups()),
-        split,
-    )
+    return _routed(rows, keys, lambda ordinary: logic(ordinary, WholeGroups()), split, as_one=lacks_key)
 
 
 def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
     """Add aggregates over each row's group, however large the group is."""
     return _routed(
         rows,
-        hot_groups(rows, keys),
+        keys,
         lambda ordinary: WholeGroups().totals(ordinary, keys, **measures),
         lambda hot: _broadcast_totals(hot, keys, **measures),
     )
@@ -171,7 +169,7 @@ def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:
 def with_places(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1, however large the group is."""
     ways = (partial(way, keys=keys, order=order, name=name) for way in (WholeGroups().numbered, sliced_numbering))
-    return _routed(rows, hot_groups(rows, keys), *ways)
+    return _routed(rows, keys, *ways)
 
 
 def with_sum_before(rows: DataFrame, order: Order, name: str, of: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Samples and size figures only choose between routes that give the same result; no row is ever left out.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,14 @@ from tallymark.storage import materialize
 
 SMALL_INPUT_BYTES = "spark.tallymark.smallInputBytes"
 HOT_GROUP_ROWS = "spark.tallymark.hotGroupRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, HOT_GROUP_ROWS: 100_000}
+TASK_ROWS = "spark.tallymark.taskRows"
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, HOT_GROUP_ROWS: 100_000, TASK_ROWS: 100_000}
 
 # The smallest hot group shows up about this often in the sample, which fixes its size to within a fifth.
 _SAMPLED_PER_HOT_GROUP = 100
 _FEWEST_PARTITIONS = 8
+# A group with the rows of this many tasks is worth splitting, however small its share of the input.
+_TASKS_PER_WHOLE_GROUP = 10
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -62,35 +66,58 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(_FEWEST_PARTITIONS if is_small(rows) else partition_count(rows), id_column)
 
 
-def _hot_hashes(rows: DataFrame, hashed: str) -> list[int]:
+def dealt(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Partition about ``row_count`` rows by their keys, so that more rows make more tasks rather than larger ones.
+
+    Left to itself, Spark stops at the session's shuffle partitions and merges those by their compressed size, which
+    says little about the memory that a chain of sorts over them takes.
+    """
+    tasks = math.ceil(row_count / _setting(rows, TASK_ROWS))
+    if tasks <= 1:
+        return rows.repartition(*map(quoted, keys))
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *map(quoted, keys))
+
+
+def _hot_hashes(rows: DataFrame, hashed: str) -> tuple[list[int], float]:
     if rows.isStreaming or is_small(rows):
-        return []
+        return [], 0
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / _setting(rows, HOT_GROUP_ROWS))
     return _heaviest(rows.sample(fraction, seed=0), hashed, f"{1 / fraction}D")
 
 
-def _heaviest(rows: DataFrame, hashed: str, weight: str) -> list[int]:
+def _heaviest(rows: DataFrame, hashed: str, weight: str) -> tuple[list[int], float]:
+    """The hashes of the hot groups, and the weight of all rows."""
     partitions = partition_count(rows)
     # The rollup's grand total comes back under a null key, which no hash is.
     sizes = rows.selectExpr(f"{hashed} AS key", f"{weight} AS weight").rollup("key").agg(F.sum("weight").alias("size"))
     largest = dict(sizes.orderBy(F.desc("size")).limit(partitions + 1).collect())
-    threshold = max((largest.pop(None, 0) or 0) / partitions, _setting(rows, HOT_GROUP_ROWS))
-    return [key for key, size in largest.items() if size >= threshold]
+    total = largest.pop(None, 0) or 0
+    too_large = _TASKS_PER_WHOLE_GROUP * _setting(rows, TASK_ROWS)
+    threshold = max(min(total / partitions, too_large), _setting(rows, HOT_GROUP_ROWS))
+    hashes = [key for key, size in largest.items() if size >= threshold]
+    if len(hashes) == partitions:
+        hashes = [key for key, _ in sizes.where(f"key IS NOT NULL AND size >= {threshold}").collect()]
+    return hashes, total
 
 
 def _is_among(hashed: str, hashes: Sequence[int]) -> Column:
     return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def weigh_groups(rows: DataFrame, keys: Sequence[str], as_one: str = "false") -> tuple[Column | None, float]:
+    """From one sample, the condition of ``hot_groups`` and the rough number of rows, which is 0 for a small input."""
+    hashed = f"if({as_one}, 0L, {key_hash(keys)})"
+    hashes, row_count = _hot_hashes(rows, hashed)
+    return _is_among(hashed, hashes) if hashes else None, row_count
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], as_one: str = "false") -> Column | None:
     """A condition that is true for the rows of hot groups, or None if there are none.
 
-    A group is hot if it outweighs an average shuffle partition, so there are never more hot groups than partitions.
+    A group is hot if it outweighs an average shuffle partition, or holds the rows of many tasks.
     All rows that meet the SQL condition ``as_one`` are weighed as one group.
     """
-    hashed = f"if({as_one}, 0L, {key_hash(keys)})"
-    hashes = _hot_hashes(rows, hashed)
-    return _is_among(hashed, hashes) if hashes else None
+    return weigh_groups(rows, keys, as_one)[0]
 
 
 def _salt(rows: DataFrame, salts: int) -> Column:
@@ -125,7 +152,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """
     if rows.isStreaming:
         return _join_stream(rows, other, keys, how)
-    return _join_with_salt(rows, other, keys, how, _hot_hashes(rows, key_hash(keys)))
+    return _join_with_salt(rows, other, keys, how, _hot_hashes(rows, key_hash(keys))[0])
 
 
 def balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,7 +167,7 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: str, size: str) -> Da
     """Join rows to a stored table of one row per key. Its column ``size`` shows the hot keys, so nothing is sampled."""
     if fits_broadcast(figures):
         return rows.join(F.broadcast(figures.drop(size)), key)
-    return _join_with_salt(rows, figures.drop(size), [key], "inner", _heaviest(figures, key_hash([key]), size))
+    return _join_with_salt(rows, figures.drop(size), [key], "inner", _heaviest(figures, key_hash([key]), size)[0])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
