@@ -113,7 +113,7 @@ def month_end_trend(
 
     cases = " ".join(f"WHEN {bucket.holds('datediff(as_of, value_date)')} THEN '{bucket.label}'" for bucket in buckets)
     return (
-        per_group(items, BLOCK, label_each_date)
+        per_group(items, BLOCK, label_each_date, copies=len(set(dates)))
         .where(IS_OPEN)
         .groupBy("as_of", "currency", "side", F.expr(f"CASE {cases} ELSE 'none' END AS age_bucket"))
         .agg(tally().alias("item_count"), total("dc_amount").alias("dc_amount"))

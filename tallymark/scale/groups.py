@@ -111,12 +111,11 @@ def sliced_numbering(rows: DataFrame, keys: Keys, order: Order, name: str) -> Da
 
 
 def _routed(
-    rows: DataFrame, keys: Keys, ordinary_way: Callable, hot_way: Callable, as_one: str = "false"
+    rows: DataFrame, keys: Keys, ordinary_way: Callable, hot_way: Callable, as_one: str = "false", copies: int = 1
 ) -> DataFrame:
     hot, row_count = weigh_groups(rows, keys, as_one)
-    if hot is None:
-        return ordinary_way(dealt(rows, keys, row_count))
-    return ordinary_way(dealt(rows.where(~hot), keys, row_count)).unionByName(hot_way(rows.where(hot)))
+    ordinary = ordinary_way(dealt(rows if hot is None else rows.where(~hot), keys, row_count * copies))
+    return ordinary if hot is None else ordinary.unionByName(hot_way(rows.where(hot)))
 
 
 class SplitGroups:
@@ -140,11 +139,13 @@ def per_group(
     keys: Keys,
     logic: Callable[[DataFrame, Groups], DataFrame],
     keyless: Callable[[DataFrame], DataFrame] | None = None,
+    copies: int = 1,
 ) -> DataFrame:
     """Run logic that never relates rows of different groups. All its own grouping keys must include ``keys``.
 
     ``keyless`` gives the logic's result for rows with a null in a key. Where there are enough of those to be worth
-    another scan, they take that way and skip the shuffle.
+    another scan, they take that way and skip the shuffle. Logic that makes up to ``copies`` rows of each gets that
+    many times the tasks.
     """
     lacks_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys) if keyless else "false"
 
@@ -153,7 +154,7 @@ def per_group(
         result = logic(stored.where(f"NOT ({lacks_key})"), SplitGroups())
         return result.unionByName(keyless(stored.where(lacks_key))) if keyless else result
 
-    return _routed(rows, keys, lambda ordinary: logic(ordinary, WholeGroups()), split, as_one=lacks_key)
+    return _routed(rows, keys, lambda ordinary: logic(ordinary, WholeGroups()), split, lacks_key, copies)
 
 
 def with_totals(rows: DataFrame, keys: Keys, **measures: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.support import session_with, write_tables
 _SMALL_TASKS = {SMALL_INPUT_BYTES: "0", HOT_GROUP_ROWS: "100", TASK_ROWS: "100"}
 _SORTING_QUERIES = [
     "rule_order_impact",
+    "ageing_month_end_trend",
 ]
 
 
