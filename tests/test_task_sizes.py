@@ -13,6 +13,7 @@ _SMALL_TASKS = {SMALL_INPUT_BYTES: "0", HOT_GROUP_ROWS: "100", TASK_ROWS: "100"}
 _SORTING_QUERIES = [
     "rule_order_impact",
     "ageing_month_end_trend",
+    "rematch_after_mapping_change",
 ]
 
 
