@@ -14,6 +14,7 @@ _SORTING_QUERIES = [
     "rule_order_impact",
     "ageing_month_end_trend",
     "rematch_after_mapping_change",
+    "settlement_lag_profile",
 ]
 
 
