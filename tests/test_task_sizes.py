@@ -16,6 +16,7 @@ _SORTING_QUERIES = [
     "rematch_after_mapping_change",
     "settlement_lag_profile",
     "any_rule_row_status",
+    "one_to_one_pairs",
 ]
 
 
