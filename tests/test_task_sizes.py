@@ -17,6 +17,7 @@ _SORTING_QUERIES = [
     "settlement_lag_profile",
     "any_rule_row_status",
     "one_to_one_pairs",
+    "suspect_matches",
 ]
 
 
