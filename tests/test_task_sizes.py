@@ -18,6 +18,7 @@ _SORTING_QUERIES = [
     "any_rule_row_status",
     "one_to_one_pairs",
     "suspect_matches",
+    "split_payment_match",
 ]
 
 
