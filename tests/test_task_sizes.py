@@ -19,6 +19,7 @@ _SORTING_QUERIES = [
     "one_to_one_pairs",
     "suspect_matches",
     "split_payment_match",
+    "best_first_pairing",
 ]
 
 
