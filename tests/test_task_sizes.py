@@ -20,6 +20,7 @@ _SORTING_QUERIES = [
     "suspect_matches",
     "split_payment_match",
     "best_first_pairing",
+    "date_window_match",
 ]
 
 
