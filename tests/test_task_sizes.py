@@ -21,6 +21,7 @@ _SORTING_QUERIES = [
     "split_payment_match",
     "best_first_pairing",
     "date_window_match",
+    "reversal_pairs",
 ]
 
 
