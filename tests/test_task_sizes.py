@@ -22,6 +22,7 @@ _SORTING_QUERIES = [
     "best_first_pairing",
     "date_window_match",
     "reversal_pairs",
+    "maximum_pairing",
 ]
 
 
