@@ -23,6 +23,7 @@ _SORTING_QUERIES = [
     "date_window_match",
     "reversal_pairs",
     "maximum_pairing",
+    "mistyped_reference_match",
 ]
 
 
