@@ -24,6 +24,7 @@ _SORTING_QUERIES = [
     "reversal_pairs",
     "maximum_pairing",
     "mistyped_reference_match",
+    "open_item_rollforward",
 ]
 
 
