@@ -25,6 +25,7 @@ _SORTING_QUERIES = [
     "maximum_pairing",
     "mistyped_reference_match",
     "open_item_rollforward",
+    "matcher_disagreements",
 ]
 
 
