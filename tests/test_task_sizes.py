@@ -26,6 +26,7 @@ _SORTING_QUERIES = [
     "mistyped_reference_match",
     "open_item_rollforward",
     "matcher_disagreements",
+    "tolerance_match",
 ]
 
 
