@@ -27,6 +27,7 @@ _SORTING_QUERIES = [
     "open_item_rollforward",
     "matcher_disagreements",
     "tolerance_match",
+    "reconciled_items",
 ]
 
 
