@@ -28,6 +28,7 @@ _SORTING_QUERIES = [
     "matcher_disagreements",
     "tolerance_match",
     "reconciled_items",
+    "manual_match_merge",
 ]
 
 
