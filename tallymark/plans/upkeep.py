@@ -132,13 +132,16 @@ class IncrementalStatus:
         self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY, bucket_by=BLOCK)
 
     def merge(self, batch: str, day: str, items: DataFrame) -> None:
-        """Add a batch of new items as of a day, and relabel the stored ones that share an amount and currency."""
+        """Add a batch of new items as of a day, and relabel the stored ones that share an amount and currency.
+
+        The new items are read several times, so they should come from storage.
+        """
         if batch in self.table.batches():
             return
         with working_tables():
             new = items.selectExpr(*CORE_COLUMNS)
-            stored = self.table.touched_by(new.dropna(subset=list(BLOCK)), BLOCK)
-            blocks = materialize_if_large(stack([stored.withColumnRenamed("matching_rule", "old_rule"), new]))
+            stored = materialize_if_large(self.table.touched_by(new.dropna(subset=list(BLOCK)), BLOCK))
+            blocks = stack([stored.withColumnRenamed("matching_rule", "old_rule"), new])
             history = {
                 "first_rule": F.expr("coalesce(first_rule, matching_rule)"),
                 "change_count": F.expr("coalesce(change_count + 1, 0)"),
@@ -151,7 +154,7 @@ class IncrementalStatus:
         finished = self.table.batches()
         items = core_items(gl, swift, mapping, "loaded_at")
         with working_tables():
-            pending = materialize(items.join(self.table.read(), list(ITEM_KEY), "left_anti"))
+            pending = items.join(self.table.read(), list(ITEM_KEY), "left_anti")
             for month, new in monthly_batches(pending, "loaded_at"):
                 self.merge(f"{month}.{len(finished)}" if month in finished else month, month, new)
         return self.table.read()

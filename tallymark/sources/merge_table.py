@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.frames import small_frame
-from tallymark.scale.skew import lookup_with_nulls
+from tallymark.scale.skew import key_hash, lookup
 from tallymark.sources.tables import ddl
 from tallymark.storage import children, materialize, read_text, working_tables, write_text
 
@@ -93,7 +93,10 @@ class MergeTable:
         if any(bucket["folds"] or bucket["changes"] for bucket in buckets[1:]):
             touched = wanted.selectExpr(self._bucket_of(len(buckets))).distinct().collect()
             buckets = [buckets[number] for (number,) in touched]
-        return self._current(buckets, lambda stored: lookup_with_nulls(stored, wanted.distinct(), columns, "left_semi"))
+        # In a struct null equals null. The hash before it lets the join sort by one integer.
+        keys = [f"{key_hash(columns)} AS _hash", f"struct({', '.join(columns)}) AS _keys"]
+        sought = wanted.selectExpr(*keys).distinct()
+        return self._current(buckets, lambda rows: lookup(rows.selectExpr("*", *keys), sought, sought.columns, "semi"))
 
     def merge(self, batch: str, changes: DataFrame, deleted: str = "false") -> None:
         """Apply at most one change per key: rows that meet the SQL condition ``deleted`` go, the others are set."""
