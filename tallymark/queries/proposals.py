@@ -14,6 +14,7 @@ from tallymark.plans.clearing import run_clearing
 from tallymark.queries.defaults import output_folder
 from tallymark.scale.skew import materialize_if_large
 from tallymark.sources.tables import read_feeds, read_table
+from tallymark.storage import in_steps
 
 
 def tolerance_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def split_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def netted_batch_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of open postings that one line settled as a net amount without citing them."""
-    return netted_batches(open_items(*read_feeds(spark, data_dir), "narrative"))
+    return in_steps(spark, lambda: netted_batches(open_items(*read_feeds(spark, data_dir), "narrative")))
 
 
 def best_first_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,15 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
 from tallymark.frames import small_frame
 from tallymark.model import GL, MONEY, SWIFT
+from tallymark.operators import netting
 from tallymark.operators.cascade import REFERENCE_COLUMNS
 from tallymark.operators.netting import netted_batches
+from tallymark.operators.run_search import TILE_ROWS, fitting_runs
+from tallymark.storage import materialize
 
 _SCHEMA = f"side string, row_id bigint, account string, value_date date, amount {MONEY}, narrative string, ref string"
 
@@ -71,3 +76,47 @@ def test_planted_batches_are_found(spark):
         planted.append(members)
     found = _batches(spark, postings, lines)
     assert {line: members for line, (_, members) in found.items()} == dict(enumerate(planted))
+
+
+def test_long_sets_that_overlap_are_not_stored_posting_by_posting(spark, monkeypatch):
+    session, counts, chance = spark.newSession(), [], random.Random(0)
+
+    def counted(rows):
+        stored = materialize(rows)
+        if rows.sparkSession is session:
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(netting, "materialize", counted)
+    amounts = [chance.randint(1, 10**12) for _ in range(600)]
+    spans = [*((start, 2 * start + 201) for start in range(100)), (399, 600)]
+    lines = [("A", 0, sum(amounts[start:stop])) for start, stop in spans]
+    found = _batches(session, [("A", 0, amount) for amount in amounts], lines)
+    assert found == {0: ("run", list(range(201))), 100: ("run", list(range(399, 600)))}
+    assert max(counts) <= len(amounts) + len(lines)
+
+
+@pytest.mark.parametrize("tile_rows", [TILE_ROWS, 15])
+def test_tiles_of_any_size_find_every_run_once(spark, tile_rows):
+    chance, rows = random.Random(0), []
+    for strand in (0, -77):
+        total = Decimal(-(10**20))
+        for place in range(60):
+            amount = Decimal(chance.randint(-5, 5)) / 4
+            rows.append(("A", strand, place, place // 10, 0, 0, total, total := total + amount))
+    # The last amount has the same remainder as the first, yet no run adds up to it.
+    amounts = [Decimal(1), Decimal("-0.25"), Decimal("2.5"), 1 + Decimal(3**38).scaleb(-4)]
+    demands = [("A", day, amount) for day in (0, 3, 20) for amount in amounts]
+    layout = "account string, strand bigint, place bigint, day int, day_start bigint, day_end bigint"
+    strands = small_frame(spark, rows, f"{layout}, before decimal(36,4), after decimal(36,4)")
+    wanted = small_frame(spark, demands, f"account string, line_day int, net_amount {MONEY}")
+    found = fitting_runs(strands, wanted, 2, tile_rows).select("line_day", "net_amount", "strand", "start", "end")
+    postings = strands.collect()
+    assert sorted(found.collect()) == sorted(
+        (day, amount, first.strand, first.place, last.place)
+        for _, day, amount in demands
+        for first in postings
+        for last in postings
+        if first.strand == last.strand and first.place < last.place and last.after - first.before == amount
+        if day - 2 <= first.day and last.day <= day + 2
+    )
