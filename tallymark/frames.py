@@ -1,5 +1,6 @@
 """Small helpers on whole DataFrames."""
 
+import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -36,10 +37,14 @@ def with_rest_packed(rows: DataFrame, used: Iterable[str], work: Callable[[DataF
 
 def content_digest(*tables: DataFrame) -> str:
     """A short name for all values in the tables, whatever the order and partitioning of their rows."""
-    hashed = stack(
-        rows.selectExpr(f"CAST(xxhash64({place}, to_json(struct(*))) AS decimal(28, 0)) AS hash")
-        for place, rows in enumerate(tables)
-    )
+
+    def hashes(place: int, rows: DataFrame) -> DataFrame:
+        # A hash passes over nulls, also nested ones, so their places have to enter it in another form.
+        values = [f"to_json({quoted(name)})" if "<" in kind else quoted(name) for name, kind in rows.dtypes]
+        parts = [f"{zlib.crc32(repr((place, rows.columns)).encode())}L", *(f"{v} IS NULL, {v}" for v in values)]
+        return rows.selectExpr(f"CAST(xxhash64({', '.join(parts)}) AS decimal(28, 0)) AS hash")
+
+    hashed = stack(hashes(place, rows) for place, rows in enumerate(tables))
     count, total = hashed.selectExpr("count(1)", "sum(hash)").first()
     return f"{count}_{int(total or 0) % 2**64:016x}"
 

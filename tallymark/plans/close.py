@@ -79,9 +79,11 @@ def _control_total(name: str, rows: DataFrame, amount: str) -> DataFrame:
 
 def _workbook_total(spark: SparkSession, name: str, path: str, places: Sequence[int]) -> DataFrame:
     """Measure a report from its files. Banners and headings are the rows that hold no number."""
-    cells = whole_sheet_cells(read_volumes(spark, path)).where("array_contains(is_number, true)")
-    amounts = (f"coalesce(try_cast(get(cells, {place}) AS {TOTAL}), 0)" for place in places)
-    return _control_total(name, cells, " + ".join(amounts))
+    amount = " + ".join(f"coalesce(try_cast(get(cells, {place}) AS {TOTAL}), 0)" for place in places)
+    return whole_sheet_cells(
+        read_volumes(spark, path),
+        lambda rows: _control_total(name, rows.where("array_contains(is_number, true)"), amount),
+    )
 
 
 def close_period(

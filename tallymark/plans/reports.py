@@ -10,7 +10,7 @@ from tallymark.model import HAS_STATUS, LEDGER_HEADERS
 from tallymark.operators.ageing import AGE_BUCKETS, AgeBucket, age_profile, ageing_headings
 from tallymark.operators.listings import banner, currency_listing, detail_listing
 from tallymark.operators.summary import SUMMARY_HEADINGS, account_summary
-from tallymark.scale.groups import sliced_numbering
+from tallymark.scale.groups import sliced_numbering, with_sum_before
 from tallymark.scale.skew import lookup
 from tallymark.sources.xlsx_package import SHEET_ROWS
 from tallymark.sources.xlsx_writer import (
@@ -56,6 +56,15 @@ def listing_headings(account: str = "Account_Number", amount: str = "Amount") ->
     }
 
 
+def _numbered_by_section(sections: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """An item's place in a listing is its line number plus the lines of all earlier sections."""
+    section, line_no = order
+    lengths = materialize(sections.groupBy(section).agg(tally().alias("_lines")))
+    offsets = materialize(with_sum_before(lengths, [section], "_before", "_lines"))
+    placed = lookup(sections, offsets, [section]).withColumn(name, F.col("_before") + F.col(line_no))
+    return placed.drop("_lines", "_before")
+
+
 def write_sections(
     sections: DataFrame,
     path: str,
@@ -74,13 +83,13 @@ def write_sections(
     layout = headed_layout(title, list(headings.values()), sheet_rows)
     stored = materialize(sections)
     blank = F.lit(_BLANK_ROW)
-    opening = F.array(blank, blank, banner_row("banner", layout), blank, F.lit(layout.heading))
+    opening = F.array(blank, blank, banner_row(banner(), layout), blank, F.lit(layout.heading))
 
     def block(opens_part: Column) -> Column:
         before_item = F.when(opens_part | F.expr("line_no = 1"), opening).otherwise(F.array())
         return F.array_append(before_item, data_row(stored, list(headings)))
 
-    write_volumes(stored.withColumn("banner", banner()), block, ["account", "line_no"], path, layout, rows_per_volume)
+    write_volumes(stored, block, ["account", "line_no"], path, layout, rows_per_volume, _numbered_by_section)
     return stored
 
 

@@ -6,7 +6,7 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from xml.etree import ElementTree
@@ -127,10 +127,13 @@ def sheet_cells(workbooks: DataFrame, sheet_names: Sequence[str] | None = None)
     return workbooks.select("workbook_id", "file_bytes").mapInArrow(unpack, _ROWS_DDL)
 
 
-def whole_sheet_cells(workbooks: DataFrame) -> DataFrame:
-    """As ``sheet_cells`` for all sheets, but a workbook that cannot be read to its end stops the job."""
+def whole_sheet_cells(workbooks: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """As ``sheet_cells`` for all sheets, but a workbook that cannot be read to its end stops the job.
+
+    Only what ``keep`` makes of the rows, such as their totals, is stored and returned.
+    """
     is_row = f"if(row_no = {_UNREADABLE}, raise_error('A workbook is damaged'), row_no > {_SHEET_FOUND})"
-    return materialize(sheet_cells(workbooks).where(is_row))
+    return materialize(keep(sheet_cells(workbooks).where(is_row)))
 
 
 @dataclass(frozen=True)

@@ -73,10 +73,13 @@ def data_row(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws('', '{_ROW_START}', {cells}, '</row>')")
 
 
-def banner_row(text: str, layout: Layout) -> Column:
+def banner_row(text: Column, layout: Layout) -> Column:
     """The XML of a highlighted row that shows one text across all the columns."""
     rest = "".join(_cell_start(place, BANNER_STYLE) + "/>" for place in range(1, layout.column_count))
-    return F.expr(f"concat('{_ROW_START}', {_text_cell(0, text, BANNER_STYLE)}, '{rest}</row>')")
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.expr(f"'{character}'"), F.lit(entity))
+    start = _ROW_START + _cell_start(0, BANNER_STYLE) + _TEXT_START
+    return F.concat(F.lit(start), text, F.lit(f"{_TEXT_END}{rest}</row>"))
 
 
 def headed_layout(sheet_name: str, headings: Sequence[str], sheet_rows: int = SHEET_ROWS) -> Layout:
@@ -121,6 +124,10 @@ def save_sheets(sheets: DataFrame, drafts: str, layout: Layout) -> DataFrame:
     return sheets.mapInArrow(save, "file_name string, sheet_count int")
 
 
+def _numbered_in_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    return sliced_numbering(rows.withColumn("_report", F.lit(0)), ["_report"], order, name)
+
+
 def write_volumes(
     rows: DataFrame,
     block: Callable[[Column], Column],
@@ -128,18 +135,20 @@ def write_volumes(
     folder: str,
     layout: Layout,
     rows_per_volume: int = ROWS_PER_VOLUME,
+    numbered: Callable[[DataFrame, Sequence[str], str], DataFrame] = _numbered_in_slices,
 ) -> list[str]:
     """Write stored rows, in order, as a report in a folder, and return the paths of its workbooks.
 
     A report of any length is ``<folder>/run-<n>/<name>-part-<i>-of-<k>.xlsx``, with all parts written in parallel;
     ``<folder>/LATEST`` names the run once it is complete. ``block`` renders a row, given whether it opens a part.
+    ``numbered`` adds each row's place in the order, from 1; a caller that can tell it without a sort passes its own.
     """
     spark = rows.sparkSession
     folder = qualified(spark, folder)
     count = rows.count()
     parts = max(math.ceil(count / rows_per_volume), 1)
     if parts > 1:
-        placed = sliced_numbering(rows.withColumn("_report", F.lit(0)), ["_report"], order, "_place").selectExpr(
+        placed = numbered(rows, order, "_place").selectExpr(
             "*", f"int((_place - 1) div {rows_per_volume}) AS part", f"(_place - 1) % {rows_per_volume} = 0 AS _opens"
         )
     else:
