@@ -194,8 +194,8 @@ class RematchableStatus:
                 old = self.table.read().withColumnsRenamed(old_names)
                 items = with_accounts(old, corrected, order="entity_id")
                 moved = "NOT (account <=> old_account AND currency <=> old_currency)"
-                amounts = items.where(moved).select("dc_amount").distinct()
-                affected = materialize_if_large(lookup_with_nulls(items, amounts, ["dc_amount"], "left_semi"))
+                amounts = materialize_if_large(items.where(moved).select("dc_amount").distinct())
+                affected = materialize_if_large(lookup_with_nulls(items, amounts, ["dc_amount"], "inner"))
                 changed = cascade(affected).where(f"{moved} OR matching_rule <> old_rule")
                 self.table.merge(batch, replace_table(changed, self.folder, f"changes/{batch}"))
         pairs = [(f"old_{short}", f"{name} AS new_{short}") for name, short in self._OUTCOME.items()]

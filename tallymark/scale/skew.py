@@ -131,9 +131,18 @@ def _join_stream(stream: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _join_with_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hashes: list[int]) -> DataFrame:
+def _join_in_tasks(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, row_count: float) -> DataFrame:
+    """Join in as many tasks as ``row_count`` rows need. For the rows of one task, the plan is left to Spark."""
+    if row_count > _setting(rows, TASK_ROWS):
+        rows, other = (dealt(side, keys, row_count) for side in (rows, other))
+    return rows.join(other, list(keys), how)
+
+
+def _join_with_salt(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hashes: list[int], row_count: float = 0
+) -> DataFrame:
     if not hashes:
-        return rows.join(other, list(keys), how)
+        return _join_in_tasks(rows, other, keys, how, row_count)
     salts = partition_count(rows)
     salted = rows.withColumn("_salt", F.when(_is_among(key_hash(keys), hashes), _salt(rows, salts)).otherwise(0))
     # Equal values of different types hash differently, so the other side's keys are hashed in the rows' types.
@@ -141,7 +150,7 @@ def _join_with_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     as_in_rows = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in keys))
     last_salt = F.when(as_in_rows.isin(hashes), salts - 1).otherwise(0)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join_in_tasks(salted, copied, [*keys, "_salt"], how, row_count).drop("_salt")
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -181,7 +190,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """As ``lookup``, for keys in which null is a value of its own."""
+    """As ``lookup``, for keys in which null is a value of its own.
+
+    Beyond the broadcast limit, an inner or left join makes more tasks of more rows rather than larger ones. A semi or
+    anti join does not, because Spark moves it ahead of the shuffle that deals the rows out.
+    """
     packed = F.struct(*map(quoted, keys))
-    keyed = table.withColumn("_keys", packed).drop(*keys)
-    return lookup(rows.withColumn("_keys", packed), keyed, ["_keys"], how).drop("_keys")
+    rows, keyed = rows.withColumn("_keys", packed), table.withColumn("_keys", packed).drop(*keys)
+    if rows.isStreaming or fits_broadcast(keyed):
+        return lookup(rows, keyed, ["_keys"], how).drop("_keys")
+    hashes, row_count = _hot_hashes(rows, key_hash(["_keys"]))
+    return _join_with_salt(rows, keyed, ["_keys"], how, hashes, row_count).drop("_keys")

@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.plans import upkeep
 from tallymark.queries.catalog import QUERIES
 from tallymark.scale.groups import WholeGroups, per_group, with_places, with_totals
-from tallymark.scale.skew import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, hot_groups
-from tests.support import session_with, write_tables
+from tallymark.scale.skew import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, hot_groups, lookup_with_nulls
+from tallymark.sources.tables import read_feeds
+from tests.support import frame, session_with, write_tables
 
 _SMALL_TASKS = {SMALL_INPUT_BYTES: "0", HOT_GROUP_ROWS: "100", TASK_ROWS: "100"}
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _SORTING_QUERIES = [
     "rule_order_impact",
     "ageing_month_end_trend",
@@ -79,3 +82,33 @@ def test_queries_sort_the_feeds_in_small_tasks(spark, payments_dir, monkeypatch,
     with pytest.raises(_FirstSort) as reached:
         QUERIES[name](session, payments_dir)
     assert _largest_task(*reached.value.args) < 200
+
+
+@pytest.mark.parametrize("null_count", [10, 600])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookups_beyond_the_broadcast_limit_join_in_small_tasks(spark, how, null_count):
+    session = session_with(spark, _SMALL_TASKS | _NO_BROADCASTS)
+    rows = session.range(3000).selectExpr("id", f"if(id < {null_count}, NULL, id) AS key")
+    table = session.range(0, 3000, 2).selectExpr("nullif(id, 0) AS key", "id AS found")
+    joined = lookup_with_nulls(rows, table, ["key"], how)
+    found = dict.fromkeys(range(null_count), 0) | {n: n for n in range(null_count, 3000, 2)}
+    expected = [(n, found.get(n)) for n in range(3000) if how == "left" or n in found]
+    assert sorted(map(tuple, joined.select("id", "found").collect())) == expected
+    assert _largest_task(joined) < 400
+
+
+def test_a_rematch_finds_the_affected_items_in_small_tasks(spark, payments_dir, tmp_path, monkeypatch):
+    session, store, largest = session_with(spark, _SMALL_TASKS | _NO_BROADCASTS), upkeep.materialize_if_large, []
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        if rows.sparkSession is session and "row_id" in rows.columns:
+            largest.append(_largest_task(rows))
+        return store(rows)
+
+    monkeypatch.setattr(upkeep, "materialize_if_large", weighed)
+    in_euros = [{"entity_id": "E", "account_number": "A", "account_currency": "EUR"}]
+    status = upkeep.RematchableStatus(session, str(tmp_path))
+    changes = status.catch_up(*read_feeds(session, payments_dir), frame(session, "account_mapping", in_euros))
+    counts = changes.groupBy("old_currency", "new_currency", "new_rule").count().collect()
+    assert list(map(tuple, counts)) == [("USD", "EUR", "Rule 1", 2000)]
+    assert max(largest) < 200
