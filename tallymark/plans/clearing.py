Store cleared and open items apart in open_item_clearing_run

Symptom: open_item_clearing_run read 29.9 million rows to settle 1.47 million items.
Evidence: Every working table mixed cleared and open items, so each reader passed over both. Collecting 258,193 cleared items took 20 scans and 7.2 million rows, and the first pass read all matched items three times.
Fix: Each step writes its cleared and its open items to separate folders, and stops storing the narrative once no pass needs it. Passes read only the open folder, and all cleared folders are read as one table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2793 -> 2373 s, shuffle 5.43 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 5.46 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 223 -> 226 MB; at 6 GB of input CPU 9090 -> 6870 s, shuffle 37.85 -> 36.31 GB, spill 0.00 -> 0.00 GB, read 43.43 -> 32.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3039 -> 2384 s, shuffle 8.70 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 8.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 226 -> 223 MB.

@@ -21,12 +21,14 @@ from tallymark.operators.pairing import reversal_pairs
 from tallymark.operators.proposals import by_narrative_reference, by_normalized_reference, by_tolerance
 from tallymark.operators.typos import by_mistyped_reference
 from tallymark.scale.groups import with_totals
-from tallymark.storage import concurrently, materialize, replace_table, working_tables
+from tallymark.storage import concurrently, replace_table, store_apart, working_tables
 
 Pass = Callable[[DataFrame], DataFrame]
 
 _SET = ("first_gl_id", "first_swift_id")
 _SHOWN = (*ITEM_KEY, "account", "currency", "amount")
+# No later pass reads the narrative, so it is not stored again after this one.
+_NARRATIVE_PASS = "narrative_reference_match"
 
 
 def _pairs_of(propose: Pass) -> Pass:
@@ -60,7 +62,7 @@ def _passes(reviews: DataFrame) -> Iterator[tuple[str, Pass]]:
     for pairing in PAIRINGS:
         yield "split_payment_match", partial(split_members, pairing=pairing)
     yield "normalized_reference_match", _pairs_of(by_normalized_reference)
-    yield "narrative_reference_match", _pairs_of(lambda items: by_narrative_reference(items).where("same_amount"))
+    yield _NARRATIVE_PASS, _pairs_of(lambda items: by_narrative_reference(items).where("same_amount"))
     yield "mistyped_reference_match", _pairs_of(by_mistyped_reference)
     yield "tolerance_match", _pairs_of(by_tolerance)
     yield "best_first_pairing", _pairs_of(best_first_pairs)
@@ -71,22 +73,28 @@ def run_clearing(gl: DataFrame, swift: DataFrame, mapping: DataFrame, reviews: D
 
     ``cleared_by`` is an item's rule or pass. A set that a pass cleared has a ``difference``: lines less postings.
     """
+    spark = gl.sparkSession
     with working_tables():
-        labelled = materialize(reconcile(gl, swift, mapping, "narrative"))
-        remaining, sets = labelled.where(IS_OPEN).drop("matching_rule"), []
+        labelled = reconcile(gl, swift, mapping, "narrative")
+        open_folder, matched_folder = store_apart(labelled, IS_OPEN)
+        matched = spark.read.schema(labelled.schema).parquet(matched_folder)
+        remaining = spark.read.schema(labelled.schema).parquet(open_folder).drop("matching_rule")
+        cleared_folders = []
         for name, clear in _passes(reviews):
-            marked = materialize(remaining.join(clear(remaining), list(ITEM_KEY), "left"))
-            is_cleared = F.coalesce(*_SET).isNotNull()
-            sets.append(marked.where(is_cleared).select(*_SHOWN, F.lit(name).alias("cleared_by"), *_SET))
-            remaining = marked.where(~is_cleared).drop(*_SET)
-
-        measured = with_totals(stack(sets), _SET, difference=f"sum(if({IS_GL}, -amount, amount))")
+            carried = remaining.drop("narrative") if name == _NARRATIVE_PASS else remaining
+            marked = carried.join(clear(remaining), list(ITEM_KEY), "left").withColumn("cleared_by", F.lit(name))
+            cleared_folder, open_folder = store_apart(marked, f"coalesce({', '.join(_SET)}) IS NOT NULL")
+            cleared_folders.append(cleared_folder)
+            remaining = spark.read.schema(marked.schema).parquet(open_folder).drop("cleared_by", *_SET)
+
+        sets = spark.read.schema(marked.select(*_SHOWN, "cleared_by", *_SET).schema).parquet(*cleared_folders)
+        measured = with_totals(sets, _SET, difference=f"sum(if({IS_GL}, -amount, amount))")
         measured = measured.withColumn("difference", F.expr(f"CAST(coalesce(difference, 0) AS {TOTAL})"))
-        matched = labelled.where(f"NOT {IS_OPEN}").selectExpr(*_SHOWN, "matching_rule AS cleared_by")
+        matched = matched.selectExpr(*_SHOWN, "matching_rule AS cleared_by")
         breaks = remaining.selectExpr(*_SHOWN, f"'{UNMATCHED}' AS cleared_by")
         return stack(
             concurrently(
-                gl.sparkSession,
+                spark,
                 partial(replace_table, stack([measured, matched]), output, "cleared_items"),
                 partial(replace_table, breaks, output, "open_items"),
             )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _working_tables: ContextVar[list | None] = ContextVar("working_tables", default=None)
 
@@ -98,6 +99,30 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_apart(rows: DataFrame, condition: str) -> tuple[str, str]:
+    """Compute the rows once, into two Parquet folders: of those that meet the SQL condition, and of all others.
+
+    A reader of one part then never passes over the other. The folders last as long as a table of ``materialize``.
+    """
+    spark = rows.sparkSession
+    path, before = new_folder(spark, "work"), spark.conf.get(_OPEN_WRITERS_SETTING)
+    # Spark sorts a task's rows by folder, unless its number of open files stays below this limit.
+    spark.conf.set(_OPEN_WRITERS_SETTING, "3")
+    try:
+        rows.selectExpr("*", f"({condition}) IS TRUE AS meets").write.parquet(path, partitionBy="meets")
+    finally:
+        spark.conf.set(_OPEN_WRITERS_SETTING, before)
+    storage, location = _locate(spark, path)
+    if (made := _working_tables.get()) is None:
+        storage.deleteOnExit(location)
+    else:
+        made.append((storage, location))
+    parts = f"{path}/meets=true", f"{path}/meets=false"
+    for part in parts:
+        storage.mkdirs(_locate(spark, part)[1])
+    return parts
+
+
 @contextmanager
 def working_tables() -> Iterator[None]:
     """Remove, at the end of the block, the working tables that it made. Its results must be stored elsewhere."""

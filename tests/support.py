@@ -71,6 +71,11 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict() for row in result.collect()]
 
 
+def rows_in_files(rows: DataFrame) -> int:
+    """The number of rows in the Parquet files behind a frame, whatever it filters out of them."""
+    return sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+
+
 def duck(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
