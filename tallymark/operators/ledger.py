@@ -13,7 +13,7 @@ from tallymark.operators.items import ITEM_KEY
 from tallymark.operators.pairing import reversal_pairs
 from tallymark.scale.groups import Groups, per_group
 from tallymark.scale.skew import lookup_with_nulls, materialize_if_large
-from tallymark.storage import materialize
+from tallymark.storage import store_apart
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,9 @@ class Period:
 
 def consolidate(gl: DataFrame, swift: DataFrame, mapping: DataFrame, period: Period) -> DataFrame:
     """One classified ledger item per feed row. ``booked_currency`` is a posting's own, or a line's account's."""
-    items = materialize(reconcile(gl, swift, mapping, "account_name", "entity_currency"))
-    reversed_ids = reversal_pairs(items.where(IS_OPEN)).selectExpr(
+    items = reconcile(gl, swift, mapping, "account_name", "entity_currency")
+    unmatched, matched = (gl.sparkSession.read.schema(items.schema).parquet(at) for at in store_apart(items, IS_OPEN))
+    reversed_ids = reversal_pairs(unmatched).selectExpr(
         "side", "explode(array(debit_id, credit_id)) AS row_id", "true AS is_reversal"
     )
     status = f"""CASE
@@ -40,7 +41,7 @@ def consolidate(gl: DataFrame, swift: DataFrame, mapping: DataFrame, period: Per
         ELSE '{LEDGER_STATUS["unmatched"]}' END"""
     debit, credit = debit_and_credit("dc_amount", "drcr_ind")
     return (
-        stack([items.where(IS_OPEN).join(reversed_ids, list(ITEM_KEY), "left"), items.where(f"NOT {IS_OPEN}")])
+        stack([unmatched.join(reversed_ids, list(ITEM_KEY), "left"), matched])
         .withColumn("drcr_ind", direction("amount"))
         .withColumns({"total_debit": debit, "total_credit": credit})
         .selectExpr(

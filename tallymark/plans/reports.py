@@ -60,7 +60,7 @@ def _numbered_by_section(sections: DataFrame, order: Sequence[str], name: str) -
     """An item's place in a listing is its line number plus the lines of all earlier sections."""
     section, line_no = order
     lengths = materialize(sections.groupBy(section).agg(tally().alias("_lines")))
-    offsets = materialize(with_sum_before(lengths, [section], "_before", "_lines"))
+    offsets = with_sum_before(lengths, [section], "_before", "_lines")
     placed = lookup(sections, offsets, [section]).withColumn(name, F.col("_before") + F.col(line_no))
     return placed.drop("_lines", "_before")
 

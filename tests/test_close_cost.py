@@ -1,11 +1,14 @@
 """The steps of a period close do no needless work. All rows are made up."""
 
 from tallymark.frames import content_digest, small_frame
+from tallymark.operators import ledger
 from tallymark.operators.listings import detail_listing
+from tallymark.operators.pairing import reversal_pairs
 from tallymark.plans.reports import write_sections
+from tallymark.queries.defaults import PERIOD
 from tallymark.scale import groups
 from tallymark.storage import materialize
-from tests.support import frame
+from tests.support import frame, rows_in_files
 from tests.workbooks import report_parts, sheet_values
 
 
@@ -31,3 +34,26 @@ def test_a_listing_is_cut_into_parts_without_being_stored_again(spark, tmp_path,
 def test_the_digest_tells_where_a_null_stands(spark):
     rows = [("x", None), (None, "x"), ("x", ""), ("", "x")]
     assert len({content_digest(small_frame(spark, [row], "one string, other string")) for row in rows}) == len(rows)
+
+
+def test_the_search_for_reversals_reads_no_matched_item(spark, monkeypatch):
+    session, read = spark.newSession(), []
+
+    def watched(items):
+        if items.sparkSession is session:
+            read.append(rows_in_files(items))
+        return reversal_pairs(items)
+
+    monkeypatch.setattr(ledger, "reversal_pairs", watched)
+    postings = [
+        {"gl_id": gl_id, "entity_id": "E", "cash_amt": amount, "trans_num": ref}
+        for gl_id, amount, ref in [(1, "1", "T1"), (2, "3", "T3"), (3, "-3", "T3"), (4, None, None), (4, None, None)]
+    ]
+    items = ledger.consolidate(
+        frame(session, "gl_feed", postings),
+        frame(session, "swift_feed", [{"nostro_account": "A", "amount": "1", "transaction_ref": "T1"}]),
+        frame(session, "account_mapping", [{"entity_id": "E", "account_number": "A", "account_currency": "USD"}]),
+        PERIOD,
+    )
+    assert dict(items.groupBy("matching_status").count().collect()) == {"MATCHED": 2, "Reversal": 2, "UNMATCHED": 2}
+    assert read == [4]
