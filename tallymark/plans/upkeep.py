@@ -23,7 +23,7 @@ from tallymark.operators.mapping import (
     live_rows,
 )
 from tallymark.scale.groups import Groups, per_group
-from tallymark.scale.skew import lookup_with_nulls, materialize_if_large
+from tallymark.scale.skew import fits_broadcast, lookup_with_nulls, materialize_if_large
 from tallymark.sources.merge_table import MergeTable
 from tallymark.sources.tables import SCHEMAS, text_columns
 from tallymark.storage import materialize, replace_table, working_tables
@@ -40,11 +40,11 @@ _ITEM_TYPES = {
 def monthly_batches(rows: DataFrame, moment: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows of each calendar month, oldest first, named by its first day. Undated rows come before them.
 
-    The rows are stored by month once, so that each batch reads its own files only.
+    The rows are stored by month once, so that each batch reads its own files only and their folders name the months.
     """
     month = F.expr(f"coalesce(string(trunc(date({moment}), 'month')), '{_UNDATED}')")
     stored = materialize(rows.withColumn("_month", month), partition_by="_month")
-    months = [month for (month,) in stored.select("_month").distinct().collect()]
+    months = {path.split("/")[-2].removeprefix("_month=") for path in stored.inputFiles()}
     for month in sorted(months, key=lambda month: (month != _UNDATED, month)):
         yield month, stored.where(F.col("_month") == month).drop("_month")
 
@@ -131,16 +131,17 @@ class IncrementalStatus:
         columns = _ITEM_TYPES | {"account": "string", "amount": MONEY, "value_date": "date"} | self._HISTORY
         self.table = MergeTable(spark, f"{folder}/status", columns, ITEM_KEY, bucket_by=BLOCK)
 
-    def merge(self, batch: str, day: str, items: DataFrame) -> None:
+    def merge(self, batch: str, day: str, items: DataFrame, hot: list[int] | None = None) -> None:
         """Add a batch of new items as of a day, and relabel the stored ones that share an amount and currency.
 
-        The new items are read several times, so they should come from storage.
+        The new items are read several times, so they should come from storage. ``hot`` is as in ``touched_by``.
         """
         if batch in self.table.batches():
             return
         with working_tables():
             new = items.selectExpr(*CORE_COLUMNS)
-            stored = materialize_if_large(self.table.touched_by(new.dropna(subset=list(BLOCK)), BLOCK))
+            touched = self.table.touched_by(new.dropna(subset=list(BLOCK)), BLOCK, hot=hot)
+            stored = materialize_if_large(touched) if self.table.batches() else touched
             blocks = stack([stored.withColumnRenamed("matching_rule", "old_rule"), new])
             history = {
                 "first_rule": F.expr("coalesce(first_rule, matching_rule)"),
@@ -155,8 +156,12 @@ class IncrementalStatus:
         items = core_items(gl, swift, mapping, "loaded_at")
         with working_tables():
             pending = items.join(self.table.read(), list(ITEM_KEY), "left_anti")
-            for month, new in monthly_batches(pending, "loaded_at"):
-                self.merge(f"{month}.{len(finished)}" if month in finished else month, month, new)
+            batches = list(monthly_batches(pending, "loaded_at"))
+            # The last batch meets every row that an earlier one does, so one search for hot blocks serves them all.
+            earlier = [new for _, new in batches[:-1]]
+            hot = self.table.hot_keys_with(earlier, BLOCK) if earlier and not fits_broadcast(earlier[0]) else None
+            for month, new in batches:
+                self.merge(f"{month}.{len(finished)}" if month in finished else month, month, new, hot)
         return self.table.read()
 
 

@@ -120,6 +120,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], as_one: str = "false") -> C
     return weigh_groups(rows, keys, as_one)[0]
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, with which several joins over parts of these rows can share one sample."""
+    return _hot_hashes(rows, key_hash(keys))[0]
+
+
 def _salt(rows: DataFrame, salts: int) -> Column:
     return F.expr(f"pmod(hash({', '.join(map(quoted, rows.columns))}), {salts})")
 
@@ -153,15 +158,18 @@ def _join_with_salt(
     return _join_in_tasks(salted, copied, [*keys, "_salt"], how, row_count).drop("_salt")
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: list[int] | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over all partitions.
 
     Only the hot keys' rows of ``other`` are copied. A row's salt comes from its content, so a retried task sends it
-    to the same place; the rows should therefore differ in some column, such as an id.
+    to the same place; the rows should therefore differ in some column, such as an id. Given their ``hot_keys`` as
+    ``hot``, they are not scanned for those again.
     """
     if rows.isStreaming:
         return _join_stream(rows, other, keys, how)
-    return _join_with_salt(rows, other, keys, how, _hot_hashes(rows, key_hash(keys))[0])
+    return _join_with_salt(rows, other, keys, how, hot_keys(rows, keys) if hot is None else hot)
 
 
 def balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -179,14 +187,16 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: str, size: str) -> Da
     return _join_with_salt(rows, figures.drop(size), [key], "inner", _heaviest(figures, key_hash([key]), size)[0])
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: list[int] | None = None
+) -> DataFrame:
     """Join rows to a table that is no larger than its sources: by broadcast if those are small, else with salt.
 
     A table that was exploded from its sources belongs in ``salted_join``, which leaves the choice to Spark.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, hot)
 
 
 def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -14,14 +14,19 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.frames import small_frame
-from tallymark.scale.skew import key_hash, lookup
+from tallymark.frames import small_frame, stack
+from tallymark.scale.skew import hot_keys, key_hash, lookup
 from tallymark.sources.tables import ddl
 from tallymark.storage import children, materialize, read_text, working_tables, write_text
 
 BUCKETS_SETTING = "spark.tallymark.tableBuckets"
 
 
+def _join_keys(columns: Sequence[str]) -> list[str]:
+    """In a struct null equals null. The hash before it lets the join sort by one integer."""
+    return [f"{key_hash(columns)} AS _hash", f"struct({', '.join(columns)}) AS _keys"]
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A stored table with one row per key. Null is a key value like any other. Without keys it only takes appends.
@@ -85,18 +90,31 @@ class MergeTable:
         """
         return self._current(self._buckets(before), scope)
 
-    def touched_by(self, changes: DataFrame, columns: Sequence[str], before: str | None = None) -> DataFrame:
-        """The rows that equal some change in these columns, nulls included. Only the changes' buckets are read."""
+    def hot_keys_with(self, arriving: Iterable[DataFrame], columns: Sequence[str]) -> list[int]:
+        """The hashes of the values in these columns that will be hot once the arriving rows are stored too."""
+        stored = self._stored(folder for bucket in self._buckets() for folder in bucket["folds"] + bucket["changes"])
+        rows = stack(part.selectExpr(*self._typed(columns)) for part in (stored, *arriving))
+        keys = rows.selectExpr(*_join_keys(columns))
+        return hot_keys(keys, keys.columns)
+
+    def touched_by(
+        self, changes: DataFrame, columns: Sequence[str], before: str | None = None, hot: list[int] | None = None
+    ) -> DataFrame:
+        """The rows that equal some change in these columns, nulls included. Only the changes' buckets are read.
+
+        ``hot``, from ``hot_keys_with``, spares those buckets a second scan for their hot keys.
+        """
         if not set(self.bucket_by) <= set(columns):
             raise ValueError(f"Rows can be looked up only by columns that include {', '.join(self.bucket_by)}")
         buckets, wanted = self._buckets(before), changes.selectExpr(*self._typed(columns))
         if any(bucket["folds"] or bucket["changes"] for bucket in buckets[1:]):
             touched = wanted.selectExpr(self._bucket_of(len(buckets))).distinct().collect()
             buckets = [buckets[number] for (number,) in touched]
-        # In a struct null equals null. The hash before it lets the join sort by one integer.
-        keys = [f"{key_hash(columns)} AS _hash", f"struct({', '.join(columns)}) AS _keys"]
+        keys = _join_keys(columns)
         sought = wanted.selectExpr(*keys).distinct()
-        return self._current(buckets, lambda rows: lookup(rows.selectExpr("*", *keys), sought, sought.columns, "semi"))
+        return self._current(
+            buckets, lambda rows: lookup(rows.selectExpr("*", *keys), sought, sought.columns, "semi", hot)
+        )
 
     def merge(self, batch: str, changes: DataFrame, deleted: str = "false") -> None:
         """Apply at most one change per key: rows that meet the SQL condition ``deleted`` go, the others are set."""

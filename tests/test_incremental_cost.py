@@ -1,11 +1,13 @@
-"""What catching up with the feeds writes on the way. All payments are made up."""
+"""What catching up with the feeds reads and writes on the way. All payments are made up."""
 
 import datetime as dt
 
+from tallymark.frames import small_frame
 from tallymark.plans import upkeep
 from tallymark.scale import skew
+from tallymark.sources.merge_table import MergeTable
 from tallymark.storage import materialize
-from tests.support import frame, session_with
+from tests.support import CLUSTER_LIKE, frame, session_with
 
 
 def test_new_items_are_stored_once_before_they_are_merged(spark, tmp_path, monkeypatch):
@@ -28,3 +30,54 @@ def test_new_items_are_stored_once_before_they_are_merged(spark, tmp_path, monke
     assert dict(status.groupBy("matching_rule").count().collect()) == {"Rule 1": 2, "Unmatched": 49}
     # The 51 new items, and the one stored posting that the late line touches.
     assert sum(counts) == 52
+
+
+def test_all_batches_share_one_search_for_hot_blocks(spark, tmp_path, monkeypatch):
+    session = session_with(spark, {skew.SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    search, searched = skew._hot_hashes, []
+
+    def watched(rows, hashed):
+        if rows.sparkSession is session and "_keys" in rows.columns:
+            searched.append(rows.count())
+        return search(rows, hashed)
+
+    monkeypatch.setattr(skew, "_hot_hashes", watched)
+    postings = [
+        {"entity_id": "E", "cash_amt": amount, "trans_num": "T7", "loaded_at": dt.datetime(2024, month, 2)}
+        for month, amount in ((1, "7"), (1, None), (2, "8"))
+    ]
+    status = upkeep.IncrementalStatus(session, str(tmp_path)).catch_up(
+        frame(session, "gl_feed", postings),
+        frame(session, "swift_feed", [{"nostro_account": "A", "amount": "7", "transaction_ref": "T7"}]),
+        frame(session, "account_mapping", [{"entity_id": "E", "account_number": "A", "account_currency": "USD"}]),
+    )
+    assert dict(status.groupBy("matching_rule").count().collect()) == {"Rule 1": 2, "Unmatched": 2}
+    assert searched == [3]
+
+
+def test_hot_keys_found_ahead_are_those_that_a_lookup_would_find(spark, tmp_path, monkeypatch):
+    session, join, salted = session_with(spark, CLUSTER_LIKE), skew._join_with_salt, []
+
+    def watched(rows, other, keys, how, hashes, *rest):
+        if rows.sparkSession is session:
+            salted.append(sorted(hashes))
+        return join(rows, other, keys, how, hashes, *rest)
+
+    monkeypatch.setattr(skew, "_join_with_salt", watched)
+    table = MergeTable(session, str(tmp_path), {"id": "int", "block": "bigint"}, ["id"], bucket_by=["block"])
+    first = small_frame(session, [*((n, 5) for n in range(20)), (0, 5), (20, 6)], "id int, block int")
+    second = small_frame(session, [(n, None) for n in range(30, 50)], "id int, block int")
+    table.merge("first", first)
+    hot = table.hot_keys_with([second], ["block"])
+    table.merge("second", second)
+    sought = small_frame(session, [(5,), (5,), (None,)], "block int")
+    assert [table.touched_by(sought, ["block"], hot=known).count() for known in (hot, None)] == [41, 41]
+    assert len(hot) == 2 and salted == [sorted(hot)] * 2
+
+
+def test_months_are_found_for_undated_repeated_and_no_rows(spark):
+    moments = [dt.datetime(2024, 2, 29), None, dt.datetime(2023, 12, 31, 23), dt.datetime(2024, 2, 29)]
+    rows = small_frame(spark, [(1, moment) for moment in moments], "id int, at timestamp_ntz")
+    found = [(month, batch.count()) for month, batch in upkeep.monthly_batches(rows, "at")]
+    assert found == [("undated", 1), ("2023-12-01", 1), ("2024-02-01", 2)]
+    assert not list(upkeep.monthly_batches(rows.limit(0), "at"))
